@@ -1,0 +1,63 @@
+"""Tree training on a table that was counted and found small: one model per task.
+
+A boosted model asks about a thousand questions, and on a small table starting a Spark job for
+each would cost far more than answering it. The binned rows are broadcast instead.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from meshwatch.learning.blocks import Block
+from meshwatch.learning.ensemble import Trees
+from meshwatch.learning.fits import Errors, Fit
+from meshwatch.operators import partials
+from meshwatch.session import cores
+
+
+class ModelParallelTrainer:
+    """Trains on one block whose size the caller has checked."""
+
+    def __init__(self, spark: SparkSession, block: Block):
+        self._spark, self._rows = spark, len(block)
+        self._block = spark.sparkContext.broadcast(block)
+
+    def close(self) -> None:
+        """Release the broadcast rows."""
+        self._block.destroy()
+
+    def grow(self, fits: Sequence[Fit]) -> list[tuple[Trees, float]]:
+        """Each fit's trees and the task time they took. A forest is shared among free cores."""
+        jobs, shares = [], max(cores(self._spark) // len(fits), 1)
+        for fit in dict.fromkeys(fits):
+            parts = fit.recipe.parts(self._rows)
+            size = -(-len(parts) // shares)
+            jobs += [(fit, parts[first : first + size]) for first in range(0, len(parts), size)]
+        results = self._run(jobs, lambda block, job: job[0].grow_on(block, job[1]))
+
+        def joined(fit: Fit) -> tuple[Trees, float]:
+            trees, seconds = zip(*(result for job, result in zip(jobs, results) if job[0] == fit))
+            return Trees.concatenate(trees), sum(seconds)
+
+        return [joined(fit) for fit in fits]
+
+    def test(self, fits: Sequence[Fit]) -> list[tuple[Errors, float]]:
+        """Each fit's errors on its held-out rows, and the task time that training took."""
+
+        def grow_and_test(block: Block, fit: Fit) -> tuple[Errors, float]:
+            trees, seconds = fit.grow_on(block)
+            return fit.test(block, trees), seconds
+
+        return self._run(fits, grow_and_test)
+
+    def _run(self, jobs: Sequence, work: Callable) -> list:
+        block = self._block
+
+        def run(batches):
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    yield number, work(block.value, jobs[number])
+
+        tasks = self._spark.range(len(jobs), numPartitions=len(jobs))
+        results = dict(partials.collect(partials.from_batches(tasks, run)))
+        return [results[number] for number in range(len(jobs))]
