@@ -105,22 +105,22 @@ def numbers_under(entries: Column, keys: Column) -> Column:
     return F.transform(keys, lambda key: let(F.try_element_at(entries, key), as_number))
 
 
-def set_keys(text: Column, entries: Column, values: Mapping[str, Column]) -> Column:
+def set_keys(text: Column, entries: Column, scalars: Mapping[str, Column]) -> Column:
     """The JSON object ``text``, parsed as ``entries``, with the given top-level keys set.
 
     The new entries are spliced into the text, which leaves the rest as it was sent. Only an
     object that is empty, repeats a key or already has one of these keys is written anew.
     """
-    added = F.map_from_arrays(
-        F.lit(list(values)), F.array(*(value.cast("variant") for value in values.values()))
+    added = F.to_json(F.struct(*(value.alias(key) for key, value in scalars.items())))
+    spliced = F.concat(F.rtrim(added, F.lit("}")), F.lit(","), F.ltrim(text, F.lit("{ \t\r\n")))
+    rewritten = F.map_concat(
+        F.map_filter(entries, lambda key, _: ~key.isin(*scalars)),
+        F.map_from_arrays(F.lit(list(scalars)), F.array(*(v.cast("variant") for v in scalars.values()))),
     )
-    kept = F.map_filter(entries, lambda key, _: ~key.isin(*values))
-    untouched = (F.size(entries) > 0) & (F.size(F.json_object_keys(text)) == F.size(kept))
-    opening = let(F.to_json(added), lambda json: F.left(json, F.length(json) - 1))
-    spliced = F.concat(opening, F.lit(","), F.substr(text, F.instr(text, "{") + 1))
-    return F.when(untouched, spliced).otherwise(F.to_json(F.map_concat(kept, added)))
+    all_distinct = F.size(F.json_object_keys(text)) + len(scalars) == key_count_with(entries, *scalars)
+    return F.when((F.size(entries) > 0) & all_distinct, spliced).otherwise(F.to_json(rewritten))
 
 
 def key_count_with(entries: Column, *keys: str) -> Column:
     """How many distinct keys an object has once ``keys`` are set."""
-    return F.size(F.array_union(F.map_keys(entries), F.lit(list(keys))))
+    return sum(((~F.map_contains_key(entries, key)).cast("int") for key in keys), F.size(entries))

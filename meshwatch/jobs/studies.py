@@ -70,9 +70,9 @@ def _weights_from_faster_net(examples: Examples) -> tuple[str, dict[str, float]]
     """Forest importances if the dense net trains faster, or else the LSTM's input weights."""
     scaler = scaling.fit_standard(examples.rows, examples.values())
     started = time.perf_counter()
-    train_net(examples, replace(layers.DENSE, passes=_STUDY_PASSES), scaler)
+    train_net(examples, replace(layers.DENSE, passes=_STUDY_PASSES, min_steps=0), scaler)
     between = time.perf_counter()
-    lstm = train_net(examples, replace(layers.LSTM, passes=_STUDY_PASSES), scaler)
+    lstm = train_net(examples, replace(layers.LSTM, passes=_STUDY_PASSES, min_steps=0), scaler)
     if between - started < time.perf_counter() - between:
         return "dnn", train(examples, "RandomForest")[0].importances()
     return "lstm", input_weight_sums(examples, lstm)

@@ -4,6 +4,7 @@ Scatter matrices, histograms and net weights travel between tasks as a DataFrame
 serialised object per row.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -42,6 +43,10 @@ def from_batches(
     ship_package(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not gc.get_freeze_count():
+            # A worker collects garbage after every task, and walking all imported modules each
+            # time would outlast a short task.
+            gc.freeze()
         for result in task(batch for batch in batches if batch.num_rows):
             yield pa.record_batch({"object": [pickle.dumps(result, pickle.HIGHEST_PROTOCOL)]})
 

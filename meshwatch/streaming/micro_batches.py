@@ -6,7 +6,8 @@ always read as it was before the batch.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from meshwatch.workspace import cached
 
 Handler = Callable[[DataFrame, int], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -51,7 +53,8 @@ def start_stateful(
         with cached(batch):
             # Spark commits the new state only once the whole batch has been read.
             if batch.count():
-                handle(batch, batch_id)
+                with _adaptive(batch.sparkSession):
+                    handle(batch, batch_id)
 
     stream = writer(rows, output, every).outputMode(mode).foreachBatch(consume_and_handle)
     settings = rows.sparkSession.conf
@@ -60,6 +63,17 @@ def start_stateful(
     return stream.start()
 
 
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """Stateful streams run without adaptive execution, but their handlers need it to split skew."""
+    before = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, before)
+
+
 def write_batch(rows: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:
     """Add a micro-batch's rows to a folder, all at once and only once."""
     files.create_once(
