@@ -9,6 +9,18 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# JSON types by the first letters of the SQL type that a parsed value has.
+_JSON_TYPES = {
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "STRI": "string",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "ARRA": "array",
+    "OBJE": "object",
+}
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it."""
@@ -51,19 +63,16 @@ def json_objects(rows: DataFrame) -> DataFrame:
 
 def json_type(value: Column) -> Column:
     """One of number, string, boolean, null, array and object."""
-    return let(
-        F.substring(F.schema_of_variant(value), 1, 4),
-        lambda kind: F.when(kind.isNull() | (kind == "VOID"), "null")
-        .when(kind == "STRI", "string")
-        .when(kind == "BOOL", "boolean")
-        .when(kind == "ARRA", "array")
-        .when(kind == "OBJE", "object")
-        .otherwise("number"),
-    )
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(names, _type_prefix(value)), F.lit("null"))
+
+
+def _type_prefix(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 4)
 
 
 def _is_number(value: Column) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 6).isin("BIGINT", "DECIMA", "DOUBLE")
+    return _type_prefix(value).isin([prefix for prefix, name in _JSON_TYPES.items() if name == "number"])
 
 
 def as_number(value: Column) -> Column:

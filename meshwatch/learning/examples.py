@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from meshwatch.functions import json_fields
-from meshwatch.functions.json_values import all_present
+from meshwatch.functions.json_values import all_present, as_number, let, numbers_under, zero_or_one
 from meshwatch.functions.statistics import quoted
 from meshwatch.operators import sampling
 from meshwatch.records import LABEL, LABEL_KEY, MEASURES
@@ -87,17 +87,22 @@ def numeric_features(table: DataFrame, target: str) -> list[str]:
     return features
 
 
-def from_messages(messages: DataFrame, features: Sequence[str], *extra: Column | str) -> Examples:
+def from_messages(messages: DataFrame, features: Sequence[str]) -> Examples:
     """The messages with a number for every feature and a label of 0 or 1."""
     parsed = json_fields.read_fields(
         messages, features=json_fields.numbers(features), label=json_fields.flag(LABEL_KEY)
     )
-    rows = parsed.where(is_usable()).select(
-        F.col("message_id").alias("row_id"), "features", "label", *extra
-    )
+    rows = parsed.where(is_usable()).selectExpr("message_id AS row_id", "features", "label")
     return Examples(rows, tuple(features))
 
 
+def with_example(objects: DataFrame, features: Column) -> DataFrame:
+    """Add ``features`` and ``label`` to messages whose ``entries`` are parsed already."""
+    entries = F.col("entries")
+    label = let(let(entries[LABEL_KEY], as_number), zero_or_one)
+    return objects.withColumns({"features": numbers_under(entries, features), "label": label})
+
+
 def is_usable() -> Column:
     """Whether a row's ``features`` and ``label`` are all there."""
     return all_present("features") & F.isnotnull("label")

@@ -19,7 +19,7 @@ from meshwatch.learning.recipes import RECIPES
 from meshwatch.learning.training_set import task_row_limit, train
 from meshwatch.operators.partials import matrix
 from meshwatch.session import ship_package, shuffle_width, side_by_side
-from meshwatch.sources.model_store import model_writer
+from meshwatch.sources.tables import large_row_writer
 from meshwatch.workspace import cached, materialize, scratch_folder
 
 _SCORED_PER_TASK = 100_000
@@ -60,7 +60,7 @@ def train_by_group(
         paired = examples.withColumn("model_name", F.explode(F.lit(list(model_names))))
         groups = paired.repartition(2 * shuffle_width(spark), *keys, "model_name")
         models = groups.groupBy(*keys, "model_name").applyInArrow(train_in_task, schema)
-        model_writer(models).parquet(f"{folder}/small")
+        large_row_writer(models).parquet(f"{folder}/small")
 
     def train_large(staged: str, number: int, key: Sequence) -> None:
         group = spark.read.parquet(f"{staged}/group_no={number}")
@@ -69,7 +69,7 @@ def train_by_group(
             for model in train(Examples(group, tuple(features_of(*key))), *model_names)
         ]
         models = spark.createDataFrame(pa.concat_tables(tables), schema)
-        model_writer(models).parquet(f"{folder}/large-{number}")
+        large_row_writer(models).parquet(f"{folder}/large-{number}")
 
     large = _large_groups(rows, keys)
     if large is None:

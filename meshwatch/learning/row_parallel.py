@@ -2,12 +2,12 @@
 
 Every pass is one Spark job over the cached blocks. It answers the open questions of all models
 at once, so twenty-five cross-validation fits take no more passes than the slowest of them. What
-is broadcast and collected is bounded by the recipes and ``_ANSWER_NUMBERS``, not by the data.
+is broadcast and collected is bounded by the recipes and the budgets below, not by the data.
 """
 
 import itertools
 import time
-from collections.abc import Generator, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -21,6 +21,7 @@ from meshwatch.operators import partials
 from meshwatch.workspace import cached, scratch_folder
 
 _ANSWER_NUMBERS = 1 << 22
+_TESTED_NODES = 1 << 22
 _PASSES_PER_SNAPSHOT = 24
 
 
@@ -32,8 +33,8 @@ class _Request(NamedTuple):
     news: list
     question: Any
 
-    def tally(self, block: Block, margins):
-        tally = self.fit.recipe.tally(self.fit.training_rows(block), self.part)
+    def tally(self, rows: Block, margins):
+        tally = self.fit.recipe.tally(rows, self.part)
         if margins is not None:
             tally.margins[:] = margins
         for step in self.news:
@@ -41,6 +42,15 @@ class _Request(NamedTuple):
         return tally
 
 
+def _tallies(item: Block | tuple[Block, dict], requests: dict[int, _Request]) -> Iterator[tuple]:
+    """Per request, its key and a tally that has caught up. Before the first snapshot, items are bare."""
+    block, margins = (item, {}) if isinstance(item, Block) else item
+    for fit, keys in itertools.groupby(requests, lambda key: requests[key].fit):
+        rows = fit.training_rows(block)
+        for key in keys:
+            yield key, requests[key].tally(rows, margins.get(key))
+
+
 @dataclass
 class _Growth:
     """One part of one fit, while it grows."""
@@ -91,17 +101,20 @@ class RowParallelTrainer:
 
     def test(self, fits: Sequence[Fit]) -> list[tuple[Errors, float]]:
         """Each fit's errors on its held-out rows, and its share of the training time."""
-        grown = self.grow(fits)
-        models = self._context.broadcast([trees for trees, _ in grown])
+        grown, seconds = zip(*self.grow(fits))
+        at_once = max(_TESTED_NODES // max(len(trees.left) for trees in grown), 1)
+        groups = itertools.batched(zip(fits, grown), at_once)
+        return list(zip((errors for group in groups for errors in self._errors(group)), seconds))
+
+    def _errors(self, group: Sequence[tuple[Fit, Trees]]) -> list[Errors]:
+        models = self._context.broadcast(group)
 
-        def count(blocks: Iterator[Block]) -> Iterator[dict]:
-            pairs = list(enumerate(zip(fits, models.value)))
-            errors = ({key: fit.test(rows, trees) for key, (fit, trees) in pairs} for rows in blocks)
-            return partials.fold(errors, partials.add_by_key)
+        def test_block(block: Block) -> dict[int, Errors]:
+            return {key: fit.test(block, trees) for key, (fit, trees) in enumerate(models.value)}
 
-        errors = self._add_up(self._blocks, count)
+        errors = self._add_up(self._blocks, test_block)
         models.destroy()
-        return [(errors[key], seconds) for key, (_, seconds) in enumerate(grown)]
+        return [errors[key] for key in range(len(group))]
 
     def _grow_all(self, growing: dict[int, _Growth]) -> None:
         for growth in growing.values():
@@ -123,15 +136,9 @@ class RowParallelTrainer:
         started = time.perf_counter()
         requests = self._context.broadcast({key: g.request() for key, g in asking.items()})
 
-        def count(items: Iterator) -> Iterator[dict]:
-            answers = (
-                {
-                    key: request.tally(block, margins.get(key)).answer(request.question)
-                    for key, request in requests.value.items()
-                }
-                for block, margins in map(_with_margins, items)
-            )
-            return partials.fold(answers, partials.add_by_key)
+        def count(item: Block | tuple) -> dict:
+            asked = requests.value
+            return {key: tally.answer(asked[key].question) for key, tally in _tallies(item, asked)}
 
         answers = self._add_up(state, count)
         requests.destroy()
@@ -146,8 +153,9 @@ class RowParallelTrainer:
         requests = {key: growth.request() for key, growth in boosted.items()}
 
         def catch_up(items: Iterator) -> Iterator[tuple]:
-            for block, old in map(_with_margins, items):
-                yield block, {key: r.tally(block, old.get(key)).margins for key, r in requests.items()}
+            for item in items:
+                block = item if isinstance(item, Block) else item[0]
+                yield block, {key: tally.margins for key, tally in _tallies(item, requests)}
 
         folder = kept.enter_context(scratch_folder(spark, "margins"))
         partials.write(partials.transform(state, catch_up), folder)
@@ -155,14 +163,10 @@ class RowParallelTrainer:
             growth.news = []
         return kept.enter_context(cached(partials.read(spark, folder).coalesce(self._partitions)))
 
-    def _add_up(self, objects: DataFrame, task) -> dict:
-        counted = partials.transform(objects, task)
-        return partials.merge(counted, self._partitions, partials.add_by_key)
-
-
-def _with_margins(item: Block | tuple[Block, dict]) -> tuple[Block, dict]:
-    """Before the first snapshot a block comes without margins."""
-    return (item, {}) if isinstance(item, Block) else item
+    def _add_up(self, items: DataFrame, measure: Callable[[Any], dict]) -> dict:
+        """The sum, key by key, of ``measure`` over all items."""
+        sums = partials.transform(items, lambda some: partials.fold(map(measure, some), partials.add_by_key))
+        return partials.merge(sums, self._partitions, partials.add_by_key)
 
 
 def _within_budget(growing: dict[int, _Growth]) -> dict[int, _Growth]:

@@ -1,6 +1,5 @@
 """Examples prepared once for training any number of tree models."""
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 
@@ -17,10 +16,11 @@ from meshwatch.learning.model_parallel import ModelParallelTrainer
 from meshwatch.learning.recipes import RECIPES
 from meshwatch.learning.row_parallel import RowParallelTrainer
 from meshwatch.operators import partials
-from meshwatch.session import TASK_ROWS, cores, shuffle_width, size_bound
+from meshwatch.session import TASK_ROWS, partitions_for, size_bound
 from meshwatch.workspace import cached
 
-_BLOCK_ROWS = 1 << 17
+_BLOCK_ROWS = 1 << 16
+_MAX_PARTITION_ROWS = 1 << 22
 _SKETCH_ACCURACY = 1000
 _USUAL_WIDTH = 32
 
@@ -50,15 +50,15 @@ class TrainingSet(ExitStack):
         self.rows, self._edges = _count_and_edges(examples)
         wanted = {"row_id", "features", "label", "copies"}
         rows = examples.rows.select(*(name for name in examples.rows.columns if name in wanted))
-        if self.rows <= task_row_limit(spark, width):
-            blocks = partials.collect(partials.from_batches(rows, _packer(self._edges)))
-            block = Block.concatenate(blocks or [Block.empty(width, views)])
-            self._trainer = ModelParallelTrainer(spark, block)
-            self.callback(self._trainer.close)
-        else:
-            partitions = max(min(math.ceil(self.rows / _BLOCK_ROWS), shuffle_width(spark)), cores(spark))
-            blocks = partials.from_batches(rows.repartition(partitions, "row_id"), _packer(self._edges))
+        pack = _packer(self._edges)
+        if self.rows > task_row_limit(spark, width):
+            partitions = partitions_for(spark, self.rows, 1, _MAX_PARTITION_ROWS)
+            blocks = partials.from_batches(rows.repartition(partitions, "row_id"), pack)
             self._trainer = RowParallelTrainer(self.enter_context(cached(blocks)), partitions, self.rows)
+        else:
+            blocks = partials.collect(partials.from_batches(rows, pack)) or [Block.empty(width, views)]
+            self._trainer = ModelParallelTrainer(spark, Block.concatenate(blocks))
+            self.callback(self._trainer.close)
 
     def fit(self, model_name: str, columns: Sequence[int] | None = None, view: int = 0) -> Fit:
         """The fit of a named recipe, on all features unless ``columns`` lists some."""

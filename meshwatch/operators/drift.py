@@ -13,14 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from meshwatch.operators import adwin, ordering
-from meshwatch.operators.ordering import RANGE
+from meshwatch.operators import adwin
+from meshwatch.operators.ordering import RANGE, Ordered
 from meshwatch.operators.partials import matrix
-from meshwatch.session import cores, ship_package, shuffle_width
-from meshwatch.sources.tables import read_output
+from meshwatch.session import cores, ship_package
+from meshwatch.sources.tables import arrow_schema, arrow_table, large_row_writer, read_output
 from meshwatch.workspace import cached, scratch_folder
 
 ALARMS_DDL = "topic string, series int, row_id bigint, window_size bigint, means array<double>"
@@ -49,12 +47,12 @@ def find_drift(
     """
     spark = rows.sparkSession
     ship_package(spark)
-    ranged, ranges = ordering.with_ranges(rows.select("topic", "row_id", "features"), "row_id")
-    wave_ranges = 2 * cores(spark)
-    segments = _segments(ranged, jointly).withColumn("wave", F.expr(f"{RANGE} DIV {wave_ranges}"))
+    ordered = Ordered.by_id(rows.select("topic", "row_id", "features"), "row_id")
+    ranges, wave_ranges = ordered.ranges, 2 * cores(spark)
+    segments = _segments(ordered, jointly).withColumn("wave", F.expr(f"{RANGE} DIV {wave_ranges}"))
     windows = dict(windows)
     with scratch_folder(spark, "segments") as staged:
-        segments.write.partitionBy("wave").parquet(staged)
+        large_row_writer(segments).partitionBy("wave").parquet(staged)
         stored = spark.read.schema(f"{_SEGMENT_DDL}, wave int").parquet(staged)
         for wave, first in enumerate(range(0, ranges, wave_ranges)):
             last_range = min(first + wave_ranges, ranges) - 1
@@ -85,8 +83,8 @@ def _settle(segments: DataFrame, last_range: int, windows: Windows, folder: str)
         pending = segments.where(F.col(RANGE) > resume_after)
 
 
-def _segments(ranged: DataFrame, jointly: bool) -> DataFrame:
-    layout = _layout(_SEGMENT_DDL)
+def _segments(ordered: Ordered, jointly: bool) -> DataFrame:
+    layout = arrow_schema(_SEGMENT_DDL)
 
     def pack(key: tuple, messages: pa.Table) -> pa.Table:
         ordered = messages.sort_by("row_id")
@@ -98,15 +96,15 @@ def _segments(ranged: DataFrame, jointly: bool) -> DataFrame:
                 summary = _encode(adwin.Window.of(values[finite]).pruned())
                 content = ids[finite].tobytes(), values[finite].tobytes()
                 packed.append((key[0].as_py(), series, key[1].as_py(), summary, *content))
-        return _table(packed, layout)
+        return arrow_table(packed, layout)
 
-    spread = ranged.repartition(shuffle_width(ranged.sparkSession), "topic", RANGE)
+    spread = ordered.rows.repartition(max(ordered.ranges, cores(ordered.rows.sparkSession)), "topic", RANGE)
     return spread.groupBy("topic", RANGE).applyInArrow(pack, _SEGMENT_DDL)
 
 
 def _first_outcomes(segments: DataFrame, windows: Windows) -> DataFrame:
     """Per series, the scan of its first segment with an alarm, or else of its last segment."""
-    start_layout, scan_layout = _layout(_START_DDL), _layout(_SCAN_DDL)
+    start_layout, scan_layout = arrow_schema(_START_DDL), arrow_schema(_SCAN_DDL)
 
     def chain(key: tuple, summaries: pa.Table) -> pa.Table:
         series = tuple(part.as_py() for part in key)
@@ -114,7 +112,7 @@ def _first_outcomes(segments: DataFrame, windows: Windows) -> DataFrame:
         for segment in summaries.sort_by(RANGE).to_pylist():
             starts.append((*series, segment[RANGE], _encode(window)))
             window = _decode(segment["summary"]).after(window).pruned()
-        return _table(starts, start_layout)
+        return arrow_table(starts, start_layout)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in (row for batch in batches for row in batch.to_pylist()):
@@ -123,12 +121,12 @@ def _first_outcomes(segments: DataFrame, windows: Windows) -> DataFrame:
             found, window = adwin.scan(_decode(segment["start"]), values)
             alarms = [(ids[row], size, means.tolist()) for row, size, means in found]
             key = segment["topic"], segment["series"], segment[RANGE]
-            yield from _table([(*key, _encode(window), alarms)], scan_layout).to_batches()
+            yield from arrow_table([(*key, _encode(window), alarms)], scan_layout).to_batches()
 
     keys = [*_SERIES, RANGE]
     starts = segments.select(*keys, "summary").groupBy(*_SERIES).applyInArrow(chain, _START_DDL)
-    spread = segments.drop("summary").repartition(shuffle_width(segments.sparkSession), *keys)
-    scans = spread.join(starts, keys).mapInArrow(scan, _SCAN_DDL)
+    spread = segments.drop("summary").join(starts, keys).repartition(cores(segments.sparkSession), *keys)
+    scans = spread.mapInArrow(scan, _SCAN_DDL)
     earliest_alarm = F.expr(f"struct(size(alarms) = 0, if(size(alarms) = 0, -{RANGE}, {RANGE}))")
     outcome = F.min_by(F.struct(RANGE, "finish", "alarms"), earliest_alarm).alias("outcome")
     return scans.groupBy(*_SERIES).agg(outcome).select(*_SERIES, "outcome.*")
@@ -150,11 +148,3 @@ def _encode(window: adwin.Window | None) -> str | None:
 
 def _decode(text: str | None) -> adwin.Window | None:
     return adwin.Window.from_json(json.loads(text)) if text else None
-
-
-def _layout(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))
-
-
-def _table(rows: list[tuple], layout: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout)

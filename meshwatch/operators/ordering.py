@@ -8,88 +8,96 @@ spread over the ranges like any other.
 import bisect
 import itertools
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meshwatch.session import RANGE_ROWS, shuffle_width, size_bound
+from meshwatch.workspace import materialize
 
 RANGE = "range_no"
+CARRIED = -1
 
 _MAX_RANGES = 1 << 15
 _ZOOM_BITS = 10
 
 
-def with_ranges(rows: DataFrame, order: str) -> tuple[DataFrame, int]:
-    """Add ``RANGE`` by the quantiles of a column of unique ids; also return the range count.
-
-    ``rows`` is read up to twice here, so it should be cached or cheap.
-    """
-    wanted = min(math.ceil(rows.count() / size_bound(rows.sparkSession, RANGE_ROWS)), _MAX_RANGES)
-    if wanted <= 1:
-        # Always 0, but not a constant, so that joins on the range stay equi-joins.
-        return rows.withColumn(RANGE, F.pmod(order, F.lit(1)).cast("int")), 1
-    shares = [step / wanted for step in range(1, wanted)]
-    borders = sorted(set(rows.approxQuantile(order, shares, 0.1 / wanted)))
-    ranges = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=order, outputCol=RANGE)
-    numbered = F.col(RANGE).cast("int").alias(RANGE, metadata={})
-    return ranges.transform(rows).select(*rows.columns, numbered), len(borders) + 1
-
-
-def with_hash_ranges(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``RANGE`` for a column of 64-bit hashes, whose leading bits are spread evenly."""
-    ranges = min(4 * shuffle_width(rows.sparkSession), _MAX_RANGES)
-    return rows.withColumn(RANGE, F.shiftright(order, 64 - (ranges - 1).bit_length()))
-
-
-def after_carried(ranged: DataFrame, carried: DataFrame) -> DataFrame:
-    """Put rows that sum up earlier micro-batches, one per key, in a range before all others."""
-    return ranged.unionByName(carried.withColumn(RANGE, F.lit(-1)), allowMissingColumns=True)
-
-
-def with_running_sums(
-    ranged: DataFrame, order: str, keys: Sequence[str], values: Mapping[str, Column]
-) -> DataFrame:
-    """Add each value's sum up to and including the row, and as ``<name>_total`` over the key."""
-    earlier, within = _windows(order, keys)
-    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_range = ranged.groupBy(*keys, RANGE).agg(*(F.sum(v).alias(n) for n, v in values.items()))
-    carried = per_range.select(
-        *keys,
-        RANGE,
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in values),
-    )
-    running = {name: F.col(name) + F.sum(value).over(within) for name, value in values.items()}
-    return ranged.join(carried, [*keys, RANGE]).withColumns(running)
-
-
-def with_position(ranged: DataFrame, order: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, which numbers each key's rows from 1."""
-    return with_running_sums(ranged, order, keys, {"position": F.lit(1)}).drop("position_total")
-
-
-def with_running_max(
-    ranged: DataFrame, order: str, keys: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the greatest ``value`` of each key up to and including the row."""
-    earlier, within = _windows(order, keys)
-    per_range = ranged.groupBy(*keys, RANGE).agg(F.max(value).alias(name))
-    carried = per_range.withColumn(name, F.max(name).over(earlier))
-    running = F.greatest(name, F.max(value).over(within))
-    return ranged.join(carried, [*keys, RANGE]).withColumn(name, running)
-
-
-def _windows(order: str, keys: Sequence[str]):
-    """Frames over a key's earlier ranges, and over the rows so far in one of its ranges."""
-    start = Window.unboundedPreceding
-    return (
-        Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(start, -1),
-        Window.partitionBy(*keys, RANGE).orderBy(order).rowsBetween(start, Window.currentRow),
-    )
+@dataclass(frozen=True)
+class Ordered:
+    """Rows in the order of the unique column ``order``, cut into ``ranges`` by column ``RANGE``."""
+
+    rows: DataFrame
+    order: str
+    ranges: int
+
+    @classmethod
+    def by_id(cls, rows: DataFrame, order: str) -> "Ordered":
+        """Cut at the quantiles of an id column. This reads the rows twice, so they should be cached."""
+        wanted = min(math.ceil(rows.count() / size_bound(rows.sparkSession, RANGE_ROWS)), _MAX_RANGES)
+        if wanted <= 1:
+            return cls(rows.withColumn(RANGE, F.lit(0)), order, 1)
+        shares = [step / wanted for step in range(1, wanted)]
+        borders = sorted(set(rows.approxQuantile(order, shares, 0.1 / wanted)))
+        ranges = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=order, outputCol=RANGE)
+        numbered = F.col(RANGE).cast("int").alias(RANGE, metadata={})
+        return cls(ranges.transform(rows).select(*rows.columns, numbered), order, len(borders) + 1)
+
+    @classmethod
+    def by_hash(cls, rows: DataFrame, order: str) -> "Ordered":
+        """Cut a column of 64-bit hashes by its leading bits, which are spread evenly."""
+        bits = (min(4 * shuffle_width(rows.sparkSession), _MAX_RANGES) - 1).bit_length()
+        return cls(rows.withColumn(RANGE, F.shiftright(order, 64 - bits)), order, 1 << bits)
+
+    @classmethod
+    def as_stored(cls, scan: DataFrame) -> "Ordered":
+        """The rows of a file scan in the order of their files and lines, a range per input split."""
+        split = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+        located = scan.select("*", split.alias(RANGE), F.monotonically_increasing_id().alias("_line"))
+        return cls(materialize(located), "_line", scan.rdd.getNumPartitions())
+
+    def after(self, carried: DataFrame) -> "Ordered":
+        """Put rows that sum up earlier micro-batches, one per key, in a range before all others."""
+        first = carried.withColumn(RANGE, F.lit(CARRIED))
+        return replace(self, rows=self.rows.unionByName(first, allowMissingColumns=True))
+
+    def running_sums(self, keys: Sequence[str], **values: Column) -> DataFrame:
+        """Add each value's sum up to and including the row, and as ``<name>_total`` over the key."""
+        whole = Window.partitionBy(*keys)
+        if self.ranges == 1:
+            sums = {name: F.sum(value).over(self._so_far(keys)) for name, value in values.items()}
+            totals = {f"{name}_total": F.sum(value).over(whole) for name, value in values.items()}
+            return self.rows.withColumns(sums | totals)
+        per_range = self.rows.groupBy(*keys, RANGE).agg(*(F.sum(v).alias(n) for n, v in values.items()))
+        before = per_range.select(
+            *keys,
+            RANGE,
+            *(F.coalesce(F.sum(name).over(_earlier_ranges(keys)), F.lit(0)).alias(name) for name in values),
+            *(F.sum(name).over(whole).alias(f"{name}_total") for name in values),
+        )
+        within = self._so_far([*keys, RANGE])
+        sums = {name: F.col(name) + F.sum(value).over(within) for name, value in values.items()}
+        return self.rows.join(before, [*keys, RANGE]).withColumns(sums)
+
+    def running_max(self, keys: Sequence[str], value: str, name: str) -> DataFrame:
+        """Add the greatest ``value`` of each key up to and including the row."""
+        if self.ranges == 1:
+            return self.rows.withColumn(name, F.max(value).over(self._so_far(keys)))
+        per_range = self.rows.groupBy(*keys, RANGE).agg(F.max(value).alias(name))
+        before = per_range.withColumn(name, F.max(name).over(_earlier_ranges(keys)))
+        greatest = F.greatest(name, F.max(value).over(self._so_far([*keys, RANGE])))
+        return self.rows.join(before, [*keys, RANGE]).withColumn(name, greatest)
+
+    def _so_far(self, partition: Sequence[str]) -> WindowSpec:
+        ordered = Window.partitionBy(*partition).orderBy(RANGE, self.order)
+        return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _earlier_ranges(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
 
 
 class _Span(NamedTuple):

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from meshwatch.session import ship_package
+from meshwatch.sources.tables import large_row_writer
 
 _FAN_IN = 64
 _MAX_COLLECTED = 8
-_OBJECTS_PER_FILE = 4
 _SCHEMA = "object binary"
 
 
@@ -63,8 +63,8 @@ def transform(objects: DataFrame, task: Callable[[Iterator], Iterable]) -> DataF
 
 
 def write(objects: DataFrame, folder: str) -> None:
-    """Store large objects, few to a file so that no reader has to buffer many."""
-    objects.write.option("maxRecordsPerFile", _OBJECTS_PER_FILE).parquet(folder)
+    """Store objects in a new folder."""
+    large_row_writer(objects).parquet(folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

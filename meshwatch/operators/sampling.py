@@ -77,13 +77,8 @@ def with_balanced_copies(
     a random order. Each row it keeps then draws one row of the smaller class, with replacement,
     so the draws are exactly as many as needed and are spread like the rows themselves.
     """
-    shuffled = rows.withColumn("_order", draw("balance", seed, *keys))
-    counted = ordering.with_running_sums(
-        ordering.with_hash_ranges(shuffled, "_order"),
-        "_order",
-        keys,
-        {"_threats": F.col(label), "_benign": 1 - F.col(label)},
-    )
+    shuffled = ordering.Ordered.by_hash(rows.withColumn("_order", draw("balance", seed, *keys)), "_order")
+    counted = shuffled.running_sums(keys, _threats=F.col(label), _benign=1 - F.col(label))
 
     def by_class(threat: str, benign: str) -> Column:
         return F.when(F.col(label) == 1, F.col(threat)).otherwise(F.col(benign))

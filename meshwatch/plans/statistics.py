@@ -58,6 +58,11 @@ def chi_square_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return univariate.by_chi_square(complete_readings(spark, data_dir))
 
 
+def chi_square_by_own_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chi-square ranking with each measure shifted to start at 0, so offsets do not mute it."""
+    return univariate.by_chi_square(complete_readings(spark, data_dir), shift_each=True)
+
+
 def top_features_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five measures that best signal a threat in each client's own training feed."""
     messages = SENSOR_MESSAGES.load(spark, data_dir).where(topics.matches(topics.TRAIN_PATTERN))

@@ -46,8 +46,8 @@ FROM (
     GROUP BY 1)
 """
 
-CHI_SQUARE_SCORES = f"""
-WITH shifted AS (SELECT feature, label, x - min(x) OVER () + 0.000001 AS x FROM {_COMPLETE_CELLS}),
+_CHI_SQUARE = f"""
+WITH shifted AS (SELECT feature, label, x - min(x) OVER ({{scope}}) + 0.000001 AS x FROM {_COMPLETE_CELLS}),
 classes AS (
     SELECT feature, sum(x) AS observed,
         sum(sum(x)) OVER same * count(*) / sum(count(*)) OVER same AS expected
@@ -59,6 +59,8 @@ FROM (
     SELECT feature, CASE WHEN count(*) = 2 THEN sum((observed - expected) ^ 2 / expected) END AS chi_square
     FROM classes GROUP BY 1)
 """
+CHI_SQUARE_SCORES = _CHI_SQUARE.format(scope="")
+CHI_SQUARE_SCORES_BY_OWN_MINIMUM = _CHI_SQUARE.format(scope="PARTITION BY feature")
 
 CLIENT_TOP_FEATURES = f"""
 SELECT client_id, row_number() OVER (PARTITION BY client_id ORDER BY abs(r) DESC, feature)::INT AS ranking,

@@ -1,6 +1,7 @@
 """The Spark session, its settings, and getting this package onto the executors."""
 
 import io
+import math
 import threading
 import weakref
 import zipfile
@@ -34,6 +35,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         builder = builder.master(master)
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -56,6 +58,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
 
 
+def partitions_for(spark: SparkSession, rows: int, smallest: int, largest: int) -> int:
+    """A partition per core, unless that would put their row counts outside the given bounds."""
+    return max(min(math.ceil(rows / smallest), cores(spark)), math.ceil(rows / largest), 2)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, unless it was submitted as an archive."""
     context, package = spark.sparkContext, Path(__file__).parent

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meshwatch.functions.statistics import quoted
-from meshwatch.operators import ordering
+from meshwatch.operators.ordering import Ordered
 from meshwatch.sources.tables import NODE_READINGS
-from meshwatch.workspace import materialize
 
 # Headers of raw exports and shards that differ from the table's names by more than case.
 _COLUMN_OF_HEADER = {"timestamp": "reported_at", "sensorid": "node_id"}
@@ -54,11 +53,7 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
 def _with_row_ids(rows: DataFrame) -> DataFrame:
     if "row_id" in map(str.lower, rows.columns):
         return rows
-    split = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
-    located = materialize(
-        rows.select("*", split.alias(ordering.RANGE), F.monotonically_increasing_id().alias("_line"))
-    )
-    numbered = ordering.with_running_sums(located, "_line", [], {"row_id": F.lit(1)})
+    numbered = Ordered.as_stored(rows).running_sums([], row_id=F.lit(1))
     return numbered.select("row_id", *map(quoted, rows.columns))
 
 

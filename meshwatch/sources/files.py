@@ -64,23 +64,34 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def create_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+class OwnPath:
+    """A file or folder that this run has created. Nothing else can be removed through this module."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self.path = spark, path
+
+    def remove(self) -> None:
+        """Remove it with all that it holds."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
+def unused_path(spark: SparkSession, parent: str, prefix: str) -> OwnPath:
+    """A location in ``parent`` under a random name, for the caller to fill."""
+    return OwnPath(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+
+
+def create_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> OwnPath | None:
     """Have ``write`` fill a hidden location, then rename it to ``path``.
 
-    Readers see all of the result or none of it. If ``path`` exists already nothing is written,
-    which makes a repeated attempt harmless. Returns whether this call created it.
+    Readers see all of the result or none of it. If ``path`` exists already, nothing is written and
+    None is returned, which makes a repeated attempt harmless.
     """
     system, location = _locate(spark, path)
     if system.exists(location):
-        return False
-    pending = f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+        return None
+    pending = unused_path(spark, path.rpartition("/")[0], "_pending").path
     write(pending)
     if not system.rename(_locate(spark, pending)[1], location):
         raise OSError(f"could not rename {pending} to {path}")
-    return True
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove an intermediate result that the caller itself created in this run."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
+    return OwnPath(spark, path)

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwatch.functions.scores import weighted_scores
@@ -22,16 +22,11 @@ from meshwatch.learning.ensemble import MODEL_DDL, Ensemble
 from meshwatch.operators.leaderboard import LEADERBOARD_DDL, best_models
 from meshwatch.sources import files
 from meshwatch.sources.csv_files import read_csv, write_report
+from meshwatch.sources.tables import large_row_writer
 
 BEST = "best"
 
 
-def model_writer(models: DataFrame) -> DataFrameWriter:
-    """A Parquet writer that closes row groups early enough for rows of many megabytes."""
-    sizes = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
-    return models.write.options(**sizes)
-
-
 @dataclass(frozen=True)
 class ModelStore:
     """The models, fold metrics and leaderboard in ``folder``."""
@@ -84,5 +79,5 @@ class ModelStore:
 
     def _replace(self, models: DataFrame, *keys: str) -> None:
         """Store model rows in a subfolder per key, replacing those and leaving all others."""
-        writer = model_writer(models).option("partitionOverwriteMode", "dynamic")
+        writer = large_row_writer(models).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(*keys).parquet(f"{self.folder}/models")

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,9 +12,10 @@ from meshwatch.records import LABEL, MEASURES_DDL
 from meshwatch.session import cores
 from meshwatch.sources import files
 
-# Compressed JSON is small on disk and slow to parse: this much of it is worth a task.
-_JSON_BYTES_PER_TASK = 512 << 10
-_SPLITS_WELL_BYTES = 128 << 20
+# Compressed JSON is small on disk and slow to parse. Less of it is worth a task than Spark's
+# smallest input split holds.
+_JSON_BYTES_PER_TASK = 256 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,10 @@ class Table:
 
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
         """Share the parsing of one small file among the cores; larger inputs split by themselves."""
-        size = files.file_size(rows.sparkSession, path) if self.holds_json else None
-        if size is None or not 2 * _JSON_BYTES_PER_TASK <= size < _SPLITS_WELL_BYTES:
-            return rows
+        size = (self.holds_json and files.file_size(rows.sparkSession, path)) or 0
         tasks = min(cores(rows.sparkSession), size // _JSON_BYTES_PER_TASK)
-        return rows.repartition(tasks, rows.columns[0])
+        splits = size // _SMALLEST_SPLIT_BYTES + 1
+        return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * splits else rows
 
 
 SENSOR_MESSAGES = Table(
@@ -95,11 +95,25 @@ UPLOAD_LINES = Table("upload_lines", "upload_id bigint, line_no bigint, line_tex
 FLAGGED_IPS = Table("flagged_ips", "ip_address string, listed_at timestamp")
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """A DDL schema as Arrow describes it."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
+    """Tuples as an Arrow table."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows that are already at hand, such as a report."""
-    struct = StructType.fromDDL(schema)
-    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, arrow_schema(schema)), schema)
+
+
+def large_row_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that closes row groups early enough for rows of many megabytes."""
+    sizes = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+    return rows.write.options(**sizes)
 
 
 def read_output(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meshwatch.functions.json_fields import read_fields, wall_time
-from meshwatch.operators import ordering
+from meshwatch.operators.ordering import RANGE, Ordered
 from meshwatch.records import TIME_KEY
 from meshwatch.sources import files
 from meshwatch.sources.tables import PREDICTION_MESSAGES, SENSOR_MESSAGES, read_output
@@ -35,8 +35,13 @@ def drop_resends(
             F.min_by("appended_at", "message_id").alias("appended_at"),
         )
         digested = firsts.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        unseen = digested.join(read_output(spark, cleaned, "digest binary"), "digest", "anti")
-        micro_batches.write_batch(unseen, cleaned, batch_id)
+        if not files.children(spark, cleaned):
+            micro_batches.write_batch(digested, cleaned, batch_id)
+            return
+        with cached(digested):
+            # Narrowing the history first lets a small batch filter it in place, without a shuffle.
+            seen = read_output(spark, cleaned, "digest binary").join(digested, "digest", "semi")
+            micro_batches.write_batch(digested.join(seen, "digest", "anti"), cleaned, batch_id)
 
     messages = PREDICTION_MESSAGES.stream(spark, prediction_log).where(F.isnotnull("payload"))
     return micro_batches.start(messages, output, keep_firsts, every)
@@ -50,19 +55,19 @@ def find_late_messages(
     A topic's watermark is the greatest event time among its earlier messages.
     """
     parsed = read_fields(SENSOR_MESSAGES.stream(spark, message_log), event_time=wall_time(TIME_KEY))
-    timed = parsed.select("message_id", "topic", "event_time")
+    timed = parsed.select("message_id", "topic", "event_time").where(F.isnotnull("event_time"))
     watermarks = micro_batches.CarriedTable(
         spark, f"{output}/_watermarks", "topic string, event_time timestamp"
     )
 
     def compare(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            ranged, _ = ordering.with_ranges(batch.where(F.isnotnull("event_time")), "message_id")
-            history = ordering.after_carried(ranged, watermarks.load(batch_id))
-            marked = ordering.with_running_max(history, "message_id", ["topic"], "event_time", "watermark")
+            history = Ordered.by_id(batch, "message_id").after(watermarks.load(batch_id))
+            marked = history.running_max(["topic"], "event_time", "watermark").drop(RANGE)
             delay = F.unix_seconds("watermark") - F.unix_seconds("event_time")
-            late = marked.withColumn("seconds_late", delay).where(delay > 0).drop(ordering.RANGE)
+            late = marked.withColumn("seconds_late", delay).where(delay > 0)
             micro_batches.write_batch(late, f"{output}/late", batch_id)
-            watermarks.save(batch_id, history.groupBy("topic").agg(F.max("event_time").alias("event_time")))
+            greatest = F.max("event_time").alias("event_time")
+            watermarks.save(batch_id, history.rows.groupBy("topic").agg(greatest))
 
     return micro_batches.start(timed, output, compare, every)

@@ -127,7 +127,7 @@ def upsert(changes: DataFrame, table: str, keys: Sequence[str], part: Column, ba
     replacing = spark.read.schema(changed.schema).parquet(staged).write.mode("overwrite")
     replacing.option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
     if staged_now:
-        files.remove_own(spark, staged)
+        staged_now.remove()
 
 
 class _Versions:
@@ -135,7 +135,7 @@ class _Versions:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._written: list[str] = []
+        self._written: list[files.OwnPath] = []
 
     def _before(self, batch_id: int | None) -> str | None:
         versions = [int(name.partition("=")[2]) for name in files.children(self._spark, self._folder)]
@@ -143,12 +143,11 @@ class _Versions:
         return f"{self._folder}/batch={max(earlier)}" if earlier else None
 
     def _save(self, batch_id: int, write: Callable[[str], None]) -> None:
-        path = f"{self._folder}/batch={batch_id}"
-        if files.create_once(self._spark, path, write):
-            self._written.append(path)
+        if created := files.create_once(self._spark, f"{self._folder}/batch={batch_id}", write):
+            self._written.append(created)
         # A repeat of this batch needs the version before it, but none older.
         while len(self._written) > 2:
-            files.remove_own(self._spark, self._written.pop(0))
+            self._written.pop(0).remove()
 
 
 class CarriedValue(_Versions):

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meshwatch import topics
 from meshwatch.functions import scores
-from meshwatch.operators import ordering
 from meshwatch.operators.envelopes import verdicts
+from meshwatch.operators.ordering import CARRIED, RANGE, Ordered
 from meshwatch.sources.tables import PREDICTION_MESSAGES, read_output
 from meshwatch.streaming import micro_batches
 from meshwatch.workspace import cached
@@ -69,10 +69,8 @@ def _last_windows(spark: SparkSession, output: str) -> micro_batches.CarriedTabl
 
 def _windows(batch: DataFrame, last_windows: DataFrame, size: int) -> DataFrame:
     """The windows that a micro-batch touches, together with every client's last earlier one."""
-    ranged, _ = ordering.with_ranges(batch, "message_id")
-    singles = ranged.select(
+    singles = batch.select(
         "client_id",
-        ordering.RANGE,
         F.col("message_id").alias("first_message_id"),
         F.col("message_id").alias("last_message_id"),
         "appended_at",
@@ -80,18 +78,14 @@ def _windows(batch: DataFrame, last_windows: DataFrame, size: int) -> DataFrame:
         F.lit(1).alias("stands_for"),
     )
     earlier = last_windows.withColumn("stands_for", (F.col("window_no") - 1) * size + scores.total())
-    placed = ordering.with_running_sums(
-        ordering.after_carried(singles, earlier.drop("window_no", "finished")),
-        "last_message_id",
-        ["client_id"],
-        {"position": F.col("stands_for")},
-    )
+    history = Ordered.by_id(singles, "last_message_id").after(earlier.drop("window_no", "finished"))
+    placed = history.running_sums(["client_id"], position=F.col("stands_for"))
     windows = placed.groupBy("client_id", F.expr(f"(position - 1) DIV {size} + 1 AS window_no")).agg(
         F.min("first_message_id").alias("first_message_id"),
         F.max("last_message_id").alias("last_message_id"),
         F.max("appended_at").alias("appended_at"),
         *(F.sum(count).alias(count) for count in scores.COUNTS),
-        F.max(F.col(ordering.RANGE) >= 0).alias("has_news"),
+        F.max(F.col(RANGE) != CARRIED).alias("has_news"),
         F.max(F.expr("position = position_total")).alias("is_last"),
     )
     return windows.withColumn("finished", scores.total() == size)

@@ -5,7 +5,7 @@ once there are enough, replace the topic's models.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from meshwatch import topics
 from meshwatch.functions.json_values import json_objects
 from meshwatch.functions.scores import COUNTS, COUNTS_DDL, WEIGHTED_SCORES, weighted_scores
-from meshwatch.learning.examples import is_usable
+from meshwatch.learning.examples import is_usable, with_example
 from meshwatch.learning.groups import train_by_group
 from meshwatch.learning.recipes import ENSEMBLES
-from meshwatch.operators import drift, ordering
+from meshwatch.operators import drift
 from meshwatch.operators.configs import current_configs
 from meshwatch.operators.envelopes import mark_processed
+from meshwatch.operators.ordering import Ordered
 from meshwatch.sources.model_store import ModelStore
 from meshwatch.sources.tables import CONFIG_MESSAGES, SENSOR_MESSAGES, read_output
 from meshwatch.streaming import micro_batches
-from meshwatch.streaming.training import BUFFER_SIZE, with_example
+from meshwatch.streaming.training import BUFFER_SIZE
 from meshwatch.workspace import cached, scratch_folder
 
 _EPOCH = ["topic", "epoch"]
@@ -150,13 +151,12 @@ class _Retrainer:
 
 def _place_in_epochs(usable: DataFrame, alarms: DataFrame, epochs: dict[str, _OpenEpoch]) -> DataFrame:
     """Add each example's ``epoch`` and its ``position`` in it, continuing the open epochs."""
-    ranged, _ = ordering.with_ranges(usable, "row_id")
-    flagged = ranged.join(alarms.select("row_id", F.lit(1).alias("alarm")), "row_id", "left")
-    counted = ordering.with_running_sums(flagged, "row_id", ["topic"], {"alarms": F.zeroifnull("alarm")})
+    ordered = Ordered.by_id(usable, "row_id")
+    flagged = ordered.rows.join(alarms.select("row_id", F.lit(1).alias("alarm")), "row_id", "left")
+    counted = replace(ordered, rows=flagged).running_sums(["topic"], alarms=F.zeroifnull("alarm"))
     first_epoch = topics.by_topic({topic: epoch.number for topic, epoch in epochs.items()})
-    seen_before = topics.by_topic({topic: epoch.usable for topic, epoch in epochs.items()})
     numbered = counted.withColumn("epoch", (first_epoch + F.col("alarms")).cast("int"))
+    placed = replace(ordered, rows=numbered).running_sums(_EPOCH, position=F.lit(1))
+    seen_before = topics.by_topic({topic: epoch.usable for topic, epoch in epochs.items()})
     position = F.col("position") + F.when(F.col("alarms") == 0, seen_before).otherwise(0)
-    return ordering.with_position(numbered, "row_id", _EPOCH).select(
-        *_EPOCH, "row_id", "features", "label", position.alias("position")
-    )
+    return placed.select(*_EPOCH, "row_id", "features", "label", position.alias("position"))

@@ -1,16 +1,15 @@
 """The training stream: pass every message on, and train once when enough examples are in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meshwatch import topics
-from meshwatch.functions import json_values
-from meshwatch.learning.examples import Examples, is_usable
+from meshwatch.functions.json_values import json_objects
+from meshwatch.learning.examples import Examples, is_usable, with_example
 from meshwatch.learning.validation import validate_and_store
 from meshwatch.operators import ordering
 from meshwatch.operators.envelopes import mark_processed
-from meshwatch.records import LABEL_KEY
 from meshwatch.sources.config_log import await_winning_features
 from meshwatch.sources.model_store import ModelStore
 from meshwatch.sources.tables import read_output
@@ -26,18 +25,6 @@ FORWARDED_DDL = (
 )
 
 
-def with_example(objects: DataFrame, features: Column) -> DataFrame:
-    """Add ``features`` and ``label`` to messages whose ``entries`` are parsed already."""
-    entries = F.col("entries")
-    label = json_values.let(entries[LABEL_KEY], json_values.as_number)
-    return objects.withColumns(
-        {
-            "features": json_values.numbers_under(entries, features),
-            "label": json_values.let(label, json_values.zero_or_one),
-        }
-    )
-
-
 def forward_and_train(
     spark: SparkSession,
     message_log: str,
@@ -56,33 +43,27 @@ def forward_and_train(
     stored in ``model_folder``, unless it is None or holds trained models already.
     """
     features = await_winning_features(spark, config_log, config_timeout)
-    objects = json_values.json_objects(micro_batches.subscribe(spark, message_log, pattern))
+    objects = json_objects(micro_batches.subscribe(spark, message_log, pattern))
     marked = mark_processed(with_example(objects, F.lit(features)), F.lit(True))
     buffer, buffered = f"{output}/buffer", micro_batches.CarriedValue(spark, f"{output}/_buffered")
 
-    def fill_buffer(batch: DataFrame, batch_id: int) -> int:
-        held = buffered.load(batch_id, 0)
-        if held < buffer_size:
-            usable = batch.where(is_usable()).withColumnRenamed("message_id", "row_id")
-            count, tests = ordering.among_first(usable, F.col("row_id"), lambda _: [buffer_size - held])
-            position = F.row_number().over(Window.orderBy("row_id")) + held
-            taken = usable.where(tests[0]).select(
-                "row_id", "features", "label", position.alias("buffer_position")
-            )
-            micro_batches.write_batch(taken, buffer, batch_id)
-            held = min(held + count, buffer_size)
-            buffered.save(batch_id, held)
-        return held
+    def publish(placed: DataFrame, batch_id: int) -> None:
+        messages = micro_batches.onward(placed, topics.PROCESSED, "key_count", "buffer_position")
+        micro_batches.write_batch(messages, f"{output}/messages", batch_id)
 
     def forward(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            held = fill_buffer(batch, batch_id)
-            taken = read_output(spark, f"{buffer}/batch={batch_id}", BUFFER_DDL)
-            positions = taken.select(F.col("row_id").alias("message_id"), "buffer_position")
-            # The positions are at most buffer_size rows.
-            placed = batch.join(F.broadcast(positions), "message_id", "left")
-            messages = micro_batches.onward(placed, topics.PROCESSED, "key_count", "buffer_position")
-            micro_batches.write_batch(messages, f"{output}/messages", batch_id)
+        held = buffered.load(batch_id, 0)
+        if held >= buffer_size:
+            publish(batch.withColumn("buffer_position", F.lit(None).cast("int")), batch_id)
+        else:
+            with cached(batch):
+                held, taken = _take_examples(batch, held, buffer_size)
+                micro_batches.write_batch(taken, buffer, batch_id)
+                stored = read_output(spark, f"{buffer}/batch={batch_id}", BUFFER_DDL)
+                # There are at most buffer_size positions.
+                positions = F.broadcast(stored.selectExpr("row_id AS message_id", "buffer_position"))
+                publish(batch.join(positions, "message_id", "left"), batch_id)
+            buffered.save(batch_id, held)
         if model_folder and held >= buffer_size:
             store = ModelStore(spark, model_folder)
             if not store.is_trained():
@@ -90,3 +71,11 @@ def forward_and_train(
                 validate_and_store(examples, store)
 
     return micro_batches.start(marked, output, forward, every)
+
+
+def _take_examples(batch: DataFrame, held: int, buffer_size: int) -> tuple[int, DataFrame]:
+    """The buffer's new size, and the batch's first usable messages that it has room for."""
+    usable = batch.where(is_usable()).selectExpr("message_id AS row_id", "features", "label")
+    count, (has_room,) = ordering.among_first(usable, F.col("row_id"), lambda _: [buffer_size - held])
+    position = F.row_number().over(Window.orderBy("row_id")) + held
+    return min(held + count, buffer_size), usable.where(has_room).withColumn("buffer_position", position)

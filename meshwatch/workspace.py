@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -27,17 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused location in the shared folder."""
-    return f"{shared_folder(spark)}/meshwatch/{purpose}-{uuid.uuid4().hex}"
+    return files.unused_path(spark, f"{shared_folder(spark)}/meshwatch", purpose).path
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new location in the shared folder that is removed when the block ends."""
-    folder = run_folder(spark, purpose)
+    folder = files.unused_path(spark, f"{shared_folder(spark)}/meshwatch", purpose)
     try:
-        yield folder
+        yield folder.path
     finally:
-        files.remove_own(spark, folder)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

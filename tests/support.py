@@ -9,8 +9,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from meshwatch.learning.examples import Examples
 from meshwatch.operators.partials import list_array
@@ -39,14 +37,19 @@ def config(config_id, topic, payload):
 def append(log, table, rows):
     """Add rows, given as tuples or as an Arrow table, to a folder as one more Parquet file."""
     if not isinstance(rows, pa.Table):
-        schema = to_arrow_schema(StructType.fromDDL(table.schema))
-        rows = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+        rows = tables.arrow_table(rows, tables.arrow_schema(table.schema))
     folder = Path(log)
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(folder)
 
 
+def append_to_logs(folder, messages, configs):
+    """Add to a message log and a config log; return where both are."""
+    message_log = append(folder / "messages", tables.SENSOR_MESSAGES, messages)
+    return message_log, append(folder / "configs", tables.CONFIG_MESSAGES, configs)
+
+
 def data_folder(folder, **rows_by_table):
     """A folder with every table; those that are not given are empty."""
     for table in TABLES:

@@ -11,7 +11,6 @@ from meshwatch.operators.envelopes import ENVELOPE_DDL
 from meshwatch.plans.configs import features_by_config_in_force
 from meshwatch.sources import files
 from meshwatch.sources.tables import (
-    CONFIG_MESSAGES,
     FLAGGED_IPS,
     INGEST_REQUESTS,
     PREDICTION_MESSAGES,
@@ -22,7 +21,16 @@ from meshwatch.sources.tables import (
     small_table,
 )
 from meshwatch.streaming import archive, ingestion, kafka, micro_batches, quality, selectors, threats
-from tests.support import append, at, config, data_folder, lose_last_commit, message, plain_rows
+from tests.support import (
+    append,
+    append_to_logs,
+    at,
+    config,
+    data_folder,
+    lose_last_commit,
+    message,
+    plain_rows,
+)
 
 
 def test_ingestion_envelopes_routes_and_ignores_repeats(spark, tmp_path):
@@ -30,9 +38,10 @@ def test_ingestion_envelopes_routes_and_ignores_repeats(spark, tmp_path):
     body = '{"sensorId": 1, "clientId": "forged", "clientid": "kept", "n": {"a": null}, "sensorId": "s"}'
     first = [(1, at(0.9), "train", "süd/1", body), (2, at(1), "Train", "1", body), (3, at(2), "pred", "", "")]
     second = [first[0], (4, at(3), "pred", "1", '{"x": null}'), (5, at(4), "x", "1", "{}")]
-    ingestion.ingest_requests(spark, append(log, INGEST_REQUESTS, first), output, "t_", "p_").awaitTermination()
-    lose_last_commit(output)
-    ingestion.ingest_requests(spark, append(log, INGEST_REQUESTS, second), output, "t_", "p_").awaitTermination()
+    for rows in first, second:
+        requests = append(log, INGEST_REQUESTS, rows)
+        ingestion.ingest_requests(spark, requests, output, "t_", "p_").awaitTermination()
+        lose_last_commit(output)
 
     one, four = sorted(read_output(spark, f"{output}/messages", ENVELOPE_DDL).collect())
     assert (one.topic, one.key_count, json.loads(one.message_key)) == ("t_süd/1", 5, {"sensorId": "s"})
@@ -69,7 +78,8 @@ def test_archive_gains_filled_columns_and_loses_no_key(spark, tmp_path, monkeypa
     ]
     second = [message(8, topic, "{"), message(90, topic, {"clientId": "d", "a b": None, "z": True, "": 1})]
     for rows in first, second:
-        archive.archive_messages(spark, append(log, SENSOR_MESSAGES, rows), output, start_from=old).awaitTermination()
+        messages = append(log, SENSOR_MESSAGES, rows)
+        archive.archive_messages(spark, messages, output, start_from=old).awaitTermination()
         lose_last_commit(output)
 
     table = archive.Archive(spark, output).read()
@@ -87,19 +97,19 @@ def test_archive_gains_filled_columns_and_loses_no_key(spark, tmp_path, monkeypa
 
 def test_merged_messages_are_marked_from_their_selectors_first_config(spark, tmp_path):
     ga, pso, output = "ga_sensor_data_topic", "pso_sensor_data_topic", f"{tmp_path}/out"
-    text = '{ "a": 1.50, "processed": false }'
+    text, valid = '{ "a": 1.50, "processed": false }', {"features": ["a"]}
     instalments = [
         (
             [message(1, ga, text), message(10, ga, text), message(11, pso, text), message(12, ga, "[]")],
-            [config(10, "ga_optimisation_results", {"features": ["a"]}), config(2, "pso_optimization_results", {})],
+            [config(10, "ga_optimisation_results", valid), config(2, "pso_optimization_results", {})],
         ),
         (
             [message(20, ga, "{}"), message(21, pso, text), message(40, pso, text), message(41, "x", text)],
-            [config(30, "pso_optimization_results", {"features": ["a"]})],
+            [config(30, "pso_optimization_results", valid)],
         ),
     ]
     for messages, configs in instalments:
-        logs = append(tmp_path / "m", SENSOR_MESSAGES, messages), append(tmp_path / "c", CONFIG_MESSAGES, configs)
+        logs = append_to_logs(tmp_path, messages, configs)
         selectors.merge_topics(spark, *logs, output).awaitTermination()
         lose_last_commit(output)
 
@@ -121,8 +131,10 @@ def test_the_config_in_force_follows_time_not_ids(spark, tmp_path):
 
     configs = [published(9, 10, ["a"]), published(1, 200_000, ["b"]), published(2, 200_000, ["A", "b", "b"])]
     configs.append(published(3, 300_000, ["a", 1]))
-    log = [message(n, "dnn_sensor_data_topic", {"a": 1, "b": 2}) for n in (9, 10, 199_999, 200_000, 9_000_000)]
-    rows = features_by_config_in_force(spark, data_folder(tmp_path, sensor_messages=log, config_messages=configs))
+    arrivals = 9, 10, 199_999, 200_000, 9_000_000
+    log = [message(seconds, "dnn_sensor_data_topic", {"a": 1, "b": 2}) for seconds in arrivals]
+    folder = data_folder(tmp_path, sensor_messages=log, config_messages=configs)
+    rows = features_by_config_in_force(spark, folder)
     expected = [(None, None), (9, [1.0]), (9, [1.0]), (2, [None, 2.0, 2.0]), (2, [None, 2.0, 2.0])]
     assert [row[2:] for row in plain_rows(rows)] == expected
 
@@ -142,12 +154,13 @@ def test_client_windows_close_exactly_once(spark, tmp_path):
         lose_last_commit(output)
 
     published = sorted(SENSOR_MESSAGES.read(spark, f"{output}/messages").collect())
-    assert [(row.message_id, row.topic) for row in published] == [(2, "metrics_data_topic"), (6, "metrics_data_topic")]
+    assert [row[:2] for row in published] == [(2, "metrics_data_topic"), (6, "metrics_data_topic")]
     assert [json.loads(row.payload) for row in published] == [
         pytest.approx({"accuracy": 2 / 3, "precision": 5 / 6, "recall": 2 / 3, "f1_score": 2 / 3}),
         {"accuracy": 0, "precision": 0, "recall": 0, "f1_score": 0},
     ]
-    assert plain_rows(quality.open_windows(spark, output).select("client_id", "window_no", "tp")) == [("b", 2, 1)]
+    unfinished = quality.open_windows(spark, output).select("client_id", "window_no", "tp")
+    assert plain_rows(unfinished) == [("b", 2, 1)]
 
 
 def test_drift_detectors_carry_over_a_restart(spark, tmp_path):
@@ -168,7 +181,8 @@ def test_screening_follows_updates_of_the_list(spark, tmp_path):
         pinged = ["192.0.2.1 ", "192.0.2.2", " ", 7]
         rows = [message(10 * number + n, "any", {"Pinged_IP": address}) for n, address in enumerate(pinged)]
         addresses = append(tmp_path / "list", FLAGGED_IPS, [(address, None) for address in listed])
-        threats.screen_pings(spark, append(tmp_path / "log", SENSOR_MESSAGES, rows), addresses, output).awaitTermination()
+        log = append(tmp_path / "log", SENSOR_MESSAGES, rows)
+        threats.screen_pings(spark, log, addresses, output).awaitTermination()
     pings = plain_rows(read_output(spark, f"{output}/pings", "message_id bigint, pinged_ip string"))
     assert pings == [(0, "192.0.2.1"), (10, "192.0.2.1"), (11, "192.0.2.2")]
 
@@ -180,7 +194,7 @@ def test_an_upsert_that_died_while_rewriting_is_repaired(spark, tmp_path, monkey
 
     upsert([(1, 0), (2, 0), (3, 0)], 0)
     with monkeypatch.context() as dying:
-        dying.setattr(files, "remove_own", lambda *_: None)
+        dying.setattr(files.OwnPath, "remove", lambda _: None)
         upsert([(1, 1), (5, 1)], 1)
     for lost in tmp_path.glob("part=1/*.parquet"):
         lost.unlink()
@@ -203,9 +217,11 @@ def test_broker_records_get_ids_in_partition_and_batch_order(spark, tmp_path):
     instalments = [[("t", 0, 7), ("t", 0, 9), ("t", 1, 0), ("u", 0, 3)], [("t", 0, 10), ("t", 1, 1)]]
     for places in instalments:
         rows = [(None, repr(place).encode(), *place, at(0)) for place in reversed(places)]
-        kafka.log_records(records.stream(spark, append(tmp_path / "in", records, rows)), output).awaitTermination()
+        arriving = records.stream(spark, append(tmp_path / "in", records, rows))
+        kafka.log_records(arriving, output).awaitTermination()
         lose_last_commit(output)
     log = SENSOR_MESSAGES.read(spark, f"{output}/messages")
-    assert [row.payload for row in sorted(log.collect())] == [repr(p) for places in instalments for p in places]
+    in_order = [repr(place) for places in instalments for place in places]
+    assert [row.payload for row in sorted(log.collect())] == in_order
     assert max(Counter(row.message_id for row in log.collect()).values()) == 1
     assert kafka.as_records(log).columns == ["topic", "key", "value"]

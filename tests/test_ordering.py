@@ -1,6 +1,7 @@
 """Distributed positions and rank cuts against sorting in Python."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -33,9 +34,9 @@ def test_running_values_split_a_hot_key_over_ranges(spark, setting):
     setting(RANGE_ROWS, 100)
     ids = np.unique(CHANCE.integers(0, 2**55, 1000)).tolist()
     data = [(i, "hot" if n % 3 else f"key{n % 7}", int(CHANCE.integers(100 + n))) for n, i in enumerate(ids)]
-    ranged, ranges = ordering.with_ranges(small_table(spark, data[::-1], "id bigint, k string, v int"), "id")
-    placed = ordering.with_position(ranged, "id", ["k"])
-    result = sorted(ordering.with_running_max(placed, "id", ["k"], "v", "peak").collect(), key=lambda r: r.id)
+    ordered = ordering.Ordered.by_id(small_table(spark, data[::-1], "id bigint, k string, v int"), "id")
+    placed = replace(ordered, rows=ordered.running_sums(["k"], position=F.lit(1)))
+    result = sorted(placed.running_max(["k"], "v", "peak").collect(), key=lambda row: row.id)
 
     seen, peaks, expected = Counter(), Counter(), []
     for _, key, value in data:
@@ -43,5 +44,5 @@ def test_running_values_split_a_hot_key_over_ranges(spark, setting):
         peaks[key] = max(peaks[key], value)
         expected.append((seen[key], peaks[key]))
     assert [(row.position, row.peak) for row in result] == expected
-    assert ranges == 10
+    assert ordered.ranges == 10
     assert max(Counter(row[ordering.RANGE] for row in result).values()) <= 125

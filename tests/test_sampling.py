@@ -1,6 +1,5 @@
 """Sizes, fairness and repeatability of the random draws."""
 
-import json
 import math
 from collections import Counter
 
@@ -79,7 +78,7 @@ def test_each_client_is_balanced_on_its_own(spark, tmp_path):
     classes = {"hot": (900, 1), "even": (4, 4), "near": (4, 5), "quiet": (6, 0), "besieged": (2, 9)}
     labels = [(c, label) for c, sizes in classes.items() for label in (0, 1) for _ in range(sizes[label])]
     labels += [("hot", "1"), ("hot", 2), ("nobody", None)]
-    log = [message(n, f"sensor_train_{c}", json.dumps({"Is_Malicious": y})) for n, (c, y) in enumerate(labels)]
+    log = [message(n, f"sensor_train_{c}", {"Is_Malicious": y}) for n, (c, y) in enumerate(labels)]
     drawn = datasets.balance_classes_per_client(spark, data_folder(tmp_path, sensor_messages=log)).collect()
 
     targets = {"hot": 450, "even": 4, "near": 4, "besieged": 5}

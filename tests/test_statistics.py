@@ -128,7 +128,8 @@ def test_chi_square_can_shift_each_feature_by_its_own_minimum(spark):
     observed = np.array([shifted[labels == label].sum(axis=0) for label in (0, 1)])
     expected = np.outer(np.bincount(labels) / len(labels), shifted.sum(axis=0))
     rows = sorted(univariate.by_chi_square(examples_of(spark, values, labels), shift_each=True).collect())
-    np.testing.assert_allclose([row.chi_square for row in rows], ((observed - expected) ** 2 / expected).sum(0))
+    statistic = ((observed - expected) ** 2 / expected).sum(axis=0)
+    np.testing.assert_allclose([row.chi_square for row in rows], statistic)
 
 
 def test_scalers_handle_constant_and_empty_columns(spark):

@@ -13,7 +13,17 @@ from meshwatch.sources.config_log import await_winning_features, publish
 from meshwatch.sources.model_store import BEST, ModelStore
 from meshwatch.sources.tables import CONFIG_MESSAGES, INGEST_REQUESTS, SENSOR_MESSAGES, read_output
 from meshwatch.streaming import quality, retraining, training
-from tests.support import append, at, config, lose_last_commit, message, payloads, plain_rows, planted
+from tests.support import (
+    append,
+    append_to_logs,
+    at,
+    config,
+    lose_last_commit,
+    message,
+    payloads,
+    plain_rows,
+    planted,
+)
 
 
 def test_waiting_ends_with_the_first_valid_config(spark, tmp_path):
@@ -36,8 +46,8 @@ def test_the_buffer_fills_across_restarts_and_trains_once(spark, tmp_path):
     output, store = f"{tmp_path}/out", ModelStore(spark, f"{tmp_path}/trained")
 
     def run(rows):
-        folder = append(tmp_path / "log", SENSOR_MESSAGES, rows)
-        training.forward_and_train(spark, folder, configs, output, store.folder, buffer_size=200).awaitTermination()
+        logs = append(tmp_path / "log", SENSOR_MESSAGES, rows), configs
+        training.forward_and_train(spark, *logs, output, store.folder, buffer_size=200).awaitTermination()
         lose_last_commit(output)
         return sorted(tmp_path.glob("trained/**/*"))
 
@@ -65,8 +75,9 @@ def test_drift_and_new_features_start_epochs_and_replace_models(spark, tmp_path)
     threat_before_drift = np.array([[3.5, -2.5, 50.0]])
 
     def run(messages, configs):
-        logs = append(tmp_path / "m", SENSOR_MESSAGES, messages), append(tmp_path / "c", CONFIG_MESSAGES, configs)
-        retraining.retrain_on_drift(spark, *logs, output, ["own", "none"], ["watched", "idle"], 150).awaitTermination()
+        logs = append_to_logs(tmp_path, messages, configs)
+        names = ["own", "none"], ["watched", "idle"]
+        retraining.retrain_on_drift(spark, *logs, output, *names, buffer_size=150).awaitTermination()
 
     others = [message(1, "idle", {"a": 1}), message(3, "watched", {"a": 1})]
     run(log[:300] + others, [config(1, "own", {"features": ["a", "b", "c"]})])
@@ -92,7 +103,7 @@ def test_the_whole_chain_waits_for_a_model_and_resumes(spark, tmp_path):
     records = payloads(*planted(300, width=3))
     del records[250]["a"], records[251]["Is_Malicious"]
     kinds = ["pred"] * 30 + ["train"] * 200 + ["pred"] * 70
-    requests = [(n, at(n), kind, f"c{n % 2}", json.dumps(r)) for n, (kind, r) in enumerate(zip(kinds, records))]
+    requests = [(n, at(n), kinds[n], f"c{n % 2}", json.dumps(record)) for n, record in enumerate(records)]
     configs = append(tmp_path / "configs", CONFIG_MESSAGES, [config(1, "race", {"features": ["a", "b"]})])
     output = f"{tmp_path}/out"
 
@@ -110,7 +121,8 @@ def test_the_whole_chain_waits_for_a_model_and_resumes(spark, tmp_path):
     store = ModelStore(spark, f"{output}/trained")
     winner = max(store.leaderboard().collect(), key=lambda row: (*row[1:5], -row.training_seconds))
     assert store.load(BEST).model_name == winner.model_name
-    scored = read_output(spark, f"{output}/scored/messages", "message_id bigint, prediction int, payload string")
+    columns = "message_id bigint, prediction int, payload string"
+    scored = read_output(spark, f"{output}/scored/messages", columns)
     for message_id, prediction, payload in scored.collect():
         assert json.loads(payload) == json.loads(payload) | records[message_id] | {"prediction": prediction}
     refused = read_output(spark, f"{output}/scored/quarantine", "message_id bigint, reason string")
