@@ -5,7 +5,7 @@
 A value that is absent or of another JSON type gives null in that column only.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,18 @@ def numbers(keys: Sequence[str]) -> Field:
     return Field(tuple(keys), True, F.array)
 
 
+def numbers_by(choice: str, keys: Mapping[str, Sequence[str]]) -> Field:
+    """Like ``numbers``, with the keys listed for the value of column ``choice``; else null."""
+    every_key = tuple(dict.fromkeys(key for listed in keys.values() for key in listed))
+
+    def build(*columns: Column) -> Column:
+        under = dict(zip(every_key, columns))
+        cases = (F.when(F.col(choice) == name, F.array(*map(under.get, keys[name]))) for name in keys)
+        return F.coalesce(*cases, F.lit(None).cast("array<double>"))
+
+    return Field(every_key, True, build)
+
+
 def flag(key: str) -> Field:
     """The number 0 or 1 under a key."""
     return Field((key,), True, values.zero_or_one)
@@ -61,6 +73,11 @@ def texts(key: str) -> Field:
     return Field((key,), False, values.as_texts)
 
 
+def raw(key: str) -> Field:
+    """The value under a key, of whatever type, as JSON text."""
+    return Field((key,), False, F.to_json)
+
+
 def wall_time(key: str) -> Field:
     """The UTC time written as yyyy-MM-dd HH:mm:ss under a key."""
     return Field((key,), False, lambda value: values.let(values.as_text(value), parse_wall_time))
@@ -110,7 +127,7 @@ def _parse(payload: Column, slots: dict[str, str], variants: set[str]) -> Column
             )
             return F.struct(*cells, F.lit(None).cast("string").alias("misfit"))
 
-        doubles = values.numbers_under(entries, F.lit(list(slots)))
+        doubles = values.numbers_under(entries, F.lit(list(slots)).cast("array<string>"))
         return F.when(entries.isNotNull(), values.let(doubles, build))
 
     before_brace = F.octet_length(F.substring_index(payload, "}", 1))

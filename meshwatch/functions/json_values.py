@@ -51,9 +51,9 @@ def object_entries(text: Column) -> Column:
     )
 
 
-def with_entries(rows: DataFrame, source: str = "payload") -> DataFrame:
-    """Add ``entries``: the parsed object in column ``source``, or null if it holds none."""
-    return with_parsed(rows, "entries", object_entries(F.col(source)))
+def with_entries(rows: DataFrame) -> DataFrame:
+    """Add ``entries``: the parsed payload, or null if it is not a JSON object."""
+    return with_parsed(rows, "entries", object_entries(F.col("payload")))
 
 
 def json_objects(rows: DataFrame) -> DataFrame:
@@ -114,22 +114,21 @@ def numbers_under(entries: Column, keys: Column) -> Column:
     return F.transform(keys, lambda key: let(F.try_element_at(entries, key), as_number))
 
 
-def set_keys(text: Column, entries: Column, scalars: Mapping[str, Column]) -> Column:
-    """The JSON object ``text``, parsed as ``entries``, with the given top-level keys set.
+def with_keys_set(rows: DataFrame, scalars: Mapping[str, Column], condition: Column) -> DataFrame:
+    """Set top-level keys in each ``payload`` that meets the condition, and add its ``key_count``.
 
-    The new entries are spliced into the text, which leaves the rest as it was sent. Only an
-    object that is empty, repeats a key or already has one of these keys is written anew.
+    Those payloads must be JSON objects. The new entries are spliced into the text, which leaves the
+    rest as it was sent. Only an object that is empty or would repeat a key is written anew.
     """
+    text, keys, names = F.col("payload"), F.col("_keys"), F.lit(list(scalars))
     added = F.to_json(F.struct(*(value.alias(key) for key, value in scalars.items())))
     spliced = F.concat(F.rtrim(added, F.lit("}")), F.lit(","), F.ltrim(text, F.lit("{ \t\r\n")))
     rewritten = F.map_concat(
-        F.map_filter(entries, lambda key, _: ~key.isin(*scalars)),
-        F.map_from_arrays(F.lit(list(scalars)), F.array(*(v.cast("variant") for v in scalars.values()))),
+        F.map_filter(object_entries(text), lambda key, _: ~key.isin(*scalars)),
+        F.map_from_arrays(names, F.array(*(value.cast("variant") for value in scalars.values()))),
     )
-    all_distinct = F.size(F.json_object_keys(text)) + len(scalars) == key_count_with(entries, *scalars)
-    return F.when((F.size(entries) > 0) & all_distinct, spliced).otherwise(F.to_json(rewritten))
-
-
-def key_count_with(entries: Column, *keys: str) -> Column:
-    """How many distinct keys an object has once ``keys`` are set."""
-    return sum(((~F.map_contains_key(entries, key)).cast("int") for key in keys), F.size(entries))
+    key_count = F.size(F.when(condition, F.array_union(keys, names)).otherwise(F.array_distinct(keys)))
+    fits = (F.size(keys) > 0) & (F.col("key_count") == F.size(keys) + len(scalars))
+    changed = F.when(fits, spliced).otherwise(F.to_json(rewritten))
+    counted = rows.withColumn("_keys", F.json_object_keys(text)).withColumn("key_count", key_count)
+    return counted.withColumn("payload", F.when(condition, changed).otherwise(text)).drop("_keys")

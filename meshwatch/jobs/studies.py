@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from meshwatch import topics
 from meshwatch.functions.clock import utc_date
-from meshwatch.functions.json_fields import flag, numbers, read_fields
+from meshwatch.functions.json_fields import flag, read_fields
 from meshwatch.jobs.selection import read_examples
 from meshwatch.learning import layers
-from meshwatch.learning.examples import Examples, from_messages, is_usable
+from meshwatch.learning.examples import Examples, example_fields, from_messages, is_usable
 from meshwatch.learning.nets import train_net
 from meshwatch.learning.training_set import TrainingSet, tested_on_holdout, train
 from meshwatch.learning.validation import compare_on_holdout
 from meshwatch.operators import sampling, scaling
 from meshwatch.operators.configs import current_configs, winning_features
-from meshwatch.records import LABEL_KEY, PREDICTION_KEY
+from meshwatch.records import PREDICTION_KEY
 from meshwatch.selection.neural import input_weight_sums
 from meshwatch.selection.ranking import best_first
 from meshwatch.selection.subset_search import RegressorErrors
@@ -111,12 +111,8 @@ def challenge_deployed_model(
         return small_table(spark, [], _CHALLENGE_DDL)
     feed = SENSOR_MESSAGES.read(spark, message_log).where(topics.matches(topics.TRAIN_PATTERN))
     (model,) = train(from_messages(feed, features).materialized(), "RandomForest")
-    logged = read_fields(
-        PREDICTION_MESSAGES.read(spark, prediction_log),
-        features=numbers(features),
-        label=flag(LABEL_KEY),
-        deployed=flag(PREDICTION_KEY),
-    )
+    fields = example_fields(features) | {"deployed": flag(PREDICTION_KEY)}
+    logged = read_fields(PREDICTION_MESSAGES.read(spark, prediction_log), **fields)
     replayed = model.score(logged.where(is_usable() & F.isnotnull("deployed")))
     return replayed.groupBy(utc_date("appended_at").alias("log_date")).agg(
         F.expr("count(*) AS messages"),

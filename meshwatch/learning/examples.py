@@ -1,6 +1,7 @@
 """Labelled examples: the input of every learner and feature selector."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -8,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from meshwatch.functions import json_fields
-from meshwatch.functions.json_values import all_present, as_number, let, numbers_under, zero_or_one
+from meshwatch.functions.json_fields import Field, flag, numbers, numbers_by, read_fields
+from meshwatch.functions.json_values import all_present
 from meshwatch.functions.statistics import quoted
 from meshwatch.operators import sampling
 from meshwatch.records import LABEL, LABEL_KEY, MEASURES
@@ -18,6 +19,8 @@ from meshwatch.workspace import materialize
 # Columns that identify a reading and must not be learned from.
 _IDENTIFIERS = ("row_id", "node_id", "sensor_id", "sensorid")
 
+_TERMS_PER_SUM = 32
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -65,7 +68,9 @@ def from_table(
     """The complete rows of a table: every feature finite, the target 0 or 1 if ``binary``."""
     values = [f"CAST({quoted(name)} AS DOUBLE)" for name in features]
     label = quoted(target)
-    checks = [f"abs({value}) < double('inf')" for value in (*values, label)]
+    # Zero times a value is zero only if the value is finite. One sum is far cheaper than many tests.
+    zeros = [f"0 * {value}" for value in (*values, label)]
+    checks = [f"{' + '.join(some)} = 0" for some in itertools.batched(zeros, _TERMS_PER_SUM)]
     if binary:
         checks.append(f"{label} IN (0, 1)")
     rows = table.where(" AND ".join(checks)).selectExpr(
@@ -87,20 +92,20 @@ def numeric_features(table: DataFrame, target: str) -> list[str]:
     return features
 
 
+def example_fields(features: Sequence[str] | Mapping[str, Sequence[str]]) -> dict[str, Field]:
+    """The ``features`` and ``label`` of a payload. The features may be listed per topic."""
+    values = numbers_by("topic", features) if isinstance(features, Mapping) else numbers(features)
+    return {"features": values, "label": flag(LABEL_KEY)}
+
+
 def from_messages(messages: DataFrame, features: Sequence[str]) -> Examples:
     """The messages with a number for every feature and a label of 0 or 1."""
-    parsed = json_fields.read_fields(
-        messages, features=json_fields.numbers(features), label=json_fields.flag(LABEL_KEY)
-    )
-    rows = parsed.where(is_usable()).selectExpr("message_id AS row_id", "features", "label")
-    return Examples(rows, tuple(features))
+    return Examples(usable_rows(read_fields(messages, **example_fields(features))), tuple(features))
 
 
-def with_example(objects: DataFrame, features: Column) -> DataFrame:
-    """Add ``features`` and ``label`` to messages whose ``entries`` are parsed already."""
-    entries = F.col("entries")
-    label = let(let(entries[LABEL_KEY], as_number), zero_or_one)
-    return objects.withColumns({"features": numbers_under(entries, features), "label": label})
+def usable_rows(parsed: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``Examples``, with the given keys, for the usable ones among parsed messages."""
+    return parsed.where(is_usable()).select(*keys, F.col("message_id").alias("row_id"), "features", "label")
 
 
 def is_usable() -> Column:

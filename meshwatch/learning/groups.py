@@ -20,7 +20,7 @@ from meshwatch.learning.training_set import task_row_limit, train
 from meshwatch.operators.partials import matrix
 from meshwatch.session import ship_package, shuffle_width, side_by_side
 from meshwatch.sources.tables import large_row_writer
-from meshwatch.workspace import cached, materialize, scratch_folder
+from meshwatch.workspace import as_table, cached, scratch_folder
 
 _SCORED_PER_TASK = 100_000
 
@@ -92,7 +92,7 @@ def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         if (largest or 0) <= limit:
             return None
         number = F.monotonically_increasing_id().alias("group_no")
-        return materialize(sizes.where(F.col("size") > limit).select(number, *keys))
+        return as_table(sizes.where(F.col("size") > limit).select(number, *keys))
 
 
 def _fit_small(examples: pa.Table, name: str, features: Sequence[str]) -> tuple[Ensemble, Errors]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meshwatch import records, topics
 from meshwatch.functions import json_fields as fields
 from meshwatch.functions.clock import format_wall_time
-from meshwatch.functions.json_values import key_count_with, set_keys, with_entries
+from meshwatch.functions.json_values import with_keys_set
 
 ENVELOPE_DDL = (
     "message_id bigint, topic string, appended_at timestamp, message_key string, payload string, "
@@ -23,37 +23,28 @@ TYPED_RECORD_DDL = (
 
 
 def screen_requests(requests: DataFrame) -> DataFrame:
-    """Add the body's ``entries``, and the ``reason`` to refuse the request: null if there is none."""
+    """Add the ``reason`` to refuse each request, null if there is none, and its ``sensor`` as JSON."""
     reason = (
         F.when(F.coalesce("client_id", F.lit("")) == "", "no_client")
-        .when(F.isnull("entries"), "unreadable")
-        .when(F.size("entries") == 0, "empty")
+        .when(~F.col("readable"), "unreadable")
+        .when(~F.col("body").contains('"'), "empty")
         .when(~F.coalesce("data_type", F.lit("")).isin("train", "pred"), "bad_type")
     )
-    return with_entries(requests, "body").withColumn("reason", reason)
+    posted = requests.withColumn("payload", F.col("body"))
+    return fields.with_fields(posted, sensor=fields.raw(records.SENSOR_KEY)).withColumn("reason", reason)
 
 
 def with_envelopes(screened: DataFrame, train_prefix: str, pred_prefix: str) -> DataFrame:
-    """Replace ``entries`` by the topic, key and payload of each accepted request's message.
+    """Give each accepted request the topic, key and payload of its message.
 
     The client and time of the envelope override whatever the body claims. The key holds only the
     sensor id, which keeps each sensor's messages together on a broker.
     """
-    entries = F.col("entries")
-    stamps = {
-        records.CLIENT_KEY: F.col("client_id"),
-        records.TIME_KEY: format_wall_time("received_at"),
-    }
+    stamps = {records.CLIENT_KEY: F.col("client_id"), records.TIME_KEY: format_wall_time("received_at")}
     prefix = F.when(F.col("data_type") == "train", train_prefix).otherwise(pred_prefix)
-    sensor = F.coalesce(F.to_json(entries[records.SENSOR_KEY]), F.lit("null"))
-    message = {
-        "topic": F.concat(prefix, "client_id"),
-        "message_key": F.concat(F.lit(f'{{"{records.SENSOR_KEY}": '), sensor, F.lit("}")),
-        "payload": set_keys(F.col("body"), entries, stamps),
-        "key_count": key_count_with(entries, *stamps),
-    }
-    accepted = {name: F.when(F.isnull("reason"), value) for name, value in message.items()}
-    return screened.withColumns(accepted).drop("entries")
+    key = F.concat(F.lit(f'{{"{records.SENSOR_KEY}": '), F.coalesce("sensor", F.lit("null")), F.lit("}"))
+    stamped = with_keys_set(screened.drop("body"), stamps, F.isnull("reason"))
+    return stamped.withColumns({"topic": F.concat(prefix, "client_id"), "message_key": key})
 
 
 def accepted_messages(enveloped: DataFrame) -> DataFrame:
@@ -70,18 +61,13 @@ def accepted_messages(enveloped: DataFrame) -> DataFrame:
 
 def rejects(screened: DataFrame) -> DataFrame:
     """The refused requests, unchanged, each with its reason."""
-    refused = screened.where(F.isnotnull("reason"))
+    refused = screened.where(F.isnotnull("reason")).withColumn("body", F.col("payload"))
     return refused.select("request_id", "received_at", "client_id", "data_type", "body", "reason")
 
 
 def mark_processed(objects: DataFrame, condition: Column) -> DataFrame:
-    """Set ``processed`` in the payloads that meet the condition; ``key_count`` replaces ``entries``."""
-    payload, entries, key = F.col("payload"), F.col("entries"), records.PROCESSED_KEY
-    marked = {
-        "payload": F.when(condition, set_keys(payload, entries, {key: F.lit(True)})).otherwise(payload),
-        "key_count": F.when(condition, key_count_with(entries, key)).otherwise(F.size(entries)),
-    }
-    return objects.withColumns(marked).drop("entries")
+    """Set ``processed`` in the payloads that meet the condition, and add every one's ``key_count``."""
+    return with_keys_set(objects, {records.PROCESSED_KEY: F.lit(True)}, condition)
 
 
 def data_type() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meshwatch.session import RANGE_ROWS, shuffle_width, size_bound
-from meshwatch.workspace import materialize
+from meshwatch.workspace import cached, materialize
 
 RANGE = "range_no"
 CARRIED = -1
@@ -100,12 +100,6 @@ def _earlier_ranges(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-class _Span(NamedTuple):
-    low: int
-    high: int
-    rows: int
-
-
 def among_first(
     rows: DataFrame, order: Column, sizes: Callable[[int], Sequence[int]]
 ) -> tuple[int, list[Column]]:
@@ -114,40 +108,47 @@ def among_first(
     ``order`` must be a unique bigint. The k-th value is found by zooming in on a histogram, a
     thousandfold per pass, so no row is shuffled and the tests are plain comparisons.
     """
-    values, value = rows.select(order.alias("value")), F.col("value")
-
-    def histogram(source: DataFrame, cell: Column) -> list[_Span]:
-        cells = source.groupBy(cell).agg(F.min(value), F.max(value), F.count(value))
-        return [_Span(*row[1:]) for row in cells.collect()]
-
-    def finer_cell(span: _Span) -> Column:
-        shift = max((span.high - span.low).bit_length() - _ZOOM_BITS, 0)
-        start = F.shiftleft(F.shiftright(value - span.low, shift), shift) + span.low
-        return F.when(value.between(span.low, span.high), start)
-
-    spans = histogram(values, F.shiftright(value, 64 - _ZOOM_BITS))
-    count = sum(span.rows for span in spans)
-    ranks = [min(size, count) for size in sizes(count)]
-    found = {}
-    while True:
-        spans.sort()
-        ends = list(itertools.accumulate(span.rows for span in spans))
-        coarse = set()
-        for rank in filter(None, ranks):
-            index = bisect.bisect_left(ends, rank)
-            span = spans[index]
-            if rank == ends[index] or span.low == span.high:
-                found[rank] = span.high
-            elif rank == ends[index] - span.rows + 1:
-                found[rank] = span.low
-            elif span.rows == span.high - span.low + 1:
-                found[rank] = span.high - (ends[index] - rank)
-            else:
-                coarse.add(span)
-        if not coarse:
-            return count, [order <= found[rank] if rank else F.lit(False) for rank in ranks]
-        cell = F.coalesce(*map(finer_cell, coarse))
-        spans = list(set(spans) - coarse) + histogram(values.where(cell.isNotNull()), cell)
+    with cached(rows.select(order.alias("value"))) as values:
+        spans = _histogram(values, F.shiftright("value", 64 - _ZOOM_BITS))
+        count = sum(span.rows for span in spans)
+        ranks = [min(size, count) for size in sizes(count)]
+        while True:
+            found = {rank: _locate(spans, rank) for rank in ranks if rank}
+            coarse = {place for place in found.values() if isinstance(place, _Span)}
+            if not coarse:
+                return count, [order <= found[rank] if rank else F.lit(False) for rank in ranks]
+            cell = F.coalesce(*(span.finer_cell() for span in coarse))
+            spans = sorted([*set(spans) - coarse, *_histogram(values.where(cell.isNotNull()), cell)])
+
+
+class _Span(NamedTuple):
+    """A histogram cell: its least and greatest value, and how many values it holds."""
+
+    low: int
+    high: int
+    rows: int
+
+    def finer_cell(self) -> Column:
+        value, shift = F.col("value"), max((self.high - self.low).bit_length() - _ZOOM_BITS, 0)
+        start = F.shiftleft(F.shiftright(value - self.low, shift), shift) + self.low
+        return F.when(value.between(self.low, self.high), start)
+
+
+def _histogram(values: DataFrame, cell: Column) -> list[_Span]:
+    cells = values.groupBy(cell).agg(F.min("value"), F.max("value"), F.count("value"))
+    return sorted(_Span(*row[1:]) for row in cells.collect())
+
+
+def _locate(spans: list[_Span], rank: int) -> int | _Span:
+    """The value of a rank if the histogram settles it, or else the span to look into."""
+    ends = list(itertools.accumulate(span.rows for span in spans))
+    index = bisect.bisect_left(ends, rank)
+    span, from_end = spans[index], ends[index] - rank
+    if from_end == span.rows - 1 or span.low == span.high:
+        return span.low
+    if from_end == 0 or span.rows == span.high - span.low + 1:
+        return span.high - from_end
+    return span
 
 
 def part_number(among: Sequence[Column]) -> Column:

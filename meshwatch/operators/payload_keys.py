@@ -90,17 +90,19 @@ def spread_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _cells(entries: Column) -> Column:
     """JSON text by lower-cased key. Of keys that differ by case, the first in order supplies it."""
 
-    def by_name(keys: Column) -> Column:
-        def build(names: Column) -> Column:
-            def cell(name: Column) -> Column:
-                key = F.element_at(keys, F.array_position(names, name).cast("int"))
-                return F.struct(name, F.to_json(F.element_at(entries, key)))
+    def first_of_each(names: Column) -> Column:
+        def cell(name: Column) -> Column:
+            key = F.array_min(F.filter(F.map_keys(entries), lambda key: F.lower(key) == name))
+            return F.struct(name, F.to_json(F.element_at(entries, key)))
 
-            return F.map_from_entries(F.transform(F.array_distinct(names), cell))
+        return F.map_from_entries(F.transform(F.array_distinct(names), cell))
 
-        return let(F.transform(keys, lambda key: F.lower(key)), build)
+    def by_name(names: Column) -> Column:
+        one_each = F.map_from_arrays(names, F.transform(F.map_values(entries), lambda v: F.to_json(v)))
+        unique = F.size(F.array_distinct(names)) == F.size(names)
+        return F.when(unique, one_each).otherwise(first_of_each(names))
 
-    return let(F.sort_array(F.map_keys(entries)), by_name)
+    return let(F.transform(F.map_keys(entries), lambda key: F.lower(key)), by_name)
 
 
 def filled_cells(archive: DataFrame) -> DataFrame:

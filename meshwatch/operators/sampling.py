@@ -9,20 +9,24 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meshwatch.operators import ordering
+from meshwatch.operators.ordering import RANGE, Ordered, among_first, equal_parts
+from meshwatch.session import shuffle_width
+from meshwatch.workspace import as_table
 
 SEED = 42
 FOLDS = 5
 FIFTH = Fraction(1, 5)
 THREE_TENTHS = Fraction(3, 10)
 
+_RUN = 10_000
 
-def draw(purpose: str, seed: int = SEED, *extra: str, row_id: str = "row_id") -> Column:
+
+def draw(purpose: str, seed: int = SEED, *extra: str) -> Column:
     """A random bigint per row, independent between purposes. Distinct ids never collide."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *extra, F.col(row_id).cast("bigint"))
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *extra, F.col("row_id").cast("bigint"))
 
 
 class Holdout(NamedTuple):
@@ -39,7 +43,7 @@ def holdouts(rows: DataFrame, shares: Sequence[Fraction], seed: int = SEED) -> l
     def sizes(count: int) -> list[int]:
         return [math.ceil(count * share) for share in shares]
 
-    count, tests = ordering.among_first(rows, draw("holdout", seed), sizes)
+    count, tests = among_first(rows, draw("holdout", seed), sizes)
     return [Holdout(test, count - size, size) for test, size in zip(tests, sizes(count))]
 
 
@@ -50,7 +54,7 @@ def holdout(rows: DataFrame, share: Fraction = FIFTH, seed: int = SEED) -> Holdo
 
 def shuffled_fold(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Column:
     """Each row's fold, from 1. Folds are random and differ in size by at most one row."""
-    return ordering.equal_parts(rows, draw("fold", seed), folds)
+    return equal_parts(rows, draw("fold", seed), folds)
 
 
 def stratified_sample(rows: DataFrame, label: str, size: int, seed: int = SEED) -> DataFrame:
@@ -62,7 +66,7 @@ def stratified_sample(rows: DataFrame, label: str, size: int, seed: int = SEED)
 
     def drawn(value: int, quota: int) -> Column:
         in_class = F.col(label) == value
-        _, tests = ordering.among_first(rows.where(in_class), draw("sample", seed), lambda _: [quota])
+        _, tests = among_first(rows.where(in_class), draw("sample", seed), lambda _: [quota])
         return in_class & tests[0]
 
     return rows.where(drawn(0, size - threat_quota) | drawn(1, threat_quota))
@@ -73,39 +77,55 @@ def with_balanced_copies(
 ) -> DataFrame:
     """Add ``copies``: how often each row is drawn when its key's two classes are made equal.
 
-    Both classes end at the mean of their sizes, rounded down. The larger keeps its first rows in
-    a random order. Each row it keeps then draws one row of the smaller class, with replacement,
-    so the draws are exactly as many as needed and are spread like the rows themselves.
+    Both classes end at the mean of their sizes, rounded down. The larger keeps its first rows in a
+    random order, so that whole ranges of that order are kept or dropped unsorted. Only the range on
+    the border, and the smaller class, which is drawn by place with replacement, are numbered.
     """
-    shuffled = ordering.Ordered.by_hash(rows.withColumn("_order", draw("balance", seed, *keys)), "_order")
-    counted = shuffled.running_sums(keys, _threats=F.col(label), _benign=1 - F.col(label))
-
-    def by_class(threat: str, benign: str) -> Column:
-        return F.when(F.col(label) == 1, F.col(threat)).otherwise(F.col(benign))
-
-    own = by_class("_threats_total", "_benign_total")
-    other = by_class("_benign_total", "_threats_total")
-    target = F.when(other == 0, own).otherwise(F.shiftright(own + other, 1))
-    ranked = counted.withColumn("_place", by_class("_threats", "_benign"))
-    kept = F.col("_place") <= target
-    drawn_place = F.pmod(draw("redraw", seed, *keys), other) + 1
-    draws = (
-        ranked.where(kept & other.between(1, target - 1))
-        .groupBy(*keys, drawn_place.alias("_place"))
-        .agg(F.count("*").alias("_draws"))
-    )
-    copies = F.when(own < target, F.coalesce("_draws", F.lit(0))).otherwise(kept.cast("int"))
-    joined = ranked.join(draws, [*keys, "_place"], "left")
-    return joined.select(*rows.columns, copies.cast("int").alias("copies"))
+    ranged = Ordered.by_hash(rows.withColumn("_order", draw("balance", seed, *keys)), "_order").rows
+    cell = [*keys, label, RANGE]
+    cells = as_table(_class_cells(ranged, label, keys))
+    located = ranged.join(cells, cell)
+    needs_place = F.expr("_own < _target OR (_before < _target AND _target < _through)")
+    settled = located.where(~needs_place).withColumn("copies", F.expr("int(_through <= _target)"))
+
+    # The draws are numbered like the larger class's kept rows, which spreads them over its ranges.
+    drawing = cells.where("_other BETWEEN 1 AND _target - 1 AND _before < _target")
+    spread = drawing.repartition(shuffle_width(rows.sparkSession), *cell)
+    lots = _count_up(spread, "_before + 1", "least(_through, _target)", "row_id")
+    drawn_place = F.pmod(draw("redraw", seed, *keys), "_other") + 1
+    draws = lots.groupBy(*keys, drawn_place.alias("_place")).agg(F.count("*").alias("_draws"))
+
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(*cell).orderBy("_order"))
+    placed = located.where(needs_place).withColumn("_place", place).join(draws, [*keys, "_place"], "left")
+    copies = F.expr("int(if(_own < _target, coalesce(_draws, 0), int(_place <= _target))) AS copies")
+    return settled.select(*rows.columns, "copies").union(placed.select(*rows.columns, copies))
+
+
+def _class_cells(ranged: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, class and range: the class's rows before and through it, and both classes' sizes."""
+    in_class, size = Window.partitionBy(*keys, label), F.sum("count")
+    through, own = size.over(in_class.orderBy(RANGE)), size.over(in_class)
+    both = size.over(Window.partitionBy(*keys))
+    columns = {
+        "_before": through - F.col("count"),
+        "_through": through,
+        "_own": own,
+        "_other": both - own,
+        "_target": F.when(both == own, own).otherwise(F.shiftright(both, 1)),
+    }
+    return ranged.groupBy(*keys, label, RANGE).count().withColumns(columns).drop("count")
+
+
+def _count_up(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """Repeat each row for the numbers between two SQL expressions, in runs that keep arrays small."""
+    runs = rows.withColumn("_run", F.expr(f"explode(sequence({first}, {last}, {_RUN}))"))
+    return runs.withColumn(name, F.expr(f"explode(sequence(_run, least(_run + {_RUN - 1}, {last})))"))
 
 
 def balance(rows: DataFrame, label: str, keys: Sequence[str] = (), seed: int = SEED) -> DataFrame:
     """The balanced rows, one per draw, with ``copy_no`` numbering each row's copies from 1."""
     drawn = with_balanced_copies(rows, label, keys, seed).where("copies > 0")
-    # Copies are listed in runs, so that a row drawn very often never needs one huge array.
-    runs = drawn.withColumn("_run", F.expr("explode(sequence(1, copies, 10000))"))
-    copy_no = F.expr("explode(sequence(_run, least(_run + 9999, copies)))")
-    return runs.select(*rows.columns, copy_no.alias("copy_no"))
+    return _count_up(drawn, "1", "copies", "copy_no").select(*rows.columns, "copy_no")
 
 
 def balanced_folds(

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwatch import topics
-from meshwatch.functions.json_fields import flag, numbers, with_fields
+from meshwatch.functions.json_fields import with_fields
 from meshwatch.functions.json_values import all_present, json_objects, numbers_under
-from meshwatch.learning.examples import is_usable
+from meshwatch.learning.examples import example_fields, is_usable
 from meshwatch.operators import configs
-from meshwatch.records import LABEL_KEY
 from meshwatch.sources.tables import CONFIG_MESSAGES, SENSOR_MESSAGES, read_output
 from meshwatch.streaming import selectors
 from meshwatch.workspace import run_folder
@@ -75,5 +74,5 @@ def _training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     features = configs.winning_features(CONFIG_MESSAGES.load(spark, data_dir))
     wanted = topics.matches(topics.TRAIN_PATTERN) & F.lit(bool(features))
     messages = SENSOR_MESSAGES.load(spark, data_dir).where(wanted)
-    parsed = with_fields(messages, features=numbers(features), label=flag(LABEL_KEY))
+    parsed = with_fields(messages, **example_fields(features))
     return parsed.withColumn("features", F.col("features").cast("array<double>"))

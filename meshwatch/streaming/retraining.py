@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meshwatch import topics
-from meshwatch.functions.json_values import json_objects
+from meshwatch.functions.json_fields import read_fields
 from meshwatch.functions.scores import COUNTS, COUNTS_DDL, WEIGHTED_SCORES, weighted_scores
-from meshwatch.learning.examples import is_usable, with_example
+from meshwatch.learning.examples import example_fields, usable_rows
 from meshwatch.learning.groups import train_by_group
 from meshwatch.learning.recipes import ENSEMBLES
 from meshwatch.operators import drift
@@ -56,15 +56,11 @@ def retrain_on_drift(
         published = read_output(spark, config_log, CONFIG_MESSAGES.schema)
         configs = current_configs(published, config_topics, sensor_topics)
         features = {topic: config.features for topic, config in configs.items()}
-        wanted = topics.by_topic({t: F.lit(f) for t, f in features.items()}).cast("array<string>")
-        marked = mark_processed(with_example(json_objects(batch), wanted), wanted.isNotNull())
-        with cached(marked):
+        with cached(read_fields(batch, **example_fields(features))) as parsed:
+            marked = mark_processed(parsed, F.isnotnull("features"))
             messages = micro_batches.onward(marked, topics.PROCESSED)
             micro_batches.write_batch(messages, f"{output}/messages", batch_id)
-            usable = marked.where(is_usable()).selectExpr(
-                "topic", "message_id AS row_id", "features", "label"
-            )
-            retrainer.learn(usable, features, batch_id)
+            retrainer.learn(usable_rows(parsed, "topic"), features, batch_id)
 
     return micro_batches.start(watched, output, handle, every)
 

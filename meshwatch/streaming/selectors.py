@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meshwatch import topics
 from meshwatch.functions.json_fields import numbers, read_fields
-from meshwatch.functions.json_values import json_objects
 from meshwatch.functions.statistics import name_at
 from meshwatch.operators import configs, drift
 from meshwatch.operators.envelopes import mark_processed
@@ -64,7 +63,7 @@ def merge_topics(
                 since[topic] = min(moment, since.get(topic, moment))
             marked = F.coalesce(topics.by_topic(since) <= F.unix_micros("appended_at"), F.lit(False))
             described = {"selector": topics.selector_of_message(), "marked": marked}
-            merged = mark_processed(json_objects(batch), marked).withColumns(described)
+            merged = mark_processed(read_fields(batch), marked).withColumns(described)
             messages = micro_batches.onward(merged, topics.PROCESSED, *described, "key_count")
             micro_batches.write_batch(messages, f"{output}/messages", batch_id)
         first_configs.save(batch_id, since)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meshwatch import topics
-from meshwatch.functions.json_values import json_objects
-from meshwatch.learning.examples import Examples, is_usable, with_example
+from meshwatch.functions.json_fields import read_fields
+from meshwatch.learning.examples import Examples, example_fields, usable_rows
 from meshwatch.learning.validation import validate_and_store
 from meshwatch.operators import ordering
 from meshwatch.operators.envelopes import mark_processed
@@ -43,13 +43,13 @@ def forward_and_train(
     stored in ``model_folder``, unless it is None or holds trained models already.
     """
     features = await_winning_features(spark, config_log, config_timeout)
-    objects = json_objects(micro_batches.subscribe(spark, message_log, pattern))
-    marked = mark_processed(with_example(objects, F.lit(features)), F.lit(True))
+    messages = micro_batches.subscribe(spark, message_log, pattern)
+    marked = mark_processed(read_fields(messages, **example_fields(features)), F.lit(True))
     buffer, buffered = f"{output}/buffer", micro_batches.CarriedValue(spark, f"{output}/_buffered")
 
     def publish(placed: DataFrame, batch_id: int) -> None:
-        messages = micro_batches.onward(placed, topics.PROCESSED, "key_count", "buffer_position")
-        micro_batches.write_batch(messages, f"{output}/messages", batch_id)
+        forwarded = micro_batches.onward(placed, topics.PROCESSED, "key_count", "buffer_position")
+        micro_batches.write_batch(forwarded, f"{output}/messages", batch_id)
 
     def forward(batch: DataFrame, batch_id: int) -> None:
         held = buffered.load(batch_id, 0)
@@ -75,7 +75,7 @@ def forward_and_train(
 
 def _take_examples(batch: DataFrame, held: int, buffer_size: int) -> tuple[int, DataFrame]:
     """The buffer's new size, and the batch's first usable messages that it has room for."""
-    usable = batch.where(is_usable()).selectExpr("message_id AS row_id", "features", "label")
+    usable = usable_rows(batch)
     count, (has_room,) = ordering.among_first(usable, F.col("row_id"), lambda _: [buffer_size - held])
     position = F.row_number().over(Window.orderBy("row_id")) + held
     return min(held + count, buffer_size), usable.where(has_room).withColumn("buffer_position", position)

@@ -7,17 +7,7 @@ from hypothesis import strategies as st
 
 from meshwatch.operators import adwin, drift
 from meshwatch.session import RANGE_ROWS
-from tests.support import examples_of
-
-
-def worst_cut(window):
-    """The greatest difference of means over all cuts, as a multiple of the ADWIN bound."""
-    n, window = len(window), window - window[0]
-    older = np.arange(5, n - 4)
-    sums = window.cumsum()
-    gap = np.abs(sums[older - 1] / older - (sums[-1] - sums[older - 1]) / (n - older))
-    m, d = 1 / (older - 4) + 1 / (n - older - 4), np.log(2 * np.log(n) / 0.002)
-    return (gap / (np.sqrt(2 * m * window.var() * d) + 2 * m * d / 3)).max()
+from tests.support import examples_of, worst_cut
 
 
 def stepped(seed, levels, length, noise, trend=0.0):

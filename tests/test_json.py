@@ -12,7 +12,7 @@ from meshwatch.functions.clock import format_wall_time, hour_start, utc_date
 from meshwatch.functions.json_values import json_objects, json_type
 from meshwatch.operators.envelopes import mark_processed
 from meshwatch.sources.tables import small_table
-from tests.support import at, plain_rows
+from tests.support import at, json_number, plain_rows, strict_object
 
 # Deliberately odd and broken texts, made up for the test.
 PAYLOADS = [
@@ -55,21 +55,6 @@ PAYLOADS = [
 ]
 
 
-def strict_object(text):
-    def refuse(constant):
-        raise ValueError(constant)
-
-    try:
-        value = json.loads(text, parse_constant=refuse)
-    except (TypeError, ValueError):
-        return None
-    return value if isinstance(value, dict) else None
-
-
-def number(value):
-    return float(value) if type(value) in (int, float) else None
-
-
 OBJECTS = {index: doc for index, doc in enumerate(map(strict_object, PAYLOADS)) if doc is not None}
 
 
@@ -88,13 +73,13 @@ def test_fields_keep_json_types_apart(messages):
     )
 
     def whole(value):
-        return int(value) if number(value) is not None and value % 1 == 0 and value < 2**63 else None
+        return int(value) if json_number(value) is not None and value % 1 == 0 and value < 2**63 else None
 
     assert plain_rows(parsed.drop("payload")) == [
         (
             index,
-            [number(doc.get(key)) for key in ("a", "A", "x.y", "a", "n")],
-            {0: 0, 1: 1}.get(number(doc.get("a"))),
+            [json_number(doc.get(key)) for key in ("a", "A", "x.y", "a", "n")],
+            {0: 0, 1: 1}.get(json_number(doc.get("a"))),
             doc["s"] if isinstance(doc.get("s"), str) else None,
             whole(doc.get("n")),
         )
@@ -110,7 +95,7 @@ def test_entries_have_the_type_of_a_keys_last_value(messages):
 
 
 def test_marking_keeps_all_other_entries_and_repeats_no_key(messages):
-    marked = plain_rows(mark_processed(json_objects(messages), F.lit(True)))
+    marked = plain_rows(mark_processed(fields.read_fields(messages), F.lit(True)))
     assert [row[0] for row in marked] == list(OBJECTS)
     for index, payload, key_count in marked:
         expected = OBJECTS[index] | {"processed": True}
