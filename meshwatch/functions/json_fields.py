@@ -15,12 +15,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType, VariantType
 from meshwatch.functions import json_values as values
 from meshwatch.functions.clock import parse_wall_time
 
-_MISFIT = "\0misfit"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MISFIT,
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 class Field(NamedTuple):
@@ -132,7 +127,8 @@ def _parse(payload: Column, slots: dict[str, str], variants: set[str]) -> Column
 
     before_brace = F.octet_length(F.substring_index(payload, "}", 1))
     flat = payload.startswith("{") & (before_brace + 1 == F.octet_length(payload))
-    typed = F.from_json(payload, struct_of(slots, _MISFIT), _STRICT)
+    no_key = max(slots, key=len, default="") + "_misfit"
+    typed = F.from_json(payload, struct_of(slots, no_key), _STRICT | {"columnNameOfCorruptRecord": no_key})
     return values.let(
         F.when(flat, typed.cast(struct_of(slots.values(), "misfit"))),
         lambda record: F.when(record.isNotNull() & record["misfit"].isNull(), record).otherwise(

@@ -1,7 +1,7 @@
 """Training rows packed for histogram counting: one byte per feature value."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -55,12 +55,19 @@ class Block:
     def __len__(self) -> int:
         return len(self.ids)
 
-    def select(self, view: int, columns: Sequence[int], held_out: bool = False) -> "Block":
-        """The given features of the rows that a view trains on, or of those that it holds out."""
-        copies = self.copies[view]
-        rows = np.flatnonzero(copies == HELD_OUT if held_out else copies > 0)
-        bins = self.bins[list(columns)].take(rows, axis=1)
-        return Block(self.ids[rows], bins, self.labels[rows], copies[None, rows])
+    def take(self, rows: np.ndarray) -> "Block":
+        """The rows at the given positions."""
+        return Block(*(array.take(rows, axis=-1) for array in vars(self).values()))
+
+    def in_view(self, view: int, held_out: bool = False) -> "Block":
+        """The rows that a view trains on, or those that it holds out, with only that view's copies."""
+        single = replace(self, copies=np.ascontiguousarray(self.copies[view : view + 1]))
+        rows = np.flatnonzero(single.copies == HELD_OUT if held_out else single.copies > 0)
+        return single if len(rows) == len(self) else single.take(rows)
+
+    def only(self, columns: Sequence[int]) -> "Block":
+        """The same rows with only the features at the given positions."""
+        return replace(self, bins=self.bins[list(columns)])
 
 
 def scramble(keys: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
@@ -68,7 +75,7 @@ def scramble(keys: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
 
     Draws made this way are the same however the rows are split into blocks and tasks.
     """
-    words = (keys + np.asarray(salt, np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    words = (keys + np.asarray(salt + 1, np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
     words = (words ^ (words >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     words = (words ^ (words >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return words ^ (words >> np.uint64(31))

@@ -92,6 +92,13 @@ class Boosting:
         """How many numbers answer a question, at most."""
         return 3 * len(question.nodes) * width * BINS
 
+    def rows_asked(self, block: Block, question: Question) -> np.ndarray | None:
+        """The rows that bear on a question, or None if all do."""
+        if question.nodes == [0]:
+            return None
+        members = _Members(block)
+        return np.concatenate([members.of(node, question.splits) for node in question.nodes])
+
     def grow(self, part: range, width: int) -> Generator[tuple, np.ndarray, Trees]:
         """Yield (newly finished trees, question) and receive the histograms asked for."""
         start = self._starting_margin((yield [], Question(0, [], [0]))[0, :, 0].sum(axis=-1))
@@ -194,6 +201,23 @@ def _split(node: _Node, splits: list) -> None:
     node.children = _Node(last - 1, depth, left), _Node(last, depth, right)
 
 
+class _Members:
+    """Which of a block's rows are in the nodes of one tree, worked out only as far as needed."""
+
+    def __init__(self, block: Block):
+        self._bins, self._known = block.bins, {0: np.arange(len(block))}
+
+    def of(self, node: int, splits: list) -> np.ndarray:
+        if node not in self._known:
+            index = (node - 1) // 2
+            parent, feature, cut = splits[index]
+            rows = self.of(parent, splits)
+            right = self._bins[feature].take(rows) > cut
+            self._known[2 * index + 1] = rows.compress(~right)
+            self._known[2 * index + 2] = rows.compress(right)
+        return self._known[node]
+
+
 class GradientTally:
     """Keeps one block's ``margins`` up to date and sums its gradients by node, feature and bin."""
 
@@ -204,14 +228,14 @@ class GradientTally:
         first_cell = np.arange(0, self._size, BINS, dtype=np.min_scalar_type(self._size))
         self._cells = np.ascontiguousarray(block.bins.T) + first_cell
         self._unweighted = recipe.row_share == 1 and bool((block.copies == 1).all())
-        self._members = {0: np.arange(len(block))}
+        self._members = _Members(block)
         self._channels = None
 
     def advance(self, tree: GrownTree) -> None:
         """Add a finished tree to the margins."""
         for node, output in tree.leaves.items():
-            self.margins[self._rows_in(node, tree.splits)] += output
-        self._members, self._channels = {0: self._members[0]}, None
+            self.margins[self._members.of(node, tree.splits)] += output
+        self._members, self._channels = _Members(self._block), None
 
     def answer(self, question: Question) -> np.ndarray:
         """Sums by node, channel, feature and bin."""
@@ -221,7 +245,7 @@ class GradientTally:
         step = max(_CELLS_PER_COUNT // width, BINS)
         sums = np.zeros((len(question.nodes), len(self._channels), self._size))
         for index, node in enumerate(question.nodes):
-            members = self._rows_in(node, question.splits)
+            members = self._members.of(node, question.splits)
             for start in range(0, len(members), step):
                 rows = members[start : start + step]
                 cells = self._cells.take(rows, axis=0).astype(np.intp).ravel()
@@ -242,13 +266,3 @@ class GradientTally:
         if not recipe.regression:
             channels.append(estimate * (1 - estimate) * weights + _GRID - _GRID)
         return channels
-
-    def _rows_in(self, node: int, splits: list) -> np.ndarray:
-        if node not in self._members:
-            index = (node - 1) // 2
-            parent, feature, cut = splits[index]
-            rows = self._rows_in(parent, splits)
-            right = self._block.bins[feature].take(rows) > cut
-            self._members[2 * index + 1] = rows.compress(~right)
-            self._members[2 * index + 2] = rows.compress(right)
-        return self._members[node]

@@ -57,18 +57,14 @@ class Fit:
     columns: tuple[int, ...]
     view: int = 0
 
-    def training_rows(self, block: Block) -> Block:
-        """The part of a block that this model learns from."""
-        return block.select(self.view, self.columns)
-
     def test(self, block: Block, trees: Trees) -> Errors:
         """The errors of trees, still in bin numbers, on the rows of a block that are held out."""
-        rows = block.select(self.view, self.columns, held_out=True)
+        rows = block.only(self.columns).in_view(self.view, held_out=True)
         return Errors.of(rows.labels, trees.outputs(rows.bins.T, self.recipe.link))
 
     def grow_on(self, block: Block, parts: Sequence[range] | None = None) -> tuple[Trees, float]:
         """Grow the trees when one block holds all training rows; also return the seconds taken."""
-        started, rows, grown = time.perf_counter(), self.training_rows(block), []
+        started, rows, grown = time.perf_counter(), block.only(self.columns).in_view(self.view), []
         for part in parts or self.recipe.parts(len(block)):
             growth, tally = self.recipe.grow(part, len(self.columns)), self.recipe.tally(rows, part)
             answer = None

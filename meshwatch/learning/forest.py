@@ -18,8 +18,9 @@ from meshwatch.operators.sampling import SEED
 _CLOSED = -1
 _ROWS_GROWN_TOGETHER = 40_000
 
-# A bootstrap sample holds each row a Poisson(1) number of times; this is that law's CDF.
-_POISSON = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+# A bootstrap sample holds each row a Poisson(1) number of times, looked up by 16 random bits.
+_POISSON_CDF = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+_POISSON = np.searchsorted(_POISSON_CDF, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
 
 class Level(NamedTuple):
@@ -57,19 +58,23 @@ class Forest:
         """How many numbers answer a question."""
         return 2 * tried.size * BINS
 
+    def rows_asked(self, block: Block, tried: np.ndarray) -> None:
+        """Any row may be in an open node, so none can be left out beforehand."""
+
     def grow(self, part: range, width: int) -> Generator[tuple, np.ndarray, Trees]:
         """Yield (new levels, features to try per open node) and receive their histograms."""
         tries = math.isqrt(width) if self.random_features else width
         nodes, node_count = np.arange(len(part)), len(part)
-        keys = scramble(scramble(np.array(part, np.uint64), 0), self.seed)
+        keys = _tree_keys(self, part)
         leaves, splits, news = [], [], []
         for _ in range(self.max_depth):
             tried = np.argsort(scramble(keys[:, None], np.arange(width) + 2), axis=1)[:, :tries].T
             below = (yield news, tried).cumsum(axis=-1)
-            counts = below[0, :, :, -1]
             choice, cut, gain = self._best_splits(below, keys)
-            slots = np.arange(len(nodes))
+            slots, counts = np.arange(len(nodes)), below[0, :, :, -1].copy()
             feature, left = tried[choice, slots], below[choice, :, slots, cut].T
+            # Thousands of trees may wait for their next answer; they must not hold on to this one.
+            del below
             is_split = gain > 0
             child = node_count + 2 * (is_split.cumsum() - 1)
             node_count += 2 * int(is_split.sum())
@@ -107,6 +112,11 @@ class Forest:
         return choice, cuts[choice, slots], gains[choice, slots]
 
 
+def _tree_keys(recipe: Forest, part: range) -> np.ndarray:
+    """A random word per tree, from which all of its draws derive."""
+    return scramble(scramble(np.array(part, np.uint64), 0), recipe.seed)
+
+
 def _gini_gain(left: np.ndarray, whole: np.ndarray) -> np.ndarray:
     rows, left_rows = whole[:, 0] + whole[:, 1], left[:, 0] + left[:, 1]
     skew = left[:, 1] * whole[:, 0] - left[:, 0] * whole[:, 1]
@@ -127,30 +137,35 @@ class ClassTally:
     """Follows one block's rows down growing trees and counts them by node, class and bin."""
 
     def __init__(self, recipe: Forest, block: Block, part: range):
-        copies = np.repeat(block.copies, len(part), axis=0).astype(float)
+        times = np.ones((len(part), len(block)), np.uint8)
         if recipe.bootstrap:
-            draws = uniform(scramble(block.ids, recipe.seed), np.array(part)[:, None])
-            drawn = copies * np.searchsorted(_POISSON, draws)
+            words = scramble(block.ids, _tree_keys(recipe, part)[:, None])
+            times = _POISSON.take((words >> np.uint64(48)).view(np.int64))
             # Of very few rows a tree may draw none. It then takes them all, to have a verdict.
-            copies = np.where(drawn.any(axis=1, keepdims=True), drawn, copies)
-        self._slots, self._rows = copies.nonzero()
-        self._weights = copies[self._slots, self._rows]
-        self._bins, self._labels = block.bins.ravel(), block.labels.astype(np.intp)
+            times[~times.any(axis=1)] = 1
+        drawn = np.flatnonzero(times > 0)
+        self._slots = drawn // max(len(block), 1)
+        self._rows = drawn - self._slots * len(block)
+        self._weights = times.take(drawn) * block.copies[0].take(self._rows).astype(float)
+        self._bins, self._labels = block.bins.ravel(), block.labels.astype(np.uint8)
 
     def advance(self, level: Level) -> None:
-        """Move the rows one level down and forget those that have reached a leaf."""
+        """Move the rows one level down. Those in a leaf pick the last two entries and stay closed."""
         right = self._bin_of(level.feature) > level.cut.take(self._slots)
-        slots = level.onward.take(2 * self._slots + right)
-        kept = (slots != _CLOSED).nonzero()[0]
-        self._slots, self._rows = slots.take(kept), self._rows.take(kept)
-        self._weights = self._weights.take(kept)
+        self._slots = np.append(level.onward, [_CLOSED, _CLOSED]).take(2 * self._slots + right)
 
     def answer(self, tried: np.ndarray) -> np.ndarray:
         """Row counts by tried feature, class, open node and bin."""
-        nodes = tried.shape[1]
+        still_open = np.flatnonzero(self._slots != _CLOSED)
+        if len(still_open) < len(self._slots):
+            self._slots, self._rows = self._slots.take(still_open), self._rows.take(still_open)
+            self._weights = self._weights.take(still_open)
+        nodes = np.intp(tried.shape[1])
         cells = (self._labels.take(self._rows) * nodes + self._slots) * BINS
         counts = [np.bincount(cells + self._bin_of(f), self._weights, 2 * nodes * BINS) for f in tried]
         return np.array(counts, float).reshape(len(tried), 2, nodes, BINS)
 
     def _bin_of(self, feature_by_node: np.ndarray) -> np.ndarray:
-        return self._bins.take((feature_by_node * len(self._labels)).take(self._slots) + self._rows)
+        places = (feature_by_node * len(self._labels)).take(self._slots)
+        places += self._rows
+        return self._bins.take(places)

@@ -1,12 +1,16 @@
 """Tree training on a table that was counted and found small: one model per task.
 
-A boosted model asks about a thousand questions, and on a small table starting a Spark job for
-each would cost far more than answering it. The binned rows are broadcast instead.
+A boosted model asks about a thousand questions, and on a small table starting a Spark job for each
+would cost far more than answering it. Each model's task is sent a copy of the blocks instead.
 """
 
-from collections.abc import Callable, Sequence
+import itertools
+import math
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meshwatch.learning.blocks import Block
 from meshwatch.learning.ensemble import Trees
@@ -16,23 +20,17 @@ from meshwatch.session import cores
 
 
 class ModelParallelTrainer:
-    """Trains on one block whose size the caller has checked."""
+    """Trains on cached blocks whose number of ``rows`` the caller has checked."""
 
-    def __init__(self, spark: SparkSession, block: Block):
-        self._spark, self._rows = spark, len(block)
-        self._block = spark.sparkContext.broadcast(block)
-
-    def close(self) -> None:
-        """Release the broadcast rows."""
-        self._block.destroy()
+    def __init__(self, blocks: DataFrame, rows: int):
+        self._blocks, self._rows = blocks, rows
 
     def grow(self, fits: Sequence[Fit]) -> list[tuple[Trees, float]]:
-        """Each fit's trees and the task time they took. A forest is shared among free cores."""
-        jobs, shares = [], max(cores(self._spark) // len(fits), 1)
+        """Each fit's trees and the task time they took. A forest is shared among the cores."""
+        jobs, shares = [], math.ceil(cores(self._blocks.sparkSession) / len(fits))
         for fit in dict.fromkeys(fits):
             parts = fit.recipe.parts(self._rows)
-            size = -(-len(parts) // shares)
-            jobs += [(fit, parts[first : first + size]) for first in range(0, len(parts), size)]
+            jobs += [(fit, some) for some in itertools.batched(parts, math.ceil(len(parts) / shares))]
         results = self._run(jobs, lambda block, job: job[0].grow_on(block, job[1]))
 
         def joined(fit: Fit) -> tuple[Trees, float]:
@@ -51,13 +49,10 @@ class ModelParallelTrainer:
         return self._run(fits, grow_and_test)
 
     def _run(self, jobs: Sequence, work: Callable) -> list:
-        block = self._block
-
-        def run(batches):
-            for batch in batches:
-                for number in batch["id"].to_pylist():
-                    yield number, work(block.value, jobs[number])
+        def run(blocks: Iterator[Block]) -> Iterator[tuple]:
+            number = TaskContext.get().partitionId()
+            yield number, work(Block.concatenate(list(blocks)), jobs[number])
 
-        tasks = self._spark.range(len(jobs), numPartitions=len(jobs))
-        results = dict(partials.collect(partials.from_batches(tasks, run)))
+        copies = self._blocks.withColumn("job", F.explode(F.sequence(F.lit(0), F.lit(len(jobs) - 1))))
+        results = dict(partials.collect(partials.transform(copies.repartitionById(len(jobs), "job"), run)))
         return [results[number] for number in range(len(jobs))]

@@ -1,17 +1,19 @@
 """Tree training on tables of any size: the rows stay where they are and histograms move.
 
-Every pass is one Spark job over the cached blocks. It answers the open questions of all models
-at once, so twenty-five cross-validation fits take no more passes than the slowest of them. What
-is broadcast and collected is bounded by the recipes and the budgets below, not by the data.
+Every pass is one Spark job over the cached blocks. It answers the open questions of many models at
+once, so that folds and search candidates share their passes. What is broadcast and collected is
+bounded by the recipes and the budgets below, not by the data.
 """
 
 import itertools
 import time
-from collections.abc import Callable, Generator, Iterator, Sequence
+from collections.abc import Callable, Generator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
+from functools import cache
 from typing import Any, NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from meshwatch.learning.blocks import Block
@@ -26,14 +28,14 @@ _PASSES_PER_SNAPSHOT = 24
 
 
 class _Request(NamedTuple):
-    """What a task needs to answer one question: the steps that its snapshot has not seen yet."""
+    """A question, with the steps of growth that the last snapshot has not seen."""
 
     fit: Fit
     part: range
     news: list
     question: Any
 
-    def tally(self, rows: Block, margins):
+    def caught_up(self, rows: Block, margins: np.ndarray | None):
         tally = self.fit.recipe.tally(rows, self.part)
         if margins is not None:
             tally.margins[:] = margins
@@ -41,14 +43,32 @@ class _Request(NamedTuple):
             tally.advance(step)
         return tally
 
+    def answer(self, rows: Block, margins: np.ndarray | None) -> np.ndarray:
+        asked = self.fit.recipe.rows_asked(rows, self.question)
+        if asked is not None:
+            rows, margins = rows.take(asked), None if margins is None else margins.take(asked)
+        return self.caught_up(rows, margins).answer(self.question)
 
-def _tallies(item: Block | tuple[Block, dict], requests: dict[int, _Request]) -> Iterator[tuple]:
-    """Per request, its key and a tally that has caught up. Before the first snapshot, items are bare."""
-    block, margins = (item, {}) if isinstance(item, Block) else item
-    for fit, keys in itertools.groupby(requests, lambda key: requests[key].fit):
-        rows = fit.training_rows(block)
-        for key in keys:
-            yield key, requests[key].tally(rows, margins.get(key))
+    def margins(self, rows: Block, margins: np.ndarray | None) -> np.ndarray:
+        return self.caught_up(rows, margins).margins
+
+
+class _Snapshot(NamedTuple):
+    """A block with the margins that each boosted model had reached on its training rows."""
+
+    block: Block
+    margins: dict[int, np.ndarray]
+
+    @classmethod
+    def of(cls, item: "Block | _Snapshot") -> "_Snapshot":
+        return cls(item, {}) if isinstance(item, Block) else item
+
+    def serve(self, requests: dict[int, _Request], compute: Callable) -> dict[int, np.ndarray]:
+        in_view = cache(self.block.in_view)
+        return {
+            key: compute(asked, in_view(asked.fit.view).only(asked.fit.columns), self.margins.get(key))
+            for key, asked in requests.items()
+        }
 
 
 @dataclass
@@ -63,7 +83,7 @@ class _Growth:
     trees: Trees | None = None
     seconds: float = 0.0
 
-    def receive(self, answer) -> None:
+    def receive(self, answer: np.ndarray | None) -> None:
         try:
             news, self.question = self.steps.send(answer)
             self.news = self.news + news
@@ -80,8 +100,8 @@ class _Growth:
 class RowParallelTrainer:
     """Trains on cached blocks that are spread over ``partitions`` partitions."""
 
-    def __init__(self, blocks: DataFrame, partitions: int, rows: int):
-        self._blocks, self._partitions, self._rows = blocks, partitions, rows
+    def __init__(self, blocks: DataFrame, rows: int, partitions: int):
+        self._blocks, self._rows, self._partitions = blocks, rows, partitions
         self._context = blocks.sparkSession.sparkContext
 
     def grow(self, fits: Sequence[Fit]) -> list[tuple[Trees, float]]:
@@ -120,7 +140,7 @@ class RowParallelTrainer:
         for growth in growing.values():
             growth.receive(None)
         state = self._blocks
-        with ExitStack() as current:
+        with ExitStack() as current_snapshot:
             for pass_no in itertools.count(1):
                 self._answer(state, _within_budget(growing))
                 growing = {key: growth for key, growth in growing.items() if growth.trees is None}
@@ -128,19 +148,15 @@ class RowParallelTrainer:
                     return
                 boosted = {key: g for key, g in growing.items() if g.fit.recipe.sequential}
                 if boosted and pass_no % _PASSES_PER_SNAPSHOT == 0:
-                    with current.pop_all():
-                        state = self._snapshot(state, boosted, current)
+                    # The previous snapshot is released once the next one has been written.
+                    with current_snapshot.pop_all():
+                        state = self._snapshot(state, boosted, current_snapshot)
 
     def _answer(self, state: DataFrame, asking: dict[int, _Growth]) -> None:
         """Run one pass and hand each growth its histograms."""
         started = time.perf_counter()
-        requests = self._context.broadcast({key: g.request() for key, g in asking.items()})
-
-        def count(item: Block | tuple) -> dict:
-            asked = requests.value
-            return {key: tally.answer(asked[key].question) for key, tally in _tallies(item, asked)}
-
-        answers = self._add_up(state, count)
+        requests = self._context.broadcast({key: growth.request() for key, growth in asking.items()})
+        answers = self._add_up(state, lambda item: _Snapshot.of(item).serve(requests.value, _Request.answer))
         requests.destroy()
         share = (time.perf_counter() - started) / len(asking)
         for key, growth in asking.items():
@@ -152,13 +168,12 @@ class RowParallelTrainer:
         spark = state.sparkSession
         requests = {key: growth.request() for key, growth in boosted.items()}
 
-        def catch_up(items: Iterator) -> Iterator[tuple]:
-            for item in items:
-                block = item if isinstance(item, Block) else item[0]
-                yield block, {key: tally.margins for key, tally in _tallies(item, requests)}
+        def catch_up(item: Block | _Snapshot) -> _Snapshot:
+            earlier = _Snapshot.of(item)
+            return earlier._replace(margins=earlier.serve(requests, _Request.margins))
 
         folder = kept.enter_context(scratch_folder(spark, "margins"))
-        partials.write(partials.transform(state, catch_up), folder)
+        partials.write(partials.transform(state, lambda items: map(catch_up, items)), folder)
         for growth in boosted.values():
             growth.news = []
         return kept.enter_context(cached(partials.read(spark, folder).coalesce(self._partitions)))

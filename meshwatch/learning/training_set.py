@@ -16,11 +16,11 @@ from meshwatch.learning.model_parallel import ModelParallelTrainer
 from meshwatch.learning.recipes import RECIPES
 from meshwatch.learning.row_parallel import RowParallelTrainer
 from meshwatch.operators import partials
-from meshwatch.session import TASK_ROWS, partitions_for, size_bound
+from meshwatch.session import TASK_ROWS, over_all_cores, partitions_for, size_bound
 from meshwatch.workspace import cached
 
-_BLOCK_ROWS = 1 << 16
-_MAX_PARTITION_ROWS = 1 << 22
+_BLOCK_ROWS = 1 << 18
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 1 << 16, 1 << 22
 _SKETCH_ACCURACY = 1000
 _USUAL_WIDTH = 32
 
@@ -50,15 +50,17 @@ class TrainingSet(ExitStack):
         self.rows, self._edges = _count_and_edges(examples)
         wanted = {"row_id", "features", "label", "copies"}
         rows = examples.rows.select(*(name for name in examples.rows.columns if name in wanted))
-        pack = _packer(self._edges)
         if self.rows > task_row_limit(spark, width):
-            partitions = partitions_for(spark, self.rows, 1, _MAX_PARTITION_ROWS)
-            blocks = partials.from_batches(rows.repartition(partitions, "row_id"), pack)
-            self._trainer = RowParallelTrainer(self.enter_context(cached(blocks)), partitions, self.rows)
+            partitions = partitions_for(spark, self.rows, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
+            blocks = partials.from_batches(rows.repartition(partitions, "row_id"), _packer(self._edges))
+            self._trainer = RowParallelTrainer(blocks, self.rows, partitions)
         else:
-            blocks = partials.collect(partials.from_batches(rows, pack)) or [Block.empty(width, views)]
-            self._trainer = ModelParallelTrainer(spark, Block.concatenate(blocks))
-            self.callback(self._trainer.close)
+            if self.rows:
+                blocks = partials.from_batches(rows, _packer(self._edges))
+            else:
+                blocks = partials.from_batches(spark.range(1), lambda _: [Block.empty(width, views)])
+            self._trainer = ModelParallelTrainer(blocks, self.rows)
+        self.enter_context(cached(blocks))
 
     def fit(self, model_name: str, columns: Sequence[int] | None = None, view: int = 0) -> Fit:
         """The fit of a named recipe, on all features unless ``columns`` lists some."""
@@ -91,10 +93,10 @@ def train(examples: Examples, *model_names: str) -> list[Ensemble]:
 
 def _count_and_edges(examples: Examples) -> tuple[int, np.ndarray]:
     """The number of examples, and per feature the quantiles that bound its bins."""
-    sketch = F.expr(f"percentile_approx(value, array{tuple(EDGE_SHARES)}, {_SKETCH_ACCURACY})")
-    values = examples.rows.select(F.posexplode("features").alias("column", "value"))
+    sketch = F.expr(f"percentile_approx(col, array{tuple(EDGE_SHARES)}, {_SKETCH_ACCURACY})")
+    values = over_all_cores(examples.rows.select("features")).select(F.posexplode("features"))
     count, edges = 0, np.zeros((len(examples.features), len(EDGE_SHARES)))
-    for column, count, quantiles in values.groupBy("column").agg(F.count("*"), sketch).collect():
+    for column, count, quantiles in values.groupBy("pos").agg(F.count("*"), sketch).collect():
         edges[column] = quantiles
     return count, edges
 

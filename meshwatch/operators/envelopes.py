@@ -24,6 +24,7 @@ TYPED_RECORD_DDL = (
 
 def screen_requests(requests: DataFrame) -> DataFrame:
     """Add the ``reason`` to refuse each request, null if there is none, and its ``sensor`` as JSON."""
+    # An object without a quotation mark cannot have a key.
     reason = (
         F.when(F.coalesce("client_id", F.lit("")) == "", "no_client")
         .when(~F.col("readable"), "unreadable")

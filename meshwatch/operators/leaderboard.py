@@ -20,7 +20,9 @@ def best_models(leaderboards: DataFrame, *keys: str) -> DataFrame:
     cleaned = leaderboards.withColumns({name: F.nanvl(name, F.lit(None)) for name in measures})
     costs = [*(-F.col(name) for name in MEAN_SCORES), F.col("training_seconds")]
     order = F.struct(*(part for cost in costs for part in (cost.isNull(), cost)), "model_name")
-    entry = F.struct("model_name", F.lower("model_name").alias("model_key"), *measures)
+    entry = F.struct("model_name", *measures)
     winners = cleaned.dropDuplicates([*keys, "model_name"]).groupBy(*keys)
     chosen = winners.agg(F.min_by(entry, order).alias("best"), F.count("*").alias("candidates"))
-    return chosen.select(*keys, "best.*", F.col("candidates").cast("int"))
+    return chosen.select(*keys, "best.*", "candidates").selectExpr(
+        *keys, "model_name", "lower(model_name) AS model_key", *measures, "int(candidates) AS candidates"
+    )

@@ -21,6 +21,7 @@ from meshwatch.sources.tables import large_row_writer
 _FAN_IN = 64
 _MAX_COLLECTED = 8
 _SCHEMA = "object binary"
+_CODEC = "zstd"
 
 
 def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -48,7 +49,7 @@ def from_batches(
             # time would outlast a short task.
             gc.freeze()
         for result in task(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch({"object": [pickle.dumps(result, pickle.HIGHEST_PROTOCOL)]})
+            yield pa.record_batch({"object": [_pack(result)]})
 
     return rows.mapInArrow(run, _SCHEMA)
 
@@ -57,7 +58,7 @@ def transform(objects: DataFrame, task: Callable[[Iterator], Iterable]) -> DataF
     """The objects that ``task`` makes from each partition's objects."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterable:
-        return task(pickle.loads(cell.as_buffer()) for batch in batches for cell in batch[0])
+        return task(_unpack(cell) for batch in batches for cell in batch[0])
 
     return from_batches(objects, run)
 
@@ -74,7 +75,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 def collect(objects: DataFrame) -> list:
     """Fetch objects whose number and size the caller has bounded."""
-    return [pickle.loads(cell.as_buffer()) for cell in objects.toArrow()["object"]]
+    return [_unpack(cell) for cell in objects.toArrow()["object"]]
 
 
 def fold(objects: Iterable, combine: Callable[[Any, Any], Any]) -> Iterator:
@@ -95,3 +96,16 @@ def merge(objects: DataFrame, partitions: int, combine: Callable[[Any, Any], Any
 def add_by_key(left: dict, right: dict) -> dict:
     """Two dictionaries as one, with the values of shared keys added."""
     return left | {key: left[key] + value if key in left else value for key, value in right.items()}
+
+
+def _pack(value: Any) -> bytes:
+    """Histograms of deep tree levels are mostly zeros, so objects are compressed."""
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, _CODEC) as stream:
+        pickle.dump(value, stream, pickle.HIGHEST_PROTOCOL)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(cell: pa.BinaryScalar) -> Any:
+    with pa.CompressedInputStream(pa.BufferReader(cell.as_buffer()), _CODEC) as stream:
+        return pickle.load(stream)

@@ -11,7 +11,7 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meshwatch.sources import files
 from meshwatch.workspace import run_folder
@@ -63,6 +63,12 @@ def partitions_for(spark: SparkSession, rows: int, smallest: int, largest: int)
     return max(min(math.ceil(rows / smallest), cores(spark)), math.ceil(rows / largest), 2)
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Share a scan of only a few splits among the cores, ahead of work that is heavy per row."""
+    wanted = cores(scan.sparkSession)
+    return scan.repartition(wanted) if 2 * scan.rdd.getNumPartitions() < wanted else scan
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, unless it was submitted as an archive."""
     context, package = spark.sparkContext, Path(__file__).parent

@@ -6,6 +6,7 @@ always read as it was before the batch.
 """
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -23,6 +24,7 @@ Handler = Callable[[DataFrame, int], None]
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 def subscribe(spark: SparkSession, message_log: str, pattern: str) -> DataFrame:
@@ -53,25 +55,27 @@ def start_stateful(
         with cached(batch):
             # Spark commits the new state only once the whole batch has been read.
             if batch.count():
-                with _adaptive(batch.sparkSession):
+                # Stateful streams turn adaptive execution off, but handlers need it to split skew.
+                with _with_setting(batch.sparkSession, _ADAPTIVE, "true"):
                     handle(batch, batch_id)
 
     stream = writer(rows, output, every).outputMode(mode).foreachBatch(consume_and_handle)
-    settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE, None) is None:
-        settings.set(_STATE_STORE, _ROCKSDB)
-    return stream.start()
+    spark = rows.sparkSession
+    with _starting, _with_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
+        return stream.start()
 
 
 @contextmanager
-def _adaptive(spark: SparkSession) -> Iterator[None]:
-    """Stateful streams run without adaptive execution, but their handlers need it to split skew."""
-    before = spark.conf.get(_ADAPTIVE)
-    spark.conf.set(_ADAPTIVE, "true")
+def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_ADAPTIVE, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int, *partition_by: str) -> None:

@@ -51,11 +51,14 @@ def retrain_on_drift(
     """
     watched = SENSOR_MESSAGES.stream(spark, message_log).where(F.col("topic").isin(*sensor_topics))
     retrainer = _Retrainer(spark, output, buffer_size)
+    pinned = micro_batches.CarriedValue(spark, f"{output}/_features")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         published = read_output(spark, config_log, CONFIG_MESSAGES.schema)
         configs = current_configs(published, config_topics, sensor_topics)
-        features = {topic: config.features for topic, config in configs.items()}
+        # A repeated batch must use the features of its first attempt, whatever was published since.
+        pinned.save(batch_id, {topic: config.features for topic, config in configs.items()})
+        features = pinned.load(batch_id + 1)
         with cached(read_fields(batch, **example_fields(features))) as parsed:
             marked = mark_processed(parsed, F.isnotnull("features"))
             messages = micro_batches.onward(marked, topics.PROCESSED)
