@@ -126,10 +126,12 @@ class Ensemble:
         return about | {name: list_array(nodes[None]) for name, nodes in vars(self.trees).items()}
 
     @classmethod
-    def from_row(cls, table: pa.Table) -> "Ensemble":
-        """The model in the first row of a ``MODEL_DDL`` table."""
-        trees = Trees(*(table[field.name][0].values.to_numpy() for field in fields(Trees)))
-        return cls(*(table[field.name][0].as_py() for field in fields(cls)[:-1]), trees)
+    def from_rows(cls, table: pa.Table) -> "Ensemble":
+        """The model whose trees are held by one or more ``MODEL_DDL`` rows."""
+        columns = [table[field.name] for field in fields(Trees)]
+        pieces = [Trees(*(nodes.values.to_numpy() for nodes in row)) for row in zip(*columns)]
+        about = (table[name][0].as_py() for name in ("model_name", "features", "link"))
+        return cls(*about, sum(table["training_seconds"].to_pylist()), Trees.concatenate(pieces))
 
 
 def with_verdict(rows: DataFrame) -> DataFrame:

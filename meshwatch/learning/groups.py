@@ -1,136 +1,145 @@
-"""Separate models for each client, topic or epoch."""
+"""Separate models for each client, topic or epoch.
 
-from collections.abc import Callable, Sequence
+Groups are counted first. A small one is trained inside a task, however many there are. The forest
+of a busier one is shared among several tasks, and a group too large for a task is trained by the
+whole cluster.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from meshwatch.functions.scores import COUNTS, COUNTS_DDL, confusion_counts
+from meshwatch.functions.scores import confusion_counts
 from meshwatch.learning.blocks import EDGE_SHARES, Block
 from meshwatch.learning.ensemble import MODEL_DDL, Ensemble
 from meshwatch.learning.examples import Examples
-from meshwatch.learning.fits import Errors, Fit
+from meshwatch.learning.fits import Fit
 from meshwatch.learning.recipes import RECIPES
 from meshwatch.learning.training_set import task_row_limit, train
 from meshwatch.operators.partials import matrix
 from meshwatch.session import ship_package, shuffle_width, side_by_side
-from meshwatch.sources.tables import large_row_writer
-from meshwatch.workspace import as_table, cached, scratch_folder
+from meshwatch.sources.tables import arrow_schema, large_row_writer, read_output
+from meshwatch.workspace import cached, materialize, scratch_folder
 
-_SCORED_PER_TASK = 100_000
+_ROWS_PER_PIECE = 25_000
+_SCORED_PER_TASK = 25_000
 
 
 def train_by_group(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: list[str],
     features_of: Callable[..., Sequence[str]],
-    model_names: Sequence[str],
+    model_names: Iterable[str],
     folder: str,
 ) -> DataFrame:
-    """Train the named recipes on each group's examples and store them in the new ``folder``.
-
-    Returns a row per group and model: the keys, the model, ``train_rows``, and the confusion
-    counts on those rows. ``features_of(*key)`` names a group's features. ``rows`` is read several
-    times, so it should be materialized.
+    """Train the named recipes on each group's stored examples and store them in the new ``folder``.
 
-    Groups are counted first. Each small one is trained inside a task, however many there are;
-    each of the others is trained by the whole cluster.
+    Returns the keys, ``train_rows`` and the models, of which a forest may take up several rows.
+    ``features_of(*key)`` names a group's features.
     """
-    spark = rows.sparkSession
+    spark, names = rows.sparkSession, list(model_names)
     ship_package(spark)
-    about = StructType.fromDDL(f"{MODEL_DDL}, train_rows bigint, {COUNTS_DDL}")
-    schema = StructType(rows.select(*keys).schema.fields + about.fields).toNullable()
-    layout = to_arrow_schema(schema)
-
-    def model_row(key: Sequence, model: Ensemble, counts: Sequence[int]) -> pa.Table:
-        scalars = zip((*keys, "train_rows", *COUNTS), (*key, sum(counts), *counts))
-        return pa.table({name: [value] for name, value in scalars} | model.to_row(), layout)
-
-    def train_in_task(group: tuple, examples: pa.Table) -> pa.Table:
-        *key, model_name = (part.as_py() for part in group)
-        model, errors = _fit_small(examples.sort_by("row_id"), model_name, features_of(*key))
-        return model_row(key, model, errors.confusion)
-
-    def train_small(examples: DataFrame) -> None:
-        paired = examples.withColumn("model_name", F.explode(F.lit(list(model_names))))
-        groups = paired.repartition(2 * shuffle_width(spark), *keys, "model_name")
-        models = groups.groupBy(*keys, "model_name").applyInArrow(train_in_task, schema)
-        large_row_writer(models).parquet(f"{folder}/small")
-
-    def train_large(staged: str, number: int, key: Sequence) -> None:
-        group = spark.read.parquet(f"{staged}/group_no={number}")
-        tables = [
-            model_row(key, model, model.score(group).agg(*confusion_counts()).first())
-            for model in train(Examples(group, tuple(features_of(*key))), *model_names)
-        ]
-        models = spark.createDataFrame(pa.concat_tables(tables), schema)
-        large_row_writer(models).parquet(f"{folder}/large-{number}")
-
-    large = _large_groups(rows, keys)
-    if large is None:
-        train_small(rows)
-    else:
-        with scratch_folder(spark, "groups") as staged:
-            members = rows.join(large, list(keys)).hint("rebalance", "group_no")
-            members.write.partitionBy("group_no").parquet(staged)
-            jobs = [partial(train_large, staged, row[0], row[1:]) for row in large.toLocalIterator()]
-            side_by_side(spark, [partial(train_small, rows.join(large, list(keys), "anti")), *jobs])
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)
-
-
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The numbered keys of the groups that are too large for a task, if there are any."""
+    schema = f"{_ddl_of(rows.select(*keys))}, train_rows bigint, {MODEL_DDL}"
+    layout = arrow_schema(schema)
+
+    def model_row(key: Sequence, size: int, model: Ensemble) -> pa.Table:
+        about = {name: [value] for name, value in zip((*keys, "train_rows"), (*key, size))}
+        return pa.table(about | model.to_row(), layout)
+
+    def train_piece(group: tuple, examples: pa.Table) -> pa.Table:
+        *key, name, piece, pieces = (part.as_py() for part in group)
+        return model_row(key, examples.num_rows, _fit_piece(examples, name, features_of(*key), piece, pieces))
+
+    def train_small(sizes: DataFrame) -> None:
+        piece = [*keys, "model_name", "piece", "pieces"]
+        spread = _per_piece(rows.join(sizes, keys), names).repartition(2 * shuffle_width(spark), *piece)
+        large_row_writer(spread.groupBy(*piece).applyInArrow(train_piece, schema)).parquet(f"{folder}/small")
+
+    def train_large(staged: str, number: int, size: int, *key) -> None:
+        examples = Examples(spark.read.parquet(f"{staged}/group_no={number}"), tuple(features_of(*key)))
+        models = pa.concat_tables(model_row(key, size, model) for model in train(examples, *names))
+        large_row_writer(spark.createDataFrame(models, schema)).parquet(f"{folder}/large-{number}")
+
     measures = F.count("*").alias("size"), F.max(F.size("features")).alias("width")
-    with cached(rows.groupBy(*keys).agg(*measures)) as sizes:
-        largest, width = sizes.agg(F.max("size"), F.max("width")).first()
-        limit = task_row_limit(rows.sparkSession, width or 0)
-        if (largest or 0) <= limit:
-            return None
-        number = F.monotonically_increasing_id().alias("group_no")
-        return as_table(sizes.where(F.col("size") > limit).select(number, *keys))
+    with cached(rows.groupBy(*keys).agg(*measures)) as sizes, scratch_folder(spark, "groups") as staged:
+        largest, width = sizes.agg(F.max("size"), F.max("width")).fillna(0).first()
+        limit = task_row_limit(spark, width)
+        jobs = [partial(train_small, sizes.where(F.col("size") <= limit))]
+        if largest > limit:
+            number = F.monotonically_increasing_id().alias("group_no")
+            large = materialize(sizes.where(F.col("size") > limit).select(number, "size", *keys))
+            rows.join(large, keys).hint("rebalance", "group_no").write.partitionBy("group_no").parquet(staged)
+            jobs += [partial(train_large, staged, *group) for group in large.toLocalIterator()]
+        side_by_side(spark, jobs)
+    return read_output(spark, folder, schema)
+
 
+def _per_piece(sized: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Repeat each example for every model, and for every piece that its group's model is cut into."""
 
-def _fit_small(examples: pa.Table, name: str, features: Sequence[str]) -> tuple[Ensemble, Errors]:
-    values = matrix(examples["features"])
-    edges = np.quantile(values, EDGE_SHARES, axis=0, method="inverted_cdf").T
-    fit, block = Fit(name, RECIPES[name], tuple(range(len(edges)))), Block.pack(examples, edges)
-    trees, seconds = fit.grow_on(block)
-    model = Ensemble(name, list(features), fit.recipe.link, seconds, trees.unbinned(edges))
-    return model, Errors.of(block.labels, model.predict(values))
+    def model(name: str):
+        most = 1 if RECIPES[name].sequential else RECIPES[name].trees
+        pieces = F.least(F.ceil(F.col("size") / _ROWS_PER_PIECE), F.lit(most))
+        return F.struct(F.lit(name).alias("model_name"), pieces.alias("pieces"))
 
+    paired = sized.select("*", F.inline(F.array(*map(model, names)))).drop("size", "width")
+    return paired.withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
 
-def score_by_group(rows: DataFrame, models: DataFrame, key: str) -> DataFrame:
-    """Replace ``features`` by the ``prediction`` and ``train_rows`` of the model for the row's key.
 
-    Rows and models meet in a shuffle, since the models together grow with the number of keys.
-    A key with many rows is cut into slices that each get a copy of its model.
+def _fit_piece(examples: pa.Table, name: str, features: Sequence[str], piece: int, pieces: int) -> Ensemble:
+    edges = np.quantile(matrix(examples["features"]), EDGE_SHARES, axis=0, method="inverted_cdf").T
+    fit = Fit(name, RECIPES[name], tuple(range(len(edges))))
+    own_trees = [range(tree, tree + 1) for tree in range(piece, fit.recipe.trees, pieces)]
+    trees, seconds = fit.grow_on(Block.pack(examples, edges), own_trees if pieces > 1 else None)
+    return Ensemble(name, list(features), fit.recipe.link, seconds, trees.unbinned(edges))
+
+
+def score_by_group(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+    """Score stored rows with every model of their group, or leave the prediction null without one.
+
+    ``features`` gives way to ``model_name``, ``train_rows`` and ``prediction``. Rows and models meet
+    in a shuffle, since the models together grow with the number of groups. A group with many rows
+    is cut into slices that each get a copy of its models.
     """
-    spark = rows.sparkSession
+    spark, kept = rows.sparkSession, rows.drop("features")
     ship_package(spark)
-    slices = rows.groupBy(key).agg(F.ceil(F.count("*") / _SCORED_PER_TASK).alias("slices"))
-    sliced = rows.join(slices, key).withColumn("slice", F.pmod(F.xxhash64("row_id"), "slices"))
-    copies = models.join(slices.toDF(key, "copies"), key).withColumn(
-        "slice", F.expr("explode(sequence(0L, copies - 1))")
-    )
-    kept = rows.drop("features").schema
-    added = StructType.fromDDL("train_rows bigint, prediction int")
-    schema = StructType(kept.fields + added.fields).toNullable()
-    layout = to_arrow_schema(schema)
-
-    def score(part: pa.Table, model: pa.Table) -> pa.Table:
-        train_rows, verdicts = 0, pa.nulls(part.num_rows, pa.int32())
-        if model.num_rows and part.num_rows:
-            chances = Ensemble.from_row(model).predict(matrix(part["features"]))
-            train_rows, verdicts = model["train_rows"][0].as_py(), (chances > 0.5).astype(np.int32)
-        columns = [*part.select(kept.names).columns, np.full(part.num_rows, train_rows), verdicts]
-        return pa.table(columns, schema=layout)
+    slices = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _SCORED_PER_TASK).alias("slices"))
+    sliced = rows.join(slices, keys).withColumn("slice", F.pmod(F.xxhash64("row_id"), "slices"))
+    every_slice = F.expr("explode(sequence(0, copies - 1))")
+    copies = models.join(slices.toDF(*keys, "copies"), keys).withColumn("slice", every_slice)
+    schema = f"{_ddl_of(kept)}, model_name string, train_rows bigint, prediction int"
+    layout, kept_names = arrow_schema(schema), kept.columns
+
+    def score(part: pa.Table, own_models: pa.Table) -> pa.Table:
+        def scored(name: str | None, train_rows: int, verdicts) -> pa.Table:
+            about = pa.repeat(name, part.num_rows), pa.repeat(train_rows, part.num_rows)
+            return pa.table([*part.select(kept_names).columns, *about, verdicts], schema=layout)
+
+        if not own_models.num_rows or not part.num_rows:
+            return scored(None, 0, pa.nulls(part.num_rows))
+        results, values = [], matrix(part["features"])
+        for name in own_models["model_name"].unique().to_pylist():
+            chances = Ensemble.from_rows(own_models.filter(pc.field("model_name") == name)).predict(values)
+            results.append(scored(name, own_models["train_rows"][0].as_py(), (chances > 0.5).astype(int)))
+        return pa.concat_tables(results)
 
     def grouped(side: DataFrame):
-        return side.repartition(shuffle_width(spark), key, "slice").groupBy(key, "slice")
+        return side.repartition(shuffle_width(spark), *keys, "slice").groupBy(*keys, "slice")
 
     return grouped(sliced).cogroup(grouped(copies)).applyInArrow(score, schema)
+
+
+def confusion_by_group(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and model: the confusion counts on the group's rows, and ``training_seconds``."""
+    model = [*keys, "model_name"]
+    counts = score_by_group(rows, models, keys).groupBy(*model).agg(*confusion_counts())
+    return counts.join(models.groupBy(*model).agg(F.sum("training_seconds").alias("training_seconds")), model)
+
+
+def _ddl_of(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()

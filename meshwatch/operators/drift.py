@@ -3,9 +3,10 @@
 Each series is cut into segments by message id, and every segment is summarised in parallel.
 Joining the summaries gives the window that each segment starts from as long as no alarm comes
 before it, so a wave of segments can be scanned at once. The scan is right up to and including a
-series' first segment with an alarm; the next wave resumes behind that segment.
+series' first segment with an alarm; the next attempt resumes behind that segment.
 """
 
+import itertools
 import json
 from collections.abc import Iterator
 
@@ -26,6 +27,9 @@ ALARMS_DDL = "topic string, series int, row_id bigint, window_size bigint, means
 # Detector state by topic and series number.
 Windows = dict[tuple[str, int], adwin.Window]
 
+# Every segment with an alarm costs another attempt, so segments should be few and large.
+_ENOUGH_RANGES = 16
+
 _SERIES = ["topic", "series"]
 _KEY_DDL = f"topic string, series int, {RANGE} int"
 _SEGMENT_DDL = f"{_KEY_DDL}, summary string, row_ids binary, cells binary"
@@ -39,7 +43,7 @@ _SCAN_DDL = (
 def find_drift(
     rows: DataFrame, windows: Windows, jointly: bool, folder: str
 ) -> tuple[DataFrame, Windows]:
-    """Continue ``windows`` over the cached columns ``topic``, ``row_id`` and ``features``.
+    """Continue ``windows`` over the columns ``topic``, ``row_id`` and ``features``, read several times.
 
     Every feature is its own series, numbered by position, which skips the rows where it is not
     finite. If ``jointly``, a topic's features form the one series 0 and are emptied together.
@@ -47,7 +51,7 @@ def find_drift(
     """
     spark = rows.sparkSession
     ship_package(spark)
-    ordered = Ordered.by_id(rows.select("topic", "row_id", "features"), "row_id")
+    ordered = Ordered.by_id(rows.select("topic", "row_id", "features"), "row_id", _ENOUGH_RANGES)
     ranges, wave_ranges = ordered.ranges, 2 * cores(spark)
     segments = _segments(ordered, jointly).withColumn("wave", F.expr(f"{RANGE} DIV {wave_ranges}"))
     windows = dict(windows)
@@ -62,16 +66,16 @@ def find_drift(
 
 def _settle(segments: DataFrame, last_range: int, windows: Windows, folder: str) -> None:
     """Scan a wave until every series has reached its end, updating ``windows`` on the way."""
-    pending, attempt = segments, 0
-    while True:
-        attempt += 1
+    pending = segments
+    for attempt in itertools.count():
         with cached(_first_outcomes(pending, windows)) as outcomes:
             # One row per series, and series are as many as the caller's topics and features.
-            reached = outcomes.select(*_SERIES, RANGE, "finish", F.size("alarms")).collect()
-            if any(row[-1] for row in reached):
+            alarmed = F.expr("size(alarms) > 0 AS alarmed")
+            reached = outcomes.select(*_SERIES, RANGE, "finish", alarmed).collect()
+            if any(row.alarmed for row in reached):
                 outcomes.select(*_SERIES, F.inline("alarms")).write.parquet(f"{folder}/{attempt}")
         windows.update({(row.topic, row.series): _decode(row.finish) for row in reached})
-        unfinished = [row for row in reached if row[-1] and row[RANGE] < last_range]
+        unfinished = [row for row in reached if row.alarmed and row[RANGE] < last_range]
         if not unfinished:
             return
         resume_after = F.coalesce(
@@ -87,8 +91,8 @@ def _segments(ordered: Ordered, jointly: bool) -> DataFrame:
     layout = arrow_schema(_SEGMENT_DDL)
 
     def pack(key: tuple, messages: pa.Table) -> pa.Table:
-        ordered = messages.sort_by("row_id")
-        ids, table = ordered["row_id"].to_numpy(), matrix(ordered["features"])
+        in_order = messages.sort_by("row_id")
+        ids, table = in_order["row_id"].to_numpy(), matrix(in_order["features"])
         packed = []
         for series, values in enumerate([table] if jointly else table.T[:, :, None]):
             finite = np.isfinite(values).all(axis=1)

@@ -23,6 +23,7 @@ RANGE = "range_no"
 CARRIED = -1
 
 _MAX_RANGES = 1 << 15
+_RANGE_GROWTH = 20
 _ZOOM_BITS = 10
 
 
@@ -35,9 +36,16 @@ class Ordered:
     ranges: int
 
     @classmethod
-    def by_id(cls, rows: DataFrame, order: str) -> "Ordered":
-        """Cut at the quantiles of an id column. This reads the rows twice, so they should be cached."""
-        wanted = min(math.ceil(rows.count() / size_bound(rows.sparkSession, RANGE_ROWS)), _MAX_RANGES)
+    def by_id(cls, rows: DataFrame, order: str, enough: int | None = None) -> "Ordered":
+        """Cut at the quantiles of an id column. This reads the rows twice, so they should be cached.
+
+        Once there are ``enough`` ranges, by default a few per shuffle partition, they grow in size
+        before they grow in number.
+        """
+        spark = rows.sparkSession
+        small_ranges = math.ceil(rows.count() / size_bound(spark, RANGE_ROWS))
+        large_ranges = math.ceil(small_ranges / _RANGE_GROWTH)
+        wanted = min(small_ranges, max(enough or 4 * shuffle_width(spark), large_ranges), _MAX_RANGES)
         if wanted <= 1:
             return cls(rows.withColumn(RANGE, F.lit(0)), order, 1)
         shares = [step / wanted for step in range(1, wanted)]

@@ -2,7 +2,7 @@
 
 ::
 
-    models/model_key=<name in lower case>/   one Parquet row per model, with its feature list
+    models/model_key=<name in lower case>/   Parquet: the trees and their feature list
     fold_metrics/model_name=<name>/          CSV: scores per cross-validation fold
     leaderboard/                             CSV: mean scores and training time per model
 
@@ -38,10 +38,10 @@ class ModelStore:
         """Store each model under its own name, replacing an earlier one of that name."""
         self._save({model.model_name: model for model in models})
 
-    def save_by_topic(self, models: DataFrame) -> None:
-        """Store models that were trained per topic, and each topic's scores on its training rows."""
+    def save_by_topic(self, models: DataFrame, confusion: DataFrame) -> None:
+        """Store models that were trained per topic, and each topic's scores from confusion counts."""
         self._replace(models.withColumn("model_key", F.lower("model_name")), "topic", "model_key")
-        metrics = models.select("topic", "model_name", *weighted_scores(), "training_seconds")
+        metrics = confusion.select("topic", "model_name", *weighted_scores(), "training_seconds")
         write_report(metrics, f"{self.folder}/metrics", "topic")
 
     def load(self, name: str, topic: str | None = None) -> Ensemble:
@@ -49,10 +49,10 @@ class ModelStore:
         reader = self.spark.read.schema(f"{MODEL_DDL}, topic string, model_key string")
         stored = reader.parquet(f"{self.folder}/models")
         found = stored.where((stored.model_key == name.lower()) & stored.topic.eqNullSafe(topic))
-        row = found.toArrow()
-        if not row.num_rows:
+        rows = found.toArrow()
+        if not rows.num_rows:
             raise LookupError(f"no model {name!r} in {self.folder}")
-        return Ensemble.from_row(row)
+        return Ensemble.from_rows(rows)
 
     def write_scores(self, fold_metrics: DataFrame, leaderboard: DataFrame) -> None:
         """Write the reports. The leaderboard comes last and marks the training as complete."""

@@ -87,6 +87,12 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int, *partition_by: str)
     )
 
 
+def write_and_read_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Like ``write_batch``, and return what is stored: for a repeated batch, its first attempt."""
+    write_batch(rows, folder, batch_id)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/batch={batch_id}")
+
+
 def write_by_topic(messages: DataFrame, folder: str, batch_id: int) -> None:
     """Like ``write_batch``, with a subfolder per topic. A busy topic is split among tasks."""
     topic = F.col("topic")

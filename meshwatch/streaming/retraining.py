@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meshwatch import topics
 from meshwatch.functions.json_fields import read_fields
-from meshwatch.functions.scores import COUNTS, COUNTS_DDL, WEIGHTED_SCORES, weighted_scores
+from meshwatch.functions.scores import COUNTS_DDL, WEIGHTED_SCORES, weighted_scores
 from meshwatch.learning.examples import example_fields, usable_rows
-from meshwatch.learning.groups import train_by_group
+from meshwatch.learning.groups import confusion_by_group, train_by_group
 from meshwatch.learning.recipes import ENSEMBLES
 from meshwatch.operators import drift
 from meshwatch.operators.configs import current_configs
@@ -25,12 +25,12 @@ from meshwatch.sources.model_store import ModelStore
 from meshwatch.sources.tables import CONFIG_MESSAGES, SENSOR_MESSAGES, read_output
 from meshwatch.streaming import micro_batches
 from meshwatch.streaming.training import BUFFER_SIZE
-from meshwatch.workspace import cached, scratch_folder
+from meshwatch.workspace import cached, scratch_folder, scratch_table
 
 _EPOCH = ["topic", "epoch"]
 _BUFFER_DDL = "topic string, epoch int, row_id bigint, features array<double>, label int"
 _PROGRESS_DDL = "topic string, epoch int, first_message_id bigint, usable bigint, filled boolean"
-_SCORES_DDL = f"topic string, epoch int, model_name string, {COUNTS_DDL}"
+_SCORES_DDL = f"topic string, epoch int, model_name string, {COUNTS_DDL}, training_seconds double"
 
 
 def retrain_on_drift(
@@ -59,11 +59,11 @@ def retrain_on_drift(
         # A repeated batch must use the features of its first attempt, whatever was published since.
         pinned.save(batch_id, {topic: config.features for topic, config in configs.items()})
         features = pinned.load(batch_id + 1)
-        with cached(read_fields(batch, **example_fields(features))) as parsed:
-            marked = mark_processed(parsed, F.isnotnull("features"))
-            messages = micro_batches.onward(marked, topics.PROCESSED)
-            micro_batches.write_batch(messages, f"{output}/messages", batch_id)
-            retrainer.learn(usable_rows(parsed, "topic"), features, batch_id)
+        marked = mark_processed(read_fields(batch, **example_fields(features)), F.isnotnull("features"))
+        messages = micro_batches.onward(marked, topics.PROCESSED, "features", "label")
+        stored = micro_batches.write_and_read_batch(messages, f"{output}/messages", batch_id)
+        by_source = stored.withColumn("topic", F.col("source_topic"))
+        retrainer.learn(usable_rows(by_source, "topic"), features, batch_id)
 
     return micro_batches.start(watched, output, handle, every)
 
@@ -107,15 +107,12 @@ class _Retrainer:
             alarms, windows = drift.find_drift(usable, windows, jointly=True, folder=folder)
             with cached(_place_in_epochs(usable, alarms, epochs)) as placed:
                 progress = self._record_progress(placed, batch_id)
-                fresh = placed.where(F.col("position") <= self._buffer_size).drop("position")
-                buffer = fresh.unionByName(self._buffer.load(batch_id))
-                latest = F.max(F.struct("epoch", "usable")), F.max("filled")
+                latest = F.max(F.struct("epoch", "usable")).alias("latest"), F.max("filled").alias("filled")
                 by_topic = progress.groupBy("topic").agg(*latest).collect()
-                if any(filled for _, _, filled in by_topic):
+                epochs |= {row.topic: _OpenEpoch(features[row.topic], *row.latest) for row in by_topic}
+                buffer = self._extend_buffer(placed, epochs, batch_id)
+                if any(row.filled for row in by_topic):
                     self._train(buffer.join(progress.where("filled"), _EPOCH, "semi"), features, batch_id)
-                epochs |= {topic: _OpenEpoch(features[topic], *last) for topic, last, _ in by_topic}
-                filling = {t: e.number for t, e in epochs.items() if e.usable < self._buffer_size}
-                self._buffer.save(batch_id, buffer.where(F.col("epoch") == topics.by_topic(filling)))
         stored = {topic: asdict(epoch) for topic, epoch in epochs.items()}
         self._state.save(batch_id, {"epochs": stored, "windows": drift.windows_to_json(windows)})
 
@@ -136,16 +133,24 @@ class _Retrainer:
             F.max("position").alias("usable"),
             F.max(F.col("position") == self._buffer_size).alias("filled"),
         )
-        micro_batches.write_batch(progress, f"{self._output}/epochs", batch_id)
-        return read_output(self._spark, f"{self._output}/epochs/batch={batch_id}", _PROGRESS_DDL)
-
-    def _train(self, examples: DataFrame, features: dict, batch_id: int) -> None:
-        with cached(examples), scratch_folder(self._spark, "models") as folder:
+        return micro_batches.write_and_read_batch(progress, f"{self._output}/epochs", batch_id)
+
+    def _extend_buffer(self, placed: DataFrame, epochs: dict[str, _OpenEpoch], batch_id: int) -> DataFrame:
+        """All buffered examples. Only those of epochs that are still filling are carried on."""
+        fresh = placed.where(F.col("position") <= self._buffer_size).drop("position")
+        buffer = fresh.unionByName(self._buffer.load(batch_id))
+        filling = {topic: epoch.number for topic, epoch in epochs.items() if epoch.usable < self._buffer_size}
+        self._buffer.save(batch_id, buffer.where(F.col("epoch") == topics.by_topic(filling)))
+        return buffer
+
+    def _train(self, full_buffers: DataFrame, features: dict, batch_id: int) -> None:
+        with scratch_table(full_buffers) as examples, scratch_folder(self._spark, "models") as folder:
             models = train_by_group(examples, _EPOCH, lambda topic, _: features[topic], ENSEMBLES, folder)
-            scores = models.select(*_EPOCH, "model_name", *COUNTS, "training_seconds")
-            micro_batches.write_batch(scores, f"{self._output}/scores", batch_id)
+            counts = confusion_by_group(examples, models, _EPOCH)
+            scores = micro_batches.write_and_read_batch(counts, f"{self._output}/scores", batch_id)
             newest = scores.groupBy("topic").agg(F.max("epoch").alias("epoch"))
-            ModelStore(self._spark, self._output).save_by_topic(models.join(newest, _EPOCH, "semi"))
+            current = (rows.join(newest, _EPOCH, "semi") for rows in (models, scores))
+            ModelStore(self._spark, self._output).save_by_topic(*current)
 
 
 def _place_in_epochs(usable: DataFrame, alarms: DataFrame, epochs: dict[str, _OpenEpoch]) -> DataFrame:

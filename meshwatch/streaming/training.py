@@ -58,8 +58,7 @@ def forward_and_train(
         else:
             with cached(batch):
                 held, taken = _take_examples(batch, held, buffer_size)
-                micro_batches.write_batch(taken, buffer, batch_id)
-                stored = read_output(spark, f"{buffer}/batch={batch_id}", BUFFER_DDL)
+                stored = micro_batches.write_and_read_batch(taken, buffer, batch_id)
                 # There are at most buffer_size positions.
                 positions = F.broadcast(stored.selectExpr("row_id AS message_id", "buffer_position"))
                 publish(batch.join(positions, "message_id", "left"), batch_id)

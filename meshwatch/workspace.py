@@ -47,7 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, as Parquet, whose true size Spark knows when it plans a join."""
-    folder = run_folder(rows.sparkSession, "table")
+    return _written(rows, run_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``as_table``, until the block ends. A cache of parsed JSON is missed in self-joins."""
+    with scratch_folder(rows.sparkSession, "table") as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -19,7 +19,7 @@ from meshwatch.operators import partials
 from meshwatch.session import TASK_ROWS
 from meshwatch.sources.model_store import ModelStore
 from meshwatch.sources.tables import small_table
-from tests.support import arrow_examples, examples_of, planted
+from tests.support import arrow_examples, examples_of, plain_rows, planted
 
 
 def block_of(values, labels, **extra):
@@ -192,16 +192,19 @@ def test_stored_models_predict_the_same_and_replace_by_name(spark, tmp_path):
 def test_groups_get_their_own_models_whatever_their_size(spark, setting, monkeypatch, tmp_path):
     setting(TASK_ROWS, 100)
     monkeypatch.setattr(groups, "_SCORED_PER_TASK", 50)
+    monkeypatch.setattr(groups, "_ROWS_PER_PIECE", 25)
     values = np.tile([[0.0], [1.0]], (150, 1))
     clients = np.array(["hot"] * 200 + ["reversed"] * 60 + ["calm"] * 20 + ["new"] * 20)
     labels = np.select([clients == "hot", clients == "reversed"], [values[:, 0], 1 - values[:, 0]])
     rows = examples_of(spark, values, labels.astype(np.int32), client=clients).rows
     known = rows.where(F.col("client") != "new")
     models = groups.train_by_group(known, ["client"], lambda _: ["x"], ["RandomForest"], f"{tmp_path}/m")
-    scored = groups.score_by_group(rows, models, "client").toPandas()
+    scored = groups.score_by_group(rows, models, ["client"]).toPandas()
 
     sizes = {"hot": 200, "reversed": 60, "calm": 20, "new": 0}
     assert len(scored) == 300 and (scored.train_rows == scored.client.map(sizes)).all()
     assert ((scored.prediction == scored.label) | (scored.client == "new")).all()
     assert scored.prediction[scored.client == "new"].isna().all()
     assert len(list(tmp_path.glob("m/large-*"))) == 1
+    pieces = models.groupBy("client").agg(F.count("*"), F.sum(F.size("roots")))
+    assert plain_rows(pieces) == [("calm", 1, 100), ("hot", 1, 100), ("reversed", 3, 100)]
