@@ -37,7 +37,7 @@ ANOVA_SCORES = f"""
 SELECT *, row_number() OVER (ORDER BY f_score DESC NULLS LAST, feature)::INT AS ranking,
     ranking <= 5 AS selected
 FROM (
-    SELECT feature, CASE WHEN count(DISTINCT label) = 2 THEN
+    SELECT feature, CASE WHEN count(DISTINCT label) = 2 AND count(DISTINCT (label, x)) > 2 THEN
         sum((class_mean - mean) ^ 2) * (count(*) - 2) / nullif(sum((x - class_mean) ^ 2), 0) END AS f_score
     FROM (
         SELECT *, avg(x) OVER (PARTITION BY feature) AS mean,

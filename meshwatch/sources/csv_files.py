@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from meshwatch.functions.statistics import quoted
 from meshwatch.operators.ordering import Ordered
+from meshwatch.sources import files
 from meshwatch.sources.tables import NODE_READINGS
 
 # Headers of raw exports and shards that differ from the table's names by more than case.
@@ -21,8 +22,7 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     kind becomes null; the types of further columns are inferred. Rows without a ``row_id`` are
     numbered in file order.
     """
-    names = spark.read.text(path).inputFiles()
-    if names and all(".csv" in name.rpartition("/")[2].lower() for name in names):
+    if ".csv" in files.first_file(spark, path).rpartition("/")[2].lower():
         return _read_csv(spark, path)
     return _with_row_ids(spark.read.parquet(path))
 

@@ -1,7 +1,7 @@
 """File operations through Hadoop, so that they work wherever Spark can read and write."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,13 +29,19 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, without those that Spark treats as hidden."""
+def children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, without those that Spark treats as hidden. A file gives its own name."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if system.exists(location):
+        names = (entry.getPath().getName() for entry in system.listStatus(location))
+        yield from (name for name in names if not name.startswith(("_", ".")))
+
+
+def first_file(spark: SparkSession, path: str) -> str:
+    """Some visible file below a folder; the path itself if it is a file, a pattern or empty."""
+    while file_size(spark, path) is None and (name := next(children(spark, path), None)):
+        path = f"{path}/{name}"
+    return path
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -61,7 +61,7 @@ class ModelStore:
 
     def is_trained(self) -> bool:
         """Whether a training run has stored all its models and its leaderboard."""
-        return bool(files.children(self.spark, f"{self.folder}/leaderboard"))
+        return any(files.children(self.spark, f"{self.folder}/leaderboard"))
 
     def leaderboard(self) -> DataFrame:
         """The stored leaderboard."""

@@ -35,7 +35,7 @@ def drop_resends(
             F.min_by("appended_at", "message_id").alias("appended_at"),
         )
         digested = firsts.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        if not files.children(spark, cleaned):
+        if not any(files.children(spark, cleaned)):
             micro_batches.write_batch(digested, cleaned, batch_id)
             return
         with cached(digested):

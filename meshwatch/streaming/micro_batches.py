@@ -124,18 +124,21 @@ def upsert(changes: DataFrame, table: str, keys: Sequence[str], part: Column, ba
     spark, staged = changes.sparkSession, f"{table}/_staged/batch={batch_id}"
     changed = changes.withColumn("part", part)
 
+    def replace_partitions(rows: DataFrame) -> None:
+        replacing = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.partitionBy("part").parquet(table)
+
     def stage(path: str) -> None:
-        merged = changed
-        if files.children(spark, table):
-            touched = [row.part for row in changed.select("part").distinct().collect()]
-            stored = spark.read.schema(changed.schema).parquet(table)
-            unchanged = stored.where(F.col("part").isin(touched)).join(changed, list(keys), "anti")
-            merged = changed.unionByName(unchanged)
+        touched = [row.part for row in changed.select("part").distinct().collect()]
+        stored = spark.read.schema(changed.schema).parquet(table).where(F.col("part").isin(touched))
+        merged = changed.unionByName(stored.join(changed, list(keys), "anti"))
         merged.hint("rebalance", "part").write.parquet(path)
 
+    if not files.exists(spark, table):
+        replace_partitions(changed.hint("rebalance", "part"))
+        return
     staged_now = files.create_once(spark, staged, stage)
-    replacing = spark.read.schema(changed.schema).parquet(staged).write.mode("overwrite")
-    replacing.option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table)
+    replace_partitions(spark.read.schema(changed.schema).parquet(staged))
     if staged_now:
         staged_now.remove()
 

@@ -208,7 +208,7 @@ def test_carried_state_keeps_what_a_repeat_needs_and_earlier_runs_files(spark, t
     for batch_id in 1, 2, 10, 10:
         state.save(batch_id, batch_id)
     assert (state.load(0), state.load(10), state.load()) == (None, 2, 10)
-    assert files.children(spark, str(tmp_path)) == ["batch=0", "batch=10", "batch=2"]
+    assert sorted(files.children(spark, str(tmp_path))) == ["batch=0", "batch=10", "batch=2"]
 
 
 def test_broker_records_get_ids_in_partition_and_batch_order(spark, tmp_path):
