@@ -1,6 +1,6 @@
-"""Typed columns from known keys of JSON payloads.
+"""Typed columns from known keys of JSON payloads::
 
->>> read_fields(messages, label=flag("Is_Malicious"), features=numbers(["SNR", "Error_Rate"]))
+    read_fields(messages, label=flag("Is_Malicious"), features=numbers(["SNR", "Error_Rate"]))
 
 A value that is absent or of another JSON type gives null in that column only.
 """
@@ -125,6 +125,7 @@ def _parse(payload: Column, slots: dict[str, str], variants: set[str]) -> Column
         doubles = values.numbers_under(entries, F.lit(list(slots)).cast("array<string>"))
         return F.when(entries.isNotNull(), values.let(doubles, build))
 
+    # If the only closing brace is the last character, nothing can trail the object unnoticed.
     before_brace = F.octet_length(F.substring_index(payload, "}", 1))
     flat = payload.startswith("{") & (before_brace + 1 == F.octet_length(payload))
     no_key = max(slots, key=len, default="") + "_misfit"

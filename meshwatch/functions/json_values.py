@@ -83,7 +83,8 @@ def as_number(value: Column) -> Column:
 def as_integer(value: Column) -> Column:
     """A JSON number without a fraction as a bigint; null for any other value."""
     whole = value.try_cast("bigint")
-    return F.when(_is_number(value) & (value.try_cast("decimal(38,18)") == whole), whole)
+    no_fraction = (value.try_cast("double") == whole) & (value.try_cast("decimal(38,18)") == whole)
+    return F.when((_type_prefix(value) == "BIGI") | (_is_number(value) & no_fraction), whole)
 
 
 def as_text(value: Column) -> Column:

@@ -1,6 +1,7 @@
 """A trained tree ensemble: scoring, feature importance and its form as a table row."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields, replace
 
 import numpy as np
@@ -18,7 +19,8 @@ MODEL_DDL = (
     "value array<double>"
 )
 
-_ROWS_PER_DESCENT = 256
+_DESCENTS_AT_ONCE = 1 << 13
+_LEVELS_PER_WEEDING = 3
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -62,25 +64,32 @@ class Trees:
 
     def outputs(self, values: np.ndarray, link: str) -> np.ndarray:
         """Per row, the ``mean`` or ``sum`` of the trees, or the ``logistic`` of their sum."""
-        left, feature = self.left.astype(np.intp), self.feature.astype(np.intp)
-        sums = np.empty(len(values))
-        for start in range(0, len(values), _ROWS_PER_DESCENT):
-            rows = values[start : start + _ROWS_PER_DESCENT]
-            cells = rows.ravel()
-            reached = np.tile(self.roots.astype(np.intp), len(rows))
-            row_start = np.repeat(np.arange(0, cells.size, rows.shape[1]), len(self.roots))
-            moving, nodes = np.arange(len(reached)), reached
-            while len(inner := (left.take(nodes) != LEAF).nonzero()[0]):
-                moving, nodes = moving.take(inner), nodes.take(inner)
-                tested = cells.take(row_start.take(moving) + feature.take(nodes))
-                nodes = left.take(nodes) + (tested > self.threshold.take(nodes))
-                reached[moving] = nodes
-            leaves = self.value.take(reached).reshape(len(rows), -1)
-            sums[start : start + len(rows)] = leaves.sum(axis=1)
+        sums = np.zeros(len(values))
+        for leaves in self._leaves_reached(values):
+            sums += self.value.take(leaves)
         if link == "mean":
             return sums / len(self.roots)
         return sigmoid(sums) if link == "logistic" else sums
 
+    def _leaves_reached(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        """For one tree after the other, the leaf that each row ends in."""
+        # A leaf leads to itself, so rows that have arrived need to be weeded out only now and then.
+        is_split = self.left != LEAF
+        left = np.where(is_split, self.left, np.arange(len(is_split)))
+        threshold, feature = np.where(is_split, self.threshold, np.inf), self.feature.astype(np.intp)
+        cells, row_starts = values.ravel(), np.arange(len(values)) * values.shape[1]
+        for roots in itertools.batched(self.roots.tolist(), _DESCENTS_AT_ONCE // (len(values) + 1) + 1):
+            reached, starts = np.repeat(roots, len(values)), np.tile(row_starts, len(roots))
+            moving, nodes = np.arange(len(reached)), reached
+            while len(moving):
+                for _ in range(_LEVELS_PER_WEEDING):
+                    tested = cells.take(starts + feature.take(nodes))
+                    nodes = left.take(nodes) + (tested > threshold.take(nodes))
+                reached[moving] = nodes
+                onward = np.flatnonzero(is_split.take(nodes))
+                moving, nodes, starts = moving.take(onward), nodes.take(onward), starts.take(onward)
+            yield from reached.reshape(len(roots), len(values))
+
 
 @dataclass(frozen=True)
 class Ensemble:

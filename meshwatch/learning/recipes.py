@@ -1,4 +1,10 @@
-"""The tree models that the jobs train, by name."""
+"""The tree models that the jobs train, by name.
+
+A recipe splits training in two. Its ``grow`` generator decides on splits: it yields the steps it has
+taken and a question, and is sent the answer. Its ``tally`` follows those steps on one block of rows
+and answers with a histogram. Answers of different blocks add up, so a trainer is free to place the
+blocks anywhere.
+"""
 
 from meshwatch.learning.boosting import Boosting
 from meshwatch.learning.forest import Forest

@@ -21,7 +21,7 @@ FOLDS = 5
 FIFTH = Fraction(1, 5)
 THREE_TENTHS = Fraction(3, 10)
 
-_RUN = 10_000
+_RUN = 50_000
 
 
 def draw(purpose: str, seed: int = SEED, *extra: str) -> Column:
@@ -75,57 +75,56 @@ def stratified_sample(rows: DataFrame, label: str, size: int, seed: int = SEED)
 def with_balanced_copies(
     rows: DataFrame, label: str, keys: Sequence[str] = (), seed: int = SEED
 ) -> DataFrame:
-    """Add ``copies``: how often each row is drawn when its key's two classes are made equal.
+    """Add ``copies``: how often each row is drawn when its key's classes are made equal in size.
 
-    Both classes end at the mean of their sizes, rounded down. The larger keeps its first rows in a
-    random order, so that whole ranges of that order are kept or dropped unsorted. Only the range on
-    the border, and the smaller class, which is drawn by place with replacement, are numbered.
+    Every class ends at the mean of the largest and smallest size, rounded down. A larger class keeps
+    its first rows in a random order, so whole ranges of that order are kept or dropped unsorted. Only
+    the range on the border is numbered, and the smaller classes, which are drawn by place.
     """
     ranged = Ordered.by_hash(rows.withColumn("_order", draw("balance", seed, *keys)), "_order").rows
     cell = [*keys, label, RANGE]
     cells = as_table(_class_cells(ranged, label, keys))
     located = ranged.join(cells, cell)
-    needs_place = F.expr("_own < _target OR (_before < _target AND _target < _through)")
+    needs_place = F.expr("_size < _target OR (_before < _target AND _target < _through)")
     settled = located.where(~needs_place).withColumn("copies", F.expr("int(_through <= _target)"))
 
-    # The draws are numbered like the larger class's kept rows, which spreads them over its ranges.
-    drawing = cells.where("_other BETWEEN 1 AND _target - 1 AND _before < _target")
-    spread = drawing.repartition(shuffle_width(rows.sparkSession), *cell)
-    lots = _count_up(spread, "_before + 1", "least(_through, _target)", "row_id")
-    drawn_place = F.pmod(draw("redraw", seed, *keys), "_other") + 1
-    draws = lots.groupBy(*keys, drawn_place.alias("_place")).agg(F.count("*").alias("_draws"))
-
     place = F.col("_before") + F.row_number().over(Window.partitionBy(*cell).orderBy("_order"))
-    placed = located.where(needs_place).withColumn("_place", place).join(draws, [*keys, "_place"], "left")
-    copies = F.expr("int(if(_own < _target, coalesce(_draws, 0), int(_place <= _target))) AS copies")
-    return settled.select(*rows.columns, "copies").union(placed.select(*rows.columns, copies))
+    placed = located.where(needs_place).withColumn("_place", place)
+    drawn = placed.join(_draws_by_place(cells, [*keys, label], seed), [*keys, label, "_place"], "left")
+    copies = F.expr("int(if(_size < _target, coalesce(_draws, 0), int(_place <= _target))) AS copies")
+    return settled.select(*rows.columns, "copies").union(drawn.select(*rows.columns, copies))
 
 
 def _class_cells(ranged: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, class and range: the class's rows before and through it, and both classes' sizes."""
-    in_class, size = Window.partitionBy(*keys, label), F.sum("count")
-    through, own = size.over(in_class.orderBy(RANGE)), size.over(in_class)
-    both = size.over(Window.partitionBy(*keys))
-    columns = {
-        "_before": through - F.col("count"),
-        "_through": through,
-        "_own": own,
-        "_other": both - own,
-        "_target": F.when(both == own, own).otherwise(F.shiftright(both, 1)),
-    }
-    return ranged.groupBy(*keys, label, RANGE).count().withColumns(columns).drop("count")
-
-
-def _count_up(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
-    """Repeat each row for the numbers between two SQL expressions, in runs that keep arrays small."""
-    runs = rows.withColumn("_run", F.expr(f"explode(sequence({first}, {last}, {_RUN}))"))
-    return runs.withColumn(name, F.expr(f"explode(sequence(_run, least(_run + {_RUN - 1}, {last})))"))
+    """Per key, class and range: the class's rows before and through it, its size and its target."""
+    in_key, in_class = Window.partitionBy(*keys), Window.partitionBy(*keys, label)
+    counts = ranged.groupBy(*keys, label, RANGE).count()
+    sized = counts.withColumns(
+        {"_through": F.sum("count").over(in_class.orderBy(RANGE)), "_size": F.sum("count").over(in_class)}
+    )
+    target = F.shiftright(F.max("_size").over(in_key) + F.min("_size").over(in_key), 1)
+    return sized.withColumns({"_before": F.col("_through") - F.col("count"), "_target": target}).drop("count")
+
+
+def _draws_by_place(cells: DataFrame, of_class: Sequence[str], seed: int) -> DataFrame:
+    """For each class below its target: that many places drawn with replacement, counted by place."""
+    short = cells.where("_size < _target AND _through = _size")
+    runs = _runs_up_to(short, "_target").repartition(shuffle_width(cells.sparkSession), *of_class, "_first")
+    lots = runs.withColumn("row_id", F.explode(F.sequence("_first", "_last")))
+    place = F.pmod(draw("redraw", seed, *of_class), "_size") + 1
+    return lots.groupBy(*of_class, place.alias("_place")).agg(F.count("*").alias("_draws"))
+
+
+def _runs_up_to(rows: DataFrame, end: str) -> DataFrame:
+    """Cover the numbers from 1 to column ``end`` by runs from ``_first`` to ``_last`` that fit an array."""
+    runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), end, F.lit(_RUN))))
+    return runs.withColumn("_last", F.least(F.col("_first") + (_RUN - 1), end))
 
 
 def balance(rows: DataFrame, label: str, keys: Sequence[str] = (), seed: int = SEED) -> DataFrame:
     """The balanced rows, one per draw, with ``copy_no`` numbering each row's copies from 1."""
-    drawn = with_balanced_copies(rows, label, keys, seed).where("copies > 0")
-    return _count_up(drawn, "1", "copies", "copy_no").select(*rows.columns, "copy_no")
+    runs = _runs_up_to(with_balanced_copies(rows, label, keys, seed).where("copies > 0"), "copies")
+    return runs.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias("copy_no"))
 
 
 def balanced_folds(

@@ -21,7 +21,7 @@ def run_all_methods(examples: Examples) -> dict[str, list[str]]:
     families = _by_statistics, _by_elastic_net, _by_least_squares, _by_trees
     results = side_by_side(examples.spark, [partial(family, examples) for family in families])
     lists = {method: features for result in results for method, features in result.items()}
-    return lists | {"Manual": [name for name in MANUAL if name in examples.features]}
+    return lists | {"Manual": [name for name in examples.features if name.lower() in MANUAL]}
 
 
 def _by_statistics(examples: Examples) -> dict[str, list[str]]:

@@ -1,7 +1,9 @@
 """JSON expressions against Python's own parser."""
 
 import json
+import random
 from datetime import datetime
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from meshwatch.sources.tables import small_table
 from tests.support import at, json_number, plain_rows, strict_object
 
 # Deliberately odd and broken texts, made up for the test.
-PAYLOADS = [
+HAND_WRITTEN = [
     '{"a": 1, "A": 2, "s": "x", "n": 7}',
     '{"a": 1.0, "s": " padded ", "n": 5.0}',
     '{"a": "1", "s": 1, "n": "7"}',
@@ -23,7 +25,7 @@ PAYLOADS = [
     '{"a": null, "s": ["x"], "n": 9007199254740993}',
     '{"a": [], "n": 99999999999999999999}',
     '{"a": "NaN", "A": "Infinity", "n": 1e3}',
-    '{"a": "", "s": ""}',
+    '{"a": "", "s": "", "n": 1e-30}',
     '{"a": 0, "a": 1}',
     '{"a": 1, "a": "last"}',
     '{"a": "first", "a": 0}',
@@ -55,6 +57,18 @@ PAYLOADS = [
 ]
 
 
+def damaged(seed):
+    """A hand-written object with a few characters dropped, added or replaced at random."""
+    chance = random.Random(seed)
+    text = chance.choice([text for text in HAND_WRITTEN if strict_object(text)])
+    for _ in range(chance.randint(1, 2)):
+        place = chance.randrange(len(text) + 1)
+        stray = chance.choice([*'{}[]",:\\ -+.01/#\t\n\x0b\xa0', "", ""])
+        text = text[:place] + stray + text[place + seed % 2 :]
+    return text
+
+
+PAYLOADS = [*HAND_WRITTEN, *map(damaged, range(20_000))]
 OBJECTS = {index: doc for index, doc in enumerate(map(strict_object, PAYLOADS)) if doc is not None}
 
 
@@ -72,8 +86,11 @@ def test_fields_keep_json_types_apart(messages):
         whole=fields.integer("n"),
     )
 
-    def whole(value):
-        return int(value) if json_number(value) is not None and value % 1 == 0 and value < 2**63 else None
+    def whole(payload):
+        # Fractions, because a float would round 9999999999999.9999999 to a whole number.
+        value = json.loads(payload, parse_float=Fraction).get("n")
+        is_whole = type(value) in (int, Fraction) and value % 1 == 0
+        return int(value) if is_whole and abs(value) < 2**63 else None
 
     assert plain_rows(parsed.drop("payload")) == [
         (
@@ -81,7 +98,7 @@ def test_fields_keep_json_types_apart(messages):
             [json_number(doc.get(key)) for key in ("a", "A", "x.y", "a", "n")],
             {0: 0, 1: 1}.get(json_number(doc.get("a"))),
             doc["s"] if isinstance(doc.get("s"), str) else None,
-            whole(doc.get("n")),
+            whole(PAYLOADS[index]),
         )
         for index, doc in OBJECTS.items()
     ]

@@ -10,7 +10,7 @@ import pytest
 from meshwatch.operators import sampling
 from meshwatch.plans import datasets
 from meshwatch.records import LABEL, MEASURES
-from meshwatch.sources.tables import NODE_READINGS
+from meshwatch.sources.tables import NODE_READINGS, small_table
 from tests.support import append, assert_same_rows, data_folder, message
 
 
@@ -88,6 +88,15 @@ def test_each_client_is_balanced_on_its_own(spark, tmp_path):
     assert all(labels[row.message_id] == (row.client_id, row.label) for row in drawn)
 
 
+def test_any_number_of_classes_can_be_balanced(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_RUN", 7)
+    sizes = {"flood": 2, "spoof": 30, "jam": 51, "replay": 70, "benign": 101}
+    rows = small_table(spark, enumerate(Counter(sizes).elements()), "row_id bigint, kind string")
+    drawn = sampling.balance(rows, "kind").collect()
+    assert Counter(row.kind for row in drawn) == dict.fromkeys(sizes, 51) and len(set(drawn)) == len(drawn)
+    assert {row.kind for row in drawn if row.copy_no > 1} == {"flood", "spoof"}
+
+
 def test_balanced_folds_never_train_on_their_test_rows(spark, small_data_dir):
     folds = datasets.balanced_training_folds(spark, small_data_dir).toPandas()
     assert (folds.groupby("row_id").is_test.agg(["sum", "count"]) == [1, 5]).all(axis=None)
