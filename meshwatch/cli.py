@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meshwatch.jobs import datasets, detection, selection, studies, training, uploads
+from meshwatch.jobs import datasets, detection, selection, studies, training, upload_race, uploads
 from meshwatch.session import build_session
 from meshwatch.streaming import (
     archive,
@@ -20,6 +20,7 @@ from meshwatch.streaming import (
     retraining,
     scoring,
     selectors,
+    serving,
     threats,
 )
 from meshwatch.streaming.training import forward_and_train
@@ -37,6 +38,7 @@ JOBS: tuple[Callable[..., DataFrame | StreamingQuery], ...] = (
     uploads.export_upload,
     selection.select_features,
     selection.race_selectors,
+    upload_race.race_uploads,
     selection.compare_selectors,
     studies.evaluate_configs,
     feature_ranking.rank_features,
@@ -44,12 +46,14 @@ JOBS: tuple[Callable[..., DataFrame | StreamingQuery], ...] = (
     selectors.merge_topics,
     training.train_detector,
     training.cross_validate,
+    training.train_multiclass,
     training.train_by_topic,
     training.train_by_client,
     forward_and_train,
     retraining.retrain_on_drift,
     studies.study_models,
     scoring.score_messages,
+    serving.score_topics,
     training.score_archive,
     studies.challenge_deployed_model,
     quality.measure_windows,

@@ -21,6 +21,10 @@ _JSON_TYPES = {
     "OBJE": "object",
 }
 
+# All up to the next comma or bracket outside a string, and a character that JSON text cannot hold.
+_UP_TO_MARK = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{},]++)*+[\[\]{},]'
+_BORDER = "\x01"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it."""
@@ -118,18 +122,39 @@ def numbers_under(entries: Column, keys: Column) -> Column:
 def with_keys_set(rows: DataFrame, scalars: Mapping[str, Column], condition: Column) -> DataFrame:
     """Set top-level keys in each ``payload`` that meets the condition, and add its ``key_count``.
 
-    Those payloads must be JSON objects. The new entries are spliced into the text, which leaves the
-    rest as it was sent. Only an object that is empty or would repeat a key is written anew.
+    Those payloads must be JSON objects. The new entries are spliced into the text. Members that they
+    replace, or whose key comes again later, are cut out; all others stay just as they were sent.
     """
     text, keys, names = F.col("payload"), F.col("_keys"), F.lit(list(scalars))
-    added = F.to_json(F.struct(*(value.alias(key) for key, value in scalars.items())))
-    spliced = F.concat(F.rtrim(added, F.lit("}")), F.lit(","), F.ltrim(text, F.lit("{ \t\r\n")))
-    rewritten = F.map_concat(
-        F.map_filter(object_entries(text), lambda key, _: ~key.isin(*scalars)),
-        F.map_from_arrays(names, F.array(*(value.cast("variant") for value in scalars.values()))),
-    )
+    added = F.rtrim(F.to_json(F.struct(*(value.alias(key) for key, value in scalars.items()))), F.lit("}"))
+    rest = F.ltrim(text, F.lit("{ \t\r\n"))
+
+    def stays(_: Column, index: Column) -> Column:
+        return ~F.array_contains(F.concat(names, F.slice(keys, index + 2, F.size(keys))), keys[index])
+
+    members = F.filter(F.slice(_members(rest), 1, F.size(keys)), stays)
+    rewritten = F.concat(F.concat_ws(",", added, members), F.lit("}"))
     key_count = F.size(F.when(condition, F.array_union(keys, names)).otherwise(F.array_distinct(keys)))
     fits = (F.size(keys) > 0) & (F.col("key_count") == F.size(keys) + len(scalars))
-    changed = F.when(fits, spliced).otherwise(F.to_json(rewritten))
+    changed = F.when(fits, F.concat(added, F.lit(","), rest)).otherwise(rewritten)
     counted = rows.withColumn("_keys", F.json_object_keys(text)).withColumn("key_count", key_count)
     return counted.withColumn("payload", F.when(condition, changed).otherwise(text)).drop("_keys")
+
+
+def _members(rest: Column) -> Column:
+    """The text of each member, given what follows an object's opening brace, and last what trails it."""
+
+    def read(state: Column, token: Column) -> Column:
+        mark = F.right(token, F.lit(1))
+        ends_member = (state["depth"] == 0) & mark.isin(",", "}")
+        deeper = F.when(mark.isin("{", "["), 1).when(mark.isin("}", "]"), -1).otherwise(0)
+        closed = F.concat(F.left(token, F.length(token) - 1), F.lit(_BORDER))
+        piece = F.when(ends_member, closed).otherwise(token)
+        return F.struct(
+            (state["depth"] + deeper).alias("depth"), F.concat(state["text"], piece).alias("text")
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.split(
+        F.aggregate(F.regexp_extract_all(rest, F.lit(_UP_TO_MARK), 0), start, read)["text"], _BORDER
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meshwatch.functions.csv_fields import as_decimal
 from meshwatch.operators.uploads import HEADERS_DDL, ROWS_DDL, data_lines, describe_columns, headers, is_csv
 from meshwatch.session import side_by_side
+from meshwatch.sources import files
 from meshwatch.sources.tables import UPLOAD_LINES, UPLOADS, read_output
 from meshwatch.workspace import cached
 
@@ -15,20 +16,26 @@ from meshwatch.workspace import cached
 def load_uploads(spark: SparkSession, uploads: str, lines: str, output: str) -> DataFrame:
     """Store the rows of all CSV uploads, and describe the columns a target can be chosen from.
 
-    Writes ``headers``, ``rows``, ``quarantine`` (bad lines) and ``refused`` (files that are not
-    named .csv) below ``output``, which must not hold them yet.
+    Each call adds a folder ``output/run=<number>`` with ``headers``, ``rows``, ``quarantine`` (bad
+    lines) and ``refused`` (files that are not named .csv).
     """
     submitted, text = UPLOADS.read(spark, uploads), UPLOAD_LINES.read(spark, lines)
-    headers(submitted, text).write.parquet(f"{output}/headers")
-    layouts = read_output(spark, f"{output}/headers", HEADERS_DDL)
-    with cached(data_lines(text, layouts)) as parsed:
-        tables = {
-            "rows": parsed.where(F.isnull("reason")).select("upload_id", "line_no", "fields"),
-            "quarantine": parsed.where(F.isnotnull("reason")).select(*text.columns, "reason"),
-            "refused": submitted.where(~is_csv()),
-        }
-        side_by_side(spark, [partial(t.write.parquet, f"{output}/{name}") for name, t in tables.items()])
-    return describe_columns(read_output(spark, f"{output}/rows", ROWS_DDL), layouts)
+
+    def layouts(run: str) -> DataFrame:
+        return read_output(spark, f"{run}/headers", HEADERS_DDL)
+
+    def write(run: str) -> None:
+        headers(submitted, text).write.parquet(f"{run}/headers")
+        with cached(data_lines(text, layouts(run))) as parsed:
+            tables = {
+                "rows": parsed.where(F.isnull("reason")).select("upload_id", "line_no", "fields"),
+                "quarantine": parsed.where(F.isnotnull("reason")).select(*text.columns, "reason"),
+                "refused": submitted.where(~is_csv()),
+            }
+            side_by_side(spark, [partial(t.write.parquet, f"{run}/{name}") for name, t in tables.items()])
+
+    run = files.add_run(spark, output, write)
+    return describe_columns(read_output(spark, f"{run}/rows", ROWS_DDL), layouts(run))
 
 
 def export_upload(spark: SparkSession, loaded: str, upload_id: int, table: str) -> DataFrame:
@@ -37,11 +44,11 @@ def export_upload(spark: SparkSession, loaded: str, upload_id: int, table: str)
     ``loaded`` is the output of ``load_uploads``. A column is kept if most of its values are
     numbers, and of columns with the same name only the first.
     """
-    chosen = F.col("upload_id") == upload_id
-    layout = read_output(spark, f"{loaded}/headers", HEADERS_DDL).where(chosen).first()
+    chosen, run = F.col("upload_id") == upload_id, files.latest_run(spark, loaded)
+    layout = read_output(spark, f"{run}/headers", HEADERS_DDL).where(chosen).first()
     if layout is None or layout.header is None:
         raise LookupError(f"upload {upload_id} was not loaded into {loaded}")
-    rows = read_output(spark, f"{loaded}/rows", ROWS_DDL).where(chosen)
+    rows = read_output(spark, f"{run}/rows", ROWS_DDL).where(chosen)
     cells = rows.select(F.posexplode("fields").alias("index", "field"))
     mostly_numbers = 2 * F.count(as_decimal(F.col("field"))) > F.count("field")
     columns = {"row_id": F.col("line_no").alias("row_id")}

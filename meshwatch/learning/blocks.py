@@ -1,4 +1,4 @@
-"""Training rows packed for histogram counting: one byte per feature value."""
+"""Training rows packed for histogram counting, and random draws that depend only on their ids."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -9,7 +9,6 @@ import pyarrow as pa
 from meshwatch.operators.partials import matrix
 
 BINS = 64
-EDGE_SHARES = [step / BINS for step in range(1, BINS)]
 
 # In place of a number of copies: the row is not trained on, but tests the model.
 HELD_OUT = -1
@@ -19,32 +18,31 @@ HELD_OUT = -1
 class Block:
     """Some training rows. Rows run along the last axis of every array.
 
+    ``values`` has one line per feature: its numbers, until ``Binning`` replaces them by bins.
     ``copies`` has one line per view of the data, such as a fold: how often each row is drawn for
     training in that view, or ``HELD_OUT``.
     """
 
     ids: np.ndarray
-    bins: np.ndarray
+    values: np.ndarray
     labels: np.ndarray
     copies: np.ndarray
 
     @classmethod
-    def pack(cls, rows: pa.RecordBatch | pa.Table, edges: np.ndarray) -> "Block":
-        """Bin examples by each feature's edges. Without a ``copies`` column all count once."""
-        columns = zip(edges, matrix(rows["features"]).T, strict=True)
+    def of(cls, rows: pa.RecordBatch | pa.Table) -> "Block":
+        """A non-empty batch of examples. Without a ``copies`` column all count once."""
         once = np.ones((1, rows.num_rows), np.int32)
         return cls(
-            rows["row_id"].to_numpy().view(np.uint64),
-            np.array([np.searchsorted(cuts, values) for cuts, values in columns], np.uint8),
+            rows["row_id"].to_numpy().astype(np.uint64),
+            matrix(rows["features"]).T,
             rows["label"].to_numpy().astype(float),
             matrix(rows["copies"]).T if "copies" in rows.column_names else once,
         )
 
     @classmethod
-    def empty(cls, width: int, views: int) -> "Block":
+    def empty(cls, views: int, width: int) -> "Block":
         """A block without rows."""
-        bins, copies = np.empty((width, 0), np.uint8), np.empty((views, 0), np.int32)
-        return cls(np.empty(0, np.uint64), bins, np.empty(0), copies)
+        return cls(np.empty(0, np.uint64), np.empty((width, 0)), np.empty(0), np.empty((views, 0), np.int32))
 
     @classmethod
     def concatenate(cls, blocks: Sequence["Block"]) -> "Block":
@@ -67,7 +65,7 @@ class Block:
 
     def only(self, columns: Sequence[int]) -> "Block":
         """The same rows with only the features at the given positions."""
-        return replace(self, bins=self.bins[list(columns)])
+        return replace(self, values=self.values[list(columns)])
 
 
 def scramble(keys: np.ndarray, salt: int | np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Gradient boosting (Friedman, 2001), with optional second-order gains and leaf penalties.
 
 Trees grow best leaf first. ``Boosting.grow`` never sees a row: it asks for gradient histograms
-of some nodes, which ``GradientTally`` sums per block of rows and Spark adds up.
+of some nodes, which ``GradientTally`` sums per block of rows.
 """
 
 import heapq
@@ -23,6 +23,7 @@ _GRADIENT, _ROWS, _CURVATURE = 0, 1, -1
 # depend on the order in which blocks are added.
 _GRID = 1.5 * 2.0**20
 _TINY = 1e-12
+_SETTLED = 1e-10
 _CELLS_PER_COUNT = 1 << 15
 
 
@@ -58,7 +59,10 @@ class _Node:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Trees fitted one after another to the gradient of log loss, or of squared error."""
+    """Trees fitted one after another to the gradient of log loss, or of squared error.
+
+    Among more than two classes, each gets its own ``trees``, which tell it from all the others.
+    """
 
     trees: int = 100
     rate: float = 0.1
@@ -71,6 +75,7 @@ class Boosting:
     regression: bool = False
     feature_share: float = 1.0
     row_share: float = 1.0
+    classes: int = 2
     seed: int = SEED
 
     sequential: ClassVar[bool] = True
@@ -78,15 +83,15 @@ class Boosting:
     @property
     def link(self) -> str:
         """How the trees' outputs combine into a prediction."""
-        return "sum" if self.regression else "logistic"
+        return "sum" if self.regression else "logistic" if self.classes == 2 else "strongest"
 
     def parts(self, rows: int) -> list[range]:
-        """Each tree depends on the earlier ones, so all form one part."""
-        return [range(self.trees)]
+        """Each tree depends on the earlier ones, so a part is all the trees that detect one class."""
+        return [range(target, target + 1) for target in range(self.classes == 2, self.classes)]
 
     def tally(self, block: Block, part: range) -> "GradientTally":
         """The counter that answers this recipe's questions for one block."""
-        return GradientTally(self, block)
+        return GradientTally(self, block, part.start)
 
     def answer_size(self, question: Question, width: int) -> int:
         """How many numbers answer a question, at most."""
@@ -99,17 +104,21 @@ class Boosting:
         members = _Members(block)
         return np.concatenate([members.of(node, question.splits) for node in question.nodes])
 
-    def grow(self, part: range, width: int) -> Generator[tuple, np.ndarray, Trees]:
+    def grow(self, part: range, edges: np.ndarray) -> Generator[tuple, np.ndarray, Trees]:
         """Yield (newly finished trees, question) and receive the histograms asked for."""
         start = self._starting_margin((yield [], Question(0, [], [0]))[0, :, 0].sum(axis=-1))
         grown, trees = GrownTree([], {0: start}), []
-        chance = np.random.default_rng(self.seed)
-        for tree_no in part:
+        chance, width = np.random.default_rng(self.seed), len(edges)
+        for tree_no in range(self.trees):
             left_out = chance.permutation(width)[max(int(width * self.feature_share + 0.5), 1) :]
             root, chosen, splits = yield from self._grow_tree(tree_no + 1, grown, left_out)
             tree, leaves = self._finish(root, chosen, 0.0 if trees else start)
             trees.append(tree)
             grown = GrownTree(splits, leaves)
+            if not chosen and abs(leaves[0]) < _SETTLED and self.row_share == self.feature_share == 1:
+                # The margins stay as they are, so every later tree would be this empty one again.
+                trees.append(Trees.of_leaves(*[self.trees - len(trees)] * 2))
+                break
         return Trees.concatenate(trees)
 
     def _starting_margin(self, totals: np.ndarray) -> float:
@@ -205,7 +214,7 @@ class _Members:
     """Which of a block's rows are in the nodes of one tree, worked out only as far as needed."""
 
     def __init__(self, block: Block):
-        self._bins, self._known = block.bins, {0: np.arange(len(block))}
+        self._bins, self._known = block.values, {0: np.arange(len(block))}
 
     def of(self, node: int, splits: list) -> np.ndarray:
         if node not in self._known:
@@ -221,12 +230,13 @@ class _Members:
 class GradientTally:
     """Keeps one block's ``margins`` up to date and sums its gradients by node, feature and bin."""
 
-    def __init__(self, recipe: Boosting, block: Block):
+    def __init__(self, recipe: Boosting, block: Block, target: int):
         self.margins = np.zeros(len(block))
         self._recipe, self._block = recipe, block
-        self._size = len(block.bins) * BINS
+        self._wanted = block.labels if recipe.regression else (block.labels == target).astype(float)
+        self._size = len(block.values) * BINS
         first_cell = np.arange(0, self._size, BINS, dtype=np.min_scalar_type(self._size))
-        self._cells = np.ascontiguousarray(block.bins.T) + first_cell
+        self._cells = np.ascontiguousarray(block.values.T) + first_cell
         self._unweighted = recipe.row_share == 1 and bool((block.copies == 1).all())
         self._members = _Members(block)
         self._channels = None
@@ -241,7 +251,7 @@ class GradientTally:
         """Sums by node, channel, feature and bin."""
         if self._channels is None:
             self._channels = self._derivatives(question.tree_no)
-        width = len(self._block.bins)
+        width = len(self._block.values)
         step = max(_CELLS_PER_COUNT // width, BINS)
         sums = np.zeros((len(question.nodes), len(self._channels), self._size))
         for index, node in enumerate(question.nodes):
@@ -261,7 +271,7 @@ class GradientTally:
         if recipe.row_share < 1 and tree_no:
             weights *= uniform(scramble(block.ids, recipe.seed), tree_no) < recipe.row_share
         estimate = self.margins if recipe.regression else sigmoid(self.margins)
-        gradient = (estimate - block.labels) * weights + _GRID - _GRID
+        gradient = (estimate - self._wanted) * weights + _GRID - _GRID
         channels = [gradient, None if self._unweighted else weights]
         if not recipe.regression:
             channels.append(estimate * (1 - estimate) * weights + _GRID - _GRID)

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshwatch.operators.partials import list_array, matrix
-from meshwatch.session import ship_package
+from meshwatch.session import MIN_LEAF_SHARE, ship_package
 
 LEAF = -1
 MODEL_DDL = (
-    "model_name string, features array<string>, link string, training_seconds double, "
-    "roots array<int>, left array<int>, feature array<int>, threshold array<double>, "
-    "value array<double>"
+    "model_name string, features array<string>, classes array<bigint>, link string, training_seconds double, "
+    "roots array<int>, left array<int>, feature array<int>, threshold array<double>, value array<double>"
 )
 
+_MAX_BROADCAST_BYTES = 1 << 30
 _DESCENTS_AT_ONCE = 1 << 13
 _LEVELS_PER_WEEDING = 3
 
@@ -62,8 +62,14 @@ class Trees:
         """Trees grown on bin numbers, with thresholds in the features' own units."""
         return replace(self, threshold=edges[self.feature, self.threshold.astype(int)])
 
-    def outputs(self, values: np.ndarray, link: str) -> np.ndarray:
-        """Per row, the ``mean`` or ``sum`` of the trees, or the ``logistic`` of their sum."""
+    def outputs(self, values: np.ndarray, link: str, classes: int = 2) -> np.ndarray:
+        """Per row, the ``mean`` or ``sum`` of the trees, or the ``logistic`` of their sum.
+
+        Or the number of a class: the one that most trees ``vote`` for, or the one whose own equal
+        share of the trees has the ``strongest`` sum.
+        """
+        if link in ("vote", "strongest"):
+            return self._class_scores(values, link, classes).argmax(axis=0)
         sums = np.zeros(len(values))
         for leaves in self._leaves_reached(values):
             sums += self.value.take(leaves)
@@ -71,6 +77,15 @@ class Trees:
             return sums / len(self.roots)
         return sigmoid(sums) if link == "logistic" else sums
 
+    def _class_scores(self, values: np.ndarray, link: str, classes: int) -> np.ndarray:
+        scores, rows = np.zeros((classes, len(values))), np.arange(len(values))
+        for tree, leaves in enumerate(self._leaves_reached(values)):
+            if link == "vote":
+                scores[self.value.take(leaves).astype(np.intp), rows] += 1
+            else:
+                scores[tree * classes // len(self.roots)] += self.value.take(leaves)
+        return scores
+
     def _leaves_reached(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """For one tree after the other, the leaf that each row ends in."""
         # A leaf leads to itself, so rows that have arrived need to be weeded out only now and then.
@@ -93,30 +108,42 @@ class Trees:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A trained model together with the names of the features it expects, in order."""
+    """A trained model together with the features it expects, in order, and the labels of its classes."""
 
     model_name: str
     features: list[str]
+    classes: list[int]
     link: str
     training_seconds: float
     trees: Trees
 
     def predict(self, values: np.ndarray) -> np.ndarray:
-        """Per row, the chance of class 1, or a regressor's estimate."""
-        return self.trees.outputs(values, self.link)
+        """Per row, the chance of the second of two classes, the number of one among more, or an estimate."""
+        return self.trees.outputs(values, self.link, len(self.classes))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction``; both are null if ``features`` has a gap."""
+        """Add ``prediction``, a class's label, and of two classes the second one's ``probability``.
+
+        Both are null if ``features`` has a gap.
+        """
+        size = sum(nodes.nbytes for nodes in vars(self.trees).values())
+        if size > _MAX_BROADCAST_BYTES:
+            raise ValueError(
+                f"{self.model_name} has {size:,} bytes; train it with a greater {MIN_LEAF_SHARE}"
+            )
         ship_package(rows.sparkSession)
-        # The recipe's tree count and depth bound the model's size, whatever it was trained on.
         model = rows.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
-        def probability(features: pa.Array) -> pa.Array:
+        def output(features: pa.Array) -> pa.Array:
             values = matrix(features)
-            return pa.array(model.value.predict(values), mask=np.isnan(values).any(axis=1))
+            return pa.array(model.value.predict(values).astype(float), mask=np.isnan(values).any(axis=1))
 
-        return with_verdict(rows.withColumn("probability", probability("features")))
+        scored = rows.withColumn("probability", output("features"))
+        if self.classes in ([], [0, 1]):
+            return with_verdict(scored)
+        labelled = scored.withColumn("prediction", F.lit(self.classes)[F.rint("probability").cast("int")])
+        return labelled.drop("probability") if len(self.classes) > 2 else labelled
 
     def split_counts(self) -> dict[str, int]:
         """How many splits use each feature."""
@@ -132,6 +159,7 @@ class Ensemble:
     def to_row(self) -> dict[str, pa.Array]:
         """The model as the columns of one ``MODEL_DDL`` row."""
         about = {name: pa.array([value]) for name, value in vars(self).items() if name != "trees"}
+        about["classes"] = about["classes"].cast(pa.list_(pa.int64()))
         return about | {name: list_array(nodes[None]) for name, nodes in vars(self.trees).items()}
 
     @classmethod
@@ -139,7 +167,7 @@ class Ensemble:
         """The model whose trees are held by one or more ``MODEL_DDL`` rows."""
         columns = [table[field.name] for field in fields(Trees)]
         pieces = [Trees(*(nodes.values.to_numpy() for nodes in row)) for row in zip(*columns)]
-        about = (table[name][0].as_py() for name in ("model_name", "features", "link"))
+        about = (table[name][0].as_py() for name in ("model_name", "features", "classes", "link"))
         return cls(*about, sum(table["training_seconds"].to_pylist()), Trees.concatenate(pieces))
 
 

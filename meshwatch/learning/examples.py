@@ -21,13 +21,19 @@ _IDENTIFIERS = ("row_id", "node_id", "sensor_id", "sensorid")
 
 _TERMS_PER_SUM = 32
 
+BINARY = (0, 1)
+
 
 @dataclass(frozen=True)
 class Examples:
-    """``rows`` has a unique ``row_id``, a ``label`` and ``features``: an array without gaps."""
+    """``rows`` has a unique ``row_id``, a ``label`` and ``features``: an array without gaps.
+
+    A label is a position in ``classes``, or any number if there are none.
+    """
 
     rows: DataFrame
     features: tuple[str, ...]
+    classes: tuple[int, ...] = BINARY
 
     @property
     def spark(self) -> SparkSession:
@@ -50,7 +56,15 @@ class Examples:
         """The same rows with only the named features, in the given order."""
         values = dict(zip(self.features, self.values()))
         kept = F.array(*(values[name] for name in features))
-        return Examples(self.rows.withColumn("features", kept), tuple(features))
+        return replace(self, rows=self.rows.withColumn("features", kept), features=tuple(features))
+
+    def classified(self) -> "Examples":
+        """Examples with numeric labels, each distinct label now an unordered class. Fractions are refused."""
+        if not self.rows.where("label != rint(label)").isEmpty():
+            raise ValueError("the labels of classes must be whole numbers")
+        labels = sorted(row.label for row in self.rows.select("label").distinct().collect())
+        position = F.array_position(F.lit(labels).cast("array<double>"), F.col("label")).cast("int") - 1
+        return Examples(self.rows.withColumn("label", position), self.features, tuple(map(int, labels)))
 
     def materialized(self) -> "Examples":
         """The same examples, computed once for jobs that read them many times."""
@@ -78,7 +92,7 @@ def from_table(
         f"array({', '.join(values)}) AS features",
         f"try_cast({label} AS {'INT' if binary else 'DOUBLE'}) AS label",
     )
-    return Examples(rows, tuple(features))
+    return Examples(rows, tuple(features), BINARY if binary else ())
 
 
 def numeric_features(table: DataFrame, target: str) -> list[str]:

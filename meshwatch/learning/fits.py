@@ -1,11 +1,13 @@
-"""What to fit, and how one block of rows takes part in it."""
+"""What to fit, how one block of rows takes part in it, and what comes of it."""
 
 import time
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Generator, Sequence
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 import numpy as np
 
+from meshwatch.learning.binning import Binning
 from meshwatch.learning.blocks import Block
 from meshwatch.learning.ensemble import Trees
 from meshwatch.learning.recipes import Recipe
@@ -13,67 +15,127 @@ from meshwatch.learning.recipes import Recipe
 
 @dataclass(frozen=True)
 class Errors:
-    """A model's confusion counts and squared error on some rows. Merged with ``+``."""
+    """How a model fared on some rows. Merged with ``+``.
 
-    tp: int = 0
-    fp: int = 0
-    fn: int = 0
-    tn: int = 0
-    exact: int = 0
-    squared: float = 0.0
+    Per class: its rows, those assigned to it, and those rightly assigned. ``exact`` counts the outputs
+    that round to their label.
+    """
+
+    support: np.ndarray
+    predicted: np.ndarray
+    correct: np.ndarray
+    exact: int
+    squared: float
 
     @classmethod
-    def of(cls, labels: np.ndarray, outputs: np.ndarray) -> "Errors":
-        """Compare outputs with labels; ``exact`` counts the outputs that round to their label."""
-        tn, fp, fn, tp = np.bincount(2 * (labels > 0.5) + (outputs > 0.5), minlength=4).tolist()
-        exact = int((np.rint(outputs) == labels).sum())
-        return cls(tp, fp, fn, tn, exact, float(np.square(outputs - labels).sum()))
+    def of(cls, labels: np.ndarray, outputs: np.ndarray, classes: int) -> "Errors":
+        """Compare outputs with labels. Each counts for the class whose number is nearest."""
+        true, said = (np.rint(values).clip(0, classes - 1).astype(int) for values in (labels, outputs))
+        counts = (np.bincount(rows, minlength=classes) for rows in (true, said, true[true == said]))
+        return cls(*counts, int((np.rint(outputs) == labels).sum()), float(np.square(outputs - labels).sum()))
 
     def __add__(self, other: "Errors") -> "Errors":
-        return Errors(*map(sum, zip(astuple(self), astuple(other))))
+        return Errors(*map(sum, zip(vars(self).values(), vars(other).values())))
 
     @property
-    def confusion(self) -> tuple[int, int, int, int]:
-        """tp, fp, fn and tn."""
-        return self.tp, self.fp, self.fn, self.tn
+    def rows(self) -> int:
+        """How many rows were tested."""
+        return int(self.support.sum())
 
     @property
     def mse(self) -> float:
-        """The mean squared error; 0 without rows."""
-        return self.squared / max(sum(self.confusion), 1)
+        """The mean squared error, to twelve digits so that the order of rows breaks no tie."""
+        return float(f"{self.squared / max(self.rows, 1):.12g}")
 
     @property
     def accuracy(self) -> float:
         """The share of outputs that round to their label; 0 without rows."""
-        return self.exact / max(sum(self.confusion), 1)
+        return self.exact / max(self.rows, 1)
+
+    def class_scores(self) -> np.ndarray:
+        """Precision, recall and F1, each by class; 0 where undefined."""
+        wholes = np.array([self.predicted, self.support, (self.predicted + self.support) / 2])
+        return self.correct / np.maximum(wholes, 1)
+
+    def weighted_scores(self) -> list[float]:
+        """Accuracy, and precision, recall and F1 averaged by support. That recall is the accuracy."""
+        precision, _, f1 = (self.class_scores() @ self.support / max(self.rows, 1)).tolist()
+        return [self.accuracy, precision, self.accuracy, f1]
 
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to train: a recipe, the feature positions it may use, and a view of the rows."""
+    """One model to train: a recipe, the feature positions it may use, and a view of the rows.
+
+    A model that is ``only_tested`` never leaves the executors.
+    """
 
     model_name: str
     recipe: Recipe
     columns: tuple[int, ...]
     view: int = 0
+    only_tested: bool = False
+
+    def as_test(self) -> "Fit":
+        """The same fit, to be tested on the rows that its view holds out."""
+        return replace(self, only_tested=True)
 
-    def test(self, block: Block, trees: Trees) -> Errors:
+    def growth(self, part: range, binning: Binning) -> Generator:
+        """The generator that decides on the splits of one part."""
+        return self.recipe.grow(part, self.edges(binning))
+
+    def edges(self, binning: Binning) -> np.ndarray:
+        """The bin edges of the fit's own features."""
+        return binning.edges[self.view, list(self.columns)]
+
+    def test(self, encoded: Block, binning: Binning, trees: Trees) -> Errors:
         """The errors of trees, still in bin numbers, on the rows of a block that are held out."""
-        rows = block.only(self.columns).in_view(self.view, held_out=True)
-        return Errors.of(rows.labels, trees.outputs(rows.bins.T, self.recipe.link))
-
-    def grow_on(self, block: Block, parts: Sequence[range] | None = None) -> tuple[Trees, float]:
-        """Grow the trees when one block holds all training rows; also return the seconds taken."""
-        started, rows, grown = time.perf_counter(), block.only(self.columns).in_view(self.view), []
-        for part in parts or self.recipe.parts(len(block)):
-            growth, tally = self.recipe.grow(part, len(self.columns)), self.recipe.tally(rows, part)
-            answer = None
-            try:
-                while True:
-                    news, question = growth.send(answer)
-                    for step in news:
-                        tally.advance(step)
-                    answer = tally.answer(question)
-            except StopIteration as finished:
-                grown.append(finished.value)
-        return Trees.concatenate(grown), time.perf_counter() - started
+        rows = binning.binned(encoded, self.view, held_out=True).only(self.columns)
+        classes = self.recipe.classes
+        return Errors.of(rows.labels, trees.outputs(rows.values.T, self.recipe.link, classes), classes)
+
+
+class Outcome(NamedTuple):
+    """A fit's trees, or its errors if it was only tested, and the task time that training took."""
+
+    result: Trees | Errors
+    seconds: float
+
+
+def next_move(growth: Generator, answer: Any) -> tuple | Trees:
+    """Send a growth its answer. It replies with its news and its next question, or with finished trees."""
+    try:
+        return growth.send(answer)
+    except StopIteration as finished:
+        return finished.value
+
+
+def respond(tally, move: tuple) -> Any:
+    """Have a tally follow the news and answer the question."""
+    news, question = move
+    for step in news:
+        tally.advance(step)
+    return tally.answer(question)
+
+
+class BlockTrainer:
+    """Trains on a single block, inside the task that holds a small group's rows."""
+
+    def __init__(self, encoded: Block, binning: Binning):
+        self._block, self._binning = encoded, binning
+
+    def train(self, fits: Sequence[Fit]) -> list[Outcome]:
+        """The outcome of each fit."""
+        return [self.train_parts(fit, fit.recipe.parts(len(self._block))) for fit in fits]
+
+    def train_parts(self, fit: Fit, parts: Sequence[range]) -> Outcome:
+        """The outcome of only some parts of a fit."""
+        started, grown = time.perf_counter(), []
+        rows = self._binning.binned(self._block, fit.view).only(fit.columns)
+        for part in parts:
+            growth, tally, answer = fit.growth(part, self._binning), fit.recipe.tally(rows, part), None
+            while not isinstance(move := next_move(growth, answer), Trees):
+                answer = respond(tally, move)
+            grown.append(move)
+        trees, seconds = Trees.concatenate(grown), time.perf_counter() - started
+        return Outcome(fit.test(self._block, self._binning, trees) if fit.only_tested else trees, seconds)

@@ -1,7 +1,8 @@
 """Random forests (Breiman, 2001) and extremely randomized trees (Geurts et al., 2006).
 
-Trees grow level by level. ``Forest.grow`` never sees a row: it asks for class histograms of its
-open nodes, which ``ClassTally`` counts per block of rows and Spark adds up.
+Trees grow level by level until their leaves are pure or small. ``Forest.grow`` never sees a row: it
+asks for class histograms of its open nodes, which ``ClassTally`` counts per block of rows. Deep nodes
+hold few rows, so histograms list only the cells that are not empty.
 """
 
 import math
@@ -16,7 +17,9 @@ from meshwatch.learning.ensemble import Trees
 from meshwatch.operators.sampling import SEED
 
 _CLOSED = -1
-_ROWS_GROWN_TOGETHER = 40_000
+_NO_SPLIT = -1.0
+_ROWS_GROWN_TOGETHER = 1 << 16
+_MAX_CELLS_PER_ENTRY = 24
 
 # A bootstrap sample holds each row a Poisson(1) number of times, looked up by 16 random bits.
 _POISSON_CDF = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
@@ -31,20 +34,49 @@ class Level(NamedTuple):
     onward: np.ndarray
 
 
+@dataclass(frozen=True)
+class Counts:
+    """The ``rows`` in some ascending ``cells``, numbered by node, tried feature, bin and class."""
+
+    cells: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, weights: np.ndarray) -> "Counts":
+        """Sum positive weights by cell."""
+        if cells.max(initial=0) <= _MAX_CELLS_PER_ENTRY * len(cells):
+            sums = np.bincount(cells, weights)
+            filled = np.flatnonzero(sums > 0)
+            return cls(filled, sums.take(filled))
+        filled, places = np.unique(cells, return_inverse=True)
+        return cls(filled, np.bincount(places, weights))
+
+    def __add__(self, other: "Counts") -> "Counts":
+        return Counts.of(np.append(self.cells, other.cells), np.append(self.rows, other.rows))
+
+
 @dataclass(frozen=True)
 class Forest:
-    """Independent classification trees that split by Gini impurity and are averaged."""
+    """Independent classification trees that split by Gini impurity, and are averaged or vote.
+
+    A leaf holds at least the share ``min_leaf_share`` of the training rows, which bounds a tree's size.
+    """
 
     trees: int = 100
-    max_depth: int = 12
+    min_leaf_share: float = 1e-5
     bootstrap: bool = True
     random_cuts: bool = False
     random_features: bool = True
+    classes: int = 2
     seed: int = SEED
 
-    link: ClassVar[str] = "mean"
     sequential: ClassVar[bool] = False
 
+    @property
+    def link(self) -> str:
+        """How the trees' outputs combine into a prediction."""
+        return "mean" if self.classes == 2 else "vote"
+
     def parts(self, rows: int) -> list[range]:
         """Groups of trees that can be grown apart. The grouping does not change the trees."""
         size = max(_ROWS_GROWN_TOGETHER // max(rows, 1), 1)
@@ -54,62 +86,86 @@ class Forest:
         """The counter that answers this recipe's questions for one block."""
         return ClassTally(self, block, part)
 
-    def answer_size(self, tried: np.ndarray, width: int) -> int:
-        """How many numbers answer a question."""
-        return 2 * tried.size * BINS
+    def answer_size(self, tried: np.ndarray | None, width: int) -> int:
+        """How many numbers answer a question, at most."""
+        return 0 if tried is None else self.classes * tried.size * BINS
 
-    def rows_asked(self, block: Block, tried: np.ndarray) -> None:
+    def rows_asked(self, block: Block, tried: np.ndarray | None) -> None:
         """Any row may be in an open node, so none can be left out beforehand."""
 
-    def grow(self, part: range, width: int) -> Generator[tuple, np.ndarray, Trees]:
-        """Yield (new levels, features to try per open node) and receive their histograms."""
+    def grow(self, part: range, edges: np.ndarray) -> Generator[tuple, Counts | np.ndarray, Trees]:
+        """Yield (new levels, features to try per open node) and receive their histograms.
+
+        The first question, None, asks for the class totals of each tree's sample and of all rows.
+        """
+        width, totals = len(edges), (yield [], None)
         tries = math.isqrt(width) if self.random_features else width
-        nodes, node_count = np.arange(len(part)), len(part)
-        keys = _tree_keys(self, part)
-        leaves, splits, news = [], [], []
-        for _ in range(self.max_depth):
-            tried = np.argsort(scramble(keys[:, None], np.arange(width) + 2), axis=1)[:, :tries].T
-            below = (yield news, tried).cumsum(axis=-1)
-            choice, cut, gain = self._best_splits(below, keys)
-            slots, counts = np.arange(len(nodes)), below[0, :, :, -1].copy()
-            feature, left = tried[choice, slots], below[choice, :, slots, cut].T
-            # Thousands of trees may wait for their next answer; they must not hold on to this one.
-            del below
-            is_split = gain > 0
+        min_rows = max(math.ceil(self.min_leaf_share * totals[:, -1].sum()), 1)
+        nodes, node_count, keys = np.arange(len(part)), len(part), _tree_keys(self, part)
+        # Of very few rows a tree may draw none. It then judges by them all.
+        leaves = [
+            (nodes, self._verdicts(np.where(totals[:, :-1].any(axis=0), totals[:, :-1], totals[:, -1:])))
+        ]
+        is_open, used_up, splits = _can_split(totals[:, :-1], min_rows), np.zeros_like(nodes), []
+        level = Level(used_up, np.full(len(nodes), BINS, np.uint8), _numbered(is_open).repeat(2))
+        while is_open.any():
+            nodes, keys, used_up = nodes[is_open], keys[is_open], used_up[is_open]
+            shuffled = np.argsort(scramble(keys[:, None], np.arange(width) + 2), axis=1)
+            tried = np.take_along_axis(shuffled, (used_up[:, None] + np.arange(tries)) % width, axis=1)
+            feature, cut, gain, left, whole = self._best_splits(
+                (yield [level], tried), tried, keys, edges, min_rows
+            )
+            is_split = gain > _NO_SPLIT
             child = node_count + 2 * (is_split.cumsum() - 1)
             node_count += 2 * int(is_split.sum())
             splits.append([column[is_split] for column in (nodes, child, feature, cut, gain)])
 
-            # A node that no tried feature could split passes all its rows on to itself.
-            left = np.where(is_split, left, counts)
-            sides = np.stack([left, counts - left], axis=-1).reshape(2, -1)
+            # A node that no tried feature could split passes all its rows on to itself, to try the next ones.
+            left = np.where(is_split, left, whole)
+            sides = np.stack([left, whole - left], axis=-1).reshape(self.classes, -1)
             nodes = (np.where(is_split, child, nodes)[:, None] + np.arange(2)).ravel()
-            filled, mixed = sides.any(axis=0), sides.all(axis=0)
-            leaves.append((nodes[filled], sides[1, filled] / sides[:, filled].sum(axis=0)))
-            if not mixed.any():
-                break
-            onward = np.where(mixed, mixed.cumsum() - 1, _CLOSED)
-            news = [Level(feature, np.where(is_split, cut, BINS).astype(np.uint8), onward)]
-            nodes, keys = nodes[mixed], scramble(keys[:, None], np.arange(2)).ravel()[mixed]
+            keys = np.where(is_split[:, None], scramble(keys[:, None], np.arange(2)), keys[:, None]).ravel()
+            used_up, is_new = np.where(is_split, 0, used_up + tries).repeat(2), is_split.repeat(2)
+            leaves.append((nodes[is_new], self._verdicts(sides[:, is_new])))
+            is_open = _can_split(sides, min_rows) & (used_up < width)
+            level = Level(feature, np.where(is_split, cut, BINS).astype(np.uint8), _numbered(is_open))
         return _assemble(len(part), node_count, leaves, splits)
 
-    def _best_splits(self, below: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per node: which tried feature to split, after which bin, and the impurity decrease.
+    def _verdicts(self, counts: np.ndarray) -> np.ndarray:
+        """Of two classes the share of the second; of more, the most frequent one."""
+        return counts[1] / np.maximum(counts.sum(axis=0), 1) if self.classes == 2 else counts.argmax(axis=0)
+
+    def _best_splits(
+        self, counts: Counts, tried: np.ndarray, keys: np.ndarray, edges: np.ndarray, min_rows: int
+    ) -> tuple:
+        """Per node: the feature, the last bin on the left, the impurity decrease, and two class counts.
 
-        ``below`` holds cumulative counts by tried feature, class, node and bin.
+        A line is the histogram of one node and tried feature, and a spot is a bin of it that has rows.
         """
-        counts = below[:, :, :, -1:]
+        spots, labels = np.divmod(counts.cells, self.classes)
+        is_first = np.diff(spots, prepend=-1) > 0
+        spots = spots[is_first]
+        running = np.zeros((self.classes, len(spots) + 1))
+        running[labels, is_first.cumsum()] = counts.rows
+        running = running.cumsum(axis=1)
+        borders = spots.searchsorted(np.arange(tried.size + 1) * BINS)
         if self.random_cuts:
-            rows = below[:, 0] + below[:, 1]
-            first, last = (rows > 0).argmax(axis=-1), (rows == rows[..., -1:]).argmax(axis=-1)
-            draws = uniform(~keys, np.arange(len(below))[:, None])
-            cuts = first + (draws * (last - first)).astype(int)
-            gains = _gini_gain(np.take_along_axis(below, cuts[:, None, :, None], -1), counts)[..., 0]
+            lines, draws = np.arange(tried.size), uniform(~keys[:, None], tried).ravel()
+            cuts = _nearest_edges(
+                edges, tried.ravel(), spots[borders[:-1]] % BINS, spots[borders[1:] - 1] % BINS, draws
+            )
+            ends = spots.searchsorted(lines * BINS + cuts, "right")
         else:
-            by_cut = _gini_gain(below, counts)
-            cuts, gains = by_cut.argmax(axis=-1), by_cut.max(axis=-1)
-        choice, slots = gains.argmax(axis=0), np.arange(len(keys))
-        return choice, cuts[choice, slots], gains[choice, slots]
+            # A cut lies midway between its spot and the next.
+            cuts = (spots + np.roll(spots, -1) - 1) // 2 % BINS
+            lines, ends = spots // BINS, np.arange(len(spots)) + 1
+        before = running.take(borders.take(lines), axis=1)
+        left, whole = (running.take(upto, axis=1) - before for upto in (ends, borders.take(lines + 1)))
+        gains, node = _gini_gain(left, whole, min_rows), lines // tried.shape[1]
+        greatest = np.maximum.reduceat(gains, node.searchsorted(np.arange(len(tried))))
+        tied = np.flatnonzero(gains == greatest.take(node))
+        best = tied[node[tied].searchsorted(np.arange(len(tried)))]
+        return tried.take(lines[best]), cuts[best], greatest, left[:, best], whole[:, best]
 
 
 def _tree_keys(recipe: Forest, part: range) -> np.ndarray:
@@ -117,16 +173,41 @@ def _tree_keys(recipe: Forest, part: range) -> np.ndarray:
     return scramble(scramble(np.array(part, np.uint64), 0), recipe.seed)
 
 
-def _gini_gain(left: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    rows, left_rows = whole[:, 0] + whole[:, 1], left[:, 0] + left[:, 1]
-    skew = left[:, 1] * whole[:, 0] - left[:, 0] * whole[:, 1]
-    return skew * skew / np.maximum(left_rows * (rows - left_rows) * (rows / 2), 1)
+def _can_split(counts: np.ndarray, min_rows: int) -> np.ndarray:
+    rows = counts.sum(axis=0)
+    return (counts.max(axis=0) < rows) & (rows >= 2 * min_rows)
+
+
+def _numbered(is_open: np.ndarray) -> np.ndarray:
+    return np.where(is_open, is_open.cumsum() - 1, _CLOSED)
+
+
+def _nearest_edges(
+    edges: np.ndarray, features: np.ndarray, first: np.ndarray, last: np.ndarray, draws: np.ndarray
+) -> np.ndarray:
+    """Between the bins ``first`` and ``last``, the edge nearest to a threshold drawn evenly by value."""
+    values, starts = edges.ravel() / 2, features * edges.shape[1]
+    low = starts + np.minimum(first, BINS - 2)
+    high = np.maximum(starts + last - 1, low)
+    thresholds = values.take(low) * (1 - draws) + values.take(high) * draws
+    while (high - low > 1).any():
+        middle = (low + high) // 2
+        above = values.take(middle) > thresholds
+        low, high = np.where(above, low, middle), np.where(above, middle, high)
+    return np.where(thresholds - values.take(low) <= values.take(high) - thresholds, low, high) - starts
+
+
+def _gini_gain(left: np.ndarray, whole: np.ndarray, min_rows: int) -> np.ndarray:
+    rows, left_rows = whole.sum(axis=0), left.sum(axis=0)
+    skew = np.square(left * rows - whole * left_rows).sum(axis=0)
+    gains = skew / np.maximum(left_rows * (rows - left_rows) * rows, 1)
+    return np.where(np.minimum(left_rows, rows - left_rows) >= min_rows, gains, _NO_SPLIT)
 
 
 def _assemble(tree_count: int, node_count: int, leaves: list, splits: list) -> Trees:
     trees = Trees.of_leaves(tree_count, node_count)
-    for nodes, threat_share in leaves:
-        trees.value[nodes] = threat_share
+    for nodes, verdicts in leaves:
+        trees.value[nodes] = verdicts
     for nodes, child, feature, cut, gain in splits:
         trees.left[nodes], trees.feature[nodes] = child, feature
         trees.threshold[nodes], trees.value[nodes] = cut, gain
@@ -134,36 +215,44 @@ def _assemble(tree_count: int, node_count: int, leaves: list, splits: list) -> T
 
 
 class ClassTally:
-    """Follows one block's rows down growing trees and counts them by node, class and bin."""
+    """Follows one block's rows down growing trees and counts them by node, bin and class."""
 
     def __init__(self, recipe: Forest, block: Block, part: range):
         times = np.ones((len(part), len(block)), np.uint8)
         if recipe.bootstrap:
             words = scramble(block.ids, _tree_keys(recipe, part)[:, None])
             times = _POISSON.take((words >> np.uint64(48)).view(np.int64))
-            # Of very few rows a tree may draw none. It then takes them all, to have a verdict.
-            times[~times.any(axis=1)] = 1
         drawn = np.flatnonzero(times > 0)
         self._slots = drawn // max(len(block), 1)
         self._rows = drawn - self._slots * len(block)
         self._weights = times.take(drawn) * block.copies[0].take(self._rows).astype(float)
-        self._bins, self._labels = block.bins.ravel(), block.labels.astype(np.uint8)
+        self._bins, self._labels = block.values.ravel(), block.labels.astype(np.intp)
+        self._copies, self._classes, self._trees = block.copies[0], recipe.classes, len(part)
 
     def advance(self, level: Level) -> None:
         """Move the rows one level down. Those in a leaf pick the last two entries and stay closed."""
         right = self._bin_of(level.feature) > level.cut.take(self._slots)
         self._slots = np.append(level.onward, [_CLOSED, _CLOSED]).take(2 * self._slots + right)
 
-    def answer(self, tried: np.ndarray) -> np.ndarray:
-        """Row counts by tried feature, class, open node and bin."""
+    def answer(self, tried: np.ndarray | None) -> Counts | np.ndarray:
+        """The histograms of the features that each open node tries, or the class totals."""
+        if tried is None:
+            return self._totals()
         still_open = np.flatnonzero(self._slots != _CLOSED)
         if len(still_open) < len(self._slots):
             self._slots, self._rows = self._slots.take(still_open), self._rows.take(still_open)
             self._weights = self._weights.take(still_open)
-        nodes = np.intp(tried.shape[1])
-        cells = (self._labels.take(self._rows) * nodes + self._slots) * BINS
-        counts = [np.bincount(cells + self._bin_of(f), self._weights, 2 * nodes * BINS) for f in tried]
-        return np.array(counts, float).reshape(len(tried), 2, nodes, BINS)
+        tries, line = tried.shape[1], BINS * self._classes
+        cells = np.array([self._bin_of(features) for features in tried.T], np.intp)
+        cells *= self._classes
+        cells += self._slots * (tries * line) + self._labels.take(self._rows)
+        cells += np.arange(tries)[:, None] * line
+        return Counts.of(cells.ravel(), np.tile(self._weights, tries))
+
+    def _totals(self) -> np.ndarray:
+        cells = self._labels.take(self._rows) * self._trees + self._slots
+        drawn = np.bincount(cells, self._weights, self._classes * self._trees).reshape(self._classes, -1)
+        return np.column_stack([drawn, np.bincount(self._labels, self._copies, self._classes)])
 
     def _bin_of(self, feature_by_node: np.ndarray) -> np.ndarray:
         places = (feature_by_node * len(self._labels)).take(self._slots)

@@ -2,25 +2,22 @@
 
 Groups are counted first. A small one is trained inside a task, however many there are. The forest
 of a busier one is shared among several tasks, and a group too large for a task is trained by the
-whole cluster.
+whole cluster. The model is the same in all three cases.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshwatch.functions.scores import confusion_counts
-from meshwatch.learning.blocks import EDGE_SHARES, Block
 from meshwatch.learning.ensemble import MODEL_DDL, Ensemble
 from meshwatch.learning.examples import Examples
-from meshwatch.learning.fits import Fit
-from meshwatch.learning.recipes import RECIPES
-from meshwatch.learning.training_set import task_row_limit, train
+from meshwatch.learning.recipes import RECIPES, recipes_of
+from meshwatch.learning.training_set import Learner, task_row_limit, train
 from meshwatch.operators.partials import matrix
 from meshwatch.session import ship_package, shuffle_width, side_by_side
 from meshwatch.sources.tables import arrow_schema, large_row_writer, read_output
@@ -45,7 +42,7 @@ def train_by_group(
     spark, names = rows.sparkSession, list(model_names)
     ship_package(spark)
     schema = f"{_ddl_of(rows.select(*keys))}, train_rows bigint, {MODEL_DDL}"
-    layout = arrow_schema(schema)
+    layout, recipes = arrow_schema(schema), recipes_of(spark)
 
     def model_row(key: Sequence, size: int, model: Ensemble) -> pa.Table:
         about = {name: [value] for name, value in zip((*keys, "train_rows"), (*key, size))}
@@ -53,7 +50,8 @@ def train_by_group(
 
     def train_piece(group: tuple, examples: pa.Table) -> pa.Table:
         *key, name, piece, pieces = (part.as_py() for part in group)
-        return model_row(key, examples.num_rows, _fit_piece(examples, name, features_of(*key), piece, pieces))
+        learner = Learner.in_task(examples, features_of(*key), recipes)
+        return model_row(key, examples.num_rows, _fit_piece(learner, name, piece, pieces))
 
     def train_small(sizes: DataFrame) -> None:
         piece = [*keys, "model_name", "piece", "pieces"]
@@ -91,12 +89,12 @@ def _per_piece(sized: DataFrame, names: Sequence[str]) -> DataFrame:
     return paired.withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
 
 
-def _fit_piece(examples: pa.Table, name: str, features: Sequence[str], piece: int, pieces: int) -> Ensemble:
-    edges = np.quantile(matrix(examples["features"]), EDGE_SHARES, axis=0, method="inverted_cdf").T
-    fit = Fit(name, RECIPES[name], tuple(range(len(edges))))
+def _fit_piece(learner: Learner, name: str, piece: int, pieces: int) -> Ensemble:
+    fit = learner.fit(name)
+    if pieces == 1:
+        return learner.models([fit])[0]
     own_trees = [range(tree, tree + 1) for tree in range(piece, fit.recipe.trees, pieces)]
-    trees, seconds = fit.grow_on(Block.pack(examples, edges), own_trees if pieces > 1 else None)
-    return Ensemble(name, list(features), fit.recipe.link, seconds, trees.unbinned(edges))
+    return learner.model(fit, learner.trainer.train_parts(fit, own_trees))
 
 
 def score_by_group(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,8 +6,13 @@ and answers with a histogram. Answers of different blocks add up, so a trainer i
 blocks anywhere.
 """
 
+from dataclasses import replace
+
+from pyspark.sql import SparkSession
+
 from meshwatch.learning.boosting import Boosting
 from meshwatch.learning.forest import Forest
+from meshwatch.session import MIN_LEAF_SHARE
 
 Recipe = Forest | Boosting
 
@@ -23,7 +28,16 @@ ENSEMBLES: dict[str, Recipe] = {
 }
 
 RECIPES: dict[str, Recipe] = ENSEMBLES | {
-    "DecisionTree": Forest(trees=1, max_depth=14, bootstrap=False, random_features=False),
+    "DecisionTree": Forest(trees=1, bootstrap=False, random_features=False),
     "BatchBoosting": Boosting(rate=0.05, feature_share=0.9, row_share=0.8),
     "BoostedRegressor": Boosting(regression=True),
 }
+
+
+def recipes_of(spark: SparkSession) -> dict[str, Recipe]:
+    """The recipes, with the session's ``MIN_LEAF_SHARE`` for the forests."""
+    share = float(spark.conf.get(MIN_LEAF_SHARE, str(Forest.min_leaf_share)))
+    return {
+        name: replace(recipe, min_leaf_share=share) if isinstance(recipe, Forest) else recipe
+        for name, recipe in RECIPES.items()
+    }

@@ -1,4 +1,4 @@
-"""Tree training on tables of any size: the rows stay where they are and histograms move.
+"""Tree training beyond the cluster's memory, or where barrier stages are not available.
 
 Every pass is one Spark job over the cached blocks. It answers the open questions of many models at
 once, so that folds and search candidates share their passes. What is broadcast and collected is
@@ -10,15 +10,16 @@ import time
 from collections.abc import Callable, Generator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from meshwatch.learning.binning import Binning
 from meshwatch.learning.blocks import Block
 from meshwatch.learning.ensemble import Trees
-from meshwatch.learning.fits import Errors, Fit
+from meshwatch.learning.fits import Errors, Fit, Outcome
 from meshwatch.operators import partials
 from meshwatch.workspace import cached, scratch_folder
 
@@ -63,8 +64,10 @@ class _Snapshot(NamedTuple):
     def of(cls, item: "Block | _Snapshot") -> "_Snapshot":
         return cls(item, {}) if isinstance(item, Block) else item
 
-    def serve(self, requests: dict[int, _Request], compute: Callable) -> dict[int, np.ndarray]:
-        in_view = cache(self.block.in_view)
+    def serve(
+        self, requests: dict[int, _Request], binning: Binning, compute: Callable
+    ) -> dict[int, np.ndarray]:
+        in_view = cache(partial(binning.binned, self.block))
         return {
             key: compute(asked, in_view(asked.fit.view).only(asked.fit.columns), self.margins.get(key))
             for key, asked in requests.items()
@@ -100,37 +103,31 @@ class _Growth:
 class RowParallelTrainer:
     """Trains on cached blocks that are spread over ``partitions`` partitions."""
 
-    def __init__(self, blocks: DataFrame, rows: int, partitions: int):
-        self._blocks, self._rows, self._partitions = blocks, rows, partitions
+    def __init__(self, blocks: DataFrame, rows: int, partitions: int, binning: Binning):
+        self._blocks, self._rows, self._partitions, self._binning = blocks, rows, partitions, binning
         self._context = blocks.sparkSession.sparkContext
 
-    def grow(self, fits: Sequence[Fit]) -> list[tuple[Trees, float]]:
-        """Each fit's trees, and its share of the time that the passes took."""
+    def train(self, fits: Sequence[Fit]) -> list[Outcome]:
+        """The outcome of each fit, with its share of the time that the passes took."""
         by_fit = [
-            [
-                _Growth(fit, part, fit.recipe.grow(part, len(fit.columns)))
-                for part in fit.recipe.parts(self._rows)
-            ]
+            [_Growth(fit, part, fit.growth(part, self._binning)) for part in fit.recipe.parts(self._rows)]
             for fit in fits
         ]
         self._grow_all(dict(enumerate(itertools.chain(*by_fit))))
+        results = [Trees.concatenate([part.trees for part in parts]) for parts in by_fit]
+        at_once = max(_TESTED_NODES // max(len(trees.left) for trees in results), 1)
+        for numbers in itertools.batched((n for n, fit in enumerate(fits) if fit.only_tested), at_once):
+            for number, errors in zip(numbers, self._errors([(fits[n], results[n]) for n in numbers])):
+                results[number] = errors
         return [
-            (Trees.concatenate([part.trees for part in parts]), sum(part.seconds for part in parts))
-            for parts in by_fit
+            Outcome(result, sum(part.seconds for part in parts)) for result, parts in zip(results, by_fit)
         ]
 
-    def test(self, fits: Sequence[Fit]) -> list[tuple[Errors, float]]:
-        """Each fit's errors on its held-out rows, and its share of the training time."""
-        grown, seconds = zip(*self.grow(fits))
-        at_once = max(_TESTED_NODES // max(len(trees.left) for trees in grown), 1)
-        groups = itertools.batched(zip(fits, grown), at_once)
-        return list(zip((errors for group in groups for errors in self._errors(group)), seconds))
-
     def _errors(self, group: Sequence[tuple[Fit, Trees]]) -> list[Errors]:
-        models = self._context.broadcast(group)
+        models, binning = self._context.broadcast(group), self._binning
 
         def test_block(block: Block) -> dict[int, Errors]:
-            return {key: fit.test(block, trees) for key, (fit, trees) in enumerate(models.value)}
+            return {key: fit.test(block, binning, trees) for key, (fit, trees) in enumerate(models.value)}
 
         errors = self._add_up(self._blocks, test_block)
         models.destroy()
@@ -154,9 +151,11 @@ class RowParallelTrainer:
 
     def _answer(self, state: DataFrame, asking: dict[int, _Growth]) -> None:
         """Run one pass and hand each growth its histograms."""
-        started = time.perf_counter()
+        started, binning = time.perf_counter(), self._binning
         requests = self._context.broadcast({key: growth.request() for key, growth in asking.items()})
-        answers = self._add_up(state, lambda item: _Snapshot.of(item).serve(requests.value, _Request.answer))
+        answers = self._add_up(
+            state, lambda item: _Snapshot.of(item).serve(requests.value, binning, _Request.answer)
+        )
         requests.destroy()
         share = (time.perf_counter() - started) / len(asking)
         for key, growth in asking.items():
@@ -165,12 +164,12 @@ class RowParallelTrainer:
 
     def _snapshot(self, state: DataFrame, boosted: dict[int, _Growth], kept: ExitStack) -> DataFrame:
         """Store the blocks with their current margins, so that passes replay only newer trees."""
-        spark = state.sparkSession
+        spark, binning = state.sparkSession, self._binning
         requests = {key: growth.request() for key, growth in boosted.items()}
 
         def catch_up(item: Block | _Snapshot) -> _Snapshot:
             earlier = _Snapshot.of(item)
-            return earlier._replace(margins=earlier.serve(requests, _Request.margins))
+            return earlier._replace(margins=earlier.serve(requests, binning, _Request.margins))
 
         folder = kept.enter_context(scratch_folder(spark, "margins"))
         partials.write(partials.transform(state, lambda items: map(catch_up, items)), folder)

@@ -1,88 +1,118 @@
 """Examples prepared once for training any number of tree models."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshwatch.learning.blocks import EDGE_SHARES, HELD_OUT, Block
+from meshwatch.learning.binning import Binning, thinned
+from meshwatch.learning.blocks import HELD_OUT, Block
 from meshwatch.learning.ensemble import Ensemble
-from meshwatch.learning.examples import Examples
-from meshwatch.learning.fits import Errors, Fit
-from meshwatch.learning.model_parallel import ModelParallelTrainer
-from meshwatch.learning.recipes import RECIPES
+from meshwatch.learning.examples import BINARY, Examples
+from meshwatch.learning.fits import BlockTrainer, Fit, Outcome
+from meshwatch.learning.recipes import Recipe, recipes_of
+from meshwatch.learning.resident import ResidentTrainer
 from meshwatch.learning.row_parallel import RowParallelTrainer
 from meshwatch.operators import partials
-from meshwatch.session import TASK_ROWS, over_all_cores, partitions_for, size_bound
-from meshwatch.workspace import cached
+from meshwatch.session import RESIDENT_ROWS, TASK_ROWS, barrier_slots, partitions_for, size_bound
+from meshwatch.sources import files
+from meshwatch.workspace import cached, shared_folder
 
 _BLOCK_ROWS = 1 << 18
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 1 << 16, 1 << 22
-_SKETCH_ACCURACY = 1000
 _USUAL_WIDTH = 32
 
 
-def task_row_limit(spark: SparkSession, width: int) -> int:
-    """How many examples of ``width`` features a single task may hold."""
-    return size_bound(spark, TASK_ROWS) * _USUAL_WIDTH // max(width, _USUAL_WIDTH)
+def task_row_limit(spark: SparkSession, width: int, bound: str = TASK_ROWS) -> int:
+    """How many examples of ``width`` features a single task may hold under one of the session's bounds."""
+    return size_bound(spark, bound) * _USUAL_WIDTH // max(width, _USUAL_WIDTH)
 
 
 def tested_on_holdout(examples: Examples) -> Examples:
     """Give examples that have ``is_test`` one view: train on the rest, test on the holdout."""
     copies = F.array(F.when(F.col("is_test"), HELD_OUT).otherwise(1))
-    return Examples(examples.rows.withColumn("copies", copies), examples.features)
+    return replace(examples, rows=examples.rows.withColumn("copies", copies))
+
+
+class Learner:
+    """Trains named recipes on binned examples. The trees are the same whichever trainer holds the rows."""
+
+    def __init__(
+        self,
+        features: Sequence[str],
+        classes: Sequence[int],
+        recipes: Mapping[str, Recipe],
+        binning: Binning,
+        trainer,
+    ):
+        self.features, self.trainer = features, trainer
+        self._classes, self._recipes, self._binning = classes, recipes, binning
+
+    @classmethod
+    def in_task(
+        cls,
+        rows: pa.Table,
+        features: Sequence[str],
+        recipes: Mapping[str, Recipe],
+        classes: Sequence[int] = BINARY,
+    ) -> "Learner":
+        """A learner for the examples of a small group, inside the task that holds them."""
+        block = Block.of(rows)
+        binning = Binning(block, len(classes))
+        return cls(features, classes, recipes, binning, BlockTrainer(binning.encode(block), binning))
+
+    def fit(self, model_name: str, columns: Sequence[int] | None = None, view: int = 0) -> Fit:
+        """The fit of a named recipe, on all features unless ``columns`` lists some."""
+        columns = range(len(self.features)) if columns is None else columns
+        recipe = replace(self._recipes[model_name], classes=max(len(self._classes), 2))
+        return Fit(model_name, recipe, tuple(columns), view)
+
+    def model(self, fit: Fit, outcome: Outcome) -> Ensemble:
+        """The model that a fit's trees make, with thresholds in the features' own units."""
+        features = [self.features[column] for column in fit.columns]
+        trees = outcome.result.unbinned(fit.edges(self._binning))
+        return Ensemble(
+            fit.model_name, features, list(self._classes), fit.recipe.link, outcome.seconds, trees
+        )
+
+    def models(self, fits: Sequence[Fit]) -> list[Ensemble]:
+        """Train the models."""
+        return list(map(self.model, fits, self.trainer.train(fits)))
+
+    def errors(self, fits: Sequence[Fit]) -> list[Outcome]:
+        """Train the models only to test them: per fit, held-out errors and training seconds."""
+        return self.trainer.train([fit.as_test() for fit in fits]) if fits else []
 
 
-class TrainingSet(ExitStack):
-    """Binned examples and the trainer that suits their number. Use it in a ``with`` block.
+class TrainingSet(Learner, ExitStack):
+    """A learner whose rows are shared among tasks, however few they are. Use it in a ``with`` block.
 
     The rows may have a column ``copies``: an array with an entry for each of ``views`` views, as
-    described for ``Block``. Both trainers grow the same trees from the same bins.
+    described for ``Block``. They stay in the memory of a barrier stage. Where the cluster cannot run
+    one that holds them all, every pass is a job over cached blocks instead.
     """
 
     def __init__(self, examples: Examples, views: int = 1):
-        super().__init__()
+        ExitStack.__init__(self)
         spark, width = examples.spark, len(examples.features)
-        self.features = examples.features
-        self.rows, self._edges = _count_and_edges(examples)
         wanted = {"row_id", "features", "label", "copies"}
         rows = examples.rows.select(*(name for name in examples.rows.columns if name in wanted))
-        if self.rows > task_row_limit(spark, width):
-            partitions = partitions_for(spark, self.rows, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
-            blocks = partials.from_batches(rows.repartition(partitions, "row_id"), _packer(self._edges))
-            self._trainer = RowParallelTrainer(blocks, self.rows, partitions)
+        count, binning = _count_and_bin(
+            self.enter_context(cached(rows)), Block.empty(views, width), len(examples.classes)
+        )
+        room = barrier_slots(spark) * task_row_limit(spark, width, RESIDENT_ROWS)
+        if count < room and files.is_open_to_tasks(spark, shared_folder(spark)):
+            trainer = ResidentTrainer(rows, count, binning)
         else:
-            if self.rows:
-                blocks = partials.from_batches(rows, _packer(self._edges))
-            else:
-                blocks = partials.from_batches(spark.range(1), lambda _: [Block.empty(width, views)])
-            self._trainer = ModelParallelTrainer(blocks, self.rows)
-        self.enter_context(cached(blocks))
-
-    def fit(self, model_name: str, columns: Sequence[int] | None = None, view: int = 0) -> Fit:
-        """The fit of a named recipe, on all features unless ``columns`` lists some."""
-        columns = range(len(self.features)) if columns is None else columns
-        return Fit(model_name, RECIPES[model_name], tuple(columns), view)
-
-    def models(self, fits: Sequence[Fit]) -> list[Ensemble]:
-        """Train the models."""
-        return [
-            Ensemble(
-                fit.model_name,
-                [self.features[column] for column in fit.columns],
-                fit.recipe.link,
-                seconds,
-                trees.unbinned(self._edges[list(fit.columns)]),
-            )
-            for fit, (trees, seconds) in zip(fits, self._trainer.grow(fits))
-        ]
-
-    def errors(self, fits: Sequence[Fit]) -> list[tuple[Errors, float]]:
-        """Train the models only to test them: per fit, held-out errors and training seconds."""
-        return self._trainer.test(fits) if fits else []
+            partitions = partitions_for(spark, count, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
+            blocks = partials.from_batches(rows.repartition(partitions, "row_id"), _packer(binning))
+            trainer = RowParallelTrainer(self.enter_context(cached(blocks)), count, partitions, binning)
+        if not count:
+            trainer = BlockTrainer(binning.encode(Block.empty(views, width)), binning)
+        Learner.__init__(self, examples.features, examples.classes, recipes_of(spark), binning, trainer)
 
 
 def train(examples: Examples, *model_names: str) -> list[Ensemble]:
@@ -91,21 +121,23 @@ def train(examples: Examples, *model_names: str) -> list[Ensemble]:
         return training.models([training.fit(name) for name in model_names])
 
 
-def _count_and_edges(examples: Examples) -> tuple[int, np.ndarray]:
-    """The number of examples, and per feature the quantiles that bound its bins."""
-    sketch = F.expr(f"percentile_approx(col, array{tuple(EDGE_SHARES)}, {_SKETCH_ACCURACY})")
-    values = over_all_cores(examples.rows.select("features")).select(F.posexplode("features"))
-    count, edges = 0, np.zeros((len(examples.features), len(EDGE_SHARES)))
-    for column, count, quantiles in values.groupBy("pos").agg(F.count("*"), sketch).collect():
-        edges[column] = quantiles
-    return count, edges
+def _count_and_bin(rows: DataFrame, no_rows: Block, classes: int) -> tuple[int, Binning]:
+    def combine(left: tuple[int, Block], right: tuple[int, Block]) -> tuple[int, Block]:
+        return left[0] + right[0], thinned(Block.concatenate([left[1], right[1]]), classes)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+        return partials.fold(((batch.num_rows, Block.of(batch)) for batch in batches), combine)
+
+    samples = partials.from_batches(rows, sample)
+    count, block = partials.merge(samples, rows.rdd.getNumPartitions(), combine) or (0, no_rows)
+    return count, Binning(block, classes)
 
 
-def _packer(edges: np.ndarray):
+def _packer(binning: Binning):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         pending = []
         for batch in batches:
-            pending.append(Block.pack(batch, edges))
+            pending.append(binning.encode(Block.of(batch)))
             if sum(map(len, pending)) >= _BLOCK_ROWS:
                 yield Block.concatenate(pending)
                 pending = []

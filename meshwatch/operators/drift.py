@@ -3,7 +3,8 @@
 Each series is cut into segments by message id, and every segment is summarised in parallel.
 Joining the summaries gives the window that each segment starts from as long as no alarm comes
 before it, so a wave of segments can be scanned at once. The scan is right up to and including a
-series' first segment with an alarm; the next attempt resumes behind that segment.
+series' first segment with an alarm; the next attempt resumes behind that segment and looks
+less far ahead, so that a series that alarms everywhere costs linear work.
 """
 
 import itertools
@@ -59,14 +60,14 @@ def find_drift(
         large_row_writer(segments).partitionBy("wave").parquet(staged)
         stored = spark.read.schema(f"{_SEGMENT_DDL}, wave int").parquet(staged)
         for wave, first in enumerate(range(0, ranges, wave_ranges)):
-            last_range = min(first + wave_ranges, ranges) - 1
-            _settle(stored.where(F.col("wave") == wave), last_range, windows, f"{folder}/{wave}")
+            stretch = range(first, min(first + wave_ranges, ranges))
+            _settle(stored.where(F.col("wave") == wave), stretch, windows, f"{folder}/{wave}")
     return read_output(spark, folder, ALARMS_DDL), {k: w for k, w in windows.items() if w}
 
 
-def _settle(segments: DataFrame, last_range: int, windows: Windows, folder: str) -> None:
+def _settle(segments: DataFrame, wave: range, windows: Windows, folder: str) -> None:
     """Scan a wave until every series has reached its end, updating ``windows`` on the way."""
-    pending = segments
+    pending, ahead = segments, {}
     for attempt in itertools.count():
         with cached(_first_outcomes(pending, windows)) as outcomes:
             # One row per series, and series are as many as the caller's topics and features.
@@ -75,16 +76,28 @@ def _settle(segments: DataFrame, last_range: int, windows: Windows, folder: str)
             if any(row.alarmed for row in reached):
                 outcomes.select(*_SERIES, F.inline("alarms")).write.parquet(f"{folder}/{attempt}")
         windows.update({(row.topic, row.series): _decode(row.finish) for row in reached})
-        unfinished = [row for row in reached if row.alarmed and row[RANGE] < last_range]
-        if not unfinished:
+        alarms = {(row.topic, row.series): row[RANGE] for row in reached if row.alarmed}
+        ahead = {
+            series: look_ahead(ahead.get(series, wave), alarms.get(series)) for series in ahead or alarms
+        }
+        ahead = {series: stretch for series, stretch in ahead.items() if stretch.start < wave.stop}
+        if not ahead:
             return
-        resume_after = F.coalesce(
-            *(
-                F.when((F.col("topic") == row.topic) & (F.col("series") == row.series), row[RANGE])
-                for row in unfinished
+        cases = (
+            F.when(
+                (F.col("topic") == topic) & (F.col("series") == series),
+                F.col(RANGE).between(stretch[0], stretch[-1]),
             )
+            for (topic, series), stretch in ahead.items()
         )
-        pending = segments.where(F.col(RANGE) > resume_after)
+        pending = segments.where(F.coalesce(*cases))
+
+
+def look_ahead(scanned: range, alarm: int | None) -> range:
+    """The segments to scan next: twice as many after a quiet attempt, half as many after an alarm."""
+    if alarm is None:
+        return range(scanned.stop, scanned.stop + 2 * len(scanned))
+    return range(alarm + 1, alarm + 1 + max(len(scanned) // 2, 1))
 
 
 def _segments(ordered: Ordered, jointly: bool) -> DataFrame:

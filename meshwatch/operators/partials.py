@@ -38,7 +38,7 @@ def list_array(values: np.ndarray) -> pa.Array:
 
 
 def from_batches(
-    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable]
+    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable], barrier: bool = False
 ) -> DataFrame:
     """The objects that ``task`` makes from each partition's non-empty Arrow batches."""
     ship_package(rows.sparkSession)
@@ -51,7 +51,7 @@ def from_batches(
         for result in task(batch for batch in batches if batch.num_rows):
             yield pa.record_batch({"object": [_pack(result)]})
 
-    return rows.mapInArrow(run, _SCHEMA)
+    return rows.mapInArrow(run, _SCHEMA, barrier)
 
 
 def transform(objects: DataFrame, task: Callable[[Iterator], Iterable]) -> DataFrame:

@@ -13,8 +13,7 @@ BASE_COLUMNS = ("archive_id", "client_id", "payload", "received_at")
 # The message that a row was made from; null for rows that the archive started with.
 SOURCE_MESSAGE = "_message_id"
 
-# Senders choose their keys freely. Those beyond this many share one map column, so none is lost.
-MAX_KEY_COLUMNS = 1000
+# A map column for the three keys that cannot name a column: the empty one, and these two names.
 OTHER_KEYS = "_other_keys"
 
 
@@ -74,7 +73,7 @@ def extend_columns(known: Sequence[str], objects: DataFrame) -> list[str]:
     """The known key columns followed by those that the objects add, the most used first."""
     taken = F.col("column_name").isin("", SOURCE_MESSAGE, OTHER_KEYS, *known)
     unseen = column_names(objects).where(~taken)
-    added = unseen.orderBy(F.desc("messages"), "column_name").take(MAX_KEY_COLUMNS - len(known))
+    added = unseen.orderBy(F.desc("messages"), "column_name").collect()
     return [*known, *(row.column_name for row in added)]
 
 

@@ -24,7 +24,7 @@ def latest_config_per_selector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selector's current config, and how many valid ones it has published."""
     output = run_folder(spark, "configs")
     selectors.track_configs(spark, CONFIG_MESSAGES.path(data_dir), output).awaitTermination()
-    return read_output(spark, f"{output}/configs", selectors.LATEST_CONFIGS_DDL)
+    return selectors.configs_table(spark, output).read()
 
 
 def merge_selector_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,14 +71,14 @@ def hourly_threat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored and flagged readings per client and hour of event time."""
     output = run_folder(spark, "hours")
     threats.count_by_hour(spark, PREDICTION_MESSAGES.path(data_dir), output).awaitTermination()
-    return read_output(spark, f"{output}/hours", threats.HOURS_DDL)
+    return threats.hours_table(spark, output).read()
 
 
 def sensor_threat_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest verdict, how often it was flagged, and since when."""
     output = run_folder(spark, "sensors")
     threats.track_sensors(spark, PREDICTION_MESSAGES.path(data_dir), output).awaitTermination()
-    return read_output(spark, f"{output}/sensors", threats.SENSORS_DDL)
+    return threats.sensors_table(spark, output).read()
 
 
 def screen_pinged_ips(spark: SparkSession, data_dir: str) -> DataFrame:

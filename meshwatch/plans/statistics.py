@@ -12,7 +12,7 @@ from meshwatch.operators.moments import Moments, moments_by
 from meshwatch.records import LABEL, MEASURE_KEYS, MEASURES
 from meshwatch.selection import linear, univariate
 from meshwatch.selection.ranking import strongest_correlations
-from meshwatch.sources.tables import NODE_READINGS, SENSOR_MESSAGES, read_output, small_table
+from meshwatch.sources.tables import NODE_READINGS, SENSOR_MESSAGES, small_table
 from meshwatch.streaming import feature_ranking
 from meshwatch.workspace import run_folder
 
@@ -76,7 +76,7 @@ def stream_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation ranking of the training stream as it stood at the end of each day."""
     output = run_folder(spark, "rankings")
     feature_ranking.rank_features(spark, SENSOR_MESSAGES.path(data_dir), output).awaitTermination()
-    return read_output(spark, f"{output}/rankings", feature_ranking.RANKINGS_DDL)
+    return feature_ranking.rankings_table(spark, output).read()
 
 
 def elastic_net_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,19 @@ Result = TypeVar("Result")
 # Size bounds that a session may override.
 TASK_ROWS = "spark.meshwatch.taskRows"
 RANGE_ROWS = "spark.meshwatch.rangeRows"
-_DEFAULT_BOUNDS = {TASK_ROWS: 1_000_000, RANGE_ROWS: 50_000}
+RESIDENT_ROWS = "spark.meshwatch.residentRows"
+BATCH_ROWS = "spark.meshwatch.batchRows"
+BATCH_BYTES = "spark.meshwatch.batchBytes"
+_DEFAULT_BOUNDS = {
+    TASK_ROWS: 1_000_000,
+    RANGE_ROWS: 50_000,
+    RESIDENT_ROWS: 8_000_000,
+    BATCH_ROWS: 0,
+    BATCH_BYTES: 64 << 30,
+}
+
+# The least share of a forest's training rows that a leaf must hold.
+MIN_LEAF_SHARE = "spark.meshwatch.minLeafShare"
 
 _MAX_CONCURRENT_JOBS = 16
 _shipped = weakref.WeakSet()
@@ -44,7 +56,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 
 def size_bound(spark: SparkSession, name: str) -> int:
-    """The session's value of ``TASK_ROWS`` or ``RANGE_ROWS``."""
+    """The session's value of one of the size bounds."""
     return int(spark.conf.get(name, str(_DEFAULT_BOUNDS[name])))
 
 
@@ -53,6 +65,15 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def barrier_slots(spark: SparkSession) -> int:
+    """How many tasks a barrier stage may have. A tenth of the slots is spared, for lost executors."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return 0
+    context = spark.sparkContext._jsc.sc()
+    slots = context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
+    return slots - slots // 10
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle of a whole table should have."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))

@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path in the form that PyArrow's file systems take, which is how Python tasks reach files."""
+    return escaped(qualified(spark, path))
+
+
+def escaped(location: str) -> str:
+    """A qualified Hadoop path, which may hold any character, as a URI."""
+    return quote(location, safe=":/@")
+
+
+def is_open_to_tasks(spark: SparkSession, path: str) -> bool:
+    """Whether PyArrow has a file system for the path."""
+    try:
+        pyarrow.fs.FileSystem.from_uri(uri(spark, path))
+    except (OSError, ValueError, NotImplementedError):
+        return False
+    return True
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -29,6 +50,12 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, without those that Spark treats as hidden. A file gives its own name."""
     system, location = _locate(spark, folder)
@@ -101,3 +128,19 @@ def create_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     if not system.rename(_locate(spark, pending)[1], location):
         raise OSError(f"could not rename {pending} to {path}")
     return OwnPath(spark, path)
+
+
+def add_run(spark: SparkSession, output: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill the next ``output/run=<number>``, all at once. Earlier runs stay as they are."""
+    folder = f"{output}/run={_last_run_number(spark, output) + 1}"
+    create_once(spark, folder, write)
+    return folder
+
+
+def latest_run(spark: SparkSession, output: str) -> str:
+    """The folder of the last run that ``add_run`` completed."""
+    return f"{output}/run={_last_run_number(spark, output)}"
+
+
+def _last_run_number(spark: SparkSession, output: str) -> int:
+    return max((int(name[4:]) for name in children(spark, output) if name.startswith("run=")), default=0)

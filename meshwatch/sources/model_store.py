@@ -7,7 +7,8 @@
     leaderboard/                             CSV: mean scores and training time per model
 
 Models that are trained per topic lie in ``models/topic=<topic>/model_key=<name>/``, and their
-scores in ``metrics/topic=<topic>/``.
+scores in ``metrics/topic=<topic>/``. The winner of each retraining stays in
+``serving/topic=<topic>/epoch=<number>/``.
 """
 
 from collections.abc import Mapping
@@ -44,15 +45,22 @@ class ModelStore:
         metrics = confusion.select("topic", "model_name", *weighted_scores(), "training_seconds")
         write_report(metrics, f"{self.folder}/metrics", "topic")
 
+    def save_for_serving(self, winners: DataFrame) -> None:
+        """Store the best model of some topics' epochs."""
+        self._replace(winners, "topic", "epoch", table="serving")
+
+    def serving_models(self) -> DataFrame:
+        """The rows of all models that ``save_for_serving`` stored."""
+        files.make_folder(self.spark, f"{self.folder}/serving")
+        reader = self.spark.read.schema(f"{MODEL_DDL}, train_rows bigint, topic string, epoch int")
+        return reader.parquet(f"{self.folder}/serving")
+
     def load(self, name: str, topic: str | None = None) -> Ensemble:
         """The model stored under ``name``, for ``topic`` if the store keeps models by topic."""
-        reader = self.spark.read.schema(f"{MODEL_DDL}, topic string, model_key string")
-        stored = reader.parquet(f"{self.folder}/models")
-        found = stored.where((stored.model_key == name.lower()) & stored.topic.eqNullSafe(topic))
-        rows = found.toArrow()
-        if not rows.num_rows:
-            raise LookupError(f"no model {name!r} in {self.folder}")
-        return Ensemble.from_rows(rows)
+        parent = f"{self.folder}/models" if topic is None else f"{self.folder}/models/topic={topic}"
+        if not files.exists(self.spark, path := f"{parent}/model_key={name.lower()}"):
+            raise LookupError(f"no model {name!r} in {parent}")
+        return Ensemble.from_rows(self.spark.read.schema(MODEL_DDL).parquet(path).toArrow())
 
     def write_scores(self, fold_metrics: DataFrame, leaderboard: DataFrame) -> None:
         """Write the reports. The leaderboard comes last and marks the training as complete."""
@@ -77,7 +85,7 @@ class ModelStore:
         table = self.spark.createDataFrame(pa.concat_tables(rows), f"{MODEL_DDL}, model_key string")
         self._replace(table, "model_key")
 
-    def _replace(self, models: DataFrame, *keys: str) -> None:
+    def _replace(self, models: DataFrame, *keys: str, table: str = "models") -> None:
         """Store model rows in a subfolder per key, replacing those and leaving all others."""
         writer = large_row_writer(models).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(*keys).parquet(f"{self.folder}/models")
+        writer.mode("overwrite").partitionBy(*keys).parquet(f"{self.folder}/{table}")

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meshwatch.records import LABEL, MEASURES_DDL
-from meshwatch.session import cores
+from meshwatch.session import BATCH_BYTES, cores, size_bound
 from meshwatch.sources import files
 
 # Compressed JSON is small on disk and slow to parse. Less of it is worth a task than Spark's
@@ -39,9 +39,15 @@ class Table:
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return self._spread(reader.parquet(path), path)
 
-    def stream(self, spark: SparkSession, path: str) -> DataFrame:
-        """Follow ``path`` from its earliest file. A micro-batch takes all files that are new."""
+    def stream(self, spark: SparkSession, path: str, in_order: bool = True) -> DataFrame:
+        """Follow ``path`` from its earliest file.
+
+        For ids to arrive ``in_order``, a micro-batch takes all files that are new. Otherwise it takes at
+        most the session's ``BATCH_BYTES``.
+        """
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if not in_order:
+            reader = reader.option("maxBytesPerTrigger", size_bound(spark, BATCH_BYTES))
         if files.file_size(spark, path) is None:
             return reader.parquet(path)
         # The file source accepts a lone file only in the form of a pattern.

@@ -8,7 +8,7 @@ from meshwatch.functions.json_fields import read_fields, wall_time
 from meshwatch.operators.ordering import RANGE, Ordered
 from meshwatch.records import TIME_KEY
 from meshwatch.sources import files
-from meshwatch.sources.tables import PREDICTION_MESSAGES, SENSOR_MESSAGES, read_output
+from meshwatch.sources.tables import PREDICTION_MESSAGES, SENSOR_MESSAGES
 from meshwatch.streaming import micro_batches
 from meshwatch.workspace import cached
 
@@ -23,28 +23,21 @@ def drop_resends(
 ) -> StreamingQuery:
     """Copy a log to ``output/messages``, keeping only the first message with each payload text.
 
-    The output carries each payload's SHA-256 digest and doubles as the job's memory, so a resend
-    is recognised however long after the original it comes.
+    The state store holds each payload's SHA-256 digest with its first id, so a resend is recognised
+    however long after the original it comes, and a micro-batch looks up only its own digests.
     """
     cleaned = f"{output}/messages"
     files.make_folder(spark, cleaned)
+    messages = PREDICTION_MESSAGES.stream(spark, prediction_log).where(F.isnotnull("payload"))
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    firsts = messages.groupBy(digest).agg(F.min("message_id").alias("first_id")).drop("digest")
 
     def keep_firsts(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("payload").agg(
-            F.min("message_id").alias("message_id"),
-            F.min_by("appended_at", "message_id").alias("appended_at"),
-        )
-        digested = firsts.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        if not any(files.children(spark, cleaned)):
-            micro_batches.write_batch(digested, cleaned, batch_id)
-            return
-        with cached(digested):
-            # Narrowing the history first lets a small batch filter it in place, without a shuffle.
-            seen = read_output(spark, cleaned, "digest binary").join(digested, "digest", "semi")
-            micro_batches.write_batch(digested.join(seen, "digest", "anti"), cleaned, batch_id)
+        ids = batch.where(F.isnotnull("first_id")).selectExpr("first_id AS message_id")
+        micro_batches.write_batch(batch.drop("first_id").join(ids, "message_id", "semi"), cleaned, batch_id)
 
-    messages = PREDICTION_MESSAGES.stream(spark, prediction_log).where(F.isnotnull("payload"))
-    return micro_batches.start(messages, output, keep_firsts, every)
+    both = messages.unionByName(firsts, allowMissingColumns=True)
+    return micro_batches.start_stateful(both, output, keep_firsts, every)
 
 
 def find_late_messages(

@@ -11,6 +11,7 @@ from meshwatch.operators.envelopes import labelled_measures
 from meshwatch.records import MEASURE_KEYS
 from meshwatch.selection.ranking import ranked_correlations
 from meshwatch.streaming import micro_batches
+from meshwatch.streaming.keyed_table import KeyedTable
 
 RANKINGS_DDL = "as_of_date date, feature string, pairs bigint, r double, ranking int"
 
@@ -26,7 +27,7 @@ def rank_features(
 
     The state is a few moments per day and measure, whatever the number of messages.
     """
-    cells = labelled_measures(micro_batches.subscribe(spark, message_log, pattern)).select(
+    cells = labelled_measures(micro_batches.subscribe(spark, message_log, pattern, in_order=False)).select(
         utc_date("appended_at").alias("as_of_date"),
         "label",
         F.posexplode("features").alias("index", "value"),
@@ -44,14 +45,19 @@ def rank_features(
             F.max("value").alias("high"),
         )
     )
+    table = rankings_table(spark, output)
 
     def store(days: DataFrame, batch_id: int) -> None:
-        keys, year = ["as_of_date", "feature"], F.year("as_of_date")
-        micro_batches.upsert(_cumulative_rankings(days), f"{output}/rankings", keys, year, batch_id)
+        table.upsert(_cumulative_rankings(days), batch_id)
 
     return micro_batches.start_stateful(daily, output, store, every, "complete")
 
 
+def rankings_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``rank_features`` keeps."""
+    return KeyedTable(spark, f"{output}/rankings", RANKINGS_DDL, ["as_of_date", "feature"])
+
+
 def _cumulative_rankings(days: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("index").orderBy("as_of_date")
 

@@ -40,6 +40,6 @@ def parse_records(
     spark: SparkSession, message_log: str, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Write the messages of all client topics as typed sensor records to ``output/records``."""
-    records = envelopes.typed_records(SENSOR_MESSAGES.stream(spark, message_log))
+    records = envelopes.typed_records(SENSOR_MESSAGES.stream(spark, message_log, in_order=False))
     files.make_folder(spark, f"{output}/records")
     return micro_batches.writer(records, output, every).start(f"{output}/records", "parquet")

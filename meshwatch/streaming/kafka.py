@@ -3,6 +3,8 @@
 These need Spark's Kafka connector, ``org.apache.spark:spark-sql-kafka-0-10``, on the classpath.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,15 +16,24 @@ from meshwatch.workspace import cached
 
 
 def import_topics(
-    spark: SparkSession, servers: str, pattern: str, output: str, every: str | None = None
+    spark: SparkSession,
+    servers: str,
+    pattern: str,
+    output: str,
+    options: Sequence[str] = (),
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Copy the matching Kafka topics, from their earliest offsets, to the log ``output/messages``."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribePattern": pattern,
-        "startingOffsets": "earliest",
-    }
-    return log_records(spark.readStream.format("kafka").options(**options).load(), output, every)
+    """Copy the matching Kafka topics, from their earliest offsets, to the log ``output/messages``.
+
+    ``options`` go to the connector, such as ``maxOffsetsPerTrigger=1000000``.
+    """
+    settings = connector_options(servers, options, subscribePattern=pattern, startingOffsets="earliest")
+    return log_records(spark.readStream.format("kafka").options(**settings).load(), output, every)
+
+
+def connector_options(servers: str, options: Sequence[str], **defaults: str) -> dict[str, str]:
+    """The connector's settings; those written as ``name=value`` in ``options`` override the defaults."""
+    return {"kafka.bootstrap.servers": servers} | defaults | dict(option.split("=", 1) for option in options)
 
 
 def log_records(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -63,8 +74,13 @@ def as_records(messages: DataFrame) -> DataFrame:
 
 
 def export_log(
-    spark: SparkSession, message_log: str, servers: str, output: str, every: str | None = None
+    spark: SparkSession,
+    message_log: str,
+    servers: str,
+    output: str,
+    options: Sequence[str] = (),
+    every: str | None = None,
 ) -> StreamingQuery:
     """Publish a log's messages to their Kafka topics at least once; ``output`` keeps the progress."""
     stream = micro_batches.writer(as_records(SENSOR_MESSAGES.stream(spark, message_log)), output, every)
-    return stream.format("kafka").option("kafka.bootstrap.servers", servers).start()
+    return stream.format("kafka").options(**connector_options(servers, options)).start()

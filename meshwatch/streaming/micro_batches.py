@@ -6,20 +6,22 @@ always read as it was before the batch.
 """
 
 import json
+import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meshwatch import topics
+from meshwatch.session import BATCH_ROWS, size_bound
 from meshwatch.sources import files
 from meshwatch.sources.tables import SENSOR_MESSAGES, read_output, small_table
-from meshwatch.workspace import cached
+from meshwatch.workspace import cached, scratch_folder, scratch_table
 
-Handler = Callable[[DataFrame, int], None]
+Handler = Callable[[DataFrame, int], object]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -27,9 +29,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _starting = threading.Lock()
 
 
-def subscribe(spark: SparkSession, message_log: str, pattern: str) -> DataFrame:
+def subscribe(spark: SparkSession, message_log: str, pattern: str, in_order: bool = True) -> DataFrame:
     """All topics that match the pattern, from their earliest message, new topics included."""
-    return SENSOR_MESSAGES.stream(spark, message_log).where(topics.matches(pattern))
+    return SENSOR_MESSAGES.stream(spark, message_log, in_order).where(topics.matches(pattern))
 
 
 def writer(rows: DataFrame, output: str, every: str | None) -> DataStreamWriter:
@@ -39,8 +41,45 @@ def writer(rows: DataFrame, output: str, every: str | None) -> DataStreamWriter:
 
 
 def start(rows: DataFrame, output: str, handle: Handler, every: str | None) -> StreamingQuery:
-    """Start calling ``handle(batch, batch_id)`` for a stream without stateful operators."""
-    return writer(rows, output, every).foreachBatch(handle).start()
+    """Start calling ``handle(batch, batch_id)`` for a stream of messages without stateful operators.
+
+    Files cannot be taken a few at a time, since those of one delivery interleave their ids. If the session
+    sets ``BATCH_ROWS``, a backlog is instead stored once in ranges of about that many ``message_id``.
+    Each range is then a batch of its own, and only the one that failed is handled again.
+    """
+    spark = rows.sparkSession
+    limit = size_bound(spark, BATCH_ROWS) if "message_id" in rows.columns else 0
+    plans, handled = CarriedValue(spark, f"{output}/_ranges"), CarriedValue(spark, f"{output}/_handled")
+
+    def handle_in_ranges(batch: DataFrame, trigger_id: int) -> None:
+        with ExitStack() as scratch:
+            if limit:
+                batch = scratch.enter_context(scratch_table(batch))
+            earlier_id, earlier_borders = plans.load(trigger_id, (trigger_id - 1, []))
+            plans.save(
+                trigger_id, (earlier_id + len(earlier_borders) + 1, _borders(batch, limit) if limit else [])
+            )
+            first_id, borders = plans.load(trigger_id + 1)
+            if not borders:
+                handle(batch, first_id)
+                return
+            staged = scratch.enter_context(scratch_folder(spark, "backlog"))
+            passed = F.filter(F.lit(borders), lambda border: border < F.col("message_id"))
+            numbered = batch.withColumn("batch", first_id + F.size(passed))
+            numbered.hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
+            backlog = spark.read.schema(numbered.schema).parquet(staged)
+            for batch_id in range(max(handled.load(default=-1) + 1, first_id), first_id + len(borders) + 1):
+                handle(backlog.where(F.col("batch") == batch_id).drop("batch"), batch_id)
+                handled.save(batch_id, batch_id)
+
+    return writer(rows, output, every).foreachBatch(handle_in_ranges).start()
+
+
+def _borders(batch: DataFrame, limit: int) -> list[int]:
+    """The last id of every range but the last."""
+    ranges = math.ceil(batch.count() / limit)
+    shares = [step / ranges for step in range(1, ranges)]
+    return sorted(set(map(int, batch.approxQuantile("message_id", shares, 0.05 / ranges)))) if shares else []
 
 
 def start_stateful(
@@ -115,34 +154,6 @@ def onward(messages: DataFrame, topic: str, *extra: Column | str) -> DataFrame:
     )
 
 
-def upsert(changes: DataFrame, table: str, keys: Sequence[str], part: Column, batch_id: int) -> None:
-    """Replace or add rows of a Parquet table, rewriting only the partitions that they fall in.
-
-    ``part`` derives a row's partition from its key. The merged partitions are staged first, so a
-    failure while the table is being rewritten is repaired when the batch is repeated.
-    """
-    spark, staged = changes.sparkSession, f"{table}/_staged/batch={batch_id}"
-    changed = changes.withColumn("part", part)
-
-    def replace_partitions(rows: DataFrame) -> None:
-        replacing = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        replacing.partitionBy("part").parquet(table)
-
-    def stage(path: str) -> None:
-        touched = [row.part for row in changed.select("part").distinct().collect()]
-        stored = spark.read.schema(changed.schema).parquet(table).where(F.col("part").isin(touched))
-        merged = changed.unionByName(stored.join(changed, list(keys), "anti"))
-        merged.hint("rebalance", "part").write.parquet(path)
-
-    if not files.exists(spark, table):
-        replace_partitions(changed.hint("rebalance", "part"))
-        return
-    staged_now = files.create_once(spark, staged, stage)
-    replace_partitions(spark.read.schema(changed.schema).parquet(staged))
-    if staged_now:
-        staged_now.remove()
-
-
 class _Versions:
     """A piece of state with one version per micro-batch."""
 

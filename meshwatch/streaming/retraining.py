@@ -20,6 +20,7 @@ from meshwatch.learning.recipes import ENSEMBLES
 from meshwatch.operators import drift
 from meshwatch.operators.configs import current_configs
 from meshwatch.operators.envelopes import mark_processed
+from meshwatch.operators.leaderboard import MEAN_SCORES, best_models
 from meshwatch.operators.ordering import Ordered
 from meshwatch.sources.model_store import ModelStore
 from meshwatch.sources.tables import CONFIG_MESSAGES, SENSOR_MESSAGES, read_output
@@ -49,23 +50,10 @@ def retrain_on_drift(
     a change of features starts a new epoch too. All topics go on to ``output/messages``, marked as
     processed if they have a config. Models and their metrics are stored by topic in ``output``.
     """
-    watched = SENSOR_MESSAGES.stream(spark, message_log).where(F.col("topic").isin(*sensor_topics))
-    retrainer = _Retrainer(spark, output, buffer_size)
-    pinned = micro_batches.CarriedValue(spark, f"{output}/_features")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        published = read_output(spark, config_log, CONFIG_MESSAGES.schema)
-        configs = current_configs(published, config_topics, sensor_topics)
-        # A repeated batch must use the features of its first attempt, whatever was published since.
-        pinned.save(batch_id, {topic: config.features for topic, config in configs.items()})
-        features = pinned.load(batch_id + 1)
-        marked = mark_processed(read_fields(batch, **example_fields(features)), F.isnotnull("features"))
-        messages = micro_batches.onward(marked, topics.PROCESSED, "features", "label")
-        stored = micro_batches.write_and_read_batch(messages, f"{output}/messages", batch_id)
-        by_source = stored.withColumn("topic", F.col("source_topic"))
-        retrainer.learn(usable_rows(by_source, "topic"), features, batch_id)
-
-    return micro_batches.start(watched, output, handle, every)
+    retrainer = Retrainer(
+        ModelStore(spark, output), config_log, output, config_topics, sensor_topics, buffer_size
+    )
+    return micro_batches.start(retrainer.subscribe(message_log), output, retrainer.handle, every)
 
 
 def epoch_report(spark: SparkSession, output: str) -> DataFrame:
@@ -92,15 +80,43 @@ class _OpenEpoch:
     usable: int = 0
 
 
-class _Retrainer:
+class Retrainer:
     """The detectors, epochs and buffers that are carried from one micro-batch to the next."""
 
-    def __init__(self, spark: SparkSession, output: str, buffer_size: int):
-        self._spark, self._output, self._buffer_size = spark, output, buffer_size
-        self._state = micro_batches.CarriedValue(spark, f"{output}/_detectors")
-        self._buffer = micro_batches.CarriedTable(spark, f"{output}/_buffer", _BUFFER_DDL)
+    def __init__(
+        self,
+        store: ModelStore,
+        config_log: str,
+        output: str,
+        config_topics: Sequence[str],
+        sensor_topics: Sequence[str],
+        buffer_size: int,
+    ):
+        self._spark, self._store, self._output, self._buffer_size = store.spark, store, output, buffer_size
+        self._config_log, self._config_topics, self._sensor_topics = config_log, config_topics, sensor_topics
+        self._pinned = micro_batches.CarriedValue(store.spark, f"{output}/_features")
+        self._state = micro_batches.CarriedValue(store.spark, f"{output}/_detectors")
+        self._buffer = micro_batches.CarriedTable(store.spark, f"{output}/_buffer", _BUFFER_DDL)
+
+    def subscribe(self, message_log: str) -> DataFrame:
+        """The stream of the watched topics."""
+        messages = SENSOR_MESSAGES.stream(self._spark, message_log)
+        return messages.where(F.col("topic").isin(*self._sensor_topics))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
+        """Pass a micro-batch on and learn from it; return the configured topics and the epochs' progress."""
+        published = read_output(self._spark, self._config_log, CONFIG_MESSAGES.schema)
+        configs = current_configs(published, self._config_topics, self._sensor_topics)
+        # A repeated batch must use the features of its first attempt, whatever was published since.
+        self._pinned.save(batch_id, {topic: config.features for topic, config in configs.items()})
+        features = self._pinned.load(batch_id + 1)
+        marked = mark_processed(read_fields(batch, **example_fields(features)), F.isnotnull("features"))
+        messages = micro_batches.onward(marked, topics.PROCESSED, "features", "label")
+        stored = micro_batches.write_and_read_batch(messages, f"{self._output}/messages", batch_id)
+        by_source = stored.withColumn("topic", F.col("source_topic"))
+        return list(features), self._learn(usable_rows(by_source, "topic"), features, batch_id)
 
-    def learn(self, usable: DataFrame, features: dict[str, list[str]], batch_id: int) -> None:
+    def _learn(self, usable: DataFrame, features: dict[str, list[str]], batch_id: int) -> DataFrame:
         """Cut a micro-batch's examples into epochs and train on each buffer that fills."""
         epochs, windows = self._restore(features, batch_id)
         with scratch_folder(self._spark, "alarms") as folder:
@@ -115,6 +131,7 @@ class _Retrainer:
                     self._train(buffer.join(progress.where("filled"), _EPOCH, "semi"), features, batch_id)
         stored = {topic: asdict(epoch) for topic, epoch in epochs.items()}
         self._state.save(batch_id, {"epochs": stored, "windows": drift.windows_to_json(windows)})
+        return progress
 
     def _restore(self, features: dict, batch_id: int) -> tuple[dict[str, _OpenEpoch], drift.Windows]:
         stored = self._state.load(batch_id, {"epochs": {}, "windows": []})
@@ -132,6 +149,7 @@ class _Retrainer:
             F.min("row_id").alias("first_message_id"),
             F.max("position").alias("usable"),
             F.max(F.col("position") == self._buffer_size).alias("filled"),
+            F.max(F.when(F.col("position") == self._buffer_size, F.col("row_id"))).alias("filled_at"),
         )
         return micro_batches.write_and_read_batch(progress, f"{self._output}/epochs", batch_id)
 
@@ -150,7 +168,10 @@ class _Retrainer:
             scores = micro_batches.write_and_read_batch(counts, f"{self._output}/scores", batch_id)
             newest = scores.groupBy("topic").agg(F.max("epoch").alias("epoch"))
             current = (rows.join(newest, _EPOCH, "semi") for rows in (models, scores))
-            ModelStore(self._spark, self._output).save_by_topic(*current)
+            self._store.save_by_topic(*current)
+            means = (score.alias(name) for score, name in zip(weighted_scores(), MEAN_SCORES))
+            winners = best_models(scores.select(*_EPOCH, "model_name", *means, "training_seconds"), *_EPOCH)
+            self._store.save_for_serving(models.join(winners, [*_EPOCH, "model_name"], "semi"))
 
 
 def _place_in_epochs(usable: DataFrame, alarms: DataFrame, epochs: dict[str, _OpenEpoch]) -> DataFrame:

@@ -14,6 +14,7 @@ from meshwatch.operators.envelopes import mark_processed
 from meshwatch.records import MEASURE_KEYS
 from meshwatch.sources.tables import CONFIG_MESSAGES, SENSOR_MESSAGES
 from meshwatch.streaming import micro_batches
+from meshwatch.streaming.keyed_table import KeyedTable
 from meshwatch.workspace import cached, scratch_folder
 
 LATEST_CONFIGS_DDL = (
@@ -30,11 +31,12 @@ def track_configs(
     """Keep each selector's last valid config in the table ``output/configs``."""
     latest = configs.latest_configs(CONFIG_MESSAGES.stream(spark, config_log))
     by_selector = latest.select(topics.selector_of_config().alias("selector"), *latest.columns[1:])
+    return micro_batches.start_stateful(by_selector, output, configs_table(spark, output).upsert, every)
 
-    def store(changes: DataFrame, batch_id: int) -> None:
-        micro_batches.upsert(changes, f"{output}/configs", ["selector"], F.col("selector"), batch_id)
 
-    return micro_batches.start_stateful(by_selector, output, store, every)
+def configs_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``track_configs`` keeps."""
+    return KeyedTable(spark, f"{output}/configs", LATEST_CONFIGS_DDL, ["selector"])
 
 
 def merge_topics(

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meshwatch.functions.clock import hour_start, utc_date
+from meshwatch.functions.clock import hour_start
 from meshwatch.functions.json_fields import read_fields, text
 from meshwatch.operators.envelopes import verdicts
 from meshwatch.records import PINGED_KEY
 from meshwatch.sources.tables import FLAGGED_IPS, PREDICTION_MESSAGES, SENSOR_MESSAGES
 from meshwatch.streaming import micro_batches
+from meshwatch.streaming.keyed_table import KeyedTable
 
 HOURS_DDL = "client_id string, hour_start timestamp, scored bigint, flagged bigint"
 SENSORS_DDL = (
@@ -18,7 +19,15 @@ SENSORS_DDL = (
 )
 PINGS_DDL = "message_id bigint, topic string, pinged_ip string"
 
-_SENSOR_PARTITIONS = 16
+
+def hours_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``count_by_hour`` keeps."""
+    return KeyedTable(spark, f"{output}/hours", HOURS_DDL, ["client_id", "hour_start"])
+
+
+def sensors_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``track_sensors`` keeps."""
+    return KeyedTable(spark, f"{output}/sensors", SENSORS_DDL, ["sensor_id"])
 
 
 def count_by_hour(
@@ -29,16 +38,11 @@ def count_by_hour(
     There is no watermark, so a message updates its own hour however late it arrives.
     """
     counts = (
-        verdicts(PREDICTION_MESSAGES.stream(spark, prediction_log), "client_id", "event_time")
+        verdicts(PREDICTION_MESSAGES.stream(spark, prediction_log, in_order=False), "client_id", "event_time")
         .groupBy("client_id", hour_start("event_time").alias("hour_start"))
         .agg(F.count("*").alias("scored"), F.sum("prediction").alias("flagged"))
     )
-
-    def store(changes: DataFrame, batch_id: int) -> None:
-        keys = ["client_id", "hour_start"]
-        micro_batches.upsert(changes, f"{output}/hours", keys, utc_date("hour_start"), batch_id)
-
-    return micro_batches.start_stateful(counts, output, store, every)
+    return micro_batches.start_stateful(counts, output, hours_table(spark, output).upsert, every)
 
 
 def track_sensors(
@@ -51,7 +55,7 @@ def track_sensors(
         "prediction",
     )
     status = (
-        verdicts(PREDICTION_MESSAGES.stream(spark, prediction_log), "sensor_id", "event_time")
+        verdicts(PREDICTION_MESSAGES.stream(spark, prediction_log, in_order=False), "sensor_id", "event_time")
         .groupBy("sensor_id")
         .agg(
             F.max(latest).alias("latest"),
@@ -61,12 +65,7 @@ def track_sensors(
         )
         .select("sensor_id", "latest.*", "scored", "flagged", "first_flagged")
     )
-
-    def store(changes: DataFrame, batch_id: int) -> None:
-        part = F.pmod(F.hash("sensor_id"), F.lit(_SENSOR_PARTITIONS))
-        micro_batches.upsert(changes, f"{output}/sensors", ["sensor_id"], part, batch_id)
-
-    return micro_batches.start_stateful(status, output, store, every)
+    return micro_batches.start_stateful(status, output, sensors_table(spark, output).upsert, every)
 
 
 def screen_pings(
@@ -77,7 +76,7 @@ def screen_pings(
     The match is exact. The list is read anew for every micro-batch, and Spark broadcasts it only
     while it is small enough.
     """
-    parsed = read_fields(SENSOR_MESSAGES.stream(spark, message_log), pinged=text(PINGED_KEY))
+    parsed = read_fields(SENSOR_MESSAGES.stream(spark, message_log, in_order=False), pinged=text(PINGED_KEY))
     pings = parsed.select("message_id", "topic", F.trim("pinged").alias("pinged_ip"))
 
     def screen(batch: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,13 +14,17 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset.
+
+    It then gets a temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="meshwatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -68,3 +68,12 @@ def test_parallel_segments_find_what_one_scan_finds(spark, setting, monkeypatch,
     assert len(expected) >= 2
     assert sorted(row[:4] for row in alarms.collect()) == expected
     assert windows["calm", 0].size == 1200
+
+
+@pytest.mark.parametrize("period", [1, 2, 7, 100, 10**6])
+def test_segments_are_scanned_a_few_times_however_often_a_series_alarms(period):
+    stretch, scanned = range(4_096), 0
+    while stretch.start < 4_096:
+        scanned += len(stretch)
+        stretch = drift.look_ahead(stretch, next((at for at in stretch if at % period == period - 1), None))
+    assert scanned <= 4 * 4_096

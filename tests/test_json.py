@@ -120,6 +120,13 @@ def test_marking_keeps_all_other_entries_and_repeats_no_key(messages):
         assert key_count == len(expected) == len(json.loads(payload, object_pairs_hook=list))
 
 
+def test_marking_cuts_out_replaced_members_and_leaves_the_text_of_the_rest(spark):
+    kept = f'"huge": 1e999, "long":{"7" * 42},\n"half": "\\ud800", "n": {{"processed": [1.50, "\\",}}\\\\"]}}'
+    sent = [f'{{{kept},"processed": false}} ', f' {{"huge": [{{}}, 1],"\\u0070rocessed":0,{kept}}}']
+    marked = mark_processed(small_table(spark, zip(sent), "payload string"), F.lit(True))
+    assert plain_rows(marked) == [(f'{{"processed":true,{kept}}}', 5)] * 2
+
+
 def test_a_filtered_field_is_parsed_once(messages):
     parsed = fields.read_fields(messages, a=fields.number("a"), s=fields.text("s")).where("a > 0")
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

@@ -4,11 +4,12 @@ import json
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 from meshwatch.operators import payload_keys
 from meshwatch.operators.envelopes import ENVELOPE_DDL
 from meshwatch.plans.configs import features_by_config_in_force
+from meshwatch.session import BATCH_ROWS
 from meshwatch.sources import files
 from meshwatch.sources.tables import (
     FLAGGED_IPS,
@@ -21,6 +22,7 @@ from meshwatch.sources.tables import (
     small_table,
 )
 from meshwatch.streaming import archive, ingestion, kafka, micro_batches, quality, selectors, threats
+from meshwatch.streaming.keyed_table import KeyedTable
 from tests.support import (
     append,
     append_to_logs,
@@ -67,8 +69,7 @@ def test_a_running_stream_picks_up_new_clients(spark, tmp_path):
     assert plain_rows(records) == [("pred", "new_1", 2.0), ("train", "old", 1.0)]
 
 
-def test_archive_gains_filled_columns_and_loses_no_key(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(payload_keys, "MAX_KEY_COLUMNS", 4)
+def test_archive_gains_filled_columns_and_loses_no_key(spark, tmp_path):
     old = append(tmp_path / "old", SENSOR_ARCHIVE, [(70, "c", '{"SNR": 1}', None), (9, "c", "[]", at(0))])
     log, output, topic = tmp_path / "log", f"{tmp_path}/archive", "sensor_data_topic_c"
     first = [
@@ -83,18 +84,28 @@ def test_archive_gains_filled_columns_and_loses_no_key(spark, tmp_path, monkeypa
         lose_last_commit(output)
 
     table = archive.Archive(spark, output).read()
-    assert table.columns[5:] == ["snr", "clientid", "höhe.m", "a b", "_other_keys"]
+    assert table.columns[5:] == ["snr", "clientid", "höhe.m", "a b", "z", "_other_keys"]
     assert [(row.archive_id, *row[4:]) for row in sorted(table.collect())] == [
-        (9, None, None, None, None, None, None),
-        (70, None, "1", None, None, None, {}),
-        (71, 5, '"3"', '"c"', "[1]", None, {}),
-        (72, 90, None, '"d"', None, "null", {"z": "true", "": "1"}),
+        (9, None, None, None, None, None, None, None),
+        (70, None, "1", None, None, None, None, {}),
+        (71, 5, '"3"', '"c"', "[1]", None, None, {}),
+        (72, 90, None, '"d"', None, "null", "true", {"": "1"}),
     ]
     assert payload_keys.filled_cells(table).count() == 8
     refused = read_output(spark, f"{output}/quarantine", "message_id bigint, reason string")
     assert plain_rows(refused) == [(6, "no_client"), (8, "unreadable")]
 
 
+def test_a_key_gets_its_column_after_a_thousand_others(spark, tmp_path):
+    junk = {f"junk{number}": number for number in range(1_005)}
+    for number, payload in enumerate([junk, {"Real": 7}]):
+        rows = [message(number, "sensor_data_topic_c", payload | {"clientId": "c"})]
+        log = append(tmp_path / "log", SENSOR_MESSAGES, rows)
+        archive.archive_messages(spark, log, f"{tmp_path}/out").awaitTermination()
+    table = archive.Archive(spark, f"{tmp_path}/out").read()
+    assert plain_rows(table.select("junk1004", "real")) == [("1004", None), (None, "7")]
+
+
 def test_merged_messages_are_marked_from_their_selectors_first_config(spark, tmp_path):
     ga, pso, output = "ga_sensor_data_topic", "pso_sensor_data_topic", f"{tmp_path}/out"
     text, valid = '{ "a": 1.50, "processed": false }', {"features": ["a"]}
@@ -187,19 +198,40 @@ def test_screening_follows_updates_of_the_list(spark, tmp_path):
     assert pings == [(0, "192.0.2.1"), (10, "192.0.2.1"), (11, "192.0.2.2")]
 
 
-def test_an_upsert_that_died_while_rewriting_is_repaired(spark, tmp_path, monkeypatch):
-    def upsert(rows, batch_id):
-        changes = small_table(spark, rows, "k int, v int")
-        micro_batches.upsert(changes, str(tmp_path), ["k"], F.col("k") % 2, batch_id)
+def test_small_upserts_are_appended_until_they_outweigh_the_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"])
+
+    def upsert(keys, batch_id):
+        table.upsert(small_table(spark, [(key, batch_id) for key in keys], "k int, v int"), batch_id)
+        return sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/batch=*"))
+
+    upsert(range(5_000), 0)
+    assert upsert([1, -1], 9) == upsert([1, -1], 9) == ["changes/batch=9", "snapshots/batch=0"]
+    upsert(range(1, 6_000), 10)
+    assert plain_rows(table.read().where("k < 3")) == [(-1, 9), (0, 0), (1, 10), (2, 10)]
+    assert upsert([2], 11) == upsert([2], 11) == ["snapshots/batch=11"]
+    assert plain_rows(table.read().groupBy("v").count()) == [(0, 1), (9, 1), (10, 5_998), (11, 1)]
+
 
-    upsert([(1, 0), (2, 0), (3, 0)], 0)
-    with monkeypatch.context() as dying:
-        dying.setattr(files.OwnPath, "remove", lambda _: None)
-        upsert([(1, 1), (5, 1)], 1)
-    for lost in tmp_path.glob("part=1/*.parquet"):
-        lost.unlink()
-    upsert([(1, 1), (5, 1)], 1)
-    assert plain_rows(read_output(spark, str(tmp_path), "k int, v int")) == [(1, 1), (2, 0), (3, 0), (5, 1)]
+def test_a_backlog_is_handled_in_ranges_of_ids_and_only_the_failed_one_again(spark, setting, tmp_path):
+    setting(BATCH_ROWS, 10)
+    seen = []
+
+    def handle(batch, batch_id):
+        seen.append((batch_id, sorted(row.message_id for row in batch.collect())))
+        if len(seen) == 2:
+            raise OSError("a failure made up for the test")
+
+    def run(*deliveries):
+        for ids in deliveries:
+            log = append(tmp_path / "log", SENSOR_MESSAGES, [message(n, "any", "") for n in ids])
+        stream = SENSOR_MESSAGES.stream(spark, log)
+        micro_batches.start(stream, f"{tmp_path}/out", handle, None).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run(range(0, 30, 2), range(1, 30, 2))
+    run(range(30, 40))
+    assert seen == [(number, list(range(10 * number, 10 * number + 10))) for number in (0, 1, 1, 2, 3)]
 
 
 def test_carried_state_keeps_what_a_repeat_needs_and_earlier_runs_files(spark, tmp_path):
@@ -225,3 +257,10 @@ def test_broker_records_get_ids_in_partition_and_batch_order(spark, tmp_path):
     assert [row.payload for row in sorted(log.collect())] == in_order
     assert max(Counter(row.message_id for row in log.collect()).values()) == 1
     assert kafka.as_records(log).columns == ["topic", "key", "value"]
+
+
+def test_connector_options_override_the_defaults():
+    options = kafka.connector_options(
+        "host:1", ["startingOffsets=latest", "a=b=c"], startingOffsets="earliest"
+    )
+    assert options == {"kafka.bootstrap.servers": "host:1", "startingOffsets": "latest", "a": "b=c"}

@@ -1,4 +1,4 @@
-"""Streams that are fed in two parts and crash in between end with the result of a single run."""
+"""Streams that are fed in two parts, cut into batches and crashed end with the result of a single run."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -9,7 +9,7 @@ import pytest
 from meshwatch.functions import scores
 from meshwatch.operators.envelopes import REJECT_DDL, TYPED_RECORD_DDL
 from meshwatch.plans import configs_sql, ingestion_sql, monitoring_sql, statistics_sql
-from meshwatch.session import RANGE_ROWS
+from meshwatch.session import BATCH_ROWS, RANGE_ROWS
 from meshwatch.sources import tables
 from meshwatch.sources.tables import CONFIG_MESSAGES, INGEST_REQUESTS, PREDICTION_MESSAGES, SENSOR_MESSAGES
 from meshwatch.streaming import delivery, feature_ranking, ingestion, quality, selectors, threats
@@ -27,6 +27,10 @@ def stored(folder, schema):
     return lambda spark, output: tables.read_output(spark, f"{output}/{folder}", schema)
 
 
+def kept(table):
+    return lambda spark, output: table(spark, output).read()
+
+
 def committed_records(spark, output):
     return spark.read.schema(TYPED_RECORD_DDL).parquet(f"{output}/records")
 
@@ -49,13 +53,13 @@ STREAMS = {
     "configs": Stream(
         CONFIG_MESSAGES,
         selectors.track_configs,
-        stored("configs", selectors.LATEST_CONFIGS_DDL),
+        kept(selectors.configs_table),
         configs_sql.LATEST_CONFIGS,
     ),
     "rankings": Stream(
         SENSOR_MESSAGES,
         feature_ranking.rank_features,
-        stored("rankings", feature_ranking.RANKINGS_DDL),
+        kept(feature_ranking.rankings_table),
         statistics_sql.DAILY_FEATURE_RANKINGS,
     ),
     "windows": Stream(
@@ -64,13 +68,13 @@ STREAMS = {
     "hours": Stream(
         PREDICTION_MESSAGES,
         threats.count_by_hour,
-        stored("hours", threats.HOURS_DDL),
+        kept(threats.hours_table),
         monitoring_sql.HOURLY_THREATS,
     ),
     "sensors": Stream(
         PREDICTION_MESSAGES,
         threats.track_sensors,
-        stored("sensors", threats.SENSORS_DDL),
+        kept(threats.sensors_table),
         monitoring_sql.SENSOR_STATUS,
     ),
     "late": Stream(
@@ -91,7 +95,9 @@ STREAMS = {
 @pytest.fixture(scope="module")
 def small_ranges(spark):
     spark.conf.set(RANGE_ROWS, "700")
+    spark.conf.set(BATCH_ROWS, "1500")
     yield
+    spark.conf.unset(BATCH_ROWS)
     spark.conf.unset(RANGE_ROWS)
 
 

@@ -2,22 +2,35 @@
 
 import json
 import threading
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from meshwatch.jobs import training as batch_training
 from meshwatch.jobs.detection import detect_threats
 from meshwatch.learning.recipes import ENSEMBLES
+from meshwatch.learning.training_set import train
+from meshwatch.plans.deployment import stream_retrain_on_drift
 from meshwatch.sources.config_log import await_winning_features, publish
 from meshwatch.sources.model_store import BEST, ModelStore
-from meshwatch.sources.tables import CONFIG_MESSAGES, INGEST_REQUESTS, SENSOR_MESSAGES, read_output
-from meshwatch.streaming import quality, retraining, training
+from meshwatch.sources.tables import (
+    CONFIG_MESSAGES,
+    INGEST_REQUESTS,
+    SENSOR_ARCHIVE,
+    SENSOR_MESSAGES,
+    read_output,
+    small_table,
+)
+from meshwatch.streaming import quality, retraining, scoring, serving, training
 from tests.support import (
     append,
     append_to_logs,
     at,
     config,
+    data_folder,
+    examples_of,
     lose_last_commit,
     message,
     payloads,
@@ -100,6 +113,95 @@ def test_drift_and_new_features_start_epochs_and_replace_models(spark, tmp_path)
     assert all(("processed" in payload) == (topic == "watched") for topic, payload in forwarded)
 
 
+def test_verdicts_change_with_each_retrained_model_wherever_batches_end(spark, tmp_path):
+    values, labels = planted(500, width=3)
+    store = ModelStore(spark, f"{tmp_path}/models")
+    (inverted,) = train(examples_of(spark, values[:, :1], 1 - labels), "GradientBoosting")
+    store.save(replace(inverted, model_name="first", features=["a"]))
+    values[200:, 2] += 100
+    labels[200:] = 1 - labels[200:]
+    log = [message(2 * n, "watched", record) for n, record in enumerate(payloads(values, labels))]
+    # The same unlabelled reading is sent before and after each change of model.
+    log += [message(n, "watched", {"a": 3.5, "b": -2.5, "c": 50}) for n in (297, 299, 743, 745)]
+    log += [
+        message(1, "idle", {"a": 1}),
+        message(3, "watched", "{"),
+        *(message(n, "watched", {"a": 0}) for n in (5, 301)),
+    ]
+    configs, output = [config(1, "own", {"features": ["a", "b", "c"]})], f"{tmp_path}/out"
+    for low, high in (0, 299), (299, 1_000):
+        logs = append_to_logs(tmp_path, [row for row in log if low <= row[0] < high], configs)
+        names = ["own", "none"], ["watched", "idle"]
+        serving.score_topics(
+            spark, *logs, store.folder, "first", output, *names, buffer_size=150
+        ).awaitTermination()
+        lose_last_commit(output)
+
+    served = plain_rows(scoring.read_verdicts(spark, output, serving.SERVED_DDL))
+    assert [row[0] for row in served] == sorted({row[0] for row in log} - {1, 3})
+    for message_id, _, epoch, model_epoch, name, *_ in served:
+        assert epoch == (message_id >= 446) and (name == "Batch") == (message_id <= 298)
+        assert model_epoch == (None if message_id <= 298 else int(message_id > 744))
+    assert [row[-1] for row in served if row[0] % 2] == [1, 0, 1, None, 1, 0]
+    refused = read_output(spark, f"{output}/quarantine", "message_id bigint, reason string")
+    assert plain_rows(refused) == [(1, "no_config"), (3, "unreadable"), (301, "bad_features")]
+    verdicts = read_output(spark, f"{output}/messages", "prediction int, payload string").collect()
+    assert all(json.loads(payload)["prediction"] == prediction for prediction, payload in verdicts)
+
+
+def test_a_full_buffer_gives_the_retraining_query_its_scores(spark, tmp_path):
+    records = payloads(*planted(5_200, width=3))
+    log = [message(n, "ga_sensor_data_topic", record) for n, record in enumerate(records)]
+    configs = [config(1, "ga_optimisation_results", {"features": ["a", "b"]})]
+    report = stream_retrain_on_drift(
+        spark, data_folder(tmp_path, sensor_messages=log, config_messages=configs)
+    )
+    epochs = [(row.epoch, row.usable, row.accuracy >= 0.9) for row in report.collect()]
+    assert epochs == [(0, 5_200, True)] * 5
+
+
+def test_a_batch_detector_scores_the_stream_and_batch_jobs_run_twice_into_one_folder(spark, tmp_path):
+    values, labels = planted(300, width=2)
+    pd.DataFrame({"SNR": values[:, 0], "Is_Malicious": labels}).to_csv(tmp_path / "t.csv", index=False)
+    records = [
+        {"SNR": value, "Is_Malicious": label} for value, label in zip(values[:, 0].tolist(), labels.tolist())
+    ]
+    log = [
+        message(n, "sensor_pred_c" if n < 50 else "sensor_train_c", record)
+        for n, record in enumerate(records)
+    ]
+    logs = append_to_logs(tmp_path, log, [config(1, "race", {"features": ["SNR"]})])
+    models = f"{tmp_path}/models"
+    batch_training.train_detector(spark, f"{tmp_path}/t.csv", models)
+    scoring.score_messages(
+        spark, logs[0], models, f"{tmp_path}/out", model_name=batch_training.DETECTOR
+    ).awaitTermination()
+    verdicts = scoring.read_verdicts(spark, f"{tmp_path}/out").toPandas()
+    assert len(verdicts) == 50 and (verdicts.label == verdicts.prediction).mean() > 0.9
+
+    archive = append(tmp_path / "archive", SENSOR_ARCHIVE, [(1, "c", '{"SNR": 9}', None)])
+    for job, inputs, rows in (
+        (batch_training.train_by_client, logs, 50),
+        (batch_training.score_archive, (archive, models, batch_training.DETECTOR), 1),
+    ):
+        first, again = (plain_rows(job(spark, *inputs, f"{tmp_path}/{job.__name__}")) for _ in range(2))
+        assert first == again and len(first) == rows
+
+
+def test_stored_models_of_several_classes_predict_the_original_labels(spark, tmp_path):
+    kinds = np.repeat([-7, 3, 40, 5], [100, 60, 39, 1])
+    pd.DataFrame({"x": kinds + np.arange(200) % 3, "kind": kinds}).to_csv(tmp_path / "t.csv", index=False)
+    report = batch_training.train_multiclass(spark, f"{tmp_path}/t.csv", str(tmp_path), "kind").toPandas()
+    lone = report.query("label == 5 and support == 1")
+    assert len(report) == 100 and len(lone) == 5
+    assert not lone[["train_rows", "predicted", "f1_score"]].any(axis=None)
+    store = ModelStore(spark, str(tmp_path))
+    rows = small_table(spark, [([41.0],), ([-6.0],), ([3.0],)], "features array<double>")
+    assert store.leaderboard().where("avg_f1 > 0.85").count() == 5
+    for name in ENSEMBLES:
+        assert [row.prediction for row in store.load(name).score(rows).collect()] == [40, -7, 3]
+
+
 def test_the_whole_chain_waits_for_a_model_and_resumes(spark, tmp_path):
     records = payloads(*planted(300, width=3))
     del records[250]["a"], records[251]["Is_Malicious"]

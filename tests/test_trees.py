@@ -1,5 +1,6 @@
-"""Tree growth against exhaustive search, and the two trainers against each other."""
+"""Tree growth against exhaustive search, and the trainers against each other."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -7,31 +8,49 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from meshwatch.learning import groups, row_parallel
-from meshwatch.learning.blocks import BINS, EDGE_SHARES, HELD_OUT, Block
+from meshwatch.learning import ensemble, groups, resident, row_parallel
+from meshwatch.learning.binning import Binning
+from meshwatch.learning.blocks import BINS, HELD_OUT, Block
 from meshwatch.learning.boosting import Boosting
-from meshwatch.learning.ensemble import LEAF
-from meshwatch.learning.fits import Fit
+from meshwatch.learning.ensemble import LEAF, Ensemble
+from meshwatch.learning.exchange import Exchange
+from meshwatch.learning.fits import BlockTrainer, Fit
 from meshwatch.learning.forest import Forest
 from meshwatch.learning.recipes import ENSEMBLES, RECIPES
-from meshwatch.learning.training_set import TrainingSet, train
+from meshwatch.learning.training_set import Learner, TrainingSet, train
 from meshwatch.operators import partials
-from meshwatch.session import TASK_ROWS
+from meshwatch.session import MIN_LEAF_SHARE, RESIDENT_ROWS, TASK_ROWS
 from meshwatch.sources.model_store import ModelStore
 from meshwatch.sources.tables import small_table
 from tests.support import arrow_examples, examples_of, plain_rows, planted
 
+FITS = [
+    Fit("forest", Forest(trees=3, min_leaf_share=0.04), (0, 1, 2, 3)),
+    Fit("extra", Forest(trees=3, min_leaf_share=0.1, bootstrap=False, random_cuts=True), (4, 1, 0), view=1),
+    Fit("sampled", Boosting(trees=2, max_leaves=5, row_share=0.8, feature_share=0.7), (0, 1, 2)),
+    Fit("regressor", Boosting(trees=3, max_depth=2, regression=True), (1, 3), view=1),
+]
+
 
 def block_of(values, labels, **extra):
-    return Block.pack(arrow_examples(values, labels, **extra), np.quantile(values, EDGE_SHARES, axis=0).T)
+    """Binned examples. Binning them again changes nothing."""
+    block = Block.of(arrow_examples(values, labels, **extra))
+    binned = Binning(block, 2).encode(block)
+    return Binning(binned, 2).encode(binned)
+
+
+def learner_of(values, labels, copies):
+    rows = arrow_examples(values, labels, copies=partials.list_array(copies))
+    return Learner.in_task(rows, [f"f{index:02}" for index in range(values.shape[1])], RECIPES)
 
 
 def grow(recipe, block, parts=None):
-    return Fit("model", recipe, tuple(range(len(block.bins)))).grow_on(block, parts)[0]
+    fit = Fit("model", recipe, tuple(range(len(block.values))))
+    return BlockTrainer(block, Binning(block, 2)).train_parts(fit, parts or recipe.parts(len(block))).result
 
 
 def outputs(recipe, block):
-    return grow(recipe, block).outputs(block.bins.T, recipe.link)
+    return grow(recipe, block).outputs(block.values.T, recipe.link)
 
 
 def halves(bins, rows):
@@ -80,8 +99,8 @@ def test_boosting_grows_the_best_leaf_first(name):
     values, labels = planted(600, width=3)
     block = block_of(values + np.random.default_rng(5).normal(0, 2.5, values.shape), labels)
     recipe = replace(RECIPES[name], trees=3, max_leaves=9)
-    expected = boost_by_exhaustive_search(recipe, block.bins, block.labels)
-    np.testing.assert_allclose(grow(recipe, block).outputs(block.bins.T, "sum"), expected, atol=1e-6)
+    expected = boost_by_exhaustive_search(recipe, block.values, block.labels)
+    np.testing.assert_allclose(grow(recipe, block).outputs(block.values.T, "sum"), expected, atol=1e-6)
 
 
 def test_a_decision_tree_takes_the_split_with_the_least_impurity():
@@ -91,7 +110,9 @@ def test_a_decision_tree_takes_the_split_with_the_least_impurity():
         return 2 * block.labels[rows].var() * len(rows) if len(rows) else 0
 
     rows = np.arange(len(block))
-    best = max(impurity(rows) - impurity(left) - impurity(right) for left, right in halves(block.bins, rows))
+    best = max(
+        impurity(rows) - impurity(left) - impurity(right) for left, right in halves(block.values, rows)
+    )
     assert grow(RECIPES["DecisionTree"], block).value[0] == pytest.approx(best)
     assert (outputs(RECIPES["DecisionTree"], block) == block.labels).all()
 
@@ -100,13 +121,36 @@ def test_a_decision_tree_takes_the_split_with_the_least_impurity():
 def test_every_recipe_finds_a_planted_signal(name):
     values, labels = planted(900)
     copies = np.where(np.arange(900) < 600, 1, HELD_OUT)[:, None]
-    block = block_of(values, labels, copies=partials.list_array(copies))
-    fit = Fit(name, RECIPES[name], (0, 1, 2, 3, 4))
-    trees, _ = fit.grow_on(block)
-    assert len(trees.roots) == RECIPES[name].trees
-    assert fit.test(block, trees).accuracy > 0.94
-    relabelled = replace(block, labels=np.where(copies[:, 0] == HELD_OUT, 1 - labels, labels).astype(float))
-    assert np.array_equal(fit.grow_on(relabelled)[0].value, trees.value)
+    learner = learner_of(values, labels, copies)
+    assert len(learner.models([learner.fit(name)])[0].trees.roots) == RECIPES[name].trees
+    assert learner.errors([learner.fit(name)])[0].result.accuracy > 0.94
+
+
+def test_held_out_rows_shape_neither_edges_nor_trees_of_their_view():
+    values, labels = planted(900)
+    held_out = np.arange(900) % 3 == 0
+    copies = np.column_stack([np.ones(900, int), np.where(held_out, HELD_OUT, 1)])
+    fits = [replace(fit, view=1) for fit in FITS]
+    honest = learner_of(values, labels, copies).models(fits)
+    flipped = learner_of(values + held_out[:, None], labels ^ held_out, copies).models(fits)
+    for ours, theirs in zip(honest, flipped):
+        assert all(map(np.array_equal, vars(ours.trees).values(), vars(theirs.trees).values()))
+
+
+@pytest.mark.parametrize("shift", [100, -100, 9])
+def test_rare_threats_are_caught_in_either_tail(shift):
+    chance = np.random.default_rng(1)
+    values, labels = chance.normal(size=(20_000, 17)), (chance.random(20_000) < 0.005).astype(int)
+    values[:, 1] += shift * labels
+    learner = learner_of(values, labels, np.where(np.arange(20_000) % 5, 1, HELD_OUT)[:, None])
+    scores = [errors.class_scores()[2, 1] for errors, _ in learner.errors(list(map(learner.fit, ENSEMBLES)))]
+    assert min(scores) >= 0.85
+
+
+def test_trees_grow_as_deep_as_purity_takes_and_stop_at_equal_rows():
+    stairs = np.arange(60.0)[:, None]
+    block = block_of(np.vstack([stairs, stairs[:1]]), np.append(np.arange(60) % 2, 1))
+    assert outputs(RECIPES["DecisionTree"], block).tolist() == [0.5, *np.arange(1, 60) % 2, 0.5]
 
 
 @pytest.mark.parametrize("name", ENSEMBLES)
@@ -122,7 +166,7 @@ def test_copies_count_like_repeated_rows_and_constants_are_never_split():
     copies = np.random.default_rng(2).integers(0, 4, 200)
     block = block_of(values, labels, copies=partials.list_array(copies[:, None]))
     rows = np.repeat(np.arange(200), copies)
-    repeated = Block(block.ids[rows], block.bins[:, rows], block.labels[rows], np.ones((1, len(rows)), int))
+    repeated = Block(block.ids[rows], block.values[:, rows], block.labels[rows], np.ones((1, len(rows)), int))
     trees = grow(Boosting(trees=10), block)
     np.testing.assert_allclose(trees.value, grow(Boosting(trees=10), repeated).value, atol=1e-5)
     assert 2 not in trees.feature[trees.left != LEAF]
@@ -131,34 +175,85 @@ def test_copies_count_like_repeated_rows_and_constants_are_never_split():
 def test_a_forest_does_not_depend_on_how_its_trees_are_grouped():
     block, recipe = block_of(*planted(200)), Forest(trees=6)
     apart = grow(recipe, block, [range(0, 1), range(1, 4), range(4, 6)])
-    assert np.array_equal(apart.outputs(block.bins.T, "mean"), outputs(recipe, block))
+    assert np.array_equal(apart.outputs(block.values.T, "mean"), outputs(recipe, block))
 
 
-def test_row_parallel_training_grows_the_same_trees(spark, setting, monkeypatch):
-    values, labels = planted(400)
-    copies = np.random.default_rng(3).integers(HELD_OUT, 3, (400, 2)).astype(np.int32)
+def assert_same_models(training, expected, fits, values):
+    for ours, theirs in zip(training.models(fits), expected.models(fits), strict=True):
+        assert np.array_equal(ours.predict(values), theirs.predict(values))
+    for (ours, _), (theirs, _) in zip(training.errors(fits[-2:]), expected.errors(fits[-2:]), strict=True):
+        assert ours.weighted_scores() == theirs.weighted_scores() and ours.mse == pytest.approx(theirs.mse)
+
+
+def test_tasks_that_share_the_rows_grow_the_trees_of_a_single_block(spark):
+    chance, labels = np.random.default_rng(3), planted(30_000)[1]
+    values = chance.normal(2.5 * labels[:, None], size=(30_000, 4))
+    copies = chance.integers(HELD_OUT, 3, (30_000, 2))
     examples = examples_of(spark, values, labels, copies=partials.list_array(copies))
-    fits = [
-        Fit("forest", Forest(trees=3, max_depth=5), (0, 1, 2, 3)),
-        Fit("extra", Forest(trees=3, max_depth=5, bootstrap=False, random_cuts=True), (4, 1, 0), view=1),
-        Fit("sampled", Boosting(trees=2, max_leaves=5, row_share=0.8, feature_share=0.7), (0, 1, 2)),
-        Fit("regressor", Boosting(trees=3, max_depth=2, regression=True), (1, 3), view=1),
-    ]
-    with TrainingSet(examples, views=2) as in_tasks:
-        expected_models, expected_errors = in_tasks.models(fits), in_tasks.errors(fits[3:])
+    with TrainingSet(examples, views=2) as training:
+        assert isinstance(training.trainer, resident.ResidentTrainer)
+        fits = [training.fit(name, view=number % 2) for number, name in enumerate(reversed(RECIPES))]
+        assert_same_models(training, learner_of(values, labels, copies), fits, values)
+
+
+@pytest.mark.parametrize(("rows", "models", "slots"), [(2, 1, 8), (5_000, 40, 8), (10**9, 30, 900)])
+def test_no_task_gets_all_rows(rows, models, slots):
+    jobs = [[resident._Job(number, FITS[3], range(1))] for number in range(models)]
+    plan, members = resident._form_teams(jobs, rows, slots)
+    assert 2 <= members <= slots / len(plan) and sorted(sum(plan, [])) == sum(jobs, [])
+
+
+def test_sums_reach_their_receivers_through_several_levels(tmp_path):
+    def member(number):
+        exchange = Exchange(str(tmp_path), number, 40)
+        exchange.announce(0, number)
+        return exchange.reply(
+            0, {receiver: {"sum": number + exchange.hear(0, receiver)} for receiver in (3, 38)}
+        )
+
+    with ThreadPoolExecutor(40) as pool:
+        assert list(filter(None, pool.map(member, range(40)))) == [
+            {"sum": 780 + 3 * 40}, {"sum": 780 + 38 * 40}
+        ]
 
-    setting(TASK_ROWS, 100)
+
+def test_training_survives_the_loss_of_a_task(spark, tmp_path):
+    class Failing(Boosting):
+        def tally(self, block, part):
+            if TaskContext.get().partitionId() == 1 and not (tmp_path / "failed").exists():
+                (tmp_path / "failed").touch()
+                raise OSError("a failure made up for the test")
+            return super().tally(block, part)
+
+    values, labels = planted(400)
+    with TrainingSet(examples_of(spark, values, labels)) as training:
+        retried, plain = (
+            training.models([Fit("", kind(trees=5), (0, 1))])[0] for kind in (Failing, Boosting)
+        )
+    assert (tmp_path / "failed").exists() and np.array_equal(retried.predict(values), plain.predict(values))
+
+
+def test_a_job_per_pass_grows_the_same_trees(spark, setting, monkeypatch):
+    values, labels = planted(400)
+    copies = np.random.default_rng(3).integers(HELD_OUT, 3, (400, 2)).astype(np.int32)
+    setting(RESIDENT_ROWS, 0)
     monkeypatch.setattr(row_parallel, "_PASSES_PER_SNAPSHOT", 3)
-    with TrainingSet(examples, views=2) as across_tasks:
-        assert isinstance(across_tasks._trainer, row_parallel.RowParallelTrainer)
-        models = across_tasks.models(fits)
+    examples = examples_of(spark, values, labels, copies=partials.list_array(copies))
+    with TrainingSet(examples, views=2) as training:
+        assert isinstance(training.trainer, row_parallel.RowParallelTrainer)
         # As after the loss of all executors: the blocks must come back from their lineage.
         spark.catalog.clearCache()
-        errors = across_tasks.errors(fits[3:])
-    for model, expected in zip(models, expected_models):
-        assert np.array_equal(model.predict(values), expected.predict(values))
-    assert errors[0][0].confusion == expected_errors[0][0].confusion
-    assert errors[0][0].mse == pytest.approx(expected_errors[0][0].mse)
+        assert_same_models(training, learner_of(values, labels, copies), FITS, values)
+
+
+def test_the_least_leaf_bounds_a_forest_and_an_oversized_one_is_not_broadcast(spark, setting, monkeypatch):
+    setting(MIN_LEAF_SHARE, 0.25)
+    examples = examples_of(spark, *planted(400))
+    (forest,) = train(examples, "ExtraTrees")
+    assert 100 < np.sum(forest.trees.left == LEAF) <= 400
+    monkeypatch.setattr(ensemble, "_MAX_BROADCAST_BYTES", 1_000)
+    with pytest.raises(ValueError, match=MIN_LEAF_SHARE):
+        forest.score(examples.rows)
 
 
 def test_partial_results_merge_in_a_tree_and_survive_failed_tasks(spark):
@@ -208,3 +303,16 @@ def test_groups_get_their_own_models_whatever_their_size(spark, setting, monkeyp
     assert len(list(tmp_path.glob("m/large-*"))) == 1
     pieces = models.groupBy("client").agg(F.count("*"), F.sum(F.size("roots")))
     assert plain_rows(pieces) == [("calm", 1, 100), ("hot", 1, 100), ("reversed", 3, 100)]
+
+
+def test_a_clients_model_does_not_depend_on_where_it_is_trained(spark, setting, tmp_path):
+    labels = planted(12_000)[1]
+    values = np.random.default_rng(4).normal(2.0 * labels[:, None], size=(12_000, 3))
+    rows, chances = examples_of(spark, values, labels, client=["c"] * 12_000).rows, []
+    for limit in 12_000, 11_999:
+        setting(TASK_ROWS, limit)
+        models = groups.train_by_group(
+            rows, ["client"], lambda _: "xyz", ["RandomForest"], f"{tmp_path}/{limit}"
+        )
+        chances.append(Ensemble.from_rows(models.toArrow()).predict(values + 0.1))
+    assert [path.parent.name for path in tmp_path.glob("*/large-*")] == ["11999"] and np.array_equal(*chances)

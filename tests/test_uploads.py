@@ -1,11 +1,15 @@
 """Uploaded CSV files with awkward quoting, lengths and names."""
 
+import json
+
 import pytest
 
+from meshwatch.jobs import upload_race
 from meshwatch.jobs.uploads import export_upload, load_uploads
 from meshwatch.plans import uploads, uploads_sql
-from meshwatch.sources.tables import UPLOAD_LINES, UPLOADS
-from tests.support import assert_same_rows, at, data_folder, plain_rows, run_sql
+from meshwatch.session import TASK_ROWS
+from meshwatch.sources.tables import CONFIG_MESSAGES, UPLOAD_LINES, UPLOADS
+from tests.support import assert_same_rows, at, data_folder, plain_rows, planted, run_sql
 
 # Made up for the test; some lines are broken on purpose.
 FILES = {
@@ -38,8 +42,9 @@ def folder(spark, tmp_path_factory):
 
 
 def test_loading_stores_good_rows_and_quarantines_the_rest(spark, folder, tmp_path):
-    columns = load_uploads(spark, UPLOADS.path(folder), UPLOAD_LINES.path(folder), str(tmp_path))
-    assert plain_rows(columns) == [
+    inputs = UPLOADS.path(folder), UPLOAD_LINES.path(folder)
+    first, again = (plain_rows(load_uploads(spark, *inputs, str(tmp_path))) for _ in range(2))
+    assert first == again == [
         (1, 1, "x", "integer", 4, 0),
         (1, 2, "y, z", "double", 4, 0),
         (1, 3, 'say "hi"', "string", 4, 3),
@@ -50,13 +55,13 @@ def test_loading_stores_good_rows_and_quarantines_the_rest(spark, folder, tmp_pa
         (6, 1, "x", "string", 2, 0),
         (6, 2, "y", "string", 2, 0),
     ]
-    assert plain_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("line_text")) == [
+    assert plain_rows(spark.read.parquet(f"{tmp_path}/run=2/quarantine").drop("line_text")) == [
         (1, 60, "broken_quoting"),
         (1, 70, "broken_quoting"),
         (1, 80, "too_many_fields"),
         (7, 10, "broken_header"),
     ]
-    assert {row.upload_id for row in spark.read.parquet(f"{tmp_path}/refused").collect()} == {2, 5}
+    assert {row.upload_id for row in spark.read.parquet(f"{tmp_path}/run=2/refused").collect()} == {2, 5}
 
     table = export_upload(spark, str(tmp_path), 1, f"{tmp_path}/table")
     assert table.columns == ["row_id", "x", "y, z"]
@@ -81,3 +86,77 @@ def test_top_features_use_only_good_lines(spark, folder):
     top = uploads.upload_top_features(spark, folder).toArrow()
     assert [row[:4] for row in plain_rows(top)] == [(1, 1, "x", 2), (1, 2, "x", 4)]
     assert_same_rows(top, run_sql(folder, uploads_sql.UPLOAD_TOP_FEATURES))
+
+
+def race(spark, folder, files):
+    lines = [(number, 3 * n, line) for number, text in files.items() for n, line in enumerate(text)]
+    data_folder(folder, uploads=[(number, "a.csv", "y", at(0)) for number in files], upload_lines=lines)
+    inputs = UPLOADS.path(str(folder)), UPLOAD_LINES.path(str(folder))
+    report = upload_race.race_uploads(spark, *inputs, f"{folder}/out", population=6, iterations=2)
+    return {(row.upload_id, row.selector): row for row in report.collect()}
+
+
+def planted_file(rows):
+    values, labels = planted(rows, width=4)
+    lines = [f"{c},{y},{a},text,{b},{d},{y}" for (a, b, c, d), y in zip(values, labels)]
+    return [
+        'noise,y,"snr, dB",note,snr,Other,noise', *lines, "1,NA,1,x,1,1", "1e999,1,1,x,1,1", "1,1,1,1,1,1,1,1"
+    ]
+
+
+def test_every_ready_upload_is_raced_on_its_own_columns_or_reported(spark, tmp_path):
+    files = {
+        1: planted_file(1_001),
+        2: ["y,x", *(f"{n / 2},{n}" for n in range(5))],
+        3: ["x,y", *["1,yes"] * 9],
+        4: ["x,y", *["1,1"] * 4, ",0"],
+        5: ["note,y", *["text,1"] * 9],
+        6: ["x,z", "1,1"],
+        7: ["x,y", *["1,1"] * 5],
+    }
+    report = race(spark, tmp_path, files)
+    statuses = {
+        number: [report[number, name].status for name in ("pso", "ga", "dnn", "lstm")] for number, _ in report
+    }
+    assert statuses == {
+        1: ["done"] * 4,
+        2: ["done", "done", "bad_target", "bad_target"],
+        3: ["bad_target"] * 4,
+        4: ["too_small"] * 4,
+        5: ["too_small"] * 4,
+        7: ["done"] * 4,
+    }
+    done = {key: row for key, row in report.items() if row.status == "done"}
+    assert all(set(row[3:]) == {None} for key, row in report.items() if key not in done)
+    assert report[2, "ga"][3:6] == (5, 1, ["x"]) and report[2, "ga"].accuracy is None
+    planted_rows = [row for (number, _), row in done.items() if number == 1]
+    assert sorted(row.finish_order for row in planted_rows) == [1, 2, 3, 4]
+    for row in planted_rows:
+        assert (row.usable_rows, row.test_rows) == (1_001, 201) and "snr, dB" in row.features
+        assert row.accuracy >= 0.9 and (row.mse is None) == (row.selector in ("dnn", "lstm"))
+    published = CONFIG_MESSAGES.read(spark, f"{tmp_path}/out/configs").where("topic = 'race'").collect()
+    configs = [json.loads(row.payload) for row in published]
+    assert sorted((c["upload_id"], c["selector"], c["features"]) for c in configs) == sorted(
+        (*key, row.features) for key, row in done.items()
+    )
+
+
+def test_an_upload_gets_the_same_lists_in_a_task_as_on_the_whole_cluster(spark, setting, tmp_path):
+    in_tasks = race(spark, tmp_path / "small", {1: planted_file(200)})
+    setting(TASK_ROWS, 199)
+    across_tasks = race(spark, tmp_path / "large", {1: planted_file(200)})
+    for key, row in in_tasks.items():
+        assert across_tasks[key][:6] == row[:6] and across_tasks[key][6:8] == pytest.approx(row[6:8])
+
+
+def test_a_failing_selector_stops_no_other(spark, monkeypatch, tmp_path):
+    def select(name, *_):
+        if name == "ga":
+            raise ArithmeticError("a failure made up for the test")
+        return upload_race.Selection(["x"])
+
+    monkeypatch.setattr(upload_race, "select_in_task", select)
+    report = race(spark, tmp_path, {1: ["x,y", *["1,1"] * 5]})
+    assert [report[1, name].status for name in ("pso", "ga", "dnn", "lstm")] == [
+        "done", "failed", "done", "done"
+    ]
