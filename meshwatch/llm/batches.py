@@ -48,7 +48,10 @@ def map_batches(
 
 
 def map_texts(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str | StructType, size: int = SLICE_SIZE
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str | StructType,
+    size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Apply ``work`` to runs of whole rows that hold about ``size`` bytes in the column ``text``."""
 
@@ -61,14 +64,18 @@ def map_texts(
 
 def wrapped(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the bytes of ``text``, with all else in ``others``, out of the way of new columns."""
-    others = [F.isnull("text").alias("text") if name == "text" else column_named(name) for name in docs.columns]
+    others = [
+        F.isnull("text").alias("text") if name == "text" else column_named(name) for name in docs.columns
+    ]
     return docs.select("doc_id", utf8("text").alias("text"), F.struct(*others).alias("others"))
 
 
 def rewrite_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], added: str) -> DataFrame:
-    """Each wrapped row as a struct ``document``, beside the columns that ``work`` adds. It may replace ``text``."""
+    """Each wrapped row as a struct ``document``, beside what ``work`` adds. It may replace ``text``."""
     schema = StructType([*rows.select("text", "others").schema.toNullable(), *StructType.fromDDL(added)])
-    result = map_texts(rows, lambda batch: {"text": batch["text"], "others": batch["others"], **work(batch)}, schema)
+    result = map_texts(
+        rows, lambda batch: {"text": batch["text"], "others": batch["others"], **work(batch)}, schema
+    )
     text = F.when(~F.col("others.text"), F.col("text").cast("string"))
     return result.select(F.col("others").withField("text", text).alias("document"), *schema.names[2:])
 

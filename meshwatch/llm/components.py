@@ -26,7 +26,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
         merged = store(offers.groupBy("doc_id").agg(F.max("claim")["other"].alias("component")))
         merges.append(merged)
         ends = renamed(renamed(edges, "node", merged), "other", merged).where("node != other")
-        edges = store(ends.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct())
+        ordered = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+        edges = store(ends.select(*ordered).distinct())
         if edges.isEmpty():
             return reduce(lambda later, earlier: renamed(earlier, "component", later), reversed(merges))
 
@@ -34,4 +35,5 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 def renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the ids in a column by their components, where they have one."""
     names = components.select(F.col("doc_id").alias(column), F.col("component").alias("_name"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
+    named = rows.join(names, column, "left")
+    return named.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)

@@ -33,7 +33,7 @@ class LineCrf:
 
 
 def fit(features: np.ndarray, good: np.ndarray, offsets: np.ndarray, penalty: float, steps: int) -> LineCrf:
-    """Maximise the conditional likelihood of the labels, less ``penalty`` / 2 times the squared parameters."""
+    """Maximise the labels' conditional likelihood, less ``penalty`` / 2 times the squared parameters."""
     design = _design(features, offsets)
     joints = np.flatnonzero(_has_successor(offsets))
     agreements = np.sum(good[joints] == good[joints + 1])
@@ -53,8 +53,10 @@ def fit(features: np.ndarray, good: np.ndarray, offsets: np.ndarray, penalty: fl
     return LineCrf(best[:-2], *best[-2:])
 
 
-def forward_backward(evidence: np.ndarray, coupling: float, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's log odds given the lines up to it, and given those from it on. All chains advance together."""
+def forward_backward(
+    evidence: np.ndarray, coupling: float, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's log odds given the lines up to it, and given those from it on, for all chains at once."""
     lengths = np.diff(offsets)
     longest_first = np.argsort(-lengths, kind="stable")
     running = np.searchsorted(-lengths[longest_first], -np.arange(1, lengths.max(initial=0)))
@@ -71,7 +73,7 @@ def forward_backward(evidence: np.ndarray, coupling: float, offsets: np.ndarray)
 
 
 def _design(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A line's bent features beside those of the lines around it. At a chain's end it is its own neighbour."""
+    """A line's bent features beside its neighbours'. At a chain's end it is its own neighbour."""
     lines, onward = np.arange(len(features)), _has_successor(offsets)
     bent = [np.maximum(features - knot, 0) for knot in _KNOTS]
     return np.hstack([*bent, features[lines - np.roll(onward, 1)], features[lines + onward]])
@@ -87,7 +89,9 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 
 
-def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
+def _minimise(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
+) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search, for a strictly convex loss."""
     value, slope = loss(point)
     history = deque(maxlen=_REMEMBERED_STEPS)
@@ -97,7 +101,9 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
             shares.append(move @ direction / (move @ turn))
             direction = direction - shares[-1] * turn
         move, turn = history[-1] if history else (None, None)
-        direction = direction * (move @ turn / (turn @ turn) if history else 1 / max(np.linalg.norm(slope), 1))
+        direction = direction * (
+            move @ turn / (turn @ turn) if history else 1 / max(np.linalg.norm(slope), 1)
+        )
         for (move, turn), share in zip(history, reversed(shares)):
             direction = direction + (share - turn @ direction / (move @ turn)) * move
         if -slope @ direction < 1e-9 * max(value, 1):

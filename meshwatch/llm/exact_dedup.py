@@ -49,7 +49,11 @@ def with_verdicts(rows: DataFrame, copies: DataFrame) -> DataFrame:
     joined = rows.drop("keep_id", "group_size").join(copies, "doc_id", "left")
     keep_id = F.coalesce("keep_id", "doc_id")
     return joined.withColumns(
-        {"keep_id": keep_id, "group_size": F.coalesce("group_size", F.lit(1)), "kept": keep_id.eqNullSafe(F.col("doc_id"))}
+        {
+            "keep_id": keep_id,
+            "group_size": F.coalesce("group_size", F.lit(1)),
+            "kept": keep_id.eqNullSafe(F.col("doc_id")),
+        }
     )
 
 

@@ -38,7 +38,10 @@ class Similarity:
     def shingle_sets(self, batch: pa.RecordBatch) -> Columns:
         """``doc_id`` and the sorted 64-bit hashes of its ``shingles``."""
         shingles, offsets = self._shingles(batch["text"])
-        return {"doc_id": batch["doc_id"], "shingles": pa.LargeListArray.from_arrays(offsets, shingles.view(np.int64))}
+        return {
+            "doc_id": batch["doc_id"],
+            "shingles": pa.LargeListArray.from_arrays(offsets, shingles.view(np.int64)),
+        }
 
     def signatures(self, batch: pa.RecordBatch) -> Columns:
         """``doc_id``, ``n_shingles``, a 128-bit ``fingerprint`` of the whole set, and the ``half_keys``."""
@@ -48,7 +51,9 @@ class Similarity:
         multipliers = (mix(np.arange(self.half_keys * self.rows)) | 1).astype(np.uint32)
         keys = np.zeros((batch.num_rows, self.half_keys), np.uint64)
         for row in multipliers.reshape(self.rows, -1):
-            least = [np.minimum.reduceat(np.multiply(values, by, out=permuted), offsets[filled]) for by in row]
+            least = [
+                np.minimum.reduceat(np.multiply(values, by, out=permuted), offsets[filled]) for by in row
+            ]
             keys[filled] = mix(keys[filled] + np.column_stack(least))
         fingerprints = np.column_stack([sums(shingles, offsets), sums(mix(shingles), offsets)])
         return {

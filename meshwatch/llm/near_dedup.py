@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 
 from meshwatch.llm.batches import map_texts, spread
 from meshwatch.llm.components import connected_components, renamed
-from meshwatch.llm.frames import Store, among, join_groups, look_up, scratch_tables, sift, utf8, with_leaders, without
+from meshwatch.llm.frames import (
+    Store,
+    among,
+    join_groups,
+    look_up,
+    scratch_tables,
+    sift,
+    utf8,
+    with_leaders,
+    without,
+)
 from meshwatch.llm.minhash import Similarity
 from meshwatch.workspace import as_table
 
@@ -32,26 +42,14 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), cr
     with scratch_tables() as store:
         signatures = store(map_texts(spread(texts), similarity.signatures, _SIGNATURES))
         usable = signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        equal = with_leaders(usable.select("doc_id", "fingerprint"), ["fingerprint"]).where("doc_id != leader")
-        twins = store(equal.groupBy("doc_id").agg(F.min("leader").alias("component")))
-
+        twins = store(_equal_sets(usable))
         tables = store(_led(_table_entries(without(usable, twins), similarity, store), store))
-        sets = store(map_texts(among(texts, store(tables.select("doc_id").distinct())), similarity.shingle_sets, _SETS))
-        crowded = store(tables.where(F.col("group_size") > crowd).select("doc_id").distinct())
-        finer = _led(store(_rare_shingle_entries(among(sets, crowded), similarity, store)), store)
-        entries = tables.where(F.col("group_size") <= crowd).unionByName(store(finer))
-
-        tried = store(entries.where("doc_id != leader AND leader_shingles <= reach").select("doc_id", "leader").distinct())
-        cores = store(connected_components(store(_confirmed(tried, sets, similarity)), store))
-        rest = store(_unsettled_pairs(entries, cores, store).join(tried, ["doc_id", "leader"], "left_anti"))
-        bridges = renamed(renamed(_confirmed(rest, sets, similarity), "doc_id", cores), "leader", cores)
-        merged = connected_components(store(bridges), store)
-
         members = signatures.select("doc_id", "n_shingles", F.col("doc_id").alias("component"))
-        for step in (twins, cores, merged):
-            members = renamed(members, "component", step)
-        named = with_leaders(store(members), ["component"]).select("doc_id", "n_shingles", F.col("leader").alias("component_id"))
-        return as_table(named.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+        for merges in (twins, *_link(texts, tables, similarity, crowd, store)):
+            members = renamed(members, "component", merges)
+        named = with_leaders(store(members), ["component"])
+        verdict = "leader AS component_id", "doc_id <=> leader AS kept"
+        return as_table(named.selectExpr("doc_id", "n_shingles", *verdict))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -59,13 +57,38 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return without(docs, as_table(group_near_copies(docs, similarity).where("NOT kept").select("doc_id")))
 
 
+def _equal_sets(signatures: DataFrame) -> DataFrame:
+    equal = with_leaders(signatures.select("doc_id", "fingerprint"), ["fingerprint"])
+    return equal.where("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("component"))
+
+
+def _link(
+    texts: DataFrame, tables: DataFrame, similarity: Similarity, crowd: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The components that links to the buckets' leaders make, and how the remaining links merge those."""
+    candidates = among(texts, store(tables.select("doc_id").distinct()))
+    sets = store(map_texts(candidates, similarity.shingle_sets, _SETS))
+    crowded = store(tables.where(F.col("group_size") > crowd).select("doc_id").distinct())
+    finer = _led(store(_rare_shingle_entries(among(sets, crowded), similarity, store)), store)
+    entries = tables.where(F.col("group_size") <= crowd).unionByName(store(finer))
+
+    in_reach = entries.where("doc_id != leader AND leader_shingles <= reach")
+    tried = store(in_reach.select("doc_id", "leader").distinct())
+    cores = store(connected_components(store(_confirmed(tried, sets, similarity)), store))
+    rest = store(_unsettled_pairs(entries, cores, store).join(tried, ["doc_id", "leader"], "left_anti"))
+    bridges = renamed(renamed(_confirmed(rest, sets, similarity), "doc_id", cores), "leader", cores)
+    return cores, connected_components(store(bridges), store)
+
+
 def _table_entries(signatures: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """An entry for each pair of a document's half-keys, leaving out half-keys that it alone has."""
     halves = signatures.select("doc_id", F.explode("half_keys").alias("key"))
     holders = halves.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
     lone = holders.where("doc_id = last").groupBy("doc_id").agg(F.collect_list("key").alias("lone"))
     shared = F.coalesce(F.array_except("half_keys", "lone"), "half_keys").alias("keys")
-    keys = store(signatures.join(lone, "doc_id", "left").select("doc_id", "n_shingles", shared).where("size(keys) > 1"))
+    keys = store(
+        signatures.join(lone, "doc_id", "left").select("doc_id", "n_shingles", shared).where("size(keys) > 1")
+    )
     firsts = keys.select("*", F.posexplode("keys").alias("place", "first"))
     pairs = firsts.select("*", F.explode(F.slice("keys", 1, F.col("place"))).alias("second"))
     reach = _reach(F.col("n_shingles"), similarity)
@@ -78,11 +101,15 @@ def _rare_shingle_entries(sets: DataFrame, similarity: Similarity, store: Store)
     This is prefix filtering with positions (Xiao et al., 2008). Boilerplate is frequent and so comes
     last, and a document with too much text of its own gets no entry at all.
     """
-    shingles = store(sets).select("doc_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("bucket"))
+    shingles = store(sets).select(
+        "doc_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("bucket")
+    )
     counts = store(shingles.groupBy("bucket").agg(F.count("*").alias("group_size")).where("group_size > 1"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("group_size"), "bucket")
     reach = _reach(F.row_number().over(commonest_first), similarity)
-    entries = join_groups(shingles, counts, "bucket").select("bucket", "doc_id", F.col("n_shingles").cast("long"), reach)
+    entries = join_groups(shingles, counts, "bucket").select(
+        "bucket", "doc_id", F.col("n_shingles").cast("long"), reach
+    )
     return entries.where(100 * F.col("reach") >= similarity.percent * F.col("n_shingles"))
 
 
@@ -96,7 +123,9 @@ def _led(entries: DataFrame, store: Store) -> DataFrame:
     """The entries that are not alone, with their bucket's size and its leader: the one of greatest reach."""
     best = F.max(F.struct("reach", "doc_id", "n_shingles"))
     buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("group_size"), best["doc_id"].alias("leader"), best["n_shingles"].alias("leader_shingles")
+        F.count("*").alias("group_size"),
+        best["doc_id"].alias("leader"),
+        best["n_shingles"].alias("leader_shingles"),
     )
     return join_groups(entries, store(buckets.where("group_size > 1")), "bucket")
 
@@ -107,14 +136,19 @@ def _unsettled_pairs(entries: DataFrame, cores: DataFrame, store: Store) -> Data
     Entries that agree in component, size and reach are matched as one class, so the members of a large
     component are never tried against each other.
     """
-    followers = entries.where("group_size > 2 AND doc_id != leader").select("bucket", "doc_id", "n_shingles", "reach")
+    followers = entries.where("group_size > 2 AND doc_id != leader").select(
+        "bucket", "doc_id", "n_shingles", "reach"
+    )
     placed = store(renamed(followers.withColumn("component", F.col("doc_id")), "component", cores))
     mixed = (F.min("component") != F.max("component")).alias("mixed")
     buckets = store(placed.groupBy("bucket").agg(F.count("*").alias("group_size"), mixed).where("mixed"))
     kind = F.struct("bucket", "n_shingles", "component", "reach").alias("kind")
-    larger = store(join_groups(placed, buckets, "bucket").select("bucket", F.col("doc_id").alias("leader"), kind))
+    larger = store(
+        join_groups(placed, buckets, "bucket").select("bucket", F.col("doc_id").alias("leader"), kind)
+    )
     smaller = larger.where("kind.n_shingles <= kind.reach").toDF("bucket", "doc_id", "class")
-    matches = look_up(larger, smaller.select("bucket", "class").distinct(), "bucket", spread_by="leader").where(
+    classes = smaller.select("bucket", "class").distinct()
+    matches = look_up(larger, classes, "bucket", spread_by="leader").where(
         "class < kind AND class.component != kind.component"
         " AND class.n_shingles <= kind.reach AND kind.n_shingles <= class.reach"
     )
@@ -126,8 +160,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     """Those of the stored pairs of ``doc_id`` and ``leader`` whose full sets are similar enough."""
     theirs = sift(sets.toDF("leader", "theirs"), pairs, "leader")[0]
     both = look_up(pairs, theirs, "leader", spread_by="doc_id").join(sift(sets, pairs)[0], "doc_id")
-    shared, ours, theirs = (
-        F.size(shingles).cast("long") for shingles in (F.array_intersect("shingles", "theirs"), "shingles", "theirs")
-    )
-    similar = (100 + similarity.percent) * shared >= similarity.percent * (ours + theirs)
+    shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
+    either = F.size("shingles") - shared + F.size("theirs")
+    similar = 100 * shared >= similarity.percent * either
     return both.where(similar).select("doc_id", "leader")

@@ -44,15 +44,14 @@ def cut_pieces(
     ``ids``, as little-endian 32-bit integers.
     """
     vocabulary = VocabularyFile(examples.sparkSession, tokenizer_path)
-    texts = examples.select(
-        "doc_id", valid_utf8("text").alias("text"), (valid_utf8(prompt) if prompt else F.lit(b"")).alias("prompt")
-    )
+    prompts = valid_utf8(prompt) if prompt else F.lit(b"")
+    texts = examples.select("doc_id", valid_utf8("text").alias("text"), prompts.alias("prompt"))
     schema = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
     return map_texts(spread(texts), partial(_cut, vocabulary, limits, end_id), schema, 4 << 20)
 
 
 def pack(pieces: DataFrame, limits: Limits, pool_size: int = 16_384) -> DataFrame:
-    """Set ``sequence_id`` and ``offset`` of pieces with ``doc_id``, ``start``, ``length`` and ``loss_tokens``.
+    """Set ``sequence_id`` and ``offset`` of the rows of ``cut_pieces``, with or without their ids.
 
     Pieces are dealt by hash into pools of about ``pool_size``, which mixes sources and makes the result
     independent of how the input is stored. Each pool is packed by the dot-product heuristic of
@@ -67,7 +66,9 @@ def pack(pieces: DataFrame, limits: Limits, pool_size: int = 16_384) -> DataFram
         lengths = pool["length"].to_numpy()
         demands = np.column_stack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()])
         sequences, offsets = fill_sequences(demands, np.array(astuple(limits)))
-        placed = pool.drop_columns("sequence_id").append_column("sequence_id", [sequences * pools + key[0].as_py()])
+        placed = pool.drop_columns("sequence_id").append_column(
+            "sequence_id", [sequences * pools + key[0].as_py()]
+        )
         return placed.append_column("offset", [offsets])
 
     pooled = stored.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))
@@ -78,7 +79,9 @@ def pack(pieces: DataFrame, limits: Limits, pool_size: int = 16_384) -> DataFram
 def assemble(placed: DataFrame, limits: Limits, pad_id: int) -> DataFrame:
     """A row per sequence: its padded ``ids``, and ``segments`` from which to mask attention and loss."""
     fields = "offset", "length", "loss_tokens", "doc_id", "start"
-    sequences = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct(*fields, "ids"))).alias("pieces"))
+    sequences = placed.groupBy("sequence_id").agg(
+        F.array_sort(F.collect_list(F.struct(*fields, "ids"))).alias("pieces")
+    )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     return sequences.select(
         "sequence_id",
@@ -116,9 +119,13 @@ def _cut(vocabulary: VocabularyFile, limits: Limits, end_id: int, batch: pa.Reco
     tokenizer = vocabulary.load(JsonTokenizer)
     prompts, answers = tokenizer.encode(batch["prompt"]), tokenizer.encode(batch["text"])
     end, nothing = (pa.scalar(value, pa.large_binary()) for value in (end_id.to_bytes(4, "little"), b""))
-    ids, offsets = flat_bytes(pc.binary_join_element_wise(binary_array(*prompts), binary_array(*answers), end, nothing))
+    ids, offsets = flat_bytes(
+        pc.binary_join_element_wise(binary_array(*prompts), binary_array(*answers), end, nothing)
+    )
     totals, unscored = np.diff(offsets) // 4, np.diff(prompts[1])
-    steps = np.where(totals - unscored > limits.loss_tokens, min(limits.tokens, limits.loss_tokens), limits.tokens)
+    steps = np.where(
+        totals - unscored > limits.loss_tokens, min(limits.tokens, limits.loss_tokens), limits.tokens
+    )
     counts = -(-totals // steps)
     example = np.repeat(np.arange(len(totals)), counts)
     starts = ranges(np.zeros_like(counts), counts) * steps[example]

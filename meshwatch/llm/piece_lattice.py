@@ -52,7 +52,9 @@ class Lattice:
         if len(np.unique(keys)) < len(keys):
             raise ValueError("two pieces have the same hash")
         self._pieces = SortedKeys(keys, np.arange(len(pieces)), NO_PIECE)
-        pairs = np.fromiter({ord(a) * _CODE_POINTS + ord(b) for piece in pieces for a, b in zip(piece, piece[1:])}, np.int64)
+        pairs = np.fromiter(
+            {ord(a) * _CODE_POINTS + ord(b) for piece in pieces for a, b in zip(piece, piece[1:])}, np.int64
+        )
         self._adjacent = SortedKeys(pairs, np.ones(len(pairs), bool), False)
 
     def segment(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -69,7 +71,8 @@ class Lattice:
         ends = np.empty(len(codes), np.int32)
         for words in np.split(order, np.flatnonzero(run_starts(lengths[order]))[1:]):
             places = borders[words, None] + np.arange(lengths[words].max(initial=0))
-            for some in np.array_split(places, min(math.ceil(places.size / _CHARACTERS_PER_SWEEP), len(words)) or 1):
+            sweeps = min(math.ceil(places.size / _CHARACTERS_PER_SWEEP), len(words))
+            for some in np.array_split(places, sweeps or 1):
                 ends[some] = self._trace(self._backpointers(codes[some]))
         return ends
 
@@ -129,9 +132,13 @@ class MergeRules:
             if piece[:cut] in index and piece[cut:] in index
         }
         self._joins = SortedKeys(np.fromiter(joins, np.int64), np.fromiter(joins.values(), float), -np.inf)
-        histories = [self._history([index[character] for character in piece], pieces, index, joins) for piece in pieces]
+        histories = [
+            self._history([index[character] for character in piece], pieces, index, joins) for piece in pieces
+        ]
         histories.append([(len(pieces), len(pieces), -math.inf)])
-        self._first, self._last, self._next = map(np.array, zip(*(stage for stages in histories for stage in stages)))
+        self._first, self._last, self._next = map(
+            np.array, zip(*(stage for stages in histories for stage in stages))
+        )
         self._start = offsets_of(list(map(len, histories)))
         self._is_built = self._first[self._start[1:] - 1] == np.arange(self._count)
         self._verdicts = np.full(1 << _VERDICT_BITS, -1)
@@ -139,7 +146,9 @@ class MergeRules:
     def _history(self, symbols: list[int], pieces: Sequence[str], index: dict, joins: dict) -> list[tuple]:
         stages = []
         while True:
-            options = [joins.get(left * self._count + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
+            options = [
+                joins.get(left * self._count + right, -math.inf) for left, right in zip(symbols, symbols[1:])
+            ]
             stages.append((symbols[0], symbols[-1], score := max(options, default=-math.inf)))
             if score == -math.inf:
                 return stages
@@ -165,7 +174,8 @@ class MergeRules:
             crossed = (across > before) & (across >= after)
             apart[pairs[crossed]] = False
             going = ~crossed & (np.maximum(before, after) > -np.inf)
-            pairs, ours, theirs = pairs[going], (ours + (before >= after))[going], (theirs + (before < after))[going]
+            ours, theirs = ours + (before >= after), theirs + (before < after)
+            pairs, ours, theirs = pairs[going], ours[going], theirs[going]
         return apart
 
 

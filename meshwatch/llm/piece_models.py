@@ -37,7 +37,8 @@ class PieceModel:
     merges_pairs: bool
     byte_fallback: bool
     dummy_prefix: bool
-    rewrites_text: bool
+    maps_characters: bool
+    squeezes_spaces: bool
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
@@ -47,8 +48,11 @@ class PieceModel:
         trainer, normalizer = (_settings(b"".join(model[part])) for part in (_TRAINER, _NORMALIZER))
         kinds = [Kind(piece.get(_KIND, Kind.NORMAL)) for piece in pieces]
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
-        if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX) or {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds):
-            raise ValueError("only unigram and BPE models with leading spaces and ordinary pieces are supported")
+        has_odd_pieces = Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds
+        if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX) or has_odd_pieces:
+            raise ValueError(
+                "only unigram and BPE models with leading spaces and ordinary pieces are supported"
+            )
         return cls(
             pieces=[piece[_TEXT].decode().replace(SPACE_MARK, " ") for piece in pieces],
             scores=[struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces],
@@ -56,7 +60,8 @@ class PieceModel:
             merges_pairs=model_type == _BPE,
             byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
             dummy_prefix=bool(normalizer.get(_DUMMY_PREFIX, True)),
-            rewrites_text=bool(normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZE_SPACES, True)),
+            maps_characters=bool(normalizer.get(_CHARACTER_MAP)),
+            squeezes_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
         )
 
 

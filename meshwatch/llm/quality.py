@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshwatch.llm import crf
-from meshwatch.llm.batches import Columns, binary_array, flat_bytes, map_texts, owners, rewrite_texts, spread, wrapped
+from meshwatch.llm.batches import (
+    Columns,
+    binary_array,
+    flat_bytes,
+    map_texts,
+    owners,
+    rewrite_texts,
+    spread,
+    wrapped,
+)
 from meshwatch.llm.frames import utf8
 from meshwatch.llm.line_features import NAMES, line_features
+from meshwatch.workspace import scratch_table
 
 ACCEPT_FROM = 0.7
 
@@ -33,12 +43,15 @@ def fit_quality(
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     lot = F.xxhash64(F.col("doc_id").cast("long"))
-    drawn = F.broadcast(known.select("doc_id", "quality", lot.alias("lot")).orderBy("lot").limit(max_documents))
+    drawn = F.broadcast(
+        known.select("doc_id", "quality", lot.alias("lot")).orderBy("lot").limit(max_documents)
+    )
     texts = docs.select("doc_id", utf8("text").alias("text")).join(drawn, "doc_id")
     described = map_texts(texts, _describe, "lot long, quality int, lines long, features binary")
-    so_far = F.sum("lines").over(Window.partitionBy(F.lit(0)).orderBy("lot"))
-    fitting = described.where(F.col("lines").between(1, max_lines // 2)).withColumn("so_far", so_far)
-    sample = fitting.where(F.col("so_far") <= max_lines).toArrow().sort_by("lot")
+    with scratch_table(described.where(F.col("lines").between(1, max_lines // 2))) as stored:
+        so_far = F.sum("lines").over(Window.orderBy("lot"))
+        last_lot = stored.select(F.when(so_far <= max_lines, F.col("lot")).alias("lot")).agg(F.max("lot"))
+        sample = stored.where(F.col("lot") <= last_lot.first()[0]).toArrow().sort_by("lot")
 
     data, offsets = flat_bytes(sample["features"].combine_chunks())
     features, offsets = data.view("<f4").reshape(-1, len(NAMES)).astype(float), offsets // _LINE_BYTES
@@ -56,12 +69,16 @@ def score_quality(docs: DataFrame, model: crf.LineCrf) -> DataFrame:
     def score(batch: pa.RecordBatch) -> Columns:
         return {"doc_id": batch["doc_id"], "score": text_scores(model, batch["text"])}
 
-    return map_texts(spread(docs.select("doc_id", utf8("text").alias("text"))), score, "doc_id long, score double")
+    return map_texts(
+        spread(docs.select("doc_id", utf8("text").alias("text"))), score, "doc_id long, score double"
+    )
 
 
 def keep_good(docs: DataFrame, model: crf.LineCrf, threshold: float = ACCEPT_FROM) -> DataFrame:
     """The documents that score at least ``threshold``."""
-    scored = rewrite_texts(spread(wrapped(docs)), lambda batch: {"score": text_scores(model, batch["text"])}, "score double")
+    scored = rewrite_texts(
+        spread(wrapped(docs)), lambda batch: {"score": text_scores(model, batch["text"])}, "score double"
+    )
     return scored.where(F.col("score") >= threshold).select("document.*")
 
 

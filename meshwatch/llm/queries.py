@@ -41,9 +41,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes, which keep equal texts together."""
     docs = DOCUMENTS.load(spark, data_dir)
     links = find_copies(docs).select("doc_id", F.col("keep_id").alias("neighbour"))
-    sized = docs.select("doc_id", (F.length(utf8("text")) + 1).alias("size"), F.crc32(utf8("text")).alias("text_crc32"))
+    sized = docs.select(
+        "doc_id", (F.length(utf8("text")) + 1).alias("size"), F.crc32(utf8("text")).alias("text_crc32")
+    )
     return assign_shards(sized, links, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
@@ -56,7 +64,9 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC files, with revisits for repeated payloads, and describe what is read back."""
     folder = run_folder(spark, "warc")
-    warc.write_archives(warc.page_chunks(PAGES.load(spark, data_dir), datetime.now(UTC)), folder, in_order=True)
+    warc.write_archives(
+        warc.page_chunks(PAGES.load(spark, data_dir), datetime.now(UTC)), folder, in_order=True
+    )
     return warc.describe_pages(warc.read_archives(spark, folder))
 
 
@@ -72,7 +82,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word repeats, and a digest of the words that it keeps."""
-    kept = F.trim(F.regexp_replace(utf8("document.text").cast("string"), rf"{WHITESPACE}{{2,}}|[\x09-\x0D]", " "))
+    kept = F.trim(
+        F.regexp_replace(utf8("document.text").cast("string"), rf"{WHITESPACE}{{2,}}|[\x09-\x0D]", " ")
+    )
     cut = cut_repeats(DOCUMENTS.load(spark, data_dir).select("doc_id", "text"))
     return cut.select("document.doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
@@ -101,7 +113,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> LineCrf:
     """The quality model of a folder's documents and labels, of which a quarter is held out."""
-    return quality.fit_quality(DOCUMENTS.load(spark, data_dir), LABELS.load(spark, data_dir).where(~_is_held_out()))
+    return quality.fit_quality(
+        DOCUMENTS.load(spark, data_dir), LABELS.load(spark, data_dir).where(~_is_held_out())
+    )
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
@@ -109,7 +123,9 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     limits = packing.Limits()
     pieces = packing.cut_pieces(docs, installed(BYTE_TOKENIZER), limits, END_ID)
     placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), limits)
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
+    return placed.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
+    )
 
 
 def _is_held_out() -> Column:

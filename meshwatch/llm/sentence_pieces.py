@@ -19,6 +19,7 @@ from meshwatch.llm.batches import (
     map_batches,
     map_texts,
     offsets_of,
+    ranges,
     slices,
     spread,
 )
@@ -39,7 +40,9 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """
     vocabulary = VocabularyFile(docs.sparkSession, model_path)
     texts = spread(docs.select("doc_id", valid_utf8("text").alias("text")))
-    return map_texts(texts, partial(_encode, vocabulary), "doc_id long, ids array<int>, lossless boolean", 4 << 20)
+    return map_texts(
+        texts, partial(_encode, vocabulary), "doc_id long, ids array<int>, lossless boolean", 4 << 20
+    )
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -75,7 +78,8 @@ class PieceCodec:
         self._lattice = Lattice(pieces, [model.scores[number] for number in normal], model.merges_pairs)
         self._unknown_id = model.kinds.index(Kind.UNKNOWN)
         self._ids = np.array([*normal, self._unknown_id, NO_PIECE], "<i4")
-        self._normalizer = SentencePieceProcessor(model_proto=content) if model.rewrites_text else None
+        rewrites_text = model.maps_characters or model.squeezes_spaces
+        self._normalizer = SentencePieceProcessor(model_proto=content) if rewrites_text else None
         self._spaces_begin_words = " " in pieces and not any(" " in piece.lstrip(" ") for piece in pieces)
         self._memo = WordMemo(self._encode_words)
 
@@ -86,12 +90,14 @@ class PieceCodec:
                 self._byte_ids[ord(surfaces[-1])] = number
             else:
                 surfaces.append({Kind.NORMAL: piece.encode(), Kind.UNKNOWN: _UNKNOWN_SURFACE}.get(kind, b""))
+        # A text's opening pieces lose their space: the first one, and any that have said nothing before it.
+        strips = model.dummy_prefix or model.squeezes_spaces
         opening = [
-            surface.removeprefix(b" ") if kind == Kind.NORMAL and model.dummy_prefix else surface
+            surface.removeprefix(b" ") if kind == Kind.NORMAL and strips else surface
             for surface, kind in zip(surfaces, model.kinds)
         ]
         self._surfaces = pa.array(surfaces + opening, pa.large_binary())
-        self._is_spoken = np.array(model.kinds) != Kind.CONTROL
+        self._is_spoken = np.array(list(map(bool, opening if model.squeezes_spaces else surfaces)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
@@ -112,13 +118,15 @@ class PieceCodec:
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown_id)
         spoken = np.append(np.flatnonzero(self._is_spoken[ids]), len(ids))
         firsts = spoken[np.searchsorted(spoken, offsets[:-1])]
-        ids[firsts[firsts < offsets[1:]]] += size
+        ids[ranges(offsets[:-1], np.minimum(firsts + 1, offsets[1:]) - offsets[:-1])] += size
         data, piece_offsets = flat_bytes(self._surfaces.take(ids))
         texts = binary_array(data, piece_offsets[offsets])
         try:
             return texts.cast(pa.large_string())
         except pa.ArrowInvalid:
-            mended = (_STRAY_BYTE.sub("�", text.decode(errors="surrogateescape")) for text in texts.to_pylist())
+            mended = (
+                _STRAY_BYTE.sub("�", text.decode(errors="surrogateescape")) for text in texts.to_pylist()
+            )
             return pa.array(mended, pa.large_string())
 
     def _encode_words(self, words: pa.Array) -> Encoded:

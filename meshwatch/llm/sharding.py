@@ -7,7 +7,7 @@ import itertools
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meshwatch.llm.frames import Store, look_up, scratch_tables
@@ -20,7 +20,9 @@ _GAIN_CLASSES = 4
 _QUOTA_CELLS = 1 << 16
 
 
-def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int = 10, slack: float = 0.0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, links: DataFrame, shards: int, rounds: int = 10, slack: float = 0.0
+) -> DataFrame:
     """Set ``shard`` and ``slot`` (gapless from 0 in each shard) of rows with ``doc_id`` and ``size``.
 
     ``links`` has ``doc_id`` and ``neighbour``; direction, repeats and unknown ends do not matter.
@@ -36,7 +38,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"there must be 1 to {MAX_SHARDS} shards")
     with scratch_tables() as store:
-        sized = docs.drop("shard", "slot").withColumn("size", F.coalesce(F.col("size").cast("long"), F.lit(0)))
+        sized = docs.drop("shard", "slot").withColumn("size", F.zeroifnull(F.col("size").cast("long")))
         nodes = store(sized.select("doc_id", "size", F.struct("*").alias("row")))
         ends = links.select("doc_id", "neighbour").where("doc_id != neighbour")
         edges = store(ends.union(ends.select("neighbour", "doc_id")).distinct())
@@ -64,11 +66,14 @@ def _propagate(
     idle_rounds = 0
     for round_no in range(rounds):
         wishes = store(_wishes(labels, edges, round_no, tickets))
-        cells = wishes.where("gain > 0").groupBy("shard", "target", "priority").agg(F.sum("size").alias("size")).collect()
+        movers = wishes.where("gain > 0").groupBy("shard", "target", "priority")
+        cells = movers.agg(F.sum("size").alias("size")).collect()
         asked = [cell for cell in cells if cell.priority is not None]
         refused, loads = grant_moves(asked, loads, capacity)
         granted = (F.col("gain") > 0) & (F.col("priority") > F.lit(refused)[F.col("target")])
-        labels = wishes.select("doc_id", "size", F.when(granted, F.col("target")).otherwise(F.col("shard")).alias("shard"))
+        labels = wishes.select(
+            "doc_id", "size", F.when(granted, F.col("target")).otherwise(F.col("shard")).alias("shard")
+        )
         idle_rounds = 0 if any(cell.priority > refused[cell.target] for cell in asked) else idle_rounds + 1
         if not cells or idle_rounds == min(round_no, 2) > 1:
             break

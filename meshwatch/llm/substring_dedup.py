@@ -10,7 +10,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshwatch.llm.batches import Columns, as_batch, binary_array, flat_bytes, map_texts, offsets_of, rewrite_texts, spread, sums, wrapped
+from meshwatch.llm.batches import (
+    Columns,
+    as_batch,
+    binary_array,
+    flat_bytes,
+    map_texts,
+    offsets_of,
+    rewrite_texts,
+    spread,
+    sums,
+    wrapped,
+)
 from meshwatch.llm.frames import sift, utf8
 from meshwatch.llm.super_kmers import SuperKmers, gram_hashes
 from meshwatch.llm.words import Words
@@ -45,7 +56,9 @@ def find_repeats(docs: DataFrame, window: int = 50, frequent: int = 256) -> Data
     buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 2 * shuffle_width(spark))
     texts = spread(texts)
     demoted = spark.sparkContext.broadcast(_frequent_grams(texts, window, frequent))
-    bundles = map_texts(texts, partial(_bundle, window, demoted, buckets), "bucket long, bundle binary", _SLICE_BYTES)
+    bundles = map_texts(
+        texts, partial(_bundle, window, demoted, buckets), "bucket long, bundle binary", _SLICE_BYTES
+    )
     schema = arrow_schema(_SPANS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +68,11 @@ def find_repeats(docs: DataFrame, window: int = 50, frequent: int = 256) -> Data
             yield as_batch({"doc_id": doc_ids, "start": starts, "end": starts + windows + window - 1}, schema)
 
     spans = bundles.groupBy("bucket").applyInArrow(compare, _SPANS)
-    return as_table(spans.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    return as_table(
+        spans.repartition("doc_id").groupBy("doc_id").agg(
+            F.collect_list(F.struct("start", "end")).alias("spans")
+        )
+    )
 
 
 def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -74,16 +91,21 @@ def _frequent_grams(texts: DataFrame, window: int, frequent: int) -> np.ndarray:
     """The sorted hashes of a bounded number of the most frequent grams. They affect only the layout."""
 
     def count(batch: pa.RecordBatch) -> Columns:
-        grams, counts = np.unique(gram_hashes(Words.of(*flat_bytes(batch["text"])), window), return_counts=True)
+        grams, counts = np.unique(
+            gram_hashes(Words.of(*flat_bytes(batch["text"])), window), return_counts=True
+        )
         return {"gram": grams[counts >= _FREQUENT_IN_SLICE], "seen": counts[counts >= _FREQUENT_IN_SLICE]}
 
-    counts = map_texts(texts, count, "gram long, seen long", _SLICE_BYTES).groupBy("gram").agg(F.sum("seen").alias("seen"))
+    sightings = map_texts(texts, count, "gram long, seen long", _SLICE_BYTES)
+    counts = sightings.groupBy("gram").agg(F.sum("seen").alias("seen"))
     top = counts.where(F.col("seen") > frequent).orderBy(F.desc("seen"), "gram").limit(_MAX_FREQUENT_GRAMS)
     return np.sort(top.toArrow()["gram"].to_numpy().astype(np.uint64))
 
 
 def _bundle(window: int, demoted: Broadcast, buckets: int, batch: pa.RecordBatch) -> Columns:
-    runs = SuperKmers.cut(batch["doc_id"].to_numpy(), Words.of(*flat_bytes(batch["text"])), window, demoted.value)
+    runs = SuperKmers.cut(
+        batch["doc_id"].to_numpy(), Words.of(*flat_bytes(batch["text"])), window, demoted.value
+    )
     bundles = dict(SuperKmers.join(runs.settle_copies()).bundles(buckets))
     return {"bucket": list(bundles), "bundle": list(bundles.values())}
 
@@ -107,13 +129,17 @@ def _cut(batch: pa.RecordBatch) -> Columns:
     words = Words.of(data, offsets)
     text, spans = batch["spans"].value_parent_indices().to_numpy(), batch["spans"].flatten()
     opened, closed = (
-        np.bincount(words.offsets[text] + np.minimum(spans.field(edge), words.counts[text]), minlength=len(words) + 1)
+        np.bincount(
+            words.offsets[text] + np.minimum(spans.field(edge), words.counts[text]), minlength=len(words) + 1
+        )
         for edge in ("start", "end")
     )
     is_removed = np.cumsum(opened - closed)[:-1] > 0
     removed = np.flatnonzero(is_removed)
     starts = words.starts[removed]
-    ends = np.minimum(np.append(words.starts, len(data))[removed + 1], offsets[np.searchsorted(offsets, starts, "right")])
+    ends = np.minimum(
+        np.append(words.starts, len(data))[removed + 1], offsets[np.searchsorted(offsets, starts, "right")]
+    )
     borders = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))
     lost = offsets_of(ends - starts)[np.searchsorted(starts, offsets)]

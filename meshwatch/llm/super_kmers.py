@@ -17,7 +17,9 @@ from meshwatch.llm.words import Words, mix, sequence_hashes
 
 GRAM = 6
 
-_HEAD = np.dtype([("minimiser", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("bytes", "<i4")])
+_HEAD = np.dtype(
+    [("minimiser", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("bytes", "<i4")]
+)
 _DEMOTED = np.uint64(1 << 63)
 _LONGEST_RUN = 256
 _PRESCREEN_MASK = (1 << 20) - 1
@@ -51,7 +53,9 @@ class SuperKmers:
 
         spaced, offsets = words.single_spaced()
         content, starts, ends = spaced.tobytes(), offsets[first], offsets[first + windows + window - 1]
-        strings = pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.large_binary())
+        strings = pa.array(
+            [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.large_binary()
+        )
         fields = least[first], doc_ids[text], first - words.offsets[text], windows, ends - starts
         return cls(np.asarray(np.rec.fromarrays(fields, _HEAD)), strings)
 
@@ -76,7 +80,8 @@ class SuperKmers:
         """The runs still in doubt, and as known repeats those that an earlier document has whole."""
         repeated = _after_first(self.strings.dictionary_encode().indices.to_numpy(), self.heads["doc_id"])
         repeated |= self.heads["bytes"] == 0
-        return self[~repeated], _known_repeats(*(self.heads[name][repeated] for name in ("doc_id", "start", "windows")))
+        copies = self.heads[repeated]
+        return self[~repeated], _known_repeats(copies["doc_id"], copies["start"], copies["windows"])
 
     def bundles(self, buckets: int) -> Iterator[tuple[int, bytes]]:
         """Each bucket's number, and its runs compressed together."""
@@ -85,7 +90,8 @@ class SuperKmers:
         runs, numbers, compressor = self[order], numbers[order], zstandard.ZstdCompressor(1)
         data, offsets = flat_bytes(runs.strings)
         for start, end in itertools.pairwise([*np.flatnonzero(run_starts(numbers)).tolist(), len(order)]):
-            parts = (end - start).to_bytes(4, "little"), runs.heads[start:end].tobytes(), data[offsets[start] : offsets[end]]
+            heads, strings = runs.heads[start:end], data[offsets[start] : offsets[end]]
+            parts = len(heads).to_bytes(4, "little"), heads.tobytes(), strings
             yield numbers[start], compressor.compress(b"".join(parts))
 
     def repeated_windows(self, window: int) -> "SuperKmers":
@@ -133,7 +139,9 @@ def _known_repeats(doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray)
     firsts = np.flatnonzero(run_starts(doc_ids, starts - before[:-1]))
     merged = np.diff(before[firsts], append=before[-1])
     fields = mix(doc_ids[firsts]), doc_ids[firsts], starts[firsts], merged, np.zeros_like(merged)
-    return SuperKmers(np.asarray(np.rec.fromarrays(fields, _HEAD)), pa.array([b""] * len(firsts), pa.large_binary()))
+    return SuperKmers(
+        np.asarray(np.rec.fromarrays(fields, _HEAD)), pa.array([b""] * len(firsts), pa.large_binary())
+    )
 
 
 def _positions_of(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -19,7 +19,9 @@ _COUNTS = "doc_id long, n_bytes long, n_tokens long"
 _STRETCHES = "row_no long, doc_id long, n_bytes long, start long, head long, tail long, n_tokens long"
 _WIDENING = 8
 # Where the two characters at hand prove a token boundary; JsonTokenizer says why.
-_STABLE = regex.compile(r"(?<=[\p{L}\p{N}\p{P}\p{S}\p{M}])[ \t\r\n]|(?<=\p{L})[\p{N}\p{P}]|(?<=\p{N})[\p{L}\p{P}]")
+_STABLE = regex.compile(
+    r"(?<=[\p{L}\p{N}\p{P}\p{S}\p{M}])[ \t\r\n]|(?<=\p{L})[\p{N}\p{P}]|(?<=\p{N})[\p{L}\p{P}]"
+)
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
@@ -50,7 +52,9 @@ def count_tokens(
 
 def _count_whole(vocabulary: VocabularyFile, batch: pa.RecordBatch) -> Columns:
     _, offsets = vocabulary.load(JsonTokenizer).encode(batch["text"])
-    return {"doc_id": batch["doc_id"], "n_bytes": pc.binary_length(batch["text"]), "n_tokens": np.diff(offsets)}
+    return {
+        "doc_id": batch["doc_id"], "n_bytes": pc.binary_length(batch["text"]), "n_tokens": np.diff(offsets)
+    }
 
 
 def _aligned_stretches(
@@ -74,7 +78,9 @@ def _aligned_stretches(
         failed = stretches.where("tail IS NULL")
         if failed.isEmpty():
             return reduce(DataFrame.union, rounds)
-        again = failed.groupBy("row_no").agg(F.collect_list((F.col("start") / chunk_bytes).cast("int")).alias("chunks"))
+        again = failed.groupBy("row_no").agg(
+            F.collect_list((F.col("start") / chunk_bytes).cast("int")).alias("chunks")
+        )
         wanted = huge.join(again, "row_no").withColumn("chunk_no", F.explode("chunks"))
         overlap *= _WIDENING
 
@@ -83,7 +89,9 @@ def _splice(stretches: DataFrame) -> DataFrame:
     """Add up each text's stretches, every one of which must end where the next one begins."""
     next_head = F.coalesce(F.lead("head").over(Window.partitionBy("row_no").orderBy("start")), "n_bytes")
     apart = F.raise_error(F.format_string("the chunks of document %s do not meet", "doc_id"))
-    met = stretches.withColumn("n_tokens", F.when(F.col("tail") == next_head, F.col("n_tokens")).otherwise(apart))
+    met = stretches.withColumn(
+        "n_tokens", F.when(F.col("tail") == next_head, F.col("n_tokens")).otherwise(apart)
+    )
     return met.groupBy("row_no", "doc_id", "n_bytes").agg(F.sum("n_tokens").alias("n_tokens")).drop("row_no")
 
 

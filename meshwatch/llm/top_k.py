@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meshwatch.llm.batches import Columns, as_batch, map_batches
@@ -37,7 +37,9 @@ def quantize(rows: DataFrame, column: str, scale: float) -> DataFrame:
     scaled = F.transform(column, lambda value: value.cast("double") * scale)
     squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
     usable = rows.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda value: F.floor(value)).alias("vector"))
+    return usable.select(
+        F.col("vec_id").cast("long"), F.transform(scaled, lambda value: F.floor(value)).alias("vector")
+    )
 
 
 def top_k(
@@ -61,29 +63,20 @@ def top_k(
     chosen = _farthest_first(_matrix(sample["vector"]).astype(float), pivots)
     schema = arrow_schema(_HITS)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            distances = _distances(_matrix(batch["vector"], chosen.shape[1]).astype(float), chosen)
-            yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "distances": list_array(distances)}
-
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return pa.Table.from_batches([as_batch(_search_block(asking, offered, k), schema)])
 
     with scratch_tables() as store:
-        asking, offered = (
-            store(map_batches(side.groupBy("vec_id").agg(F.min("vector").alias("vector")), measure, "vec_id long, vector array<long>, distances array<double>"))
-            for side in (queries, candidates)
-        )
-        rows, columns = (
-            max(math.ceil(side.count() / block), 1) for side, block in ((asking, query_block), (offered, candidate_block))
-        )
-        asking = asking.withColumn("row", _own_block(rows)).withColumn("column", _every_block(columns))
-        offered = offered.withColumn("row", _every_block(rows)).withColumn("column", _own_block(columns))
-        tasks = shuffle_width(queries.sparkSession)
-        asking, offered = (side.repartition(tasks, "row", "column").groupBy("row", "column") for side in (asking, offered))
+        asking, offered = (store(_with_distances(side, chosen)) for side in (queries, candidates))
+        rows = max(math.ceil(asking.count() / query_block), 1)
+        columns = max(math.ceil(offered.count() / candidate_block), 1)
+        asking = _in_tiles(asking, _own_block(rows), _every_block(columns))
+        offered = _in_tiles(offered, _every_block(rows), _own_block(columns))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         hits = asking.cogroup(offered).applyInArrow(search, _HITS)
-        return as_table(hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        return as_table(
+            hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        )
 
 
 @dataclass(frozen=True)
@@ -95,7 +88,9 @@ class PivotTable:
     squared_norms: np.ndarray
     distances: np.ndarray
 
-    def search(self, query_id: int, query: np.ndarray, to_pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    def search(
+        self, query_id: int, query: np.ndarray, to_pivots: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ids, their scores, and how many candidates had to be scored to be sure of them."""
         nearest = np.zeros(len(self.ids))
         for distances, distance in zip(self.distances, to_pivots):
@@ -115,15 +110,38 @@ class PivotTable:
         return ids, scores, scored
 
 
+def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            distances = _distances(_matrix(batch["vector"], pivots.shape[1]).astype(float), pivots)
+            yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "distances": list_array(distances)}
+
+    distinct = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return map_batches(distinct, measure, "vec_id long, vector array<long>, distances array<double>")
+
+
+def _in_tiles(rows: DataFrame, row: Column, column: Column) -> GroupedData:
+    placed = rows.withColumn("row", row).withColumn("column", column)
+    return placed.repartition(shuffle_width(rows.sparkSession), "row", "column").groupBy("row", "column")
+
+
 def _search_block(asking: pa.Table, offered: pa.Table, k: int) -> Columns:
-    vectors = _matrix(pa.chunked_array([*asking["vector"].chunks, *offered["vector"].chunks], offered["vector"].type))
+    vectors = _matrix(
+        pa.chunked_array([*asking["vector"].chunks, *offered["vector"].chunks], offered["vector"].type)
+    )
     squared_norms = np.square(vectors, dtype=float).sum(axis=1)
     # Floating point is faster, and exact while no partial sum outgrows its significand.
     largest = squared_norms.max(initial=0)
     vectors = vectors.astype(np.float32 if largest < 2**24 else np.float64 if largest < 2**52 else np.int64)
     count, hits = asking.num_rows, {"query_id": [], "vec_id": [], "score": []}
-    table = PivotTable(offered["vec_id"].to_numpy(), vectors[count:], squared_norms[count:], _matrix(offered["distances"]).T.copy())
-    for query_id, query, to_pivots in zip(asking["vec_id"].to_pylist(), vectors, _matrix(asking["distances"])):
+    table = PivotTable(
+        offered["vec_id"].to_numpy(),
+        vectors[count:],
+        squared_norms[count:],
+        _matrix(offered["distances"]).T.copy(),
+    )
+    queries = zip(asking["vec_id"].to_pylist(), vectors, _matrix(asking["distances"]))
+    for query_id, query, to_pivots in queries:
         ids, scores, _ = table.search(query_id, query, to_pivots, k)
         hits["query_id"] += [query_id] * len(ids)
         hits["vec_id"] += ids.tolist()

@@ -125,7 +125,9 @@ class JsonTokenizer:
         apart = np.concatenate([[True], ~self._cuts(data)[offsets[1:-1]], [True]])
         apart[::_WORDS_PER_CALL] = True
         strings = binary_array(data, offsets[apart]).cast(pa.large_string()).to_pylist()
-        lists = [encoding.ids for encoding in self.library.encode_batch_fast(strings, add_special_tokens=False)]
+        lists = [
+            encoding.ids for encoding in self.library.encode_batch_fast(strings, add_special_tokens=False)
+        ]
         ids = np.fromiter(itertools.chain.from_iterable(lists), "<i4")
         if not self.splits_locally:
             return ids, offsets_of(list(map(len, lists)))

@@ -7,7 +7,6 @@ repeats its record's two heads, so a filter on them keeps or drops whole records
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -39,7 +38,9 @@ def header(name: str) -> Column:
     return F.nullif(F.regexp_extract("warc_head", field_pattern(name), 1), F.lit(""))
 
 
-def page_chunks(pages: DataFrame, fetched_at: datetime, revisit_from: int = 1_000, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def page_chunks(
+    pages: DataFrame, fetched_at: datetime, revisit_from: int = 1_000, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """The chunks of one record for each row with ``page_id``, ``url`` and ``html``.
 
     Among equal payloads of at least ``revisit_from`` bytes, the page with the largest id is a response,
@@ -47,8 +48,12 @@ def page_chunks(pages: DataFrame, fetched_at: datetime, revisit_from: int = 1_00
     ``url`` becomes ``about:blank``, and spaces and control characters in it become ``%20``. A repeated row
     makes the same record again. Rows without an id are responses.
     """
-    payloads = pages.select(F.col("page_id").cast("long").alias("doc_id"), "url", utf8("html").alias("payload"))
-    copies = find_copies(payloads.where(F.length("payload") >= revisit_from), F.col("payload"), F.bitwise_not("doc_id"))
+    payloads = pages.select(
+        F.col("page_id").cast("long").alias("doc_id"), "url", utf8("html").alias("payload")
+    )
+    copies = find_copies(
+        payloads.where(F.length("payload") >= revisit_from), F.col("payload"), F.bitwise_not("doc_id")
+    )
     revisits = copies.where("doc_id != keep_id").drop("group_size")
     suspects, responses = sift(payloads, revisits)
     records = suspects.join(revisits, "doc_id", "left").unionByName(responses, allowMissingColumns=True)
@@ -57,7 +62,9 @@ def page_chunks(pages: DataFrame, fetched_at: datetime, revisit_from: int = 1_00
     http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
     records = records.withColumns(
         {
-            "record_id": _record_id(F.coalesce(F.col("doc_id").cast("string"), F.concat_ws(" ", "url", F.sha1("payload")))),
+            "record_id": _record_id(
+                F.coalesce(F.col("doc_id").cast("string"), F.concat_ws(" ", "url", F.sha1("payload")))
+            ),
             "http_head": _head("HTTP/1.1 200 OK", http_fields).cast("binary"),
             "body": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
         }
@@ -66,7 +73,9 @@ def page_chunks(pages: DataFrame, fetched_at: datetime, revisit_from: int = 1_00
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),
         "WARC-Date": F.lit(f"{fetched_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
-        "WARC-Target-URI": F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.lit("about:blank")),
+        "WARC-Target-URI": F.coalesce(
+            F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.lit("about:blank")
+        ),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1("payload")),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
         "WARC-Refers-To": _record_id(F.col("keep_id").cast("string")),
@@ -76,8 +85,12 @@ def page_chunks(pages: DataFrame, fetched_at: datetime, revisit_from: int = 1_00
     }
     headed = records.select("record_id", _head("WARC/1.1", fields).alias("warc_head"), "http_head", "body")
     start = F.col("chunk_no") * chunk_bytes
-    stretch = {"data": F.substring("body", start + 1, F.lit(chunk_bytes)), "is_last": F.length("body") - start <= chunk_bytes}
-    return headed.withColumn("chunk_no", chunk_numbers("body", chunk_bytes)).withColumns(stretch).select(*_WRITTEN)
+    stretch = {
+        "data": F.substring("body", start + 1, F.lit(chunk_bytes)),
+        "is_last": F.length("body") - start <= chunk_bytes,
+    }
+    numbered = headed.withColumn("chunk_no", chunk_numbers("body", chunk_bytes))
+    return numbered.withColumns(stretch).select(*_WRITTEN)
 
 
 def write_archives(
@@ -91,7 +104,7 @@ def write_archives(
     """
     spark = chunks.sparkSession
     files.make_folder(spark, folder)
-    prefix = _uri(f"{files.qualified(spark, folder)}/{uuid.uuid4().hex}")
+    prefix = f"{files.uri(spark, folder)}/{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
@@ -101,7 +114,8 @@ def write_archives(
 
     chunks = chunks.select(*_WRITTEN)
     if not in_order:
-        chunks = chunks.repartition("record_id").dropDuplicates(["record_id", "chunk_no"]).sortWithinPartitions("record_id", "chunk_no")
+        place = ["record_id", "chunk_no"]
+        chunks = chunks.repartition("record_id").dropDuplicates(place).sortWithinPartitions(place)
     return as_table(map_batches(chunks, write, _INDEX))
 
 
@@ -113,10 +127,15 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         paths = (path for batch in batches for path in batch["path"].to_pylist())
-        chunks = (chunk for path in paths for chunk in read_archive(_uri(path), chunk_bytes))
-        return _batched(((chunk, len(chunk.data) + len(chunk.warc_head) + len(chunk.http_head)) for chunk in chunks), Chunk._fields)
-
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+        chunks = (chunk for path in paths for chunk in read_archive(files.escaped(path), chunk_bytes))
+        return _batched(
+            ((chunk, len(chunk.data) + len(chunk.warc_head) + len(chunk.http_head)) for chunk in chunks),
+            Chunk._fields,
+        )
+
+    listing = spark.read.format("binaryFile").options(
+        pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
+    )
     return map_batches(listing.load(folder).select("path"), read, _CHUNKS)
 
 
@@ -127,11 +146,20 @@ def describe_pages(chunks: DataFrame) -> DataFrame:
     """
     page_id = header("Page-ID").try_cast("long").alias("page_id")
     kind, target = header("WARC-Type").alias("record_type"), header("WARC-Refers-To").alias("target")
-    records = as_table(chunks.where("is_last").select(page_id, "payload_bytes", "payload_digest", kind, "record_id", target))
+    records = as_table(
+        chunks.where("is_last").select(page_id, "payload_bytes", "payload_digest", kind, "record_id", target)
+    )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     full = records.where(~is_revisit).drop("target")
-    targets = full.withColumnsRenamed({"record_id": "target", "page_id": "refers_to"}).drop("record_type").distinct()
-    revisits = look_up(records.where(is_revisit).select("page_id", "record_type", "target"), targets, "target", "page_id", "left")
+    renamed = full.withColumnsRenamed({"record_id": "target", "page_id": "refers_to"})
+    targets = renamed.drop("record_type").distinct()
+    revisits = look_up(
+        records.where(is_revisit).select("page_id", "record_type", "target"),
+        targets,
+        "target",
+        "page_id",
+        "left",
+    )
     return full.drop("record_id").unionByName(revisits.drop("target"), allowMissingColumns=True)
 
 
@@ -146,10 +174,6 @@ def _record_id(name: Column) -> Column:
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _uri(location: str) -> str:
-    return quote(location, safe=":/@")
-
-
 def _batched(sized_rows: Iterable[tuple[tuple, int]], names: tuple[str, ...]) -> Iterator[Columns]:
     rows, held = [], 0
     for row, size in sized_rows:

@@ -95,7 +95,8 @@ def _write_record(first: Chunk, following: Iterator[Chunk], stream: BinaryIO, le
     stated = _field(first.warc_head, "WARC-Payload-Digest").lower()
     has_own_digest = stated.startswith("sha1:") and _field(first.warc_head, "WARC-Type") != "revisit"
     spellings = digest.hexdigest(), base64.b32encode(digest.digest()).decode().lower()
-    if size != int(_field(first.warc_head, "Content-Length")) or has_own_digest and stated[5:] not in spellings:
+    has_stated_size = size == int(_field(first.warc_head, "Content-Length"))
+    if not has_stated_size or (has_own_digest and stated[5:] not in spellings):
         raise BrokenRecord(f"the payload of record {first.record_id} does not match its header")
     stream.write(member.compress(_RECORD_END) + member.flush())
 
