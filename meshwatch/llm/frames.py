@@ -17,6 +17,7 @@ _SALT = "_salt"
 _MAX_FILTER_WORDS = 1 << 21
 _HOT_KEYS_PER_PARTITION = 4
 _MAX_HOT_KEYS = 1 << 16
+_ROWS_PER_COPY = 64
 
 
 def column_named(name: str) -> Column:
@@ -73,41 +74,40 @@ def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return matching(sift(docs, ids)[0], ids, "left_semi")
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents that the stored table ``ids`` does not list."""
-    suspects, others = sift(docs, ids)
-    return others.union(matching(suspects, ids, "left_anti"))
+def without(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose key the stored table ``ids`` does not list."""
+    suspects, others = sift(rows, ids, key)
+    return others.union(matching(suspects, ids, "left_anti", key))
 
 
-def matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on ``doc_id`` that leaves the order of the columns alone."""
-    listed = ids.select(F.col("doc_id").alias("listed"))
-    return docs.join(listed, docs["doc_id"] == listed["listed"], how)
-
-
-def salt(rows: DataFrame, spread_by: str) -> Column:
-    """A number that deals the rows of any one key to all shuffle partitions, by another column."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession))).cast("int")
+def matching(rows: DataFrame, ids: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
+    """A semi or anti join that leaves the order of the columns alone."""
+    listed = ids.select(F.col(key).alias("listed"))
+    return rows.join(listed, rows[key] == listed["listed"], how)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join with a table of few rows per key. Those of a hot key are copied to where they are asked for."""
-    salted = rows.withColumn(_SALT, salt(rows, spread_by))
-    answers = salted.select(key, _SALT).distinct().join(table, key)
-    return salted.join(answers, [key, _SALT], how).drop(_SALT)
+    """A join that deals out a hot key's rows by another column, and copies its matches to each part."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("group_size"))
+    parts = F.least(F.ceil(F.col("group_size") / _ROWS_PER_COPY), F.lit(shuffle_width(rows.sparkSession)))
+    hot, count = _largest(sizes.withColumn(_SALT, parts), key).select(key, _SALT), F.coalesce(_SALT, F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn(_SALT, F.pmod(F.xxhash64(spread_by), count))
+    copied = table.join(hot, key, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(copied, [key, _SALT], how).drop(_SALT)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Join rows with a stored table that has each key's ``group_size`` and a few more numbers.
-
-    A fixed number of the largest groups is broadcast. That leaves no group in the shuffle with more
-    than a fraction of a partition's rows.
-    """
-    count = min(_HOT_KEYS_PER_PARTITION * shuffle_width(rows.sparkSession), _MAX_HOT_KEYS)
-    hot = F.broadcast(groups.orderBy(F.desc("group_size"), key).limit(count))
+    """Join rows with a narrow stored table that has ``group_size``. Rows of hot keys are not shuffled."""
+    hot = _largest(groups, key)
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups, key))
 
 
+def _largest(groups: DataFrame, key: str) -> DataFrame:
+    """A fixed number of the largest groups, broadcast. No other holds more than a fraction of a partition."""
+    count = min(_HOT_KEYS_PER_PARTITION * shuffle_width(groups.sparkSession), _MAX_HOT_KEYS)
+    return F.broadcast(groups.orderBy(F.desc("group_size"), key).limit(count))
+
+
 def with_leaders(rows: DataFrame, keys: Sequence[str], rank: Column | None = None) -> DataFrame:
     """Replace ``keys`` by the group's ``group_size`` and ``leader``: the id of lowest rank, then id.
 
@@ -116,7 +116,8 @@ def with_leaders(rows: DataFrame, keys: Sequence[str], rank: Column | None = Non
     order = F.struct((F.lit(0) if rank is None else rank).alias("rank"), "doc_id")
     part = Window.partitionBy(*keys, _SALT).orderBy(order)
     whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parts = rows.withColumn(_SALT, salt(rows, "doc_id")).withColumns(
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_width(rows.sparkSession)))
+    parts = rows.withColumn(_SALT, salt).withColumns(
         {
             "_best": F.first(order).over(whole_part),
             "_rows": F.count("*").over(whole_part),

@@ -70,7 +70,7 @@ def _link(
     sets = store(map_texts(candidates, similarity.shingle_sets, _SETS))
     crowded = store(tables.where(F.col("group_size") > crowd).select("doc_id").distinct())
     finer = _led(store(_rare_shingle_entries(among(sets, crowded), similarity, store)), store)
-    entries = tables.where(F.col("group_size") <= crowd).unionByName(store(finer))
+    entries = _small_buckets(tables, crowded, crowd, store).unionByName(store(finer))
 
     in_reach = entries.where("doc_id != leader AND leader_shingles <= reach")
     tried = store(in_reach.select("doc_id", "leader").distinct())
@@ -95,6 +95,13 @@ def _table_entries(signatures: DataFrame, similarity: Similarity, store: Store)
     return pairs.select(F.xxhash64("first", "second").alias("bucket"), "doc_id", "n_shingles", reach)
 
 
+def _small_buckets(tables: DataFrame, crowded: DataFrame, crowd: int, store: Store) -> DataFrame:
+    """The entries of small buckets, but for those whose members are all in crowds and so meet anyway."""
+    small = tables.where(F.col("group_size") <= crowd)
+    covered = among(small, crowded).groupBy("bucket", "group_size").count().where("count = group_size")
+    return without(small, store(covered.select("bucket")), "bucket")
+
+
 def _rare_shingle_entries(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """An entry for each shingle that could be the rarest one a document shares with a near copy.
 
