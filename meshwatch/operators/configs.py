@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meshwatch import topics
 from meshwatch.functions.clock import day_number
 from meshwatch.functions.json_fields import number, read_fields, texts
+from meshwatch.session import shuffle_width
 
 _CONFIG = ("config_id", "published_at", "features", "mse", "accuracy")
 
@@ -59,12 +60,18 @@ def with_config_in_force(messages: DataFrame, config_messages: DataFrame) -> Dat
     """Add ``config_id`` and ``features`` of the selector's config at the time of arrival.
 
     Each config is listed under every day on which it is in force, so a message is compared only
-    with its own day's configs, and a busy selector is spread over the days.
+    with its own day's configs, and a busy selector is spread over the days. All days from the last
+    config's on have the same configs, so their messages are dealt by hash to a fixed number of them.
     """
     configs = valid_configs(config_messages, topics.CONFIG_TOPICS)
     last_day = F.lit(configs.agg(F.max(day_number("published_at"))).first()[0] or 0)
     succession = Window.partitionBy("topic").orderBy("published_at", "config_id")
-    days = F.sequence(day_number("published_at"), F.coalesce(day_number("replaced_at"), last_day))
+    spare_days = shuffle_width(messages.sparkSession)
+
+    def day_of(moment: str, beyond: Column | int) -> Column:
+        return F.when(day_number(moment) < last_day, day_number(moment)).otherwise(last_day + beyond)
+
+    days = F.sequence(day_number("published_at"), day_of("replaced_at", spare_days - 1))
     terms = configs.withColumn("replaced_at", F.lead("published_at").over(succession)).select(
         topics.selector_of_config().alias("publisher"),
         F.explode(days).alias("day"),
@@ -75,7 +82,7 @@ def with_config_in_force(messages: DataFrame, config_messages: DataFrame) -> Dat
     )
     in_force = [
         F.col("selector") == F.col("publisher"),
-        F.least(day_number("appended_at"), last_day) == F.col("day"),
+        day_of("appended_at", F.pmod(F.hash("message_id"), F.lit(spare_days))) == F.col("day"),
         F.expr("published_at <= appended_at AND (replaced_at IS NULL OR appended_at < replaced_at)"),
     ]
     return messages.join(terms, in_force, "left").select(*messages.columns, "config_id", "features")
