@@ -28,6 +28,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 SHARDS = 8
+SEQUENCE_LIMITS = packing.Limits(tokens=1024, segments=128, loss_tokens=1024)
 END_ID = 0
 
 
@@ -72,7 +73,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
-    return packing_plan(DOCUMENTS.load(spark, data_dir))
+    pieces = document_pieces(DOCUMENTS.load(spark, data_dir)).drop("ids")
+    return packing.pack(pieces, SEQUENCE_LIMITS).drop("loss_tokens")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +120,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> LineCrf:
     )
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The placed pieces of documents, each with a checksum instead of its ids."""
-    limits = packing.Limits()
-    pieces = packing.cut_pieces(docs, installed(BYTE_TOKENIZER), limits, END_ID)
-    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), limits)
-    return placed.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
-    )
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence, each with a checksum of its ids."""
+    pieces = packing.cut_pieces(docs, installed(BYTE_TOKENIZER), SEQUENCE_LIMITS, END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "loss_tokens", "ids")
 
 
 def _is_held_out() -> Column:

@@ -23,6 +23,10 @@ def encode():
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
+def packed(docs):
+    return pack(queries.document_pieces(docs), queries.SEQUENCE_LIMITS)
+
+
 def gapless_length(pieces, position):
     ordered = sorted(pieces, key=lambda piece: piece[position])
     ends = list(itertools.accumulate(piece.length for piece in ordered))
@@ -32,7 +36,7 @@ def gapless_length(pieces, position):
 
 def test_stored_and_odd_documents_are_packed_whole_with_little_padding(spark, data_dir, encode):
     texts = stored_texts(data_dir) | dict(enumerate([*ODD_TEXTS, prose(30_000, 1), "a" + " a" * 1_022], -20))
-    pieces = queries.packing_plan(documents(spark, texts.items(), clashing=True)).collect()
+    pieces = packed(documents(spark, texts.items(), clashing=True)).collect()
     by_document = grouped(pieces, "doc_id")
     for doc_id, text in texts.items():
         ids = np.array([*encode(text), 0], "<u4")
@@ -45,6 +49,12 @@ def test_stored_and_odd_documents_are_packed_whole_with_little_padding(spark, da
     assert max(filled) == 1_024 and np.mean(filled) > 0.99 * 1_024
 
 
+def test_the_placement_does_not_depend_on_how_documents_are_stored(spark, small_data_dir):
+    planned = queries.packed_sequences(spark, small_data_dir)
+    backwards = documents(spark, reversed(stored_texts(small_data_dir).items()))
+    assert sorted(planned.collect()) == sorted(packed(backwards).select(planned.columns).collect())
+
+
 def test_instructions_obey_all_limits_and_come_back_out(spark, encode):
     # The prompts and answers are made up for the test.
     chance, limits = random.Random(0), Limits(tokens=256, segments=4, loss_tokens=96)
@@ -76,6 +86,6 @@ def test_the_dot_product_pairs_pieces_with_opposite_demands():
 
 
 def test_repeated_rows_are_packed_twice_and_empty_tables_not_at_all(spark):
-    twice = queries.packing_plan(documents(spark, [(1, "a")] * 2)).collect()
+    twice = packed(documents(spark, [(1, "a")] * 2)).collect()
     assert sorted(row.offset for row in twice) == [0, 2]
-    assert queries.packing_plan(documents(spark, [])).collect() == []
+    assert packed(documents(spark, [])).collect() == []

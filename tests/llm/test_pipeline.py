@@ -1,5 +1,6 @@
 """Every stage of the corpus pipeline acts on what the one before it kept."""
 
+import numpy as np
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
@@ -39,8 +40,11 @@ def test_each_stage_against_brute_force_on_its_own_input(spark, data_dir, tmp_pa
     assert {doc_id: words_of(text) for doc_id, text in cut.items()} == {n: w for n, w in outside.items() if w}
     assert cut[10**6] == planted[0] and len(words_of(cut[10**6 + 3])) <= 201
     library = Tokenizer.from_file(installed(BYTE_TOKENIZER))
-    packed = dict(docs.groupBy("doc_id").sum("length").collect())
-    assert packed == {doc_id: len(library.encode(text)) + 1 for doc_id, text in cut.items()}
+    pieces = support.grouped(docs.orderBy("start").collect(), "doc_id")
+    assert pieces.keys() == cut.keys()
+    for doc_id, text in cut.items():
+        ids = np.frombuffer(b"".join(piece.ids for piece in pieces[doc_id]), "<u4")
+        assert ids.tolist() == [*library.encode(text).ids, 0]
 
 
 def test_the_whole_run_on_empty_tables(spark, tmp_path):
