@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from meshwatch.llm.exact_dedup import drop_copies
 from meshwatch.llm.frames import scratch_tables
 from meshwatch.llm.near_dedup import drop_near_copies
+from meshwatch.llm.packing import pack
 from meshwatch.llm.quality import keep_good
-from meshwatch.llm.queries import DOCUMENTS, packing_plan, quality_model
+from meshwatch.llm.queries import DOCUMENTS, SEQUENCE_LIMITS, document_pieces, quality_model
 from meshwatch.llm.substring_dedup import cut_repeats
 from meshwatch.workspace import as_table
 
@@ -38,8 +39,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and place their pieces in sequences of 1,024 tokens."""
-    return packing_plan(docs)
+    """Encode the documents and place their pieces, ids included, in sequences of 1,024 tokens."""
+    return pack(document_pieces(docs), SEQUENCE_LIMITS)
 
 
 STAGES = [
@@ -52,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return where each surviving piece is packed."""
+    """Apply all stages to the folder's documents. ``packing.assemble`` makes padded rows of the result."""
     docs = DOCUMENTS.load(spark, sf_dir)
     with scratch_tables() as store:
         for _, stage in STAGES[:-1]:
