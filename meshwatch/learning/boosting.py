@@ -8,6 +8,7 @@ import heapq
 import math
 from collections.abc import Generator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -143,15 +144,20 @@ class Boosting:
             parents = [node for node in chosen if not node.children]
             for parent in parents:
                 _split(parent, splits)
-            parents = [node for node in parents if node.depth + 1 < self.max_depth]
+            parents = [node for node in parents if any(map(self._may_split, node.children))]
             if not parents:
                 return root, chosen, splits
             # Only the smaller child is counted; its sibling is what remains of the parent.
             small, large = zip(*(sorted(node.children, key=_row_count) for node in parents))
             question = Question(tree_no, splits, [node.number for node in small])
             counted = (yield [], question).cumsum(axis=-1)
-            remainder = np.array([node.below for node in parents]) - counted
-            self._find_splits(small + large, np.concatenate([counted, remainder]), left_out)
+            remainders = [parent.below - below for parent, below in zip(parents, counted)]
+            children = zip(small + large, [*counted, *remainders])
+            nodes, histograms = zip(*(child for child in children if self._may_split(child[0])))
+            self._find_splits(nodes, np.array(histograms), left_out)
+
+    def _may_split(self, node: _Node) -> bool:
+        return node.depth < self.max_depth and node.totals[_ROWS] >= 2 * self.min_rows
 
     def _find_splits(self, nodes, below: np.ndarray, left_out: np.ndarray) -> None:
         """Note each node's best split, from cumulative sums by node, channel, feature and bin."""
@@ -251,18 +257,32 @@ class GradientTally:
         """Sums by node, channel, feature and bin."""
         if self._channels is None:
             self._channels = self._derivatives(question.tree_no)
+        sums = np.zeros((len(question.nodes), len(self._channels), self._size))
+        if question.nodes == [0]:
+            sums[0] = list(map(self._sum_over_all, self._channels))
+        else:
+            for node_sums, node in zip(sums, question.nodes):
+                self._add_rows(node_sums, self._members.of(node, question.splits))
+        return sums.reshape(len(sums), len(self._channels), -1, BINS)
+
+    def _sum_over_all(self, values: np.ndarray | None) -> np.ndarray:
+        if values is None:
+            return self._row_counts
+        return np.concatenate([np.bincount(bins, values, BINS) for bins in self._block.values])
+
+    @cached_property
+    def _row_counts(self) -> np.ndarray:
+        return self._sum_over_all(np.ones(len(self._block)))
+
+    def _add_rows(self, sums: np.ndarray, members: np.ndarray) -> None:
         width = len(self._block.values)
         step = max(_CELLS_PER_COUNT // width, BINS)
-        sums = np.zeros((len(question.nodes), len(self._channels), self._size))
-        for index, node in enumerate(question.nodes):
-            members = self._members.of(node, question.splits)
-            for start in range(0, len(members), step):
-                rows = members[start : start + step]
-                cells = self._cells.take(rows, axis=0).astype(np.intp).ravel()
-                for channel, values in enumerate(self._channels):
-                    weights = None if values is None else values.take(rows).repeat(width)
-                    sums[index, channel] += np.bincount(cells, weights, self._size)
-        return sums.reshape(len(sums), -1, width, BINS)
+        for start in range(0, len(members), step):
+            rows = members[start : start + step]
+            cells = self._cells.take(rows, axis=0).astype(np.intp).ravel()
+            for channel, values in zip(sums, self._channels):
+                weights = None if values is None else values.take(rows).repeat(width)
+                channel += np.bincount(cells, weights, self._size)
 
     def _derivatives(self, tree_no: int) -> list[np.ndarray | None]:
         """Each row's value in every channel; None stands for all ones."""

@@ -23,7 +23,7 @@ def ingest_requests(
     ``output/messages`` becomes a message log that the other jobs can follow. Refused requests go
     to ``output/quarantine`` with a reason. A request that is logged again counts once.
     """
-    files.make_folder(spark, f"{output}/messages")
+    micro_batches.open_topic_log(spark, f"{output}/messages")
     distinct = INGEST_REQUESTS.stream(spark, requests).dropDuplicates(["request_id"])
     screened = envelopes.screen_requests(distinct)
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meshwatch.sources import files
 from meshwatch.sources.tables import SENSOR_MESSAGES
 from meshwatch.streaming import micro_batches
 from meshwatch.workspace import cached
@@ -43,7 +42,7 @@ def log_records(records: DataFrame, output: str, every: str | None = None) -> St
     micro-batches. The log also has the columns of a config log, so it can serve as either.
     """
     spark = records.sparkSession
-    files.make_folder(spark, f"{output}/messages")
+    micro_batches.open_topic_log(spark, f"{output}/messages")
     last_id = micro_batches.CarriedValue(spark, f"{output}/_last_id")
 
     def append(batch: DataFrame, batch_id: int) -> None:

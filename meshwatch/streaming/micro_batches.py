@@ -26,11 +26,19 @@ Handler = Callable[[DataFrame, int], object]
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_BY_TOPIC = "_by_topic"
+_FOLDER_NAME_LENGTH = 200
 _starting = threading.Lock()
 
 
 def subscribe(spark: SparkSession, message_log: str, pattern: str, in_order: bool = True) -> DataFrame:
-    """All topics that match the pattern, from their earliest message, new topics included."""
+    """All topics that match the pattern, from their earliest message, new topics included.
+
+    Of a log that ``open_topic_log`` began, only the folders with the pattern's prefixes are listed.
+    """
+    if (starts := topics.prefixes(pattern)) and files.exists(spark, f"{message_log}/{_BY_TOPIC}"):
+        choices = ",".join(start[:_FOLDER_NAME_LENGTH] for start in starts)
+        message_log = f"{message_log}/batch=*/topic_folder={{{choices}}}*"
     return SENSOR_MESSAGES.stream(spark, message_log, in_order).where(topics.matches(pattern))
 
 
@@ -132,10 +140,15 @@ def write_and_read_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFra
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/batch={batch_id}")
 
 
+def open_topic_log(spark: SparkSession, folder: str) -> None:
+    """Begin a log that only ``write_by_topic`` will add to, and mark it as such for its readers."""
+    files.make_folder(spark, f"{folder}/{_BY_TOPIC}")
+
+
 def write_by_topic(messages: DataFrame, folder: str, batch_id: int) -> None:
     """Like ``write_batch``, with a subfolder per topic. A busy topic is split among tasks."""
     topic = F.col("topic")
-    safe = F.regexp_replace(F.left(topic, F.lit(200)), r"[^\w.-]", "_")
+    safe = F.regexp_replace(F.left(topic, F.lit(_FOLDER_NAME_LENGTH)), r"[^\w.-]", "_")
     name = F.when(safe == topic, topic).otherwise(F.concat_ws("-", safe, F.hex(F.xxhash64(topic))))
     named = messages.withColumn("topic_folder", name).hint("rebalance", "topic_folder")
     write_batch(named, folder, batch_id, "topic_folder")

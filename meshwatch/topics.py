@@ -30,14 +30,19 @@ CONFIG_TOPICS = ("lst_results", "ga_optimisation_results", "pso_optimization_res
 SENSOR_TOPICS = tuple(f"{selector}_sensor_data_topic" for selector in SELECTORS)
 
 
+def prefixes(pattern: str) -> list[str]:
+    """The prefixes that a pattern such as ``a_.*|b_.*`` stands for; none for any other kind of pattern."""
+    choices = pattern.split("|")
+    return [c[:-2] for c in choices] if all(re.fullmatch(r"[\w-]+\.\*", c, re.ASCII) for c in choices) else []
+
+
 def matches(pattern: str) -> Column:
     """Whether the whole topic name matches a regular expression.
 
     Plain prefixes become ``startswith`` tests, which Parquet scans can use to skip data.
     """
-    choices = pattern.split("|")
-    if all(re.fullmatch(r"[\w-]+\.\*", choice) for choice in choices):
-        return reduce(operator.or_, (F.col("topic").startswith(c[:-2]) for c in choices))
+    if starts := prefixes(pattern):
+        return reduce(operator.or_, map(F.col("topic").startswith, starts))
     return F.col("topic").rlike(rf"(?s)\A(?:{pattern})\z")
 
 

@@ -55,6 +55,18 @@ def test_ingestion_envelopes_routes_and_ignores_repeats(spark, tmp_path):
     assert plain_rows(refused) == [(2, "bad_type"), (3, "no_client"), (5, "empty")]
 
 
+def test_a_subscriber_never_opens_the_folders_of_other_topics(spark, tmp_path):
+    log, seen = f"{tmp_path}/log", []
+    rows = [message(number, topic, "") for number, topic in enumerate(["a_1", "a_süd/1", "b_1", "c_1"])]
+    micro_batches.open_topic_log(spark, log)
+    micro_batches.write_by_topic(small_table(spark, rows, SENSOR_MESSAGES.schema), log, 0)
+    (tmp_path / "log/batch=0/topic_folder=b_1/broken.parquet").write_text("made up for the test")
+    stream = micro_batches.subscribe(spark, log, "a_.*|c_.*")
+    query = micro_batches.start(stream, f"{tmp_path}/out", lambda rows, _: seen.extend(rows.collect()), None)
+    query.awaitTermination()
+    assert sorted(row.message_id for row in seen) == [0, 1, 3]
+
+
 def test_a_running_stream_picks_up_new_clients(spark, tmp_path):
     log = append(tmp_path / "log", SENSOR_MESSAGES, [message(1, "sensor_train_old", {"SNR": 1})])
     query = ingestion.parse_records(spark, log, f"{tmp_path}/out", every="100 milliseconds")
