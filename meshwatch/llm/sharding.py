@@ -75,7 +75,7 @@ def _propagate(
             "doc_id", "size", F.when(granted, F.col("target")).otherwise(F.col("shard")).alias("shard")
         )
         idle_rounds = 0 if any(cell.priority > refused[cell.target] for cell in asked) else idle_rounds + 1
-        if not cells or idle_rounds == min(round_no, 2) > 1:
+        if not cells or (round_no > 1 and idle_rounds > 1):
             break
     return labels, loads
 
