@@ -1,6 +1,5 @@
 """Arrow batches inside Python tasks, and texts as flat NumPy arrays."""
 
-import gc
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
@@ -13,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meshwatch.llm.frames import column_named, utf8
+from meshwatch.llm.workers import task_scope
 from meshwatch.session import over_all_cores, ship_package
 from meshwatch.sources.tables import arrow_schema
 
@@ -20,6 +20,8 @@ Columns = Mapping[str, object]
 
 SLICE_SIZE = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays or lists as a batch of the given types."""
@@ -33,16 +35,19 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """The rows that ``task`` makes from each partition's non-empty batches."""
-    ship_package(rows.sparkSession)
+    """The rows that ``task`` makes from each partition's non-empty batches.
+
+    Both sides buffer batches off the heap, so a session that names no size for them is set to 8 MB.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8m"))
     types = arrow_schema(schema) if isinstance(schema, str) else to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not gc.get_freeze_count():
-            # Spares the worker from walking all imported modules after every task.
-            gc.freeze()
-        for columns in task(batch for batch in batches if batch.num_rows):
-            yield as_batch(columns, types)
+        with task_scope():
+            for columns in task(batch for batch in batches if batch.num_rows):
+                yield as_batch(columns, types)
 
     return rows.mapInArrow(run, schema)
 

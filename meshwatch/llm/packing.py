@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from meshwatch.llm.batches import Columns, binary_array, flat_bytes, map_texts, offsets_of, ranges, spread
 from meshwatch.llm.frames import valid_utf8
-from meshwatch.llm.vocabularies import JsonTokenizer, VocabularyFile
+from meshwatch.llm.vocabularies import ENCODED_AT_ONCE, JsonTokenizer, VocabularyFile
 from meshwatch.session import ship_package
 from meshwatch.workspace import as_table
 
@@ -47,7 +47,7 @@ def cut_pieces(
     prompts = valid_utf8(prompt) if prompt else F.lit(b"")
     texts = examples.select("doc_id", valid_utf8("text").alias("text"), prompts.alias("prompt"))
     schema = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
-    return map_texts(spread(texts), partial(_cut, vocabulary, limits, end_id), schema, 4 << 20)
+    return map_texts(spread(texts), partial(_cut, vocabulary, limits, end_id), schema, ENCODED_AT_ONCE)
 
 
 def pack(pieces: DataFrame, limits: Limits, pool_size: int = 16_384) -> DataFrame:

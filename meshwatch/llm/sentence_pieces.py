@@ -26,7 +26,7 @@ from meshwatch.llm.batches import (
 from meshwatch.llm.frames import valid_utf8
 from meshwatch.llm.piece_lattice import NO_PIECE, Lattice, code_points
 from meshwatch.llm.piece_models import SPACE_MARK, Kind, PieceModel
-from meshwatch.llm.vocabularies import Encoded, VocabularyFile, WordMemo
+from meshwatch.llm.vocabularies import ENCODED_AT_ONCE, Encoded, VocabularyFile, WordMemo
 
 _UNKNOWN_SURFACE = " ⁇ ".encode()
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -41,7 +41,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     vocabulary = VocabularyFile(docs.sparkSession, model_path)
     texts = spread(docs.select("doc_id", valid_utf8("text").alias("text")))
     return map_texts(
-        texts, partial(_encode, vocabulary), "doc_id long, ids array<int>, lossless boolean", 4 << 20
+        texts, partial(_encode, vocabulary), "doc_id long, ids array<int>, lossless boolean", ENCODED_AT_ONCE
     )
 
 
@@ -81,7 +81,7 @@ class PieceCodec:
         rewrites_text = model.maps_characters or model.squeezes_spaces
         self._normalizer = SentencePieceProcessor(model_proto=content) if rewrites_text else None
         self._spaces_begin_words = " " in pieces and not any(" " in piece.lstrip(" ") for piece in pieces)
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo()
 
         surfaces, self._byte_ids = [], np.zeros(256, "<i4")
         for number, (piece, kind) in enumerate(zip(model.pieces, model.kinds)):
@@ -108,7 +108,7 @@ class PieceCodec:
         data, offsets = flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
         cuts = (data == ord(" ")) & self._spaces_begin_words
         cuts[1:] &= data[:-1] != ord(" ")
-        ids, offsets = self._memo.encode(data, offsets, cuts)
+        ids, offsets = self._memo.encode(data, offsets, cuts, self._encode_words)
         return pa.LargeListArray.from_arrays(offsets, ids)
 
     def decode(self, lists: pa.Array) -> pa.Array:

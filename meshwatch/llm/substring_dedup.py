@@ -30,7 +30,7 @@ from meshwatch.sources.tables import arrow_schema
 from meshwatch.workspace import as_table
 
 _SPANS = "doc_id long, start int, end int"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _SETTLE_EVERY_BYTES = 32 << 20
 _MAX_FREQUENT_GRAMS = 1 << 20

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meshwatch.llm.batches import Columns, map_texts, spread
 from meshwatch.llm.frames import Store, chunk_numbers, scratch_tables, valid_utf8
-from meshwatch.llm.vocabularies import JsonTokenizer, VocabularyFile
+from meshwatch.llm.vocabularies import ENCODED_AT_ONCE, JsonTokenizer, VocabularyFile
 from meshwatch.session import shuffle_width
 from meshwatch.workspace import as_table
 
@@ -46,7 +46,8 @@ def count_tokens(
         huge = store(texts.where(is_huge).withColumn("row_no", F.monotonically_increasing_id()))
         overlap = max(overlap, 3 * _margin(tokenizer))
         spliced = as_table(_splice(_aligned_stretches(huge, vocabulary, chunk_bytes, overlap, store)))
-    whole = map_texts(spread(texts.where(~is_huge)), partial(_count_whole, vocabulary), _COUNTS, 4 << 20)
+    ordinary = spread(texts.where(~is_huge))
+    whole = map_texts(ordinary, partial(_count_whole, vocabulary), _COUNTS, ENCODED_AT_ONCE)
     return whole.unionByName(spliced)
 
 

@@ -10,21 +10,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from meshwatch.llm.batches import binary_array, flat_bytes, offsets_of
+from meshwatch.llm.words import stretch_hashes
+from meshwatch.llm.workers import kept
 from meshwatch.sources import files
 
 # The ids of several texts in a row, and the offsets of the texts among them.
 Encoded = tuple[np.ndarray, np.ndarray]
 
+# How many bytes of text a task encodes at a time.
+ENCODED_AT_ONCE = 2 << 20
+
 _MAX_FILE_BYTES = 64 << 20
-_MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 120
+_MEMO_BYTES = 48 << 20
+_MEMO_SLOTS = 1 << 22
 _WORDS_PER_CALL = 64
-_built: dict[tuple, object] = {}
 
 
 def installed(name: str) -> str:
@@ -44,38 +49,44 @@ class VocabularyFile:
 
     def load[Built](self, build: Callable[[bytes], Built]) -> Built:
         """What ``build`` makes of the file. A worker keeps it for its later tasks."""
-        key = self._digest, build
-        if key not in _built:
-            _built.clear()
-            _built[key] = build(self._content.value)
-        return _built[key]
+        return kept((self._digest, build), lambda: build(self._content.value))
 
 
 class WordMemo:
-    """The ids of words that have been encoded before, as little-endian 32-bit integers."""
+    """The ids of words that have been encoded before, in flat arrays of a bounded size.
+
+    A word's hash points to one known word, and their bytes decide whether it is the same.
+    """
 
-    def __init__(self, encode: Callable[[pa.Array], Encoded]):
-        self._encode, self._known, self._size = encode, {}, 0
+    def __init__(self):
+        self._forget()
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> Encoded:
-        """Encode texts. ``cuts`` flags the bytes before which they can be cut without changing their ids."""
-        if self._size > _MEMO_BYTES:
-            self._known, self._size = {}, 0
+    def encode(
+        self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode: Callable[[pa.Array], Encoded]
+    ) -> Encoded:
+        """Encode texts, with ``encode`` for new words. Cutting before ``cuts`` must change no id."""
+        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._forget()
         cuts = np.append(cuts, True)
         cuts[offsets] = True
         borders = np.flatnonzero(cuts)
         coded = binary_array(data, borders).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        if unseen := [index for index, ids in enumerate(encoded) if ids is None]:
-            new_words = coded.dictionary.take(unseen)
-            new_ids = binary_array(*self._encode(new_words))
-            for index, ids in zip(unseen, new_ids.to_numpy(zero_copy_only=False)):
-                encoded[index] = self._known[words[index]] = ids
-            self._size += new_words.nbytes + new_ids.nbytes + len(unseen) * _MEMO_ENTRY_BYTES
-        ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        spelled, ends = flat_bytes(words := coded.dictionary)
+        slots = (stretch_hashes(spelled, ends[:-1], ends[1:]) % _MEMO_SLOTS).astype(np.intp)
+        places = self._places[slots]
+        if len(unseen := np.flatnonzero(pc.not_equal(self._words.take(places), words))):
+            new_words = words.take(unseen)
+            new_ids = binary_array(*encode(new_words))
+            self._places[slots[unseen]] = places[unseen] = len(self._words) + np.arange(len(unseen))
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        ids, id_offsets = flat_bytes(self._ids.take(places).take(coded.indices))
         return ids.view("<i4"), id_offsets[np.searchsorted(borders, offsets)] // 4
 
+    def _forget(self) -> None:
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._places = np.zeros(_MEMO_SLOTS, np.int32)
+
 
 class JsonTokenizer:
     """A ``tokenizers`` file, used without added special tokens, truncation or padding.
@@ -103,12 +114,12 @@ class JsonTokenizer:
             and not any(map(str.isspace, "".join(self.special_strings)))
             and all(self.library.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         )
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode texts of valid UTF-8."""
         data, offsets = flat_bytes(texts)
-        return self._memo.encode(data, offsets, self._cuts(data))
+        return self._memo.encode(data, offsets, self._cuts(data), self._encode_words)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """The spaces and line feeds that follow visible ASCII or a two-byte character above U+00BF."""
@@ -125,9 +136,7 @@ class JsonTokenizer:
         apart = np.concatenate([[True], ~self._cuts(data)[offsets[1:-1]], [True]])
         apart[::_WORDS_PER_CALL] = True
         strings = binary_array(data, offsets[apart]).cast(pa.large_string()).to_pylist()
-        lists = [
-            encoding.ids for encoding in self.library.encode_batch_fast(strings, add_special_tokens=False)
-        ]
+        lists = [self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strings]
         ids = np.fromiter(itertools.chain.from_iterable(lists), "<i4")
         if not self.splits_locally:
             return ids, offsets_of(list(map(len, lists)))

@@ -22,6 +22,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each stretch, which are read eight at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    lengths = ends - starts
+    hashes = mix(eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    lanes = offsets_of((lengths[long] - 1) // 8)
+    owner = owners(lanes)
+    stretch, skipped = long[owner], 8 * (np.arange(lanes[-1]) - lanes[owner] + 1)
+    rest = eight_bytes[starts[stretch] + skipped] & _LOW_BYTES[np.minimum(lengths[stretch] - skipped, 8)]
+    hashes[long] += sums(mix(rest ^ mix(skipped)), lanes)
+    return mix(hashes + lengths.view(np.uint64))
+
+
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """For each position, a hash of the ``length`` hashes from there on, with zeros past the end."""
     result = hashes.copy()
@@ -63,18 +78,8 @@ class Words:
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self))
 
     def hashes(self) -> np.ndarray:
-        """A hash of all bytes of each word, which are read eight at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = mix(eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        long = np.flatnonzero(lengths > 8)
-        lanes = offsets_of((lengths[long] - 1) // 8)
-        owner = owners(lanes)
-        word, skipped = long[owner], 8 * (np.arange(lanes[-1]) - lanes[owner] + 1)
-        rest = eight_bytes[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        hashes[long] += sums(mix(rest ^ mix(skipped)), lanes)
-        return mix(hashes + lengths.view(np.uint64))
+        """A hash of each word."""
+        return stretch_hashes(self.data, self.starts, self.ends)
 
     def single_spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """All words in a row with a space after each, and the offsets of the words there."""
