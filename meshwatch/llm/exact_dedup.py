@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meshwatch.llm.frames import among, matching, scratch_tables, sift, utf8, with_leaders
+from meshwatch.llm.frames import among, scratch_tables, sift, utf8, with_leaders
 from meshwatch.workspace import as_table
 
 
@@ -28,20 +28,12 @@ def find_copies(
     First only ids and hashes are shuffled. The contents of documents that share a hash are then
     compared, so a collision never joins different contents. Both steps cut groups into salted parts.
 
-    A repeated row counts towards ``group_size`` and is listed once. Rows without an id take no part.
+    A repeated row counts towards ``group_size`` and is listed once. An id that has several contents is
+    listed with the least ``keep_id`` of them. Rows without an id take no part.
     """
-    content = utf8("text") if content is None else content
-    identified = docs.where(F.col("doc_id").isNotNull())
-    hashes = identified.select("doc_id", digest(content).alias("digest"))
-    with scratch_tables() as store:
-        suspects = store(with_leaders(hashes, ["digest"]).where("group_size > 1").select("doc_id"))
-        contents = among(identified, suspects).select(
-            "doc_id", content.alias("content"), (F.lit(0) if rank is None else rank).alias("rank")
-        )
-        hashed = contents.withColumn("digest", digest(F.col("content")))
-        groups = with_leaders(hashed, ["digest", "content"], F.col("rank")).where("group_size > 1")
-        listed = groups.groupBy("doc_id").agg(F.min(F.struct("leader", "group_size")).alias("group"))
-        return as_table(listed.select("doc_id", F.col("group.leader").alias("keep_id"), "group.group_size"))
+    groups = _equal_contents(docs, utf8("text") if content is None else content, rank, digest)
+    listed = groups.groupBy("doc_id").agg(F.min(F.struct("keep_id", "group_size")).alias("group"))
+    return as_table(listed.select("doc_id", "group.*"))
 
 
 def with_verdicts(rows: DataFrame, copies: DataFrame) -> DataFrame:
@@ -58,8 +50,30 @@ def with_verdicts(rows: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, content: Column | None = None, rank: Column | None = None) -> DataFrame:
-    """The documents that ``find_copies`` keeps, a repeated row once, and all rows without an id."""
-    copies = find_copies(docs, content, rank)
+    """One row of each content, chosen as in ``find_copies``, and all rows without an id.
+
+    Rows are judged by id and content together, so no content is lost where an id is used twice.
+    """
+    content = utf8("text") if content is None else content
+    copies = _equal_contents(docs, content, rank, md5)
     suspects, others = sift(docs, copies)
-    keepers = matching(suspects, copies.where("doc_id = keep_id"), "left_semi").dropDuplicates(["doc_id"])
-    return others.union(matching(suspects, copies, "left_anti")).union(keepers)
+    keyed = suspects.select("doc_id", md5(content).alias("digest"), F.struct("*").alias("row"))
+    judged = keyed.join(copies, ["doc_id", "digest"], "left").where("doc_id = coalesce(keep_id, doc_id)")
+    return others.union(judged.dropDuplicates(["doc_id", "digest"]).select("row.*"))
+
+
+def _equal_contents(
+    docs: DataFrame, content: Column, rank: Column | None, digest: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``keep_id`` and ``group_size`` of each ``doc_id`` and ``digest`` whose content is not unique."""
+    identified = docs.where(F.col("doc_id").isNotNull())
+    hashes = identified.select("doc_id", digest(content).alias("digest"))
+    with scratch_tables() as store:
+        suspects = store(with_leaders(hashes, ["digest"]).where("group_size > 1").select("doc_id"))
+        contents = among(identified, suspects).select(
+            "doc_id", content.alias("content"), (F.lit(0) if rank is None else rank).alias("rank")
+        )
+        hashed = contents.withColumns(dict.fromkeys(["digest", "own_digest"], digest(F.col("content"))))
+        groups = with_leaders(hashed, ["digest", "content"], F.col("rank")).where("group_size > 1")
+        listed = groups.selectExpr("doc_id", "own_digest AS digest", "leader AS keep_id", "group_size")
+        return as_table(listed.distinct())

@@ -49,7 +49,7 @@ def scratch_tables() -> Iterator[Store]:
 
 
 def sift(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
-    """The rows whose integer key may be in the stored table ``ids``, and those whose key is not.
+    """The rows whose integer key may be in the stored table ``ids``, and the others, null keys too.
 
     Only the first part needs to be shuffled for a join with ``ids``. The test is a blocked Bloom
     filter, broadcast as at most ``_MAX_FILTER_WORDS`` words; more ids only let more rows through.
@@ -65,7 +65,7 @@ def sift(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[DataFram
     word, mask = probe(F.col(key))
     bloom = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
     word, mask = probe(rows[key])
-    hit = (word == bloom["word"]) & (bloom["bits"].bitwiseAND(mask) == mask)
+    hit = rows[key].isNotNull() & (word == bloom["word"]) & (bloom["bits"].bitwiseAND(mask) == mask)
     return rows.join(bloom, hit, "left_semi"), rows.join(bloom, hit, "left_anti")
 
 

@@ -54,6 +54,12 @@ def test_dropping_copies_keeps_one_of_each_text_with_all_its_columns(spark):
     assert "Python" not in kept._jdf.queryExecution().toString()
 
 
+def test_no_text_is_lost_where_an_id_is_used_twice(spark):
+    rows = [(3, "a"), (5, "a"), (5, "b"), (7, "b"), (3, "c"), (7, "d"), (None, "a"), (None, "a")]
+    kept = [(3, "a"), (3, "c"), (5, "b"), (7, "d"), (None, "a"), (None, "a")]
+    assert plain_rows(drop_copies(documents(spark, rows))) == kept
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((leaf, 300) for leaf in range(100, 500) if leaf != 300), (-1, -2)]
