@@ -16,6 +16,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     with ties drawn by lot. A star collapses in one round and a chain shrinks by a constant factor.
     Both sides of every join are plain shuffles, so adaptive execution splits the rows of a hub.
     """
+    if links.isEmpty():
+        return links.toDF("doc_id", "component")
     edges, merges = links.toDF("node", "other"), []
     for round_no in itertools.count():
         both_ways = edges.union(edges.select("other", "node"))

@@ -37,6 +37,7 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), cr
     shingles, which loses no link.
 
     A text without words, or a row without an id, is linked with nothing. A repeated row is repeated.
+    Rows that share an id are one document, which has the links of all their texts.
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     with scratch_tables() as store:
@@ -64,20 +65,20 @@ def _equal_sets(signatures: DataFrame) -> DataFrame:
 
 def _link(
     texts: DataFrame, tables: DataFrame, similarity: Similarity, crowd: int, store: Store
-) -> tuple[DataFrame, DataFrame]:
-    """The components that links to the buckets' leaders make, and how the remaining links merge those."""
+) -> list[DataFrame]:
+    """The components that links to the buckets' leaders make, and how any remaining links merge those."""
     candidates = among(texts, store(tables.select("doc_id").distinct()))
     sets = store(map_texts(candidates, similarity.shingle_sets, _SETS))
-    crowded = store(tables.where(F.col("group_size") > crowd).select("doc_id").distinct())
-    finer = _led(store(_rare_shingle_entries(among(sets, crowded), similarity, store)), store)
-    entries = _small_buckets(tables, crowded, crowd, store).unionByName(store(finer))
+    entries = _with_crowds_split(tables, sets, similarity, crowd, store)
 
     in_reach = entries.where("doc_id != leader AND leader_shingles <= reach")
     tried = store(in_reach.select("doc_id", "leader").distinct())
     cores = store(connected_components(store(_confirmed(tried, sets, similarity)), store))
     rest = store(_unsettled_pairs(entries, cores, store).join(tried, ["doc_id", "leader"], "left_anti"))
+    if rest.isEmpty():
+        return [cores]
     bridges = renamed(renamed(_confirmed(rest, sets, similarity), "doc_id", cores), "leader", cores)
-    return cores, connected_components(store(bridges), store)
+    return [cores, connected_components(store(bridges), store)]
 
 
 def _table_entries(signatures: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -95,6 +96,17 @@ def _table_entries(signatures: DataFrame, similarity: Similarity, store: Store)
     return pairs.select(F.xxhash64("first", "second").alias("bucket"), "doc_id", "n_shingles", reach)
 
 
+def _with_crowds_split(
+    tables: DataFrame, sets: DataFrame, similarity: Similarity, crowd: int, store: Store
+) -> DataFrame:
+    """The entries, with finer buckets in place of those that hold more than ``crowd``."""
+    crowded = store(tables.where(F.col("group_size") > crowd).select("doc_id").distinct())
+    if crowded.isEmpty():
+        return tables
+    finer = _led(store(_rare_shingle_entries(among(sets, crowded), similarity, store)), store)
+    return _small_buckets(tables, crowded, crowd, store).unionByName(store(finer))
+
+
 def _small_buckets(tables: DataFrame, crowded: DataFrame, crowd: int, store: Store) -> DataFrame:
     """The entries of small buckets, but for those whose members are all in crowds and so meet anyway."""
     small = tables.where(F.col("group_size") <= crowd)
@@ -149,6 +161,8 @@ def _unsettled_pairs(entries: DataFrame, cores: DataFrame, store: Store) -> Data
     placed = store(renamed(followers.withColumn("component", F.col("doc_id")), "component", cores))
     mixed = (F.min("component") != F.max("component")).alias("mixed")
     buckets = store(placed.groupBy("bucket").agg(F.count("*").alias("group_size"), mixed).where("mixed"))
+    if buckets.isEmpty():
+        return entries.select("doc_id", "leader").limit(0)
     kind = F.struct("bucket", "n_shingles", "component", "reach").alias("kind")
     larger = store(
         join_groups(placed, buckets, "bucket").select("bucket", F.col("doc_id").alias("leader"), kind)
