@@ -2,18 +2,25 @@
 
 Each stage is a function of the session, its input documents and the folder of tables. Its result is
 written as Parquet and read again by the next, so a lost executor never costs more than one stage.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwatch.llm.exact_dedup import drop_copies
 from meshwatch.llm.frames import scratch_tables
 from meshwatch.llm.near_dedup import drop_near_copies
-from meshwatch.llm.packing import pack
+from meshwatch.llm.packing import assemble, pack
 from meshwatch.llm.quality import keep_good
-from meshwatch.llm.queries import DOCUMENTS, SEQUENCE_LIMITS, document_pieces, quality_model
+from meshwatch.llm.queries import DOCUMENTS, END_ID, SEQUENCE_LIMITS, document_pieces, quality_model
 from meshwatch.llm.substring_dedup import cut_repeats
+from meshwatch.session import build_session
+from meshwatch.sources import files
 from meshwatch.workspace import as_table
 
 
@@ -59,3 +66,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir))
         return as_table(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def prepare(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like ``run``, keeping each stage in ``output/<name>`` and padded rows in ``output/sequences``.
+
+    A table appears whole or not at all, and one that is there is not computed again. So a job that was
+    stopped resumes at the stage it had reached, and other input needs another ``output``.
+    Returns the number of rows of each table.
+    """
+
+    def write(stage, rows: DataFrame, folder: str) -> None:
+        stage(spark, rows, sf_dir).write.parquet(folder)
+
+    rows = DOCUMENTS.load(spark, sf_dir)
+    counts = {"documents": rows.count()}
+    for name, stage in [*STAGES, ("sequences", _pad_sequences)]:
+        files.create_once(spark, f"{output}/{name}", partial(write, stage, rows))
+        rows = spark.read.parquet(f"{output}/{name}")
+        counts[name] = rows.count()
+    return counts
+
+
+def _pad_sequences(spark: SparkSession, placed: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble(placed, SEQUENCE_LIMITS, END_ID)
+
+
+def main() -> None:
+    """Prepare the corpus that the command line names, and print how many rows each step left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage; finished stages are skipped")
+    arguments = parser.parse_args()
+    for name, count in prepare(build_session(), arguments.tables, arguments.output).items():
+        print(f"{name}: {count} rows")
+
+
+if __name__ == "__main__":
+    main()
