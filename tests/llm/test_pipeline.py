@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -47,6 +48,22 @@ def test_each_stage_against_brute_force_on_its_own_input(spark, data_dir, tmp_pa
         assert ids.tolist() == [*library.encode(text).ids, 0]
 
 
+def test_a_stopped_job_resumes_at_the_stage_it_had_reached(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = [(doc_id, prose(40, doc_id % 3), None, None, None) for doc_id in range(5)]
+    append(DOCUMENTS.path(str(tmp_path)), DOCUMENTS, rows)
+    dedup, packing = corpus_pipeline.STAGES[1], corpus_pipeline.STAGES[-1]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dedup, ("packing", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.prepare(spark, str(tmp_path), f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", stop), packing])
+    counts = corpus_pipeline.prepare(spark, str(tmp_path), f"{tmp_path}/out")
+    assert counts == {"documents": 5, "exact_dedup": 3, "packing": 3, "sequences": 1}
+    assert len(spark.read.parquet(f"{tmp_path}/out/sequences").first().ids) == 4 * 1_024
+
+
 def test_the_whole_run_on_empty_tables(spark, tmp_path):
     for table in (DOCUMENTS, LABELS):
         append(table.path(str(tmp_path)), table, [])
