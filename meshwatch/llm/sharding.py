@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from meshwatch.llm.frames import Store, look_up, scratch_tables
 from meshwatch.operators.ordering import Ordered
+from meshwatch.session import shuffle_width
 from meshwatch.workspace import as_table
 
 MAX_SHARDS = 512
 
-_GAIN_CLASSES = 4
-_QUOTA_CELLS = 1 << 16
+# Moves that gain one link are classed by the size of the group they join, the others by their gain.
+_GROUP_CLASSES, _GAIN_CLASSES = 4, 3
+_QUOTA_CELLS = 1 << 17
 
 
 def assign_shards(
@@ -28,7 +30,8 @@ def assign_shards(
     ``links`` has ``doc_id`` and ``neighbour``; direction, repeats and unknown ends do not matter.
     Linked documents start evenly spread. In each of up to ``rounds`` rounds they ask to move to the
     shard that holds most of their neighbours, and the moves of greatest gain are granted as far as
-    capacities allow. Documents without links, which cut nothing wherever they go, then level the shards.
+    capacities allow. Small groups go before large ones, so a flood of copies does not tear them apart.
+    Documents without links, which cut nothing wherever they go, then level the shards.
 
     No shard exceeds the mean size by more than the share ``slack`` plus one document, so a group too
     large for a shard is split. A corpus in which nearly all is linked needs some slack to move at all.
@@ -44,62 +47,79 @@ def assign_shards(
         edges = store(ends.union(ends.select("neighbour", "doc_id")).distinct())
         total, largest = (value or 0 for value in nodes.agg(F.sum("size"), F.max("size")).first())
 
-        linked = nodes.join(edges.select("doc_id").distinct(), "doc_id").groupBy("doc_id")
-        labels = store(_deal(linked.agg(F.sum("size").alias("size")), [1] * shards))
+        degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
+        linked = store(nodes.groupBy("doc_id").agg(F.sum("size").alias("size")).join(degrees, "doc_id"))
+        labels = store(_deal(linked, [1] * shards))
         capacity = total / shards * (1 + slack) + largest / 2
         labels, loads = _propagate(labels, edges, shards, capacity, rounds, store)
 
-        known = store(nodes.join(labels.drop("size"), "doc_id", "left"))
+        known = store(nodes.join(labels.select("doc_id", "shard"), "doc_id", "left"))
         fillers = _deal(known.where("shard IS NULL").drop("shard"), _room_below_level(loads, total))
         placed = store(known.where("shard IS NOT NULL").unionByName(fillers))
         slots = _in_hash_order(placed, "slot").running_sums(["shard"], slot=F.lit(1))
         return as_table(slots.select("row.*", "shard", (F.col("slot") - 1).alias("slot")))
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the rows of ``assign_shards`` as Parquet to ``shard=<number>`` in a new folder.
+
+    Many tasks share each shard. Read in the order of their names, its files hold the slots in order.
+    """
+    ranges = placed.repartitionByRange(shuffle_width(placed.sparkSession), "shard", "slot")
+    ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
 def _propagate(
     labels: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int, store: Store
 ) -> tuple[DataFrame, list[int]]:
     """The linked documents' shards after the last round, and how much each shard then holds."""
     sizes = dict(labels.groupBy("shard").sum("size").collect())
     loads = [sizes.get(shard, 0) for shard in range(shards)]
-    tickets = max(_QUOTA_CELLS // (shards**2 * _GAIN_CLASSES), 1)
-    idle_rounds = 0
+    tickets = max(_QUOTA_CELLS // (shards**2 * (_GROUP_CLASSES + _GAIN_CLASSES)), 1)
     for round_no in range(rounds):
         wishes = store(_wishes(labels, edges, round_no, tickets))
-        movers = wishes.where("gain > 0").groupBy("shard", "target", "priority")
+        movers = wishes.where("gain > 0").groupBy("shard", "target", "priority", "waits")
         cells = movers.agg(F.sum("size").alias("size")).collect()
-        asked = [cell for cell in cells if cell.priority is not None]
-        refused, loads = grant_moves(asked, loads, capacity)
-        granted = (F.col("gain") > 0) & (F.col("priority") > F.lit(refused)[F.col("target")])
-        labels = wishes.select(
-            "doc_id", "size", F.when(granted, F.col("target")).otherwise(F.col("shard")).alias("shard")
-        )
-        idle_rounds = 0 if any(cell.priority > refused[cell.target] for cell in asked) else idle_rounds + 1
-        if not cells or (round_no > 1 and idle_rounds > 1):
+        for waits in (False, True):
+            asked = [cell for cell in cells if cell.waits == waits]
+            refused, loads = grant_moves(asked, loads, capacity)
+            if any(cell.priority > refused[cell.target] for cell in asked):
+                break
+        else:
             break
+        in_turn = (F.col("gain") > 0) & (F.col("waits") == waits)
+        granted = in_turn & (F.col("priority") > F.get(F.lit(refused), "target"))
+        shard = F.when(granted, F.col("target")).otherwise(F.col("shard"))
+        labels = wishes.select("doc_id", "size", "degree", shard.alias("shard"))
     return labels, loads
 
 
 def _wishes(labels: DataFrame, edges: DataFrame, round_no: int, tickets: int) -> DataFrame:
-    """Add each document's best ``target``, its ``gain`` there and, if it may move now, a ``priority``.
+    """Add each document's best ``target``, its ``gain`` there, a ``priority`` and whether it ``waits``.
 
     Neighbours that moved at once would only trade places. So at first a document waits if it has the
-    smallest id around, and later rounds take turns in moving to higher and to lower shards.
+    smallest id around, and later rounds take turns in moving to higher and to lower shards. Those
+    that wait get their turn at once if none of the others can move.
     """
-    theirs = labels.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
+    theirs = labels.selectExpr("doc_id AS neighbour", "shard AS target", "degree AS group")
     votes = look_up(edges, theirs, "neighbour", spread_by="doc_id").groupBy("doc_id", "target")
-    tallies = votes.agg(F.count("*").alias("votes"), F.min("neighbour").alias("eldest"))
+    tallies = votes.agg(
+        F.count("*").alias("votes"), F.min("neighbour").alias("eldest"), F.min("group").alias("group")
+    )
     at_home = F.max(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0))
     lot = F.xxhash64("doc_id", "target", F.lit(round_no))
-    best = labels.join(tallies, "doc_id", "left").groupBy("doc_id", "size", "shard").agg(
+    best = labels.join(tallies, "doc_id", "left").groupBy(*labels.columns).agg(
         F.max_by("target", F.struct("votes", lot)).alias("target"),
         (F.max("votes") - at_home).alias("gain"),
         F.min("eldest").alias("eldest"),
+        F.min("group").alias("group"),
     )
     upwards = F.col("target") > F.col("shard")
     may_move = (upwards if round_no % 2 else ~upwards) if round_no else F.col("eldest") < F.col("doc_id")
-    gain_class = F.least(F.floor(F.log2("gain")), F.lit(_GAIN_CLASSES - 1))
-    return best.withColumn("priority", F.when(may_move, gain_class * tickets + F.pmod(lot, F.lit(tickets))))
+    gain_class = F.least(F.floor(F.log2("gain")), F.lit(_GAIN_CLASSES))
+    group_class = F.least(F.floor(F.log(16.0, "group")), F.lit(_GROUP_CLASSES - 1))
+    urgency = _GROUP_CLASSES - 1 + F.when(F.col("gain") > 1, gain_class).otherwise(-group_class)
+    return best.withColumns({"priority": urgency * tickets + F.pmod(lot, F.lit(tickets)), "waits": ~may_move})
 
 
 def grant_moves(cells: Sequence[Row], loads: Sequence[int], capacity: float) -> tuple[list[int], list[int]]:

@@ -3,10 +3,11 @@
 import random
 import zlib
 
+import pyarrow.parquet as pq
 from pyspark.sql import Row
 
 from meshwatch.llm import queries
-from meshwatch.llm.sharding import assign_shards, grant_moves
+from meshwatch.llm.sharding import assign_shards, grant_moves, write_shards
 from meshwatch.sources.tables import small_table
 from tests.llm.support import grouped, stored_texts
 
@@ -41,6 +42,24 @@ def test_a_group_too_large_for_a_shard_fills_one_and_no_more(spark):
     assert sum(row.shard == hub for row in rows if row.doc_id < 400) >= 140
 
 
+def test_small_groups_stay_whole_beside_a_flood_of_copies(spark):
+    flood = [(leaf, 0) for leaf in range(1_000)]
+    small = [(member, member // 10 * 10) for member in range(1_000, 1_800)]
+    rows = assign(spark, [(doc_id, 1) for doc_id in range(3_000)], flood + small, 8)
+    shard = {row.doc_id: row.shard for row in rows}
+    assert loads(rows) == [375] * 8
+    assert all(shard[member] == shard[first] for member, first in small)
+
+
+def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
+    placed = spark.range(400).selectExpr("int(id % 2) AS shard", "id DIV 2 AS slot").repartition(3)
+    write_shards(placed, f"{tmp_path}/shards")
+    for shard in range(2):
+        parts = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        slots = [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()]
+        assert len(parts) > 1 and slots == list(range(200))
+
+
 def test_communities_gather_although_every_document_is_linked(spark):
     chance = random.Random(0)
     links = [(node, node // 10 * 10 + chance.randrange(10)) for node in range(600) for _ in range(5)]
