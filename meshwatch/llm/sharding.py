@@ -7,7 +7,7 @@ import itertools
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meshwatch.llm.frames import Store, look_up, scratch_tables
@@ -20,6 +20,7 @@ MAX_SHARDS = 512
 # Moves that gain one link are classed by the size of the group they join, the others by their gain.
 _GROUP_CLASSES, _GAIN_CLASSES = 4, 3
 _QUOTA_CELLS = 1 << 17
+_EDGES_PER_PART = 64
 
 
 def assign_shards(
@@ -49,7 +50,7 @@ def assign_shards(
 
         degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
         linked = store(nodes.groupBy("doc_id").agg(F.sum("size").alias("size")).join(degrees, "doc_id"))
-        labels = store(_deal(linked, [1] * shards))
+        labels, edges = store(_deal(linked, [1] * shards)), store(_in_parts(edges, linked))
         capacity = total / shards * (1 + slack) + largest / 2
         labels, loads = _propagate(labels, edges, shards, capacity, rounds, store)
 
@@ -69,6 +70,18 @@ def write_shards(placed: DataFrame, folder: str) -> None:
     ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _in_parts(edges: DataFrame, linked: DataFrame) -> DataFrame:
+    """Add the neighbour's degree as ``group``, and the ``part`` of its edges that each one is dealt to."""
+    groups = linked.selectExpr("doc_id AS neighbour", "degree AS group")
+    known = look_up(edges, groups, "neighbour", spread_by="doc_id")
+    return known.withColumn("part", F.pmod(F.xxhash64("doc_id"), _parts(edges, "group")))
+
+
+def _parts(rows: DataFrame, degree: str) -> Column:
+    """Among how many tasks a document's edges are shared. Each gets a copy of its label."""
+    return F.least(F.ceil(F.col(degree) / _EDGES_PER_PART), F.lit(shuffle_width(rows.sparkSession)))
+
+
 def _propagate(
     labels: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int, store: Store
 ) -> tuple[DataFrame, list[int]]:
@@ -101,8 +114,9 @@ def _wishes(labels: DataFrame, edges: DataFrame, round_no: int, tickets: int) ->
     smallest id around, and later rounds take turns in moving to higher and to lower shards. Those
     that wait get their turn at once if none of the others can move.
     """
-    theirs = labels.selectExpr("doc_id AS neighbour", "shard AS target", "degree AS group")
-    votes = look_up(edges, theirs, "neighbour", spread_by="doc_id").groupBy("doc_id", "target")
+    every_part = F.explode(F.sequence(F.lit(0), _parts(labels, "degree") - 1))
+    theirs = labels.select("doc_id", "shard", every_part).toDF("neighbour", "target", "part")
+    votes = edges.join(theirs, ["neighbour", "part"]).groupBy("doc_id", "target")
     tallies = votes.agg(
         F.count("*").alias("votes"), F.min("neighbour").alias("eldest"), F.min("group").alias("group")
     )
