@@ -2,6 +2,7 @@
 
 import json
 import math
+import tracemalloc
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from meshwatch.learning.blocks import BINS, Block
 from meshwatch.learning.examples import Examples
 from meshwatch.operators.partials import list_array
 from meshwatch.sources import tables
@@ -146,3 +148,20 @@ def worst_cut(window):
 def f1_score(frame):
     judged = frame.dropna(subset=["label", "prediction"])
     return 2 * (judged.label * judged.prediction).sum() / (judged.label.sum() + judged.prediction.sum())
+
+
+def peak_bytes(action):
+    """The most memory that Python and NumPy take up for an action at any one time."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def random_block(rows, width):
+    """Binned rows whose labels have nothing to do with their bins."""
+    chance = np.random.default_rng(0)
+    bins, labels = chance.integers(BINS, size=(width, rows), dtype=np.uint8), chance.integers(2, size=rows)
+    return Block(np.arange(rows, dtype=np.uint64), bins, labels.astype(float), np.ones((1, rows), np.int32))
