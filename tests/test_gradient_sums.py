@@ -28,3 +28,9 @@ def test_summing_all_rows_takes_no_copy_of_them():
     block = random_block(1_000_000, 4)
     tally = Boosting().tally(block, range(1, 2))
     assert peak_bytes(lambda: tally.answer(Question(1, [], [0]))) < 4 * len(block)
+
+
+def test_memory_does_not_grow_with_the_depth_of_a_tree():
+    block = random_block(300_000, 2)
+    tally, chain = Boosting().tally(block, range(1, 2)), [(2 * depth, 0, depth) for depth in range(30)]
+    assert peak_bytes(lambda: tally.answer(Question(1, chain, [59]))) < 16 * len(block)
