@@ -5,7 +5,7 @@ of a busier one is shared among several tasks, and a group too large for a task
 whole cluster. The model is the same in all three cases.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshwatch.functions.scores import confusion_counts
-from meshwatch.learning.ensemble import MODEL_DDL, Ensemble
+from meshwatch.learning.ensemble import MODEL_DDL, Ensemble, model_table
 from meshwatch.learning.examples import Examples
 from meshwatch.learning.recipes import RECIPES, recipes_of
 from meshwatch.learning.training_set import Learner, task_row_limit, train
@@ -44,14 +44,15 @@ def train_by_group(
     schema = f"{_ddl_of(rows.select(*keys))}, train_rows bigint, {MODEL_DDL}"
     layout, recipes = arrow_schema(schema), recipes_of(spark)
 
-    def model_row(key: Sequence, size: int, model: Ensemble) -> pa.Table:
+    def model_rows(key: Sequence, size: int, model: Ensemble) -> Iterator[dict]:
         about = {name: [value] for name, value in zip((*keys, "train_rows"), (*key, size))}
-        return pa.table(about | model.to_row(), layout)
+        return (about | row for row in model.to_rows())
 
     def train_piece(group: tuple, examples: pa.Table) -> pa.Table:
         *key, name, piece, pieces = (part.as_py() for part in group)
         learner = Learner.in_task(examples, features_of(*key), recipes)
-        return model_row(key, examples.num_rows, _fit_piece(learner, name, piece, pieces))
+        stored = model_rows(key, examples.num_rows, _fit_piece(learner, name, piece, pieces))
+        return pa.concat_tables(pa.table(row, layout) for row in stored)
 
     def train_small(sizes: DataFrame) -> None:
         piece = [*keys, "model_name", "piece", "pieces"]
@@ -60,8 +61,8 @@ def train_by_group(
 
     def train_large(staged: str, number: int, size: int, *key) -> None:
         examples = Examples(spark.read.parquet(f"{staged}/group_no={number}"), tuple(features_of(*key)))
-        models = pa.concat_tables(model_row(key, size, model) for model in train(examples, *names))
-        large_row_writer(spark.createDataFrame(models, schema)).parquet(f"{folder}/large-{number}")
+        stored = (row for model in train(examples, *names) for row in model_rows(key, size, model))
+        large_row_writer(model_table(spark, stored, schema)).parquet(f"{folder}/large-{number}")
 
     measures = F.count("*").alias("size"), F.max(F.size("features")).alias("width")
     with cached(rows.groupBy(*keys).agg(*measures)) as sizes, scratch_folder(spark, "groups") as staged:

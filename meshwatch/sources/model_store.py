@@ -2,7 +2,7 @@
 
 ::
 
-    models/model_key=<name in lower case>/   Parquet: the trees and their feature list
+    models/model_key=<name in lower case>/   Parquet: the trees, some in each row, and their feature list
     fold_metrics/model_name=<name>/          CSV: scores per cross-validation fold
     leaderboard/                             CSV: mean scores and training time per model
 
@@ -14,12 +14,12 @@ scores in ``metrics/topic=<topic>/``. The winner of each retraining stays in
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshwatch.functions.scores import weighted_scores
-from meshwatch.learning.ensemble import MODEL_DDL, Ensemble
+from meshwatch.learning.ensemble import MODEL_DDL, Ensemble, model_table
+from meshwatch.operators import partials
 from meshwatch.operators.leaderboard import LEADERBOARD_DDL, best_models
 from meshwatch.sources import files
 from meshwatch.sources.csv_files import read_csv, write_report
@@ -60,7 +60,7 @@ class ModelStore:
         parent = f"{self.folder}/models" if topic is None else f"{self.folder}/models/topic={topic}"
         if not files.exists(self.spark, path := f"{parent}/model_key={name.lower()}"):
             raise LookupError(f"no model {name!r} in {parent}")
-        return Ensemble.from_rows(self.spark.read.schema(MODEL_DDL).parquet(path).toArrow())
+        return Ensemble.from_rows(partials.fetch(self.spark.read.schema(MODEL_DDL).parquet(path)))
 
     def write_scores(self, fold_metrics: DataFrame, leaderboard: DataFrame) -> None:
         """Write the reports. The leaderboard comes last and marks the training as complete."""
@@ -81,9 +81,8 @@ class ModelStore:
         self._save({BEST: self.load(winner.model_name)})
 
     def _save(self, models: Mapping[str, Ensemble]) -> None:
-        rows = [pa.table(m.to_row() | {"model_key": [name.lower()]}) for name, m in models.items()]
-        table = self.spark.createDataFrame(pa.concat_tables(rows), f"{MODEL_DDL}, model_key string")
-        self._replace(table, "model_key")
+        rows = (row | {"model_key": [name.lower()]} for name, m in models.items() for row in m.to_rows())
+        self._replace(model_table(self.spark, rows, f"{MODEL_DDL}, model_key string"), "model_key")
 
     def _replace(self, models: DataFrame, *keys: str, table: str = "models") -> None:
         """Store model rows in a subfolder per key, replacing those and leaving all others."""

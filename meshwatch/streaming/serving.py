@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meshwatch import topics
 from meshwatch.functions.json_values import all_present, numbers_under, with_entries, zero_or_one
-from meshwatch.learning.ensemble import MODEL_DDL, Ensemble
+from meshwatch.learning.ensemble import Ensemble, model_table
 from meshwatch.learning.groups import score_by_group
 from meshwatch.operators.ordering import Ordered
 from meshwatch.records import LABEL_KEY, record_key
@@ -87,7 +86,7 @@ def _verdicts(parsed: DataFrame, models: DataFrame) -> DataFrame:
 
 def _for_every_topic(spark: SparkSession, model: Ensemble, sensor_topics: Sequence[str]) -> DataFrame:
     renamed = replace(model, model_name=STARTING_NAME, features=list(map(record_key, model.features)))
-    return spark.createDataFrame(pa.table(renamed.to_row()), MODEL_DDL).select(
+    return model_table(spark, renamed.to_rows()).select(
         "*",
         F.explode(F.lit(list(sensor_topics))).alias("topic"),
         F.lit(_STARTING_EPOCH).alias("model_epoch"),

@@ -1,8 +1,11 @@
 """Models of many nodes: scoring with them and moving them about."""
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from meshwatch.learning.ensemble import Ensemble, Trees
+from meshwatch.sources.model_store import ModelStore
 from tests.support import peak_bytes
 
 
@@ -29,3 +32,20 @@ def test_scoring_a_batch_reads_only_the_nodes_on_its_way():
     expected = [np.mean([output(row, root) for root in trees.roots]) for row in values]
     np.testing.assert_allclose(model.predict(values), expected, rtol=1e-14)
     assert peak_bytes(lambda: model.predict(values)) < len(trees.left) / 4
+
+
+def test_a_large_model_is_stored_in_small_rows_and_comes_back_in_order(spark, tmp_path):
+    model, store = full_forest(24, 14, "strongest", (-1, 0, 2)), ModelStore(spark, str(tmp_path))
+    store.save(model)
+    stored = pq.read_table(tmp_path / "models" / "model_key=full")
+    assert pc.max(pc.list_value_length(stored["left"])).as_py() < len(model.trees.left) / 4
+    for loaded in store.load("Full"), Ensemble.from_rows(stored.sort_by([("first_tree", "descending")])):
+        assert all(map(np.array_equal, vars(loaded.trees).values(), vars(model.trees).values()))
+        assert (loaded.classes, loaded.training_seconds) == ([-1, 0, 2], 1.5)
+
+
+def test_a_model_stored_as_one_row_without_a_place_still_loads(spark, tmp_path):
+    model, folder = full_forest(3, 2), "models/model_key=full"
+    ModelStore(spark, f"{tmp_path}/new").save(model)
+    spark.read.parquet(f"{tmp_path}/new/{folder}").drop("first_tree").write.parquet(f"{tmp_path}/{folder}")
+    assert np.array_equal(ModelStore(spark, str(tmp_path)).load("Full").trees.value, model.trees.value)
