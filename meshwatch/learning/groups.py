@@ -6,25 +6,27 @@ whole cluster. The model is the same in all three cases.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshwatch.functions.scores import confusion_counts
-from meshwatch.learning.ensemble import MODEL_DDL, Ensemble, model_table
+from meshwatch.learning.ensemble import MODEL_DDL, Ensemble, model_table, predict_from_rows
 from meshwatch.learning.examples import Examples
 from meshwatch.learning.recipes import RECIPES, recipes_of
 from meshwatch.learning.training_set import Learner, task_row_limit, train
 from meshwatch.operators.partials import matrix
-from meshwatch.session import ship_package, shuffle_width, side_by_side
+from meshwatch.session import ship_package, shuffle_width
 from meshwatch.sources.tables import arrow_schema, large_row_writer, read_output
 from meshwatch.workspace import cached, materialize, scratch_folder
 
 _ROWS_PER_PIECE = 25_000
+# Each piece needs a copy of all its group's rows.
+_MAX_PIECES = 8
 _SCORED_PER_TASK = 25_000
+# A slice has at least one row for so many nodes of the models that are copied for it.
+_NODES_PER_SCORED_ROW = 64
 
 
 def train_by_group(
@@ -68,13 +70,14 @@ def train_by_group(
     with cached(rows.groupBy(*keys).agg(*measures)) as sizes, scratch_folder(spark, "groups") as staged:
         largest, width = sizes.agg(F.max("size"), F.max("width")).fillna(0).first()
         limit = task_row_limit(spark, width)
-        jobs = [partial(train_small, sizes.where(F.col("size") <= limit))]
+        train_small(sizes.where(F.col("size") <= limit))
         if largest > limit:
             number = F.monotonically_increasing_id().alias("group_no")
             large = materialize(sizes.where(F.col("size") > limit).select(number, "size", *keys))
             rows.join(large, keys).hint("rebalance", "group_no").write.partitionBy("group_no").parquet(staged)
-            jobs += [partial(train_large, staged, *group) for group in large.toLocalIterator()]
-        side_by_side(spark, jobs)
+            # Each takes the whole cluster, and in turn the driver holds only one group's models.
+            for group in large.collect():
+                train_large(staged, *group)
     return read_output(spark, folder, schema)
 
 
@@ -82,7 +85,7 @@ def _per_piece(sized: DataFrame, names: Sequence[str]) -> DataFrame:
     """Repeat each example for every model, and for every piece that its group's model is cut into."""
 
     def model(name: str):
-        most = 1 if RECIPES[name].sequential else RECIPES[name].trees
+        most = 1 if RECIPES[name].sequential else min(RECIPES[name].trees, _MAX_PIECES)
         pieces = F.least(F.ceil(F.col("size") / _ROWS_PER_PIECE), F.lit(most))
         return F.struct(F.lit(name).alias("model_name"), pieces.alias("pieces"))
 
@@ -103,11 +106,12 @@ def score_by_group(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataF
 
     ``features`` gives way to ``model_name``, ``train_rows`` and ``prediction``. Rows and models meet
     in a shuffle, since the models together grow with the number of groups. A group with many rows
-    is cut into slices that each get a copy of its models.
+    is cut into slices that each get a copy of its models. Larger models get longer slices, so that all
+    copies together grow no faster than the rows.
     """
     spark, kept = rows.sparkSession, rows.drop("features")
     ship_package(spark)
-    slices = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _SCORED_PER_TASK).alias("slices"))
+    slices = _slice_counts(rows, models, keys)
     sliced = rows.join(slices, keys).withColumn("slice", F.pmod(F.xxhash64("row_id"), "slices"))
     every_slice = F.expr("explode(sequence(0, copies - 1))")
     copies = models.join(slices.toDF(*keys, "copies"), keys).withColumn("slice", every_slice)
@@ -122,8 +126,10 @@ def score_by_group(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataF
         if not own_models.num_rows or not part.num_rows:
             return scored(None, 0, pa.nulls(part.num_rows))
         results, values = [], matrix(part["features"])
-        for name in own_models["model_name"].unique().to_pylist():
-            chances = Ensemble.from_rows(own_models.filter(pc.field("model_name") == name)).predict(values)
+        names = own_models["model_name"].to_pylist()
+        for name in dict.fromkeys(names):
+            model = pa.concat_tables(own_models.slice(row, 1) for row, own in enumerate(names) if own == name)
+            chances = predict_from_rows(model, values)
             results.append(scored(name, own_models["train_rows"][0].as_py(), (chances > 0.5).astype(int)))
         return pa.concat_tables(results)
 
@@ -133,6 +139,14 @@ def score_by_group(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataF
     return grouped(sliced).cogroup(grouped(copies)).applyInArrow(score, schema)
 
 
+def _slice_counts(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, the number of ``slices`` that its rows are scored in."""
+    nodes = models.groupBy(*keys).agg(F.sum(F.size("left")).alias("nodes"))
+    length = F.greatest(F.lit(_SCORED_PER_TASK), F.col("nodes") / _NODES_PER_SCORED_ROW)
+    sizes = rows.groupBy(*keys).count().join(nodes, keys, "left")
+    return sizes.select(*keys, F.ceil(F.col("count") / length).alias("slices"))
+
+
 def confusion_by_group(rows: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
     """Per group and model: the confusion counts on the group's rows, and ``training_seconds``."""
     model = [*keys, "model_name"]

@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from meshwatch.learning import groups
 from meshwatch.learning.ensemble import Ensemble, Trees
 from meshwatch.sources.model_store import ModelStore
-from tests.support import peak_bytes
+from tests.support import peak_bytes, plain_rows
 
 
 def full_forest(trees, depth, link="mean", classes=(0, 1)):
@@ -49,3 +50,15 @@ def test_a_model_stored_as_one_row_without_a_place_still_loads(spark, tmp_path):
     ModelStore(spark, f"{tmp_path}/new").save(model)
     spark.read.parquet(f"{tmp_path}/new/{folder}").drop("first_tree").write.parquet(f"{tmp_path}/{folder}")
     assert np.array_equal(ModelStore(spark, str(tmp_path)).load("Full").trees.value, model.trees.value)
+
+
+def test_a_busy_group_is_not_copied_in_proportion_to_its_size(spark):
+    example = spark.range(1).selectExpr("1000000 AS size", "5 AS width")
+    assert groups._per_piece(example, ["RandomForest"]).count() == 8
+
+    topic = "CASE id % 3 WHEN 0 THEN 'large' WHEN 1 THEN 'small' ELSE 'untrained' END AS topic"
+    rows = spark.range(3_000_000).selectExpr(topic)
+    nodes = "array_repeat(0, 100000) AS left"
+    models = spark.range(161).selectExpr("if(id > 0, 'large', 'small') AS topic", nodes)
+    slices = plain_rows(groups._slice_counts(rows, models, ["topic"]))
+    assert slices == [("large", 4), ("small", 40), ("untrained", 40)]
