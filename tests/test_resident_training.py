@@ -4,7 +4,7 @@ import uuid
 
 import numpy as np
 
-from meshwatch.learning import training_set
+from meshwatch.learning import resident, training_set
 from meshwatch.learning.binning import Binning
 from meshwatch.learning.boosting import Boosting
 from meshwatch.learning.fits import Fit
@@ -25,3 +25,10 @@ def test_rows_are_binned_once_for_all_rounds_of_a_search(spark, monkeypatch, tmp
         for _ in range(3):
             training.models([BOOSTED])
     assert sum(len(np.load(path)) for path in tmp_path.iterdir()) == 400
+
+
+def test_a_population_gets_small_teams_and_a_lone_model_all_slots():
+    jobs = [[resident._Job(number, BOOSTED.as_test(), range(1))] for number in range(40)]
+    plan, members = resident._form_teams(jobs, 800_000, 8)
+    assert (list(map(len, plan)), members) == ([10] * 4, 2)
+    assert resident._form_teams(jobs[:1], 800_000, 8) == (jobs[:1], 8)
