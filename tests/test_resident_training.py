@@ -1,15 +1,19 @@
 """How the barrier trainer lays out its work: what is done once, side by side, and stage by stage."""
 
 import uuid
+import weakref
 
 import numpy as np
+import pytest
 
 from meshwatch.learning import resident, training_set
 from meshwatch.learning.binning import Binning
+from meshwatch.learning.blocks import HELD_OUT
 from meshwatch.learning.boosting import Boosting
-from meshwatch.learning.fits import Fit
+from meshwatch.learning.fits import BlockTrainer, Fit, Trial
+from meshwatch.learning.forest import Forest
 from meshwatch.learning.training_set import TrainingSet
-from tests.support import examples_of, planted
+from tests.support import examples_of, planted, random_block
 
 BOOSTED = Fit("boosted", Boosting(trees=2), (0, 1))
 
@@ -32,3 +36,21 @@ def test_a_population_gets_small_teams_and_a_lone_model_all_slots():
     plan, members = resident._form_teams(jobs, 800_000, 8)
     assert (list(map(len, plan)), members) == ([10] * 4, 2)
     assert resident._form_teams(jobs[:1], 800_000, 8) == (jobs[:1], 8)
+
+
+@pytest.mark.parametrize("recipe", [Forest(3), Forest(3, classes=3), Boosting(2, classes=3)])
+def test_a_model_is_tested_part_by_part_and_its_trees_are_let_go(recipe):
+    block, fit, parts = random_block(600, 2), Fit("", recipe, (0, 1)), recipe.parts(10**6)
+    block.labels[:], block.copies[0, ::4] = np.arange(600) % recipe.classes, HELD_OUT
+    binning = Binning(block, recipe.classes)
+    encoded = binning.encode(block)
+    trainer, trial, grown = BlockTrainer(encoded, binning), Trial(fit, parts, encoded, binning), []
+
+    def finish(part):
+        trees = trainer.train_parts(fit, [part]).result
+        grown.append(weakref.ref(trees))
+        return trial.add(part, trees)
+
+    assert finish(parts[1]) is None and finish(parts[0]) is None and not any(trees() for trees in grown)
+    errors, expected = finish(parts[2]), trainer.train_parts(fit.as_test(), parts).result
+    assert all(map(np.array_equal, vars(errors).values(), vars(expected).values()))
