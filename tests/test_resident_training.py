@@ -10,6 +10,7 @@ from meshwatch.learning import resident, training_set
 from meshwatch.learning.binning import Binning
 from meshwatch.learning.blocks import HELD_OUT
 from meshwatch.learning.boosting import Boosting
+from meshwatch.learning.exchange import Exchange
 from meshwatch.learning.fits import BlockTrainer, Fit, Trial
 from meshwatch.learning.forest import Forest
 from meshwatch.learning.training_set import TrainingSet
@@ -54,3 +55,16 @@ def test_a_model_is_tested_part_by_part_and_its_trees_are_let_go(recipe):
     assert finish(parts[1]) is None and finish(parts[0]) is None and not any(trees() for trees in grown)
     errors, expected = finish(parts[2]), trainer.train_parts(fit.as_test(), parts).result
     assert all(map(np.array_equal, vars(errors).values(), vars(expected).values()))
+
+
+def forest_member(trees, exchange):
+    block, fit = random_block(200, 2), Fit("", Forest(trees), (0, 1))
+    binning, jobs = Binning(block, 2), [resident._Job(0, fit, part) for part in fit.recipe.parts(10**6)]
+    return resident._Member(binning.encode(block), binning, exchange, jobs)
+
+
+def test_each_tree_leaves_its_task_as_soon_as_it_is_grown(tmp_path):
+    member = forest_member(5, Exchange(str(tmp_path), 0, 1))
+    reports = member.work(10**9)
+    assert list(next(reports)) == [("trees", 0, range(1))] and member._tallies
+    assert [key[2].start for report in reports for key in report if key[0] == "trees"] == [1, 2, 3, 4]
