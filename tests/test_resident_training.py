@@ -2,6 +2,7 @@
 
 import uuid
 import weakref
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -68,3 +69,18 @@ def test_each_tree_leaves_its_task_as_soon_as_it_is_grown(tmp_path):
     reports = member.work(10**9)
     assert list(next(reports)) == [("trees", 0, range(1))] and member._tallies
     assert [key[2].start for report in reports for key in report if key[0] == "trees"] == [1, 2, 3, 4]
+
+
+def test_every_member_chooses_splits_on_a_large_table(tmp_path):
+    deciding = set()
+
+    class Watched(Exchange):
+        def announce(self, step, message):
+            if not step:
+                deciding.add(self.member)
+            super().announce(step, message)
+
+    with ThreadPoolExecutor(8) as pool:
+        members = [forest_member(8, Watched(str(tmp_path), number, 8)) for number in range(8)]
+        assert all(pool.map(lambda member: list(member.work(800_000)), members))
+    assert deciding == set(range(8))
