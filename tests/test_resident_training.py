@@ -84,3 +84,18 @@ def test_every_member_chooses_splits_on_a_large_table(tmp_path):
         members = [forest_member(8, Watched(str(tmp_path), number, 8)) for number in range(8)]
         assert all(pool.map(lambda member: list(member.work(800_000)), members))
     assert deciding == set(range(8))
+
+
+def test_a_forest_takes_more_stages_rather_than_longer_ones_and_stays_the_same(spark, monkeypatch):
+    fit = Fit("forest", Forest(), (0, 1))
+    jobs = [[resident._Job(0, fit, part) for part in fit.recipe.parts(10**6)]]
+    for rows in 20_000_000, 80_000_000:
+        stages = resident._stages(jobs, rows, 11)
+        assert sum(sum(stages, []), []) == jobs[0] and max(map(len, stages)) * rows < 1.6e9
+
+    values, labels = planted(2_000)
+    with TrainingSet(examples_of(spark, values, labels)) as training:
+        at_once = training.models([fit, BOOSTED])
+        monkeypatch.setattr(resident, "_ROWS_PER_STAGE", 1)
+        for staged, whole in zip(training.models([fit, BOOSTED]), at_once, strict=True):
+            assert np.array_equal(staged.predict(values), whole.predict(values))
