@@ -3,9 +3,12 @@
 import numpy as np
 import pytest
 
-from meshwatch.learning.blocks import BINS
+from meshwatch.learning.blocks import BINS, HELD_OUT
 from meshwatch.learning.boosting import Boosting, Question
-from tests.support import peak_bytes, random_block
+from meshwatch.learning.recipes import RECIPES
+from meshwatch.learning.training_set import Learner
+from meshwatch.operators.partials import list_array
+from tests.support import arrow_examples, peak_bytes, planted, random_block
 
 
 @pytest.mark.parametrize("width", [1, 4, 5])
@@ -34,3 +37,17 @@ def test_memory_does_not_grow_with_the_depth_of_a_tree():
     block = random_block(300_000, 2)
     tally, chain = Boosting().tally(block, range(1, 2)), [(2 * depth, 0, depth) for depth in range(30)]
     assert peak_bytes(lambda: tally.answer(Question(1, chain, [59]))) < 16 * len(block)
+
+
+@pytest.mark.parametrize("rows", [5, 50, 200, 580])
+@pytest.mark.parametrize("classes", [(0, 1), ()])
+def test_the_subsets_of_a_small_table_are_boosted_together_with_the_same_errors(rows, classes, monkeypatch):
+    values, labels = planted(rows)
+    copies = np.resize([HELD_OUT, 1, 1, 2, 1, HELD_OUT, 0, 1, 3, 1], (rows, 1))
+    examples = arrow_examples(values, labels if classes else 40 * values[:, 3], copies=list_array(copies))
+    learner = Learner.in_task(examples, "abcde", RECIPES, classes)
+    fits = [learner.fit("BoostedRegressor", subset) for subset in [(4,), (0, 2), (1, 2, 3), range(5)]]
+    apart = [learner.trainer.train_parts(fit.as_test(), fit.recipe.parts(rows)).result for fit in fits]
+    monkeypatch.delattr(Boosting, "grow")
+    for (errors, _), expected in zip(learner.errors(fits), apart, strict=True):
+        assert all(map(np.array_equal, vars(errors).values(), vars(expected).values()))
