@@ -4,8 +4,11 @@ import operator
 from functools import reduce
 
 import numpy as np
+import pytest
 
-from meshwatch.learning.blocks import BINS
+from meshwatch.learning.binning import Binning
+from meshwatch.learning.blocks import BINS, HELD_OUT, Block
+from meshwatch.learning.fits import BlockTrainer, Fit, Trial
 from meshwatch.learning.forest import Forest
 from tests.support import peak_bytes, random_block
 
@@ -27,3 +30,23 @@ def test_the_counts_of_many_blocks_add_up_to_those_of_all_rows():
     codes = 2 * block.values[TRIED[0]] + block.labels.astype(int)
     assert cells.tolist() == list(range(TRIED.size * BINS * 2))
     assert rows.tolist() == np.concatenate([np.bincount(line, block.copies[0]) for line in codes]).tolist()
+
+
+def assert_equal_fields(ours, theirs):
+    assert all(map(np.array_equal, vars(ours).values(), vars(theirs).values()))
+
+
+@pytest.mark.parametrize("recipe", [Forest(3), Forest(3, bootstrap=False, random_cuts=True)])
+def test_equal_rows_go_down_a_tree_once_with_the_same_outcome(recipe, monkeypatch):
+    block, fit = random_block(20_000, 24), Fit("", recipe, tuple(range(24)))
+    block.values[:-1], block.values[-1] = block.values[0] % 8, block.values[-1] % 4
+    block.copies[0, ::7], block.copies[0, ::3] = 300, HELD_OUT
+    binning, part = Binning(block, 2), range(3)
+    encoded = binning.encode(block)
+    trees = BlockTrainer(encoded, binning).train_parts(fit, [part]).result
+    trial = Trial(fit, [part], encoded, binning)
+    assert_equal_fields(trial.add(part, trees), fit.test(encoded, binning, trees))
+    assert len(recipe.tally(binning.binned(encoded, 0), part)._block) == len(trial._scores.outputs()) == 64
+
+    monkeypatch.setattr(Block, "kinds", None)
+    assert_equal_fields(trees, BlockTrainer(encoded, binning).train_parts(fit, [part]).result)
