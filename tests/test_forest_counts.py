@@ -6,6 +6,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
+from meshwatch.learning import forest
 from meshwatch.learning.binning import Binning
 from meshwatch.learning.blocks import BINS, HELD_OUT, Block
 from meshwatch.learning.fits import BlockTrainer, Fit, Trial
@@ -50,3 +51,26 @@ def test_equal_rows_go_down_a_tree_once_with_the_same_outcome(recipe, monkeypatc
 
     monkeypatch.setattr(Block, "kinds", None)
     assert_equal_fields(trees, BlockTrainer(encoded, binning).train_parts(fit, [part]).result)
+
+
+@pytest.mark.parametrize("recipe", [Forest(2), Forest(2, bootstrap=False, random_cuts=True, classes=3)])
+def test_the_larger_side_of_a_split_is_not_counted_again_and_the_trees_stay_the_same(recipe, monkeypatch):
+    block, fit, counted = random_block(60_000, 4), Fit("", recipe, (0, 1, 2, 3)), []
+    block.labels[:] = (block.values[0] > 50) * (recipe.classes - 1)
+    block.labels[::997], block.copies[0, ::7] = 1, 300
+    binning, count_pool = Binning(block, recipe.classes), forest.ClassTally._pool_entries
+    trainer = BlockTrainer(binning.encode(block), binning)
+
+    def logged(tally, tried):
+        counted[-1] += len(tally._slots)
+        return count_pool(tally, tried)
+
+    def grow():
+        counted.append(0)
+        return trainer.train([fit])[0].result
+
+    monkeypatch.setattr(forest.ClassTally, "_pool_entries", logged)
+    by_subtraction = grow()
+    monkeypatch.setattr(forest, "_CROWD_ROWS", len(block) + 1)
+    assert_equal_fields(by_subtraction, grow())
+    assert counted[0] < counted[1] / 3
