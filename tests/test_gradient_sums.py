@@ -5,6 +5,7 @@ import pytest
 
 from meshwatch.learning.blocks import BINS, HELD_OUT
 from meshwatch.learning.boosting import Boosting, Question
+from meshwatch.learning.histograms import Histograms
 from meshwatch.learning.recipes import RECIPES
 from meshwatch.learning.training_set import Learner
 from meshwatch.operators.partials import list_array
@@ -51,3 +52,14 @@ def test_the_subsets_of_a_small_table_are_boosted_together_with_the_same_errors(
     monkeypatch.delattr(Boosting, "grow")
     for (errors, _), expected in zip(learner.errors(fits), apart, strict=True):
         assert all(map(np.array_equal, vars(errors).values(), vars(expected).values()))
+
+
+def test_a_regressor_counts_the_rows_of_its_root_only_once(monkeypatch):
+    block, summed, of_all = random_block(20_000, 3), [], Histograms.of_all
+    tally = Boosting(regression=True).tally(block, range(1, 2))
+    tally.answer(Question(0, [], [0]))
+    monkeypatch.setattr(Histograms, "of_all", lambda self, some: summed.extend(some) or of_all(self, some))
+    channels = -block.labels, block.copies[0]
+    expected = [[[np.bincount(bins, values, BINS) for bins in block.values] for values in channels]]
+    assert np.array_equal(tally.answer(Question(1, [], [0])), expected)
+    assert [values.dtype for values in summed] == [float]

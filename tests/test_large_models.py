@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from meshwatch.learning import groups
 from meshwatch.learning.ensemble import Ensemble, Trees
@@ -35,6 +36,17 @@ def test_scoring_a_batch_reads_only_the_nodes_on_its_way():
     assert peak_bytes(lambda: model.predict(values)) < len(trees.left) / 4
 
 
+@pytest.mark.parametrize("binned", [False, True])
+def test_small_trees_score_many_rows_by_columns_with_the_same_outputs(binned, monkeypatch):
+    trees = Trees.concatenate([full_forest(2, depth).trees for depth in (0, 1, 6)])
+    trees.threshold[:] = np.floor(64 * trees.threshold)
+    bins = np.random.default_rng(1).integers(64, size=(70_000, 2), dtype=np.uint8)
+    values = bins if binned else np.where(bins == 9, np.nan, bins + bins % 2 / 2)
+    expected = sum(trees.value[leaves] for leaves in trees.leaves_reached(values))
+    monkeypatch.delattr(Trees, "leaves_reached")
+    assert np.array_equal(trees.outputs(values, "sum"), expected)
+
+
 def test_a_large_model_is_stored_in_small_rows_and_comes_back_in_order(spark, tmp_path):
     model, store = full_forest(24, 14, "strongest", (-1, 0, 2)), ModelStore(spark, str(tmp_path))
     store.save(model)
