@@ -74,3 +74,21 @@ def test_the_larger_side_of_a_split_is_not_counted_again_and_the_trees_stay_the_
     monkeypatch.setattr(forest, "_CROWD_ROWS", len(block) + 1)
     assert_equal_fields(by_subtraction, grow())
     assert counted[0] < counted[1] / 3
+
+
+def test_random_cuts_among_many_classes_take_no_table_of_all_bins_and_classes():
+    recipe = Forest(random_cuts=True, classes=40)
+    tried, keys = TRIED.repeat(200, axis=0), np.arange(200, dtype=np.uint64)
+    spots, edges = np.arange(tried.size * BINS), np.tile(np.arange(BINS - 1.0), (4, 1))
+    counts = forest.Counts.of(40 * len(spots), 40 * spots + spots % BINS // 2, np.ones_like(spots))
+    _, cuts, _, left, whole = recipe._best_splits(counts, tried, keys, edges, 1)
+    assert left.T.tolist() == [np.bincount(np.arange(cut + 1) // 2, minlength=40).tolist() for cut in cuts]
+    assert (whole.T == [2] * 32 + [0] * 8).all()
+    assert peak_bytes(lambda: recipe._best_splits(counts, tried, keys, edges, 1)) < 4 * counts.size
+
+
+@pytest.mark.parametrize("size", [1 << 10, 1 << 50])
+def test_sparse_counts_add_up_exactly_however_large_cells_and_rows_are(size):
+    first = forest.Counts.of(size, np.array([0, size - 1]), np.array([1, 1 << 40]))
+    second = forest.Counts.of(size, np.array([7, size - 1]), np.array([2, 3]))
+    assert [column.tolist() for column in (first + second).summed()] == [[0, 7, size - 1], [1, 2, 2**40 + 3]]

@@ -40,6 +40,14 @@ def test_a_population_gets_small_teams_and_a_lone_model_all_slots():
     assert resident._form_teams(jobs[:1], 800_000, 8) == (jobs[:1], 8)
 
 
+def test_teams_get_even_shares_of_a_cross_validation():
+    recipes = [Forest(classes=4)] * 2 + [Boosting(classes=4)] * 3
+    fits = [Fit("", recipe, (0, 1), view, only_tested=view > 0) for recipe in recipes for view in range(6)]
+    jobs = [[resident._Job(n, fit, part) for part in fit.recipe.parts(800_000)] for n, fit in enumerate(fits)]
+    loads = list(map(resident._passes, resident._form_teams(jobs, 800_000, 8)[0]))
+    assert len(loads) == 4 and max(loads) < 1.01 * min(loads)
+
+
 @pytest.mark.parametrize("recipe", [Forest(3), Forest(3, classes=3), Boosting(2, classes=3)])
 def test_a_model_is_tested_part_by_part_and_its_trees_are_let_go(recipe):
     block, fit, parts = random_block(600, 2), Fit("", recipe, (0, 1)), recipe.parts(10**6)
