@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from meshwatch.operators import payload_keys
 from meshwatch.operators.envelopes import ENVELOPE_DDL
 from meshwatch.plans.configs import features_by_config_in_force
-from meshwatch.session import BATCH_ROWS
+from meshwatch.session import BATCH_ROWS, shuffle_width
 from meshwatch.sources import files
 from meshwatch.sources.tables import (
     FLAGGED_IPS,
@@ -67,6 +67,21 @@ def test_a_subscriber_never_opens_the_folders_of_other_topics(spark, tmp_path):
     assert sorted(row.message_id for row in seen) == [0, 1, 3]
 
 
+def test_a_log_of_many_topics_is_not_listed_by_a_task_per_topic(spark, tmp_path):
+    count, context = 4 * shuffle_width(spark) + 32, spark.sparkContext
+    for number in range(count):
+        append(tmp_path / f"topic_folder=a_{number}", SENSOR_MESSAGES, [message(number, f"a_{number}", "")])
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        messages = SENSOR_MESSAGES.read(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    assert messages.count() == count
+    (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    assert tracker.getStageInfo(job.stageIds[0]).numTasks <= shuffle_width(spark)
+
+
 def test_a_running_stream_picks_up_new_clients(spark, tmp_path):
     log = append(tmp_path / "log", SENSOR_MESSAGES, [message(1, "sensor_train_old", {"SNR": 1})])
     query = ingestion.parse_records(spark, log, f"{tmp_path}/out", every="100 milliseconds")
