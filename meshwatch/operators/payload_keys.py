Find the archive's new columns and id range in one pass

Symptom: archive_sensor_stream scanned the existing archive three times and each cached micro-batch four times.
Evidence: On 0.08 GB, 8 of its 17 stages only took the least and greatest id, or sorted column names that were collected anyway.
Fix: The aggregate that counts payload keys also carries the id range, and the collected names are sorted in Python; extend_columns now takes those collected rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 576 -> 433 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 4.61 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1248 -> 1208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 47.09 -> 26.76 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 544 -> 501 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 3.97 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meshwatch.functions.json_values import as_text, json_objects, json_type, let
@@ -34,12 +34,15 @@ def key_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def column_names(objects: DataFrame) -> DataFrame:
-    """Each ``column_name`` that the objects' keys call for, and on how many ``messages``."""
-    names = F.array_distinct(F.transform(F.map_keys("entries"), lambda key: F.lower(key)))
-    cells = objects.select(F.explode(names).alias("column_name"))
-    wanted = cells.where(~F.col("column_name").isin(*BASE_COLUMNS))
-    return wanted.groupBy("column_name").agg(F.count("*").alias("messages"))
+def column_names(objects: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each ``column_name`` that the objects' keys call for, on how many ``messages``, and their aggregates.
+
+    Rows that call for no column stand under a null name, so that the aggregates miss none.
+    """
+    names = F.transform(F.map_keys("entries"), lambda key: F.lower(key))
+    wanted = F.array_except(names, F.lit(list(BASE_COLUMNS)))
+    cells = objects.withColumn("column_name", F.explode_outer(wanted))
+    return cells.groupBy("column_name").agg(F.count("*").alias("messages"), *aggregates)
 
 
 def new_columns(incoming: DataFrame, archive: DataFrame) -> DataFrame:
@@ -69,11 +72,11 @@ def new_columns(incoming: DataFrame, archive: DataFrame) -> DataFrame:
     return needed.join(column_names(json_objects(archive)), "column_name", "anti")
 
 
-def extend_columns(known: Sequence[str], objects: DataFrame) -> list[str]:
-    """The known key columns followed by those that the objects add, the most used first."""
-    taken = F.col("column_name").isin("", SOURCE_MESSAGE, OTHER_KEYS, *known)
-    unseen = column_names(objects).where(~taken)
-    added = unseen.orderBy(F.desc("messages"), "column_name").collect()
+def extend_columns(known: Sequence[str], names: Sequence[Row]) -> list[str]:
+    """The known key columns followed by the new ones among rows of ``column_names``, the most used first."""
+    taken = {None, "", SOURCE_MESSAGE, OTHER_KEYS, *known}
+    unseen = (row for row in names if row.column_name not in taken)
+    added = sorted(unseen, key=lambda row: (-row.messages, row.column_name))
     return [*known, *(row.column_name for row in added)]
 
 

@@ -32,14 +32,14 @@ class Archive:
         if self._catalog.load() is None:
             if old_rows is None:
                 old_rows = small_table(self._spark, [], SENSOR_ARCHIVE.schema)
-            last_id = old_rows.agg(F.max("archive_id")).first()[0] or 0
             rows = with_entries(old_rows).withColumn("message_id", F.lit(None).cast("bigint"))
-            self._append(rows, _BEFORE_ALL_BATCHES, [], last_id)
+            columns, _, last_id = _columns_and_id_range([], rows, "archive_id")
+            self._append(rows, _BEFORE_ALL_BATCHES, columns, last_id or 0)
 
     def append(self, messages: DataFrame, batch_id: int) -> None:
         """Add a micro-batch of cached messages that have ``entries`` and a ``client_id``."""
         before = self._catalog.load(batch_id)
-        first, last = messages.agg(F.min("message_id"), F.max("message_id")).first()
+        columns, first, last = _columns_and_id_range(before["columns"], messages, "message_id")
         if first is None:
             return
         # Shifted message ids are unique and in order without a sort, at the price of gaps.
@@ -47,7 +47,7 @@ class Archive:
         rows = messages.withColumns(
             {"archive_id": F.col("message_id") + shift, "received_at": F.col("appended_at")}
         )
-        self._append(rows, batch_id, before["columns"], last + shift)
+        self._append(rows, batch_id, columns, last + shift)
 
     def read(self) -> DataFrame:
         """All rows, with every column that the table has gained."""
@@ -57,13 +57,22 @@ class Archive:
         schema.add(payload_keys.OTHER_KEYS, MapType(StringType(), StringType()))
         return self._spark.read.schema(schema).parquet(self._rows, recursiveFileLookup=True)
 
-    def _append(self, rows: DataFrame, batch_id: int, known: list[str], last_id: int) -> None:
-        columns = payload_keys.extend_columns(known, rows)
+    def _append(self, rows: DataFrame, batch_id: int, columns: list[str], last_id: int) -> None:
         sourced = rows.withColumnRenamed("message_id", payload_keys.SOURCE_MESSAGE)
         micro_batches.write_batch(payload_keys.spread_keys(sourced, columns), self._rows, batch_id)
         self._catalog.save(batch_id, {"columns": columns, "last_id": last_id})
 
 
+def _columns_and_id_range(
+    known: list[str], rows: DataFrame, id_column: str
+) -> tuple[list[str], int | None, int | None]:
+    """The key columns once the rows are added, and the rows' least and greatest id, from one pass."""
+    bounds = F.min(id_column).alias("first"), F.max(id_column).alias("last")
+    names = payload_keys.column_names(rows, *bounds).collect()
+    ids = [bound for row in names for bound in (row.first, row.last) if bound is not None]
+    return payload_keys.extend_columns(known, names), min(ids, default=None), max(ids, default=None)
+
+
 def with_client(messages: DataFrame) -> DataFrame:
     """Add the payload's ``entries``, and the ``client_id`` without which it cannot be archived."""
     return with_entries(messages).withColumn("client_id", let(F.col("entries")[CLIENT_KEY], as_text))

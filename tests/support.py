@@ -67,6 +67,15 @@ def lose_last_commit(output):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def stages_run(spark, job_group):
+    """How many stages the jobs of a group have run. A stream's jobs are grouped by its ``runId``."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(1 for stage in stages if stage and stage.numCompletedTasks)
+
+
 def planted(rows, width=5, seed=0):
     """Features and labels where only the first two features tell a threat, which is the rarer class."""
     chance = np.random.default_rng(seed)

@@ -32,6 +32,7 @@ from tests.support import (
     lose_last_commit,
     message,
     plain_rows,
+    stages_run,
 )
 
 
@@ -123,6 +124,52 @@ def test_archive_gains_filled_columns_and_loses_no_key(spark, tmp_path):
     assert plain_rows(refused) == [(6, "no_client"), (8, "unreadable")]
 
 
+def test_one_pass_finds_the_archives_columns_and_ids(spark, tmp_path):
+    old = append(tmp_path / "old", SENSOR_ARCHIVE, [(1, "c", '{"a": 1, "b": 2}', None)])
+    rows = [message(1, "sensor_data_topic_c", {"clientId": "c", "z": 1})]
+    log, context = append(tmp_path / "log", SENSOR_MESSAGES, rows), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "creation")
+    try:
+        query = archive.archive_messages(spark, log, f"{tmp_path}/out", start_from=old)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    query.awaitTermination()
+    # Two stages to aggregate and one to write; the stream also fills its cache and the quarantine.
+    assert (stages_run(spark, "creation"), stages_run(spark, query.runId)) == (3, 5)
+
+
+@pytest.mark.parametrize("payload", [None, "", "[]", "{}", '{"Payload": 1}', '{"": 1, "_message_id": 2}'])
+def test_new_ids_lie_above_an_old_row_that_asks_for_no_column(spark, tmp_path, payload):
+    old_rows = [(3, "c", '{"a": 1}', None), (50, "c", payload, None), (None, "c", '{"b": 1}', None)]
+    old = append(tmp_path / "old", SENSOR_ARCHIVE, old_rows)
+    log = append(tmp_path / "log", SENSOR_MESSAGES, [message(7, "sensor_data_topic_c", {"clientId": "c"})])
+    archive.archive_messages(spark, log, f"{tmp_path}/out", start_from=old).awaitTermination()
+    table = archive.Archive(spark, f"{tmp_path}/out").read()
+    assert table.columns[5:] == ["a", "b", "clientid", "_other_keys"]
+    assert plain_rows(table.select("archive_id")) == [(3,), (50,), (51,), (None,)]
+
+
+def test_the_archive_takes_repeated_ids_and_batches_without_rows_or_new_keys(spark, tmp_path):
+    topic, output, client = "sensor_data_topic_c", f"{tmp_path}/out", {"clientId": "c"}
+    repeated, without_id = message(4, topic, client | {"z": 1}), (None, topic, None, None, json.dumps(client))
+    instalments = [
+        [repeated, repeated, message(6, topic, client | {"é": 1, "b": 2, "B": 3, "a": 4})],
+        [],
+        [message(7, topic, None), message(8, None, client)],
+        [message(20, topic, client), without_id],
+        [message(30, topic, client)],
+    ]
+    for rows in instalments:
+        log = append(tmp_path / "log", SENSOR_MESSAGES, rows)
+        archive.archive_messages(spark, log, output).awaitTermination()
+    table = archive.Archive(spark, output).read()
+    assert table.columns[5:] == ["clientid", "z", "a", "b", "é", "_other_keys"]
+    ids = plain_rows(table.select("archive_id", "_message_id"))
+    assert ids == [(1, 4), (1, 4), (3, 6), (4, 20), (5, 30), (None, None)]
+    refused = read_output(spark, f"{output}/quarantine", "message_id bigint, reason string")
+    assert plain_rows(refused) == [(7, "unreadable")]
+
+
 def test_a_key_gets_its_column_after_a_thousand_others(spark, tmp_path):
     junk = {f"junk{number}": number for number in range(1_005)}
     for number, payload in enumerate([junk, {"Real": 7}]):
