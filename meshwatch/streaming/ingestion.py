@@ -28,12 +28,16 @@ def ingest_requests(
     screened = envelopes.screen_requests(distinct)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # This write needs no shuffle, so it fills the batch's cache in the same pass.
+        micro_batches.write_batch(envelopes.rejects(batch), f"{output}/quarantine", batch_id)
         accepted = envelopes.accepted_messages(batch)
         micro_batches.write_by_topic(accepted, f"{output}/messages", batch_id)
-        micro_batches.write_batch(envelopes.rejects(batch), f"{output}/quarantine", batch_id)
+
+    def is_new(batch_id: int) -> bool:
+        return not micro_batches.is_written(spark, f"{output}/quarantine", batch_id)
 
     enveloped = envelopes.with_envelopes(screened, train_prefix, pred_prefix)
-    return micro_batches.start_stateful(enveloped, output, publish, every, "append")
+    return micro_batches.start_stateful(enveloped, output, publish, every, "append", reads_whole=is_new)
 
 
 def parse_records(

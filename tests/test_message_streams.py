@@ -56,6 +56,45 @@ def test_ingestion_envelopes_routes_and_ignores_repeats(spark, tmp_path):
     assert plain_rows(refused) == [(2, "bad_type"), (3, "no_client"), (5, "empty")]
 
 
+def ingest(spark, folder, requests):
+    """Ingest one more file; return the run's id, all published ids and all refused ids with their reasons."""
+    log = append(folder / "requests", INGEST_REQUESTS, requests)
+    query = ingestion.ingest_requests(spark, log, f"{folder}/out")
+    query.awaitTermination()
+    published = read_output(spark, f"{folder}/out/messages", "message_id bigint")
+    refused = read_output(spark, f"{folder}/out/quarantine", "request_id bigint, reason string")
+    return query.runId, [message_id for (message_id,) in plain_rows(published)], plain_rows(refused)
+
+
+def test_ingestion_spends_no_pass_on_counting_a_new_batch(spark, tmp_path):
+    requests = [(1, at(0), "train", "c", '{"a": 1}'), (2, at(1), "train", "c", "{}")]
+    run_id, published, refused = ingest(spark, tmp_path, requests)
+    assert (published, refused) == ([1], [(2, "empty")])
+    # Scan; drop repeats and quarantine; shuffle by topic; publish.
+    assert stages_run(spark, run_id) == 4
+
+
+def test_ingestion_takes_nulls_and_batches_without_new_requests(spark, tmp_path):
+    valid, without_id = (1, at(0), "pred", "c", '{"a": 1}'), (None, at(0), "pred", "c", '{"a": 1}')
+    odd = [(2, at(0), "pred", None, "{}"), (3, at(0), "pred", "c", None), (4, None, None, "c", '{"a": 1}')]
+    assert ingest(spark, tmp_path, [])[1:] == ([], [])
+    for requests in odd + odd, odd, [valid, valid, without_id, without_id, *odd]:
+        _, published, refused = ingest(spark, tmp_path, requests)
+        assert refused == [(2, "no_client"), (3, "unreadable"), (4, "bad_type")]
+    assert published == [1, None]
+
+
+def test_ingestion_remembers_the_requests_of_a_batch_that_failed_halfway(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("a failure made up for the test")
+
+    requests = [(number, at(number), "pred", "c", '{"a": 1}' if number else "{") for number in range(40)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(micro_batches, "write_by_topic", fail)
+        ingest(spark, tmp_path, requests[:30])
+    assert ingest(spark, tmp_path, requests)[1:] == (list(range(1, 40)), [(0, "unreadable")])
+
+
 def test_a_subscriber_never_opens_the_folders_of_other_topics(spark, tmp_path):
     log, seen = f"{tmp_path}/log", []
     rows = [message(number, topic, "") for number, topic in enumerate(["a_1", "a_süd/1", "b_1", "c_1"])]
