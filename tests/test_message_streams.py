@@ -173,8 +173,8 @@ def test_one_pass_finds_the_archives_columns_and_ids(spark, tmp_path):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     query.awaitTermination()
-    # Two stages to aggregate and one to write; the stream also fills its cache and the quarantine.
-    assert (stages_run(spark, "creation"), stages_run(spark, query.runId)) == (3, 5)
+    # Two stages to aggregate and one to write; the stream fills its cache and the quarantine in one more.
+    assert (stages_run(spark, "creation"), stages_run(spark, query.runId)) == (3, 4)
 
 
 @pytest.mark.parametrize("payload", [None, "", "[]", "{}", '{"Payload": 1}', '{"": 1, "_message_id": 2}'])
